@@ -1,0 +1,48 @@
+"""An export: a read-only folder that holds each of the platform's tables as ``<name>.parquet``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tenantlake.schemas import TABLES
+from tenantlake.sources.lake import ControlTables, Lake
+from tenantlake.sources.storage import literal_path
+from tenantlake.sources.table import Table
+
+
+class Export:
+    """The exported tables in ``path``, read by name: ``export["silver_orders"]``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(literal_path(self.location(name)))
+
+    def location(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.path}/{name}.parquet"
+
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        """Several tables by name."""
+        return {name: self[name] for name in names}
+
+    def control_tables(self) -> ControlTables:
+        """The exported control tables."""
+        return ControlTables.read(self.__getitem__)
+
+    def lines_of(self, *source_tables: str | None) -> DataFrame:
+        """The delivered lines of some kinds of file."""
+        return self["bronze_lines"].where(F.col("source_table").isin(list(source_tables)))
+
+    def silver(self) -> dict[str, DataFrame]:
+        """The exported silver tables by name."""
+        return self.tables(*(name for name in TABLES if name.startswith("silver_")))
+
+
+def counterpart(lake: Lake, name: str) -> Table:
+    """The table of ``lake`` that an exported table belongs in, going by its layer prefix."""
+    layers = {"bronze": lake.bronze, "silver": lake.silver, "gold": lake.dimension}
+    return layers.get(name.split("_")[0], lake.control)(name)
