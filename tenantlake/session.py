@@ -32,6 +32,10 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # Runs and streams repeat the same plans, so generated code is kept and shared.
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -39,6 +43,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on ``cores`` of this machine, which writes no checksum file beside each file."""
+    local = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    }
+    return build_session(f"local[{cores}]", {**local, **(settings or {})})
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for one block, those of ``settings`` that the session doesn't set itself."""
