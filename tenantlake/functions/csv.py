@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One RFC 4180 field, quoted or plain, with the comma that ends it.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# One RFC 4180 field with the comma that ends it. The group leaves out the outer quotes.
+_FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
 
 def is_record(line: Column) -> Column:
     """Whether a line holds a record: it isn't null, empty or only spaces."""
-    return line.isNotNull() & (F.trim(line) != "")
+    return line.isNotNull() & (F.ltrim(line) != "")
 
 
 def header_names(header: Column) -> Column:
@@ -19,18 +19,17 @@ def header_names(header: Column) -> Column:
     return F.coalesce(F.split(F.lower(header), ","), F.array())
 
 
+def place_of(header: Column, name: str | Column) -> Column:
+    """Where the header first has ``name``, counted from 0; -1 if it lacks the name."""
+    return F.array_position(header_names(header), name).cast("int") - 1
+
+
 def split_fields(line: Column) -> Column:
-    """The record's fields, still in their quotes. Lines without quotes skip the pattern."""
+    """The record's fields without their outer quotes. Lines without quotes skip the pattern."""
     matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), matched).otherwise(F.split(line, ","))
 
 
-def field_named(fields: Column, names: Column, name: str) -> Column:
-    """The field under the first header name equal to ``name``; null if either is absent."""
-    return F.get(fields, F.array_position(names, name).cast("int") - 1)
-
-
 def field_text(field: Column) -> Column:
-    """A field's text without its quoting; an empty field, quoted or not, is null."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    """A field's text with its doubled quotes made single; an empty field is null."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -1,6 +1,6 @@
-"""Ready-made jobs over an export of the platform's tables.
+"""Ready-made jobs, each a function of a session and the folder of a lake or export.
 
-Each takes a session and the export's folder and returns a DataFrame. The export is only read: a
-job that writes does so in a new lake below the session's shared work folder. Where SQL can state
-a job's result, ``sql/<job>.sql`` does.
+That folder is only read. A report reads it directly. A job that changes tables does so on copies,
+in a new lake below the session's shared work folder, and so serves as a rehearsal of the change.
+Where SQL can state a job's result, ``sql/<job>.sql`` does.
 """

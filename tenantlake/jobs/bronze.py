@@ -8,32 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantlake.jobs.workspace import working_lake
 from tenantlake.operators import deliveries, records
+from tenantlake.operators.records import Lines
 from tenantlake.plans.silver_load import landing_inventory, screen_records
 from tenantlake.schemas import ORDERS, PRODUCTS
-from tenantlake.sources.export import Export
+from tenantlake.sources.inputs import Inputs
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every delivered file unchanged, so that any load can be replayed, and list them."""
-    with working_lake(spark, Export(spark, data_dir)["bronze_lines"]) as lake:
+    with working_lake(spark, Inputs(spark, data_dir)["bronze_lines"]) as lake:
         return landing_inventory(lake)
 
 
 def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types from all its values, warning of lost leading zeros."""
-    return records.infer_types(Export(spark, data_dir)["bronze_lines"])
+    return records.infer_types(Lines.of_table(Inputs(spark, data_dir)["bronze_lines"]))
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report where order and product file headers depart from the agreed columns."""
     agreed = {"bronze_orders": ORDERS, "bronze_products": PRODUCTS}
-    return records.header_drift(Export(spark, data_dir)["bronze_lines"], agreed)
+    return records.header_drift(Inputs(spark, data_dir)["bronze_lines"], agreed)
 
 
 def bronze_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate all records strictly and set the bad ones aside, with their raw text and reason."""
     with working_lake(spark) as lake:
-        return screen_records(lake, Export(spark, data_dir)["bronze_lines"])
+        return screen_records(lake, Lines.of_table(Inputs(spark, data_dir)["bronze_lines"]))
 
 
 def bronze_delivery_status(
@@ -43,14 +44,14 @@ def bronze_delivery_status(
     last_day: date = date(2026, 5, 8),
 ) -> DataFrame:
     """Show for each expected file whether it came on time, late, empty or not at all."""
-    export = Export(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     return deliveries.delivery_status(
-        export["bronze_lines"], export["tenant_info"], export["table_mapping"], first_day, last_day
+        inputs["bronze_lines"], inputs["tenant_info"], inputs["table_mapping"], first_day, last_day
     )
 
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order slices that need loading, and what a load would change in them."""
-    export = Export(spark, data_dir)
-    lines = export.lines_of("bronze_orders")
-    return deliveries.reconcile_slices(lines, export["silver_orders"], ORDERS)
+    inputs = Inputs(spark, data_dir)
+    lines = Lines.of_table(inputs.lines_of("bronze_orders"))
+    return deliveries.reconcile_slices(lines, inputs["silver_orders"], ORDERS)

@@ -20,7 +20,7 @@ from tenantlake.plans.silver_load import require_folder_date
 from tenantlake.schemas import DIM_PRODUCTS
 from tenantlake.session import work_folder
 from tenantlake.sources.aliases import read_alias, register_aliases
-from tenantlake.sources.export import Export, counterpart
+from tenantlake.sources.inputs import Inputs, counterpart
 from tenantlake.sources.manifest import read_manifest, write_manifest
 
 TENANT_DATA = ("bronze_lines", "silver_orders", "silver_products", DIM_PRODUCTS)
@@ -35,35 +35,35 @@ ALIASES = {
 
 def config_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each environment's required settings, showing those that would stop a run."""
-    return settings.resolve_settings(Export(spark, data_dir)["env_config"])
+    return settings.resolve_settings(Inputs(spark, data_dir)["env_config"])
 
 
 def config_bootstrap_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give provisioning its start-up settings as one row per environment."""
     keys = {"sp_client_id": settings.CLIENT_ID, "deployment_id": settings.DEPLOYMENT_ID}
-    return settings.pivot_settings(Export(spark, data_dir)["env_config"], keys)
+    return settings.pivot_settings(Inputs(spark, data_dir)["env_config"], keys)
 
 
 def mapping_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check mapping names, keys and expressions before anything is run from them."""
-    export = Export(spark, data_dir)
-    return mapping.validate_mappings(export["table_mapping"], export["column_mapping"])
+    inputs = Inputs(spark, data_dir)
+    return mapping.validate_mappings(inputs["table_mapping"], inputs["column_mapping"])
 
 
 def mapping_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each table to all tables downstream, to see what a bad file or a change reaches."""
-    export = Export(spark, data_dir)
-    return mapping.lineage(export["table_mapping"], export["column_mapping"])
+    inputs = Inputs(spark, data_dir)
+    return mapping.lineage(inputs["table_mapping"], inputs["column_mapping"])
 
 
 def scd_merge_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, without running it, what each gold table's merge would match, compare and write."""
-    return mapping.describe_merges(Export(spark, data_dir)["column_mapping"])
+    return mapping.describe_merges(Inputs(spark, data_dir)["column_mapping"])
 
 
 def mapping_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the mappings into each active tenant's warehouse, and return the column mappings."""
-    control = Export(spark, data_dir).control_tables()
+    control = Inputs(spark, data_dir).control_tables()
     active = control.tenant_info.where("is_active")
     with working_lake(spark) as lake:
         copies = provisioning.sync_mappings(
@@ -80,39 +80,39 @@ def run_plan(
     landing_root: str = "Files/sales",
 ) -> DataFrame:
     """Bind each active tenant to its files, tables and warehouse for a day's run."""
-    export, day = Export(spark, data_dir), require_folder_date(ingestion_date)
-    return mapping.run_plan(export["tenant_info"], export["table_mapping"], day, landing_root)
+    inputs, day = Inputs(spark, data_dir), require_folder_date(ingestion_date)
+    return mapping.run_plan(inputs["tenant_info"], inputs["table_mapping"], day, landing_root)
 
 
 def tenant_manifest_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ordered JSON manifest of active tenants, and return its entries as read back."""
     path = work_folder(spark, "manifest")
-    write_manifest(Export(spark, data_dir)["tenant_info"], path)
+    write_manifest(Inputs(spark, data_dir)["tenant_info"], path)
     return read_manifest(spark, path)
 
 
 def tenant_onboarding(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Set up and register the unregistered senders of products, and return their first load."""
-    export = Export(spark, data_dir)
-    with working_lake(spark, **export.tables("tenant_info")) as lake:
+    inputs = Inputs(spark, data_dir)
+    with working_lake(spark, **inputs.tables("tenant_info")) as lake:
         new = provisioning.onboard_senders(
-            run_on(lake, run_date), export.control_tables(), export["silver_products"], DIM_PRODUCTS
+            run_on(lake, run_date), inputs.control_tables(), inputs["silver_products"], DIM_PRODUCTS
         )
         return lake.dimension(DIM_PRODUCTS).read(new).withColumn("warehouse_name", warehouse_name())
 
 
 def tenant_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the tenants flagged for deletion from every layer, and return the record of it."""
-    export = Export(spark, data_dir)
-    with working_lake(spark, **export.tables(*TENANT_DATA)) as lake:
+    inputs = Inputs(spark, data_dir)
+    with working_lake(spark, **inputs.tables(*TENANT_DATA)) as lake:
         tables = {name: counterpart(lake, name) for name in TENANT_DATA}
-        return provisioning.purge_flagged(Run(lake), export["tenant_info"], tables)
+        return provisioning.purge_flagged(Run(lake), inputs["tenant_info"], tables)
 
 
 def tenant_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find breaks of tenant isolation, and mismatches between the registry and the data held."""
-    export = Export(spark, data_dir)
-    return audit_registry(export["tenant_info"], export.tables(*TENANT_DATA))
+    inputs = Inputs(spark, data_dir)
+    return audit_registry(inputs["tenant_info"], inputs.tables(*TENANT_DATA))
 
 
 def gold_schema_rollout(
@@ -123,16 +123,16 @@ def gold_schema_rollout(
     continue_on_failure: bool = False,
 ) -> DataFrame:
     """Add a column to each active tenant's product dimension, and return the audit rows."""
-    export = Export(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     change = StructField(column, DataType.fromDDL(column_type))
-    with working_lake(spark, **export.tables(DIM_PRODUCTS)) as lake:
+    with working_lake(spark, **inputs.tables(DIM_PRODUCTS)) as lake:
         table = lake.dimension(DIM_PRODUCTS)
-        return roll_out_column(Run(lake), export["tenant_info"], table, change, continue_on_failure)
+        return roll_out_column(Run(lake), inputs["tenant_info"], table, change, continue_on_failure)
 
 
 def namespace_alias_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exported tables stable local names, and count each tenant's rows through them."""
-    export = Export(spark, data_dir)
-    register_aliases(spark, {alias: export.location(name) for alias, name in ALIASES.items()})
+    """Give other stores' tables stable local names, and count each tenant's rows through them."""
+    inputs = Inputs(spark, data_dir)
+    register_aliases(spark, {alias: inputs.target(name) for alias, name in ALIASES.items()})
     shares = tenant_shares({alias: read_alias(spark, alias) for alias in ALIASES})
     return shares.withColumnRenamed("table_name", "alias_name")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake import schemas
+from tenantlake.functions.text import Comparison, caseless_text, exact
 from tenantlake.jobs.workspace import RUN_DATE, run_on, working_lake
 from tenantlake.operators import scd
 from tenantlake.operators.merge_spec import MergeSpec, build_dimension, overwritten_columns
@@ -16,8 +18,8 @@ from tenantlake.operators.sales import ORDER_KEY, PRODUCT_KEY, PRODUCT_VALUES, l
 from tenantlake.plans import gold_load, staging
 from tenantlake.plans.run import Run
 from tenantlake.plans.tenants import active_routes, active_tenants
-from tenantlake.schemas import DIM_PRODUCTS, PRODUCT_DIMENSION
-from tenantlake.sources.export import Export
+from tenantlake.schemas import DIM_CATALOG, DIM_PRODUCTS, PRODUCT_DIMENSION
+from tenantlake.sources.inputs import Inputs
 from tenantlake.sources.table import Once
 
 PRODUCT_TEXTS = ("product_name", "brand")
@@ -25,102 +27,116 @@ PRODUCT_TEXTS = ("product_name", "brand")
 
 def silver_to_gold_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill each active tenant's staging tables with its silver rows, and report on each copy."""
-    export = Export(spark, data_dir)
-    routes, tenants = active_routes(export["table_mapping"]), active_tenants(export["tenant_info"])
+    inputs = Inputs(spark, data_dir)
+    routes, tenants = active_routes(inputs["table_mapping"]), active_tenants(inputs["tenant_info"])
     with working_lake(spark) as lake:
-        copies = staging.copy_to_staging(Run(lake), export.silver(), routes, tenants)
+        copies = staging.copy_to_staging(Run(lake), inputs.silver(), routes, tenants)
         return staging.staging_report(lake, copies)
 
 
 def gold_stage_latest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one current, loadable row per product, so that old versions can't pass for changes."""
-    export = Export(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     spec = MergeSpec(DIM_PRODUCTS, sources={}, business_key=["product_id"])
-    tenants = active_tenants(export["tenant_info"])
+    tenants = active_tenants(inputs["tenant_info"])
     with working_lake(spark) as lake:
         return staging.stage_latest(
-            lake, export["silver_products"], spec, "staging_gold_products", tenants
+            lake, inputs["silver_products"], spec, "staging_gold_products", tenants
         )
 
 
 def gold_conform_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all silver products to the warehouse table, cutting long text and rejecting the rest."""
-    products = Export(spark, data_dir)["silver_products"]
+    products = Inputs(spark, data_dir)["silver_products"]
     with working_lake(spark) as lake:
         return staging.stage_conformed(lake, products, PRODUCT_DIMENSION, "conformed_products")
 
 
 def scd_apply_products(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Merge the latest silver products as the column mapping says, and return the dimension."""
-    export = Export(spark, data_dir)
-    spec = MergeSpec.read(export["column_mapping"], DIM_PRODUCTS)
-    with working_lake(spark, **export.tables(DIM_PRODUCTS)) as lake:
-        gold_load.merge_latest(run_on(lake, run_date), export["silver_products"], spec)
-        return lake.dimension(DIM_PRODUCTS).read()
+    return _merged_products(Inputs(spark, data_dir), run_date, exact)
+
+
+def scd_apply_caseless(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Merge as a case-insensitive warehouse does: case and trailing spaces are no change."""
+    return _merged_products(Inputs(spark, data_dir), run_date, caseless_text)
 
 
 def scd_atomic_rollback(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Merge strictly: one unfit product leaves its tenant untouched, while the others commit."""
-    export = Export(spark, data_dir)
-    spec = MergeSpec.read(export["column_mapping"], DIM_PRODUCTS)
-    with working_lake(spark, **export.tables(DIM_PRODUCTS)) as lake:
-        failed = gold_load.merge_strictly(run_on(lake, run_date), export["silver_products"], spec)
+    inputs = Inputs(spark, data_dir)
+    spec = MergeSpec.read(inputs["column_mapping"], DIM_PRODUCTS)
+    with working_lake(spark, **inputs.tables(DIM_PRODUCTS)) as lake:
+        failed = gold_load.merge_strictly(run_on(lake, run_date), inputs["silver_products"], spec)
         outcome = F.when(F.col("tenant_id").isin(failed), "ROLLED_BACK").otherwise("COMMITTED")
         return lake.dimension(DIM_PRODUCTS).read().withColumn("outcome", outcome)
 
 
 def scd_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch gold up on all missed days, so that each day's changes become dated versions."""
-    export = Export(spark, data_dir)
-    spec = MergeSpec.read(export["column_mapping"], DIM_PRODUCTS)
-    with working_lake(spark, **export.tables(DIM_PRODUCTS)) as lake:
-        gold_load.replay_days(lake, export["silver_products"], spec, Once("catch-up"))
+    inputs = Inputs(spark, data_dir)
+    spec = MergeSpec.read(inputs["column_mapping"], DIM_PRODUCTS)
+    with working_lake(spark, **inputs.tables(DIM_PRODUCTS)) as lake:
+        gold_load.replay_days(lake, inputs["silver_products"], spec, Once("catch-up"))
         return lake.dimension(DIM_PRODUCTS).read()
 
 
 def scd_customers_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer dimension, with its composite key and renames, from the raw files."""
-    export = Export(spark, data_dir)
-    spec = MergeSpec.read(export["column_mapping"], "gold_dim_customers")
-    with working_lake(spark, export.lines_of("bronze_customers")) as lake:
-        records = typed_records(lake.landing.read(lake.landing.files()).lines, schemas.CUSTOMERS)
+    inputs = Inputs(spark, data_dir)
+    spec = MergeSpec.read(inputs["column_mapping"], "gold_dim_customers")
+    with working_lake(spark, inputs.lines_of("bronze_customers")) as lake:
+        records = typed_records(lake.landing.read(lake.landing.files()), schemas.CUSTOMERS)
         # Columns that the dimension doesn't keep must not decide between a day's rows.
         customers = records.drop("postal_code", "tax_exempt", "signup_date")
         gold_load.replay_days(lake, customers, spec, Once("backfill"))
         return lake.dimension(spec.table).read().to(schemas.CUSTOMER_DIMENSION)
 
 
+def scd_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version the catalog day by day, so that computed margins and price bands get a history.
+
+    Its key is the product id, unless the mapping gives the key another source.
+    """
+    inputs = Inputs(spark, data_dir)
+    mapped = MergeSpec.read(inputs["column_mapping"], DIM_CATALOG)
+    spec = replace(mapped, sources={"product_key": "`product_id`", **mapped.sources})
+    with working_lake(spark) as lake:
+        gold_load.replay_days(lake, inputs["silver_products"], spec, Once("backfill"))
+        return lake.dimension(DIM_CATALOG).read().to(schemas.CATALOG_HISTORY)
+
+
 def scd_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the new and changed versions that a merge would insert, and the columns behind it."""
-    return scd.change_set(*_merge_inputs(Export(spark, data_dir)))
+    return scd.change_set(*_merge_inputs(Inputs(spark, data_dir)))
 
 
 def scd_type1_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that a merge would overwrite, since the dimension keeps no trace of them."""
-    return scd.type1_updates(*_merge_inputs(Export(spark, data_dir)), PRODUCT_TEXTS)
+    return scd.type1_updates(*_merge_inputs(Inputs(spark, data_dir)), PRODUCT_TEXTS)
 
 
 def scd_text_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which changes of name or brand a case-insensitive comparison would miss."""
-    export = Export(spark, data_dir)
-    latest = latest_products(export["silver_products"])
-    return scd.text_differences(export[DIM_PRODUCTS], latest, PRODUCT_KEY, PRODUCT_TEXTS)
+    inputs = Inputs(spark, data_dir)
+    latest = latest_products(inputs["silver_products"])
+    return scd.text_differences(inputs[DIM_PRODUCTS], latest, PRODUCT_KEY, PRODUCT_TEXTS)
 
 
 def gold_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per tenant how far the dimension is from the latest silver products."""
-    export = Export(spark, data_dir)
-    latest = latest_products(export["silver_products"])
-    return scd.reconcile(export[DIM_PRODUCTS], latest, PRODUCT_KEY, PRODUCT_VALUES)
+    inputs = Inputs(spark, data_dir)
+    latest = latest_products(inputs["silver_products"])
+    return scd.reconcile(inputs[DIM_PRODUCTS], latest, PRODUCT_KEY, PRODUCT_VALUES)
 
 
 def dimension_build_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the catalog dimension, whose renames and expressions all come from mapping rows."""
-    export, name = Export(spark, data_dir), "gold_dim_catalog"
-    latest = latest_products(export["silver_products"])
-    catalog = build_dimension(latest, export["column_mapping"], name, schemas.CATALOG)
+    inputs = Inputs(spark, data_dir)
+    latest = latest_products(inputs["silver_products"])
+    catalog = build_dimension(latest, inputs["column_mapping"], DIM_CATALOG, schemas.CATALOG)
     with working_lake(spark) as lake:
-        table = lake.warehouse(name)
+        table = lake.warehouse(DIM_CATALOG)
         return table.read(at=table.replace(catalog))
 
 
@@ -131,14 +147,14 @@ def orders_fact_upsert(
     second_run: date = RUN_DATE,
 ) -> DataFrame:
     """Upsert the orders delivered before ``first_run``, then the later ones, into a fact table."""
-    export, name = Export(spark, data_dir), "gold_fact_orders"
-    updated = overwritten_columns(export["column_mapping"], name)
+    inputs, name = Inputs(spark, data_dir), "gold_fact_orders"
+    updated = overwritten_columns(inputs["column_mapping"], name)
     is_early = F.col("ingestion_date") < first_run
     with working_lake(spark) as lake:
         for run_date, is_due in ((first_run, is_early), (second_run, ~is_early)):
             gold_load.upsert_facts(
                 run_on(lake, run_date),
-                export["silver_orders"].where(is_due),
+                inputs["silver_orders"].where(is_due),
                 name,
                 ORDER_KEY,
                 schemas.ORDER_FACTS,
@@ -148,7 +164,14 @@ def orders_fact_upsert(
         return lake.warehouse(name).read()
 
 
-def _merge_inputs(export: Export) -> tuple[DataFrame, DataFrame, MergeSpec]:
-    spec = MergeSpec.read(export["column_mapping"], DIM_PRODUCTS)
-    staged = scd.loadable(scd.screen_latest(export["silver_products"], spec), spec)
-    return export[DIM_PRODUCTS], staged, spec
+def _merged_products(inputs: Inputs, run_date: date, comparison: Comparison) -> DataFrame:
+    spec = MergeSpec.read(inputs["column_mapping"], DIM_PRODUCTS, comparison)
+    with working_lake(inputs.spark, **inputs.tables(DIM_PRODUCTS)) as lake:
+        gold_load.merge_latest(run_on(lake, run_date), inputs["silver_products"], spec)
+        return lake.dimension(DIM_PRODUCTS).read()
+
+
+def _merge_inputs(inputs: Inputs) -> tuple[DataFrame, DataFrame, MergeSpec]:
+    spec = MergeSpec.read(inputs["column_mapping"], DIM_PRODUCTS)
+    staged = scd.loadable(scd.screen_latest(inputs["silver_products"], spec), spec)
+    return inputs[DIM_PRODUCTS], staged, spec

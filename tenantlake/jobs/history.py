@@ -12,7 +12,7 @@ from tenantlake.operators import history, sales
 from tenantlake.operators.sales import ORDER_KEY, PRODUCT_KEY, PRODUCT_VALUES
 from tenantlake.plans.gold_load import repair_history
 from tenantlake.schemas import DIM_PRODUCTS
-from tenantlake.sources.export import Export
+from tenantlake.sources.inputs import Inputs
 
 MONTH_ENDS = (date(2026, 1, 31), date(2026, 2, 28), date(2026, 3, 31), date(2026, 4, 30))
 
@@ -21,38 +21,38 @@ def dim_products_as_of(
     spark: SparkSession, data_dir: str, days: Sequence[date] = MONTH_ENDS
 ) -> DataFrame:
     """Read the product dimension as it stood on each of ``days``."""
-    versions = history.as_of(Export(spark, data_dir)[DIM_PRODUCTS], PRODUCT_KEY, days)
+    versions = history.as_of(Inputs(spark, data_dir)[DIM_PRODUCTS], PRODUCT_KEY, days)
     return versions.drop("ingestion_date", "is_active")
 
 
 def dim_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products with several or no current rows, gaps, overlaps or bad intervals."""
-    return history.audit(Export(spark, data_dir)[DIM_PRODUCTS], PRODUCT_KEY)
+    return history.audit(Inputs(spark, data_dir)[DIM_PRODUCTS], PRODUCT_KEY)
 
 
 def dim_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite all histories as gapless versions with one current row, and return the dimension."""
-    with working_lake(spark, **Export(spark, data_dir).tables(DIM_PRODUCTS)) as lake:
+    with working_lake(spark, **Inputs(spark, data_dir).tables(DIM_PRODUCTS)) as lake:
         repair_history(lake, DIM_PRODUCTS, PRODUCT_KEY, PRODUCT_VALUES)
         return lake.dimension(DIM_PRODUCTS).read()
 
 
 def dim_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change of list price, with its size and how long the old price held."""
-    return history.price_changes(Export(spark, data_dir)[DIM_PRODUCTS], PRODUCT_KEY, "list_price")
+    return history.price_changes(Inputs(spark, data_dir)[DIM_PRODUCTS], PRODUCT_KEY, "list_price")
 
 
 def orders_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each order the product version that was valid on its order date."""
-    export = Export(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     own = ("product_id", "order_date", "qty", "unit_price")
     attached = ("category_id", "cost_price", "list_price", "product_name", "valid_from")
-    orders = sales.orders_with_products(export["silver_orders"], export[DIM_PRODUCTS])
+    orders = sales.orders_with_products(inputs["silver_orders"], inputs[DIM_PRODUCTS])
     return orders.select(*ORDER_KEY, *own, *(f"version.{name}" for name in attached))
 
 
 def tenant_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and cost by category, as categories and costs stood at order time."""
-    export = Export(spark, data_dir)
-    orders = sales.orders_with_products(export["silver_orders"], export[DIM_PRODUCTS])
+    inputs = Inputs(spark, data_dir)
+    orders = sales.orders_with_products(inputs["silver_orders"], inputs[DIM_PRODUCTS])
     return sales.sales_by_category(orders)

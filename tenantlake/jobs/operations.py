@@ -13,13 +13,13 @@ from tenantlake.operators import clusters, models, monitoring
 from tenantlake.operators.events import collapse_retries
 from tenantlake.operators.registry import audit_provisioning
 from tenantlake.plans import log_load
-from tenantlake.schemas import DIM_PRODUCTS
-from tenantlake.sources.export import Export
+from tenantlake.schemas import DIM_PRODUCTS, LOG_TABLE
+from tenantlake.sources.inputs import Inputs
 
 
 def log_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw logging calls into events, store them as JSON in date folders, and return them."""
-    requests = Export(spark, data_dir)["log_requests"]
+    requests = Inputs(spark, data_dir)["log_requests"]
     with working_lake(spark) as lake:
         events = log_load.capture_requests(lake, requests, lake.log_files())
     moment = F.col("event_time")
@@ -29,7 +29,7 @@ def log_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_poison_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the logging calls that can't be stored or attributed, with reason and raw body."""
     with working_lake(spark) as lake:
-        return log_load.store_dead_letters(lake, Export(spark, data_dir)["log_requests"])
+        return log_load.store_dead_letters(lake, Inputs(spark, data_dir)["log_requests"])
 
 
 def log_ingest(
@@ -44,7 +44,7 @@ def log_ingest(
         files.store(_events(spark, data_dir))
         log_load.ingest_records(lake, files.read(last_day=first_run_until))
         log_load.ingest_records(lake, files.read(first_day=second_run_from))
-        return lake.operations(log_load.LOG_TABLE).read()
+        return lake.operations(LOG_TABLE).read()
 
 
 def log_retry_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,28 +74,28 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group bursts of failures on a shared capacity into incidents, with their time of recovery."""
-    export = Export(spark, data_dir)
-    return monitoring.find_incidents(export["log_events"], export["tenant_info"])
+    inputs = Inputs(spark, data_dir)
+    return monitoring.find_incidents(inputs["log_events"], inputs["tenant_info"])
 
 
 def tenant_provisioning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tenants that are half provisioned, or were provisioned but never registered."""
-    export = Export(spark, data_dir)
-    return audit_provisioning(export["log_events"], export["tenant_info"])
+    inputs = Inputs(spark, data_dir)
+    return audit_provisioning(inputs["log_events"], inputs["tenant_info"])
 
 
 def tenant_health_overview(
     spark: SparkSession, data_dir: str, recent_from: datetime = RECENT_FROM
 ) -> DataFrame:
     """One dashboard row per active tenant: freshness, recent failures and the latest check."""
-    export = Export(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     return monitoring.tenant_health(
-        export["tenant_info"],
-        export["silver_orders"],
-        export["silver_products"],
-        export[DIM_PRODUCTS],
-        export["log_events"],
-        export["data_quality_results"],
+        inputs["tenant_info"],
+        inputs["silver_orders"],
+        inputs["silver_products"],
+        inputs[DIM_PRODUCTS],
+        inputs["log_events"],
+        inputs["data_quality_results"],
         recent_from,
     )
 
@@ -132,4 +132,4 @@ def failure_cluster_digest(
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Export(spark, data_dir)["log_events"]
+    return Inputs(spark, data_dir)["log_events"]

@@ -16,15 +16,15 @@ from tenantlake.plans import quality_run
 from tenantlake.plans.run import Run
 from tenantlake.plans.tenants import SKIPPED
 from tenantlake.schemas import DIM_PRODUCTS
-from tenantlake.sources.export import Export
+from tenantlake.sources.inputs import Inputs
 
 
 def silver_dq_run(spark: SparkSession, data_dir: str, run_id: str = "test") -> DataFrame:
     """Check every registered tenant's silver rows, add to the history, and return the results."""
-    export = Export(spark, data_dir)
-    with working_lake(spark, **export.tables("data_quality_results")) as lake:
+    inputs = Inputs(spark, data_dir)
+    with working_lake(spark, **inputs.tables("data_quality_results")) as lake:
         return quality_run.check_and_record(
-            Run(lake, run_id), export.silver(), export["data_quality_rules"], export["tenant_info"]
+            Run(lake, run_id), inputs.silver(), inputs["data_quality_rules"], inputs["tenant_info"]
         )
 
 
@@ -51,32 +51,32 @@ def dq_sampled_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.
 
 def dq_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the orders by the blocking rules, and return those that break any."""
-    export = Export(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     with working_lake(spark) as lake:
         return quality_run.quarantine_rows(
-            lake, export["silver_orders"], "silver_orders", export["data_quality_rules"]
+            lake, inputs["silver_orders"], "silver_orders", inputs["data_quality_rules"]
         )
 
 
 def dq_orphan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ordered products that their tenant never delivered, or only after the orders."""
-    export = Export(spark, data_dir)
-    return orphan_products(export["silver_orders"], export["silver_products"], export[DIM_PRODUCTS])
+    inputs = Inputs(spark, data_dir)
+    return orphan_products(inputs["silver_orders"], inputs["silver_products"], inputs[DIM_PRODUCTS])
 
 
 def dq_gated_gold_load(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, max_failed_percent: float = 1.0
 ) -> DataFrame:
     """Merge the products of the tenants that pass the gate; each row shows its tenant's verdict."""
-    export = Export(spark, data_dir)
-    spec = MergeSpec.read(export["column_mapping"], DIM_PRODUCTS)
-    with working_lake(spark, **export.tables(DIM_PRODUCTS)) as lake:
+    inputs = Inputs(spark, data_dir)
+    spec = MergeSpec.read(inputs["column_mapping"], DIM_PRODUCTS)
+    with working_lake(spark, **inputs.tables(DIM_PRODUCTS)) as lake:
         verdicts = quality_run.gated_merge(
             run_on(lake, run_date),
-            export["silver_products"],
+            inputs["silver_products"],
             "silver_products",
-            export["data_quality_rules"],
-            export["tenant_info"],
+            inputs["data_quality_rules"],
+            inputs["tenant_info"],
             spec,
             max_failed_percent,
         )
@@ -89,27 +89,27 @@ def dq_gate(
     spark: SparkSession, data_dir: str, severity: str = "ERROR", max_failed: int = 0
 ) -> DataFrame:
     """Decide from stored results whether each run may promote each entity to gold."""
-    results = Export(spark, data_dir)["data_quality_results"]
+    results = Inputs(spark, data_dir)["data_quality_results"]
     return quality_history.promotion_gate(results, severity, max_failed)
 
 
 def dq_pass_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily and trailing weekly pass rates by tenant and severity."""
-    return quality_history.pass_rate_trend(Export(spark, data_dir)["data_quality_results"])
+    return quality_history.pass_rate_trend(Inputs(spark, data_dir)["data_quality_results"])
 
 
 def dq_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each tenant's rule began to fail, for how long, and when it recovered."""
-    return quality_history.failure_streaks(Export(spark, data_dir)["data_quality_results"])
+    return quality_history.failure_streaks(Inputs(spark, data_dir)["data_quality_results"])
 
 
 def dq_ignored_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs that loaded gold after a blocking rule had failed."""
-    export = Export(spark, data_dir)
-    return quality_history.ignored_failures(export["data_quality_results"], export["log_events"])
+    inputs = Inputs(spark, data_dir)
+    return quality_history.ignored_failures(inputs["data_quality_results"], inputs["log_events"])
 
 
 def _silver_and_rules(spark: SparkSession, data_dir: str) -> tuple[quality.Tables, list[Rule]]:
-    export = Export(spark, data_dir)
-    tables = export.silver()
-    return tables, active_rules(export["data_quality_rules"], tables)
+    inputs = Inputs(spark, data_dir)
+    tables = inputs.silver()
+    return tables, active_rules(inputs["data_quality_rules"], tables)

@@ -17,16 +17,16 @@ from tenantlake.plans import silver_load
 from tenantlake.plans.run import Run
 from tenantlake.plans.staging import stage_extract
 from tenantlake.plans.tenants import active_routes
-from tenantlake.schemas import AUDIT, CUSTOMERS, ORDERS, ORIGIN, STRING, TABLES, columns
-from tenantlake.sources.export import Export
+from tenantlake.schemas import AUDIT, CUSTOMERS, ORDERS, ORIGIN, STRING, columns
+from tenantlake.sources.inputs import Inputs
 
 
 def bronze_to_silver_orders(
     spark: SparkSession, data_dir: str, run_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load all landed order files, each replacing its slice, and return the silver table."""
-    export, target = Export(spark, data_dir), "silver_orders"
-    with working_lake(spark, export.lines_of("bronze_orders"), **export.tables(target)) as lake:
+    inputs, target = Inputs(spark, data_dir), "silver_orders"
+    with working_lake(spark, inputs.lines_of("bronze_orders"), **inputs.tables(target)) as lake:
         silver_load.load_files(Run(lake, run_time=run_time), lake.landing.files(), target)
         return lake.silver(target).read().to(columns(ORDERS, columns(promo_code=STRING), AUDIT))
 
@@ -35,10 +35,10 @@ def bronze_to_silver_mapped_tables(
     spark: SparkSession, data_dir: str, run_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load all files into the silver tables that the mapping names, and report on each slice."""
-    export = Export(spark, data_dir)
-    routes = active_routes(export["table_mapping"])
-    lines = export.lines_of(*(route.source_table for route in routes))
-    with working_lake(spark, lines, **export.silver()) as lake:
+    inputs = Inputs(spark, data_dir)
+    routes = active_routes(inputs["table_mapping"])
+    lines = inputs.lines_of(*(route.source_table for route in routes))
+    with working_lake(spark, lines, **inputs.silver()) as lake:
         loads = silver_load.load_mapped(Run(lake, run_time=run_time), routes, lake.landing.files())
         return silver_load.load_report(spark, loads)
 
@@ -55,14 +55,14 @@ def silver_slice_reload(
     run_time: datetime = LOAD_TIME,
 ) -> DataFrame:
     """Load one corrected file and return the whole table; a missing file is only logged."""
-    export = Export(spark, data_dir)
-    file = export.lines_of(source_table).where(
+    inputs = Inputs(spark, data_dir)
+    file = inputs.lines_of(source_table).where(
         (F.col("tenant_id") == tenant_id)
         & (F.col("ingestion_date") == silver_load.require_folder_date(ingestion_date))
     )
-    existing = export.tables(target) if target in TABLES else {}
+    existing = inputs.tables(target) if target in inputs else {}
     with working_lake(spark, file, **existing) as lake:
-        run = Run(lake, run_id, run_time).in_environment(export["env_config"], environment)
+        run = Run(lake, run_id, run_time).in_environment(inputs["env_config"], environment)
         with suppress(MissingDataError):
             silver_load.reload_slice(run, tenant_id, ingestion_date, source_table, target)
         return lake.silver(target).read()
@@ -71,7 +71,7 @@ def silver_slice_reload(
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer table day by day from files whose columns differ and grow."""
     target = "silver_customers"
-    with working_lake(spark, Export(spark, data_dir).lines_of("bronze_customers")) as lake:
+    with working_lake(spark, Inputs(spark, data_dir).lines_of("bronze_customers")) as lake:
         run, table = Run(lake), lake.silver(target)
         files = silver_load.dated_files(run, lake.landing.files(), target)
         for day in sorted({file.date for file in files}):
@@ -84,17 +84,17 @@ def silver_incremental_extract(
     spark: SparkSession, data_dir: str, watermark: datetime = datetime(2026, 5, 3)
 ) -> DataFrame:
     """Extract each tenant's orders in full or past ``watermark``, as its mapping says."""
-    export = Export(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     with working_lake(spark) as lake:
         return stage_extract(
-            lake, export["silver_orders"], "silver_orders", export["table_mapping"], watermark
+            lake, inputs["silver_orders"], "silver_orders", inputs["table_mapping"], watermark
         )
 
 
 def silver_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current state, with its number of versions and its first delivery date."""
     return latest_orders(
-        Export(spark, data_dir)["silver_orders"],
+        Inputs(spark, data_dir)["silver_orders"],
         versions=F.count("*"),
         first_ingestion_date=F.min("ingestion_date"),
     )
@@ -104,13 +104,13 @@ def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every silver column by tenant, as a basis for rules and column sizes."""
     return union_all(
         profiling.profile_columns(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in Export(spark, data_dir).silver().items()
+        for name, rows in Inputs(spark, data_dir).silver().items()
     )
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct orders, customers and products from stored per-slice sketches."""
-    orders = Export(spark, data_dir)["silver_orders"]
+    orders = Inputs(spark, data_dir)["silver_orders"]
     sketches = profiling.slice_sketches(orders, ["order_id", "customer_id", "product_id"])
     with working_lake(spark) as lake:
         stored = lake.summaries("silver_orders")

@@ -10,8 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantlake.plans.run import Run
-from tenantlake.session import in_parallel, many_folder_settings, session_defaults, work_folder
-from tenantlake.sources.export import counterpart
+from tenantlake.session import (
+    LOAD_SETTINGS,
+    in_parallel,
+    listing_settings,
+    session_defaults,
+    work_folder,
+)
+from tenantlake.sources.inputs import counterpart
 from tenantlake.sources.lake import Lake
 
 INGESTION_DATE = "20260506"
@@ -25,8 +31,9 @@ def working_lake(
     spark: SparkSession, landed: DataFrame | None = None, **tables: DataFrame
 ) -> Iterator[Lake]:
     """A new lake with copies of ``tables``, and the files of the lines ``landed``."""
-    with session_defaults(spark, many_folder_settings(spark)):
-        lake = Lake(spark, work_folder(spark, "lake"))
+    lake = Lake(spark, work_folder(spark, "lake"))
+    listing = listing_settings(spark.sparkContext.defaultParallelism, lake.folder.is_mounted)
+    with session_defaults(spark, LOAD_SETTINGS | listing):
         copies = [partial(counterpart(lake, name).replace, rows) for name, rows in tables.items()]
         if landed is not None:
             copies.append(partial(lake.landing.land, landed))

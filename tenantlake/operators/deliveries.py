@@ -13,7 +13,7 @@ from tenantlake.functions.csv import is_record
 from tenantlake.functions.readable import folder_date
 from tenantlake.operators.keyed import union_all
 from tenantlake.operators.mapping import bind_tenants
-from tenantlake.operators.records import typed_records
+from tenantlake.operators.records import Lines, typed_records
 from tenantlake.schemas import SLICE
 
 
@@ -50,16 +50,17 @@ def delivery_status(
         },
         "ON_TIME",
     )
-    return expected.join(landed, file, "left").fillna(0, "record_count").withColumn("status", status)
+    files = expected.join(landed, file, "left").fillna(0, "record_count")
+    return files.withColumn("status", status)
 
 
-def reconcile_slices(lines: DataFrame, silver: DataFrame, schema: StructType) -> DataFrame:
+def reconcile_slices(lines: Lines, silver: DataFrame, schema: StructType) -> DataFrame:
     """Per delivered slice, the distinct rows of ``schema`` that a load would keep, add or remove.
 
     The verdict is IN_SYNC, NEW_SLICE where silver has no rows yet, or RELOAD.
     """
     delivered = (
-        lines.select(*SLICE)
+        lines.headers.select(*SLICE)
         .distinct()
         .withColumn("ingestion_date", folder_date(F.col("ingestion_date")))
         .where(F.col("ingestion_date").isNotNull())

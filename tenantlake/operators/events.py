@@ -34,6 +34,7 @@ PROVISIONING_FAILED = "TENANT_PROVISIONING_FAILED"
 UNSTORABLE = ("EMPTY", "INVALID_JSON", "NOT_OBJECT")
 DEAD_LETTER = ("request_id", "received_at", "body", "reason", "deliveries")
 
+_REQUIRED_FIELDS = ("tenant_id", "event_type", "status")
 _TEXT_FIELDS = [each.name for each in EVENT_PAYLOAD if each.dataType == STRING]
 _BODY = columns(**dict.fromkeys(_TEXT_FIELDS, STRING), duration_seconds=VariantType())
 _ISO_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
@@ -64,9 +65,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     parsed = (
         requests.groupBy("request_id", "received_at", "body")
         .agg(F.count("*").alias("deliveries"))
-        .withColumns(
-            {"_text": json.strip_whitespace(body), "_payload": json.members(body, _BODY)}
-        )
+        .withColumns({"_text": json.strip_whitespace(body), "_payload": json.members(body, _BODY)})
     )
     duration = payload.duration_seconds
     reason = first_label(
@@ -74,7 +73,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
             "EMPTY": body.isNull() | (F.col("_text") == ""),
             "INVALID_JSON": ~json.is_strict_json(body),
             "NOT_OBJECT": ~F.col("_text").startswith("{"),
-            "INCOMPLETE": any_of(payload[n].isNull() for n in ("tenant_id", "event_type", "status")),
+            "INCOMPLETE": any_of(payload[name].isNull() for name in _REQUIRED_FIELDS),
             "BAD_DURATION": duration.isNotNull()
             & ~F.is_variant_null(duration)
             & json.number(duration).isNull(),

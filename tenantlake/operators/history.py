@@ -1,7 +1,8 @@
 """Reading, auditing and repairing the history of a versioned dimension.
 
 A version is valid from ``valid_from`` up to, not including, ``valid_to``. Rows are reduced to one
-per key and start day before any window, so no window is longer than the calendar.
+per key and start day, or interval, before any window. So the calendar bounds every window, however
+many rows a key has.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from tenantlake.functions.columns import any_of, is_set
 from tenantlake.functions.text import differs
 from tenantlake.operators.keyed import latest_per_key, lookup, union_all
 from tenantlake.schemas import OPEN_END
+from tenantlake.session import materialize
+
+SHORT_HISTORY = 64
 
 
 def as_of(dimension: DataFrame, key: Sequence[str], days: Sequence[date]) -> DataFrame:
@@ -27,40 +31,77 @@ def as_of(dimension: DataFrame, key: Sequence[str], days: Sequence[date]) -> Dat
     return latest_per_key(covering, ["as_of_date", *key], ["valid_from"])
 
 
-def attach_version(
-    facts: DataFrame, dimension: DataFrame, key: Sequence[str], day: str
-) -> DataFrame:
-    """Add to each fact the struct ``version``: the dimension row valid on its ``day``, or null.
+def timeline(dimension: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the stretches from ``since`` up to ``until`` in which one ``version`` is valid.
 
-    Versions are cut into the months in which their key has facts, and the best one is kept for
-    each stretch of days. A month has at most 496 stretches, so every fact meets one short list in
-    an equi-join, and is never multiplied however long or damaged the history is.
+    Stretches never overlap, however damaged the history: of the versions that cover a day, the
+    one that started last counts, and of those the greatest.
     """
-    month, version = F.col("_month"), F.col("_version")
-    dated = facts.withColumn("_month", F.trunc(day, "month"))
-    months = dated.groupBy(*key).agg(F.collect_set("_month").alias("_months"))
-
+    start, end, version = F.col("valid_from"), F.col("valid_to"), F.col("version")
     ranking = dict.fromkeys(["valid_from", *(n for n in dimension.columns if n not in key)])
+    by_start = Window.partitionBy(*key).orderBy(F.unix_date(start))
+    backwards = Window.partitionBy(*key).orderBy(F.unix_date(start).desc())
+    before = (Window.unboundedPreceding, -1)
     intervals = (
         dimension.where(_has_days())
-        .groupBy(*key, "valid_from", "valid_to")
-        .agg(F.max(F.struct(*ranking)).alias("_version"))
-    )
-    first_month = F.trunc("valid_from", "month")
-    overlapped = F.filter("_months", lambda m: (m >= first_month) & (m < F.col("valid_to")))
-    candidates = (
-        intervals.join(months, list(key))
-        .withColumn("_month", F.explode(overlapped))
-        .groupBy(*key, month, F.greatest("valid_from", month), F.least("valid_to", _next(month)))
-        .agg(F.max(version).alias("_version"))
-        .groupBy(*key, month)
-        .agg(F.collect_list(version).alias("_versions"))
+        .groupBy(*key, start, end)
+        .agg(F.max(F.struct(*ranking)).alias("version"))
+        .withColumns(
+            {
+                "_next_start": F.min(start).over(backwards.rangeBetween(*before)),
+                "_reach": F.max(end).over(Window.partitionBy(*key, start)),
+                "_older_reach": F.max(end).over(by_start.rangeBetween(*before)),
+            }
+        )
     )
-    on_day = F.col(day)
-    covering = F.filter("_versions", lambda v: (v.valid_from <= on_day) & (on_day < v.valid_to))
-    return lookup(dated, candidates, [*key, "_month"]).select(
-        *facts.columns, F.array_max(covering).alias("version")
+    # An older version shows again only where all versions of a later start end before it does.
+    ends_early = (end < F.col("_older_reach")) & (end < F.coalesce("_next_start", "_older_reach"))
+    holes = intervals.where((end == F.col("_reach")) & ends_early)
+    older = F.col("_older")
+    outlasting = intervals.where(end > F.col("_next_start")).select(*key, version.alias("_older"))
+    resumed = lookup(holes, outlasting, key, "inner", (older < version) & (older.valid_to > end))
+    period = [*key, start, "_next_start"]
+    candidates = intervals.select(*period, end, version).union(
+        resumed.select(*period, older.valid_to, older)
     )
+    preferred = Window.partitionBy(*key, start).orderBy(F.desc("version")).rowsBetween(*before)
+    return candidates.select(
+        *key,
+        F.greatest(start, F.max(end).over(preferred)).alias("since"),
+        F.least(end, "_next_start").alias("until"),
+        "version",
+    ).where(F.col("since") < F.col("until"))
+
+
+def attach_version(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: Sequence[str],
+    day: str,
+    short_history: int = SHORT_HISTORY,
+) -> DataFrame:
+    """Add to each fact the struct ``version``: the dimension row valid on its ``day``, or null.
+
+    Facts are joined once to the :func:`timeline`, so none is multiplied. A key with more than
+    ``short_history`` stretches is joined by month too, so no fact is compared with many of them.
+    """
+    since, until, on_day = F.col("since"), F.col("until"), F.col(day)
+    same_key = Window.partitionBy(*key)
+    ends = [F.min(since).over(same_key).alias("first"), F.max(since).over(same_key).alias("last")]
+    span = F.when(F.count("*").over(same_key) > short_history, F.struct(*ends))
+    stretches = materialize(timeline(dimension, key).withColumn("_span", span), "timeline")
+    spans = stretches.where(since == F.col("_span.first")).select(*key, "_span")
+
+    def month(moment: Column) -> Column:
+        """The month within the key's span that is nearest to ``moment``; 0 without a span."""
+        nearest = F.least(F.greatest(moment, "_span.first"), "_span.last")
+        return F.when(F.col("_span").isNull(), 0).otherwise(F.year(nearest) * 12 + F.month(nearest))
+
+    months = F.explode(F.sequence(month(since), month(F.date_sub(until, 1))))
+    by_month = stretches.withColumn("_month", months).drop("_span")
+    placed = lookup(facts, spans, key).withColumn("_month", month(on_day)).drop("_span")
+    attached = lookup(placed, by_month, [*key, "_month"], also=(since <= on_day) & (on_day < until))
+    return attached.select(*facts.columns, "version")
 
 
 def audit(dimension: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -81,10 +122,11 @@ def audit(dimension: DataFrame, key: Sequence[str]) -> DataFrame:
         return F.when((intervals > 0) & condition, 1).otherwise(0)
 
     # Of the intervals that start on one day, all but the first overlap that first one.
+    same_day = F.greatest(intervals - 1, F.lit(0))
     judged = starts.withColumns(
         {
             "gap_count": first_starts(start > covered_until),
-            "overlap_count": first_starts(start < covered_until) + F.greatest(intervals - 1, F.lit(0)),
+            "overlap_count": first_starts(start < covered_until) + same_day,
         }
     )
     faults = ["bad_intervals", "flag_mismatches", "gap_count", "overlap_count"]
@@ -151,7 +193,3 @@ def _has_days() -> Column:
 
 def _has_start() -> Column:
     return F.col("valid_from") != F.lit(OPEN_END)
-
-
-def _next(month: Column) -> Column:
-    return F.add_months(month, 1)

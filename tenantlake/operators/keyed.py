@@ -35,16 +35,21 @@ def latest_per_key(
 
 
 def lookup(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    also: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with at most one row per key; null keys match each other.
+    """Join each row to the one row of its key, if any, that ``also`` fits; null keys match.
 
     Use this instead of a window over a key that may be hot. A null-safe join shuffles both sides
     afresh, which is the shape that adaptive execution needs to split a hot key over many tasks.
     """
     hidden = {name: f"_key_{place}" for place, name in enumerate(keys)}
     same_key = all_of(column(name).eqNullSafe(F.col(other)) for name, other in hidden.items())
-    return rows.join(per_key.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
+    condition = same_key if also is None else same_key & also
+    return rows.join(per_key.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
 def upsert(

@@ -50,7 +50,8 @@ def summarize_runs(events: DataFrame) -> DataFrame:
     run = ["run_id", "tenant_id"]
     finishes = has_succeeded() & F.col("event_type").isin(SCD_APPLY, PROVISIONING_SUCCESS)
     last = F.max(F.struct("event_time", "event_id", "event_type"))
-    failure = F.min(F.when(has_failed(), F.struct("event_time", "event_id", "event_type", "message")))
+    described = F.struct("event_time", "event_id", "event_type", "message")
+    failure = F.min(F.when(has_failed(), described))
     outcome = first_label(
         {"FAILED": failure.isNotNull(), "COMPLETE": F.bool_or(finishes)}, "INCOMPLETE"
     )

@@ -1,123 +1,168 @@
 """Reading, checking and describing CSV records.
 
-All operators take *lines*: one row per line of a file, with the file's ``tenant_id``,
-``ingestion_date`` (as folder text) and ``source_table``, its ``csv_header`` and the ``csv_line``.
+A *table of lines* has one row per line of a file: the file's ``tenant_id``, ``ingestion_date`` (as
+folder text) and ``source_table``, its ``csv_header`` and the ``csv_line``.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tenantlake.functions import csv
 from tenantlake.functions.columns import each_label, first_label
-from tenantlake.functions.readable import folder_date, read_as
-from tenantlake.schemas import AUDIT, BIGINT, BOOLEAN, DATE, DOUBLE, FILE, INT, SLICE, TIMESTAMP
+from tenantlake.functions.readable import READABLE_FORMS, folder_date, matches, read_as
+from tenantlake.operators.keyed import lookup
+from tenantlake.schemas import (
+    AUDIT,
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    FILE,
+    INT,
+    SLICE,
+    STRING,
+    TIMESTAMP,
+    columns,
+)
+from tenantlake.session import control_rows, materialize
+
+# The types that inference tries. Each of the numeric ones holds the values of those before it.
+_NUMERIC = (INT, BIGINT, DOUBLE)
+_INFERRED = (*_NUMERIC, BOOLEAN, DATE, TIMESTAMP, STRING)
+_TYPE_NAMES = ["int", "bigint", "double", "boolean", "date", "timestamp", "string"]
+
+
+@dataclass(frozen=True)
+class Lines:
+    """The records of some files, kept apart from the headers that they stand under.
+
+    ``headers`` has the names of the file, its ``csv_header`` and a ``header_no`` for each value of
+    ``key``. ``records`` has that key and the ``csv_line``.
+    """
+
+    headers: DataFrame
+    records: DataFrame
+    key: Sequence[str]
+
+    @classmethod
+    def of_table(cls, lines: DataFrame) -> Lines:
+        """The records and headers of a table of lines."""
+        key = [*FILE, "csv_header"]
+        headers = lines.select(key).distinct()
+        numbered = headers.withColumn("header_no", F.monotonically_increasing_id())
+        records = lines.where(csv.is_record(F.col("csv_line"))).select(*key, "csv_line")
+        return cls(materialize(numbered, "headers"), records, key)
 
-# The types that inference tries, narrowest first, each with the types that also hold its values.
-_ALSO_FITS = {
-    INT: (BIGINT, DOUBLE),
-    BIGINT: (DOUBLE,),
-    DOUBLE: (),
-    BOOLEAN: (),
-    DATE: (),
-    TIMESTAMP: (),
-}
+    def joined(self, **per_header: Column) -> DataFrame:
+        """Each record beside its header. ``per_header`` is computed once for all its records."""
+        return lookup(self.records, self.headers.withColumns(per_header), self.key, "inner")
 
+    def column_names(self) -> list[str]:
+        """The distinct, non-empty names of the headers in lower case, sorted."""
+        names = self.headers.select(F.explode(csv.header_names(F.col("csv_header")))).distinct()
+        return sorted(name for (name,) in control_rows(names) if name)
 
-def typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
+
+def typed_records(lines: Lines, schema: StructType) -> DataFrame:
     """The records as rows of ``schema``, followed by their folder's tenant and date.
 
     Fields are found by header name. Missing, empty and unreadable ones are null, and surplus ones
     are ignored. Records in folders without a real date are left out.
     """
-    split = _split(lines).withColumn("ingestion_date", folder_date(F.col("ingestion_date")))
-    texts = _with_texts(split.where(F.col("ingestion_date").isNotNull()), schema.names)
+    places = [csv.place_of(F.col("csv_header"), name) for name in schema.names]
     values = [
-        read_as(F.col(f"_text_{place}"), each.dataType).alias(each.name)
-        for place, each in enumerate(schema)
+        _value(F.col(f"_field_{number}"), each.dataType).alias(each.name)
+        for number, each in enumerate(schema)
     ]
-    return texts.select(*values, *SLICE)
+    dated = _with_fields(lines, places).where(F.col("_day").isNotNull())
+    return dated.withColumn("ingestion_date", F.col("_day")).select(*values, *SLICE)
 
 
-def check_records(lines: DataFrame, sources: Mapping[str, StructType]) -> DataFrame:
+def check_records(lines: Lines, sources: Mapping[str, StructType]) -> DataFrame:
     """Every record with the ``reason`` why a strict load would refuse it, null if it is fine.
 
     The reason is BAD_FOLDER_DATE, FIELD_COUNT, or BAD_VALUE with the leftmost ``bad_column``.
     """
-    declared_by = defaultdict(list)
-    for source, schema in sources.items():
-        for each in schema:
-            if each.dataType in _ALSO_FITS:
-                declared_by[each.name, each.dataType].append(source)
-
-    names = F.col("_names")
+    header = F.col("csv_header")
+    checks = _typed_places(sources)
     bad_places = [F.lit(None), F.lit(None)]
-    for place, ((name, data_type), owners) in enumerate(declared_by.items()):
-        text = F.col(f"_text_{place}")
-        unreadable = text.isNotNull() & read_as(text, data_type).isNull()
-        applies = F.col("source_table").isin(owners)
-        bad_places.append(F.when(applies & unreadable, F.array_position(names, name)))
-
-    texts = _with_texts(_split(lines), [name for name, _ in declared_by])
-    located = texts.withColumn("_bad_place", F.least(*bad_places).cast("int"))
+    for number, (data_type, _) in enumerate(checks):
+        field = F.col(f"_field_{number}")
+        unreadable = (field != "") & read_as(field, data_type).isNull()
+        bad_places.append(F.when(unreadable, F.col(f"_place_{number}")))
+
+    names = csv.header_names(header)
+    split = _with_fields(lines, [place for _, place in checks], _names=names)
+    located = split.withColumn("_bad_place", F.least(*bad_places).cast("int"))
     reason = first_label(
         {
-            "BAD_FOLDER_DATE": folder_date(F.col("ingestion_date")).isNull(),
-            "FIELD_COUNT": F.size("_fields") != F.size(names),
+            "BAD_FOLDER_DATE": F.col("_day").isNull(),
+            "FIELD_COUNT": F.size("_fields") != F.size("_names"),
             "BAD_VALUE": F.col("_bad_place").isNotNull(),
         }
     )
-    bad_column = F.when(F.col("reason") == "BAD_VALUE", F.get(names, F.col("_bad_place") - 1))
+    bad_column = F.when(F.col("reason") == "BAD_VALUE", F.get("_names", "_bad_place"))
     return located.withColumn("reason", reason).select(
-        *FILE, "csv_header", "csv_line", "reason", bad_column.alias("bad_column")
+        *FILE, header, "csv_line", "reason", bad_column.alias("bad_column")
     )
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
-    """Per file and column, the narrowest type that reads all its values.
+def infer_types(lines: Lines, within: Sequence[str] = FILE) -> DataFrame:
+    """Per file, or other group ``within``, and column: the narrowest type that reads all values.
 
     ``loses_zeros`` warns that the type is numeric although a value has leading zeros. Each value
-    is reduced to a bit set of the types it fits, so only one small row per column is shuffled.
+    is reduced to its own narrowest type, so only one small row per column is shuffled.
     """
-    line, text = F.col("csv_line"), F.col("text")
-    values = (
-        lines.select(
-            *FILE,
-            csv.header_names(F.col("csv_header")).alias("names"),
-            F.when(csv.is_record(line), csv.split_fields(line)).alias("fields"),
-        )
-        .select("*", F.posexplode_outer("names").alias("place", "column_name"))
-        .where(F.col("column_name") != "")
-        .where(F.array_position("names", F.col("column_name")) == F.col("place") + 1)
-        .select(*FILE, "column_name", csv.field_text(F.get("fields", "place")).alias("text"))
+    text = F.col("text")
+    fields = F.posexplode(csv.split_fields(F.col("csv_line"))).alias("place", "text")
+    padded = (text.startswith("0") | text.startswith("-0")) & text.rlike("^-?0[0-9]")
+    by_place = (
+        lines.joined()
+        .select("header_no", fields)
+        .where(text != "")
+        .withColumn("type_no", _narrowest_type(text))
+        .groupBy("header_no", "place")
+        .agg(F.min("type_no"), F.max("type_no"), F.count("*"), F.bool_or(padded))
+        .toDF("header_no", "place", "narrowest", "widest", "values", "padded")
     )
-    bit = {data_type: 1 << place for place, data_type in enumerate(_ALSO_FITS)}
-    fits = F.when(text.isNull(), None)
-    for data_type, wider in _ALSO_FITS.items():
-        fits = fits.when(read_as(text, data_type).isNotNull(), sum(map(bit.get, (data_type, *wider))))
-    summary = values.groupBy(*FILE, "column_name").agg(
-        F.coalesce(F.bit_and(fits.otherwise(0)), F.lit(0)).alias("fits"),
-        F.count(text).alias("value_count"),
-        F.bool_or(text.rlike("^-?0[0-9]")).alias("padded"),
-    )
-    all_fit = {each.typeName(): F.col("fits").bitwiseAND(bit[each]) > 0 for each in _ALSO_FITS}
-    type_names = ("int", "bigint", "double", "boolean", "date", "timestamp")
-    return summary.select(
-        *FILE,
-        "column_name",
-        first_label(dict(zip(type_names, all_fit.values())), "string").alias("inferred_type"),
-        "value_count",
-        (all_fit["double"] & F.col("padded")).alias("loses_zeros"),
+    header, name = F.col("csv_header"), F.col("column_name")
+    named = lines.headers.select(
+        "*", F.posexplode(csv.header_names(header)).alias("place", "column_name")
+    ).where((name != "") & (F.col("place") == csv.place_of(header, name)))
+
+    widest = F.max("widest")
+    numeric = widest < len(_NUMERIC)
+    fits_all = numeric | (F.min("narrowest") == widest)
+    return (
+        named.join(by_place, ["header_no", "place"], "left")
+        .groupBy(*within, name)
+        .agg(
+            F.when(fits_all, F.lit(_TYPE_NAMES)[widest]).otherwise("string").alias("inferred_type"),
+            F.coalesce(F.sum("values"), F.lit(0)).alias("value_count"),
+            (numeric & F.bool_or("padded")).eqNullSafe(True).alias("loses_zeros"),
+        )
     )
 
 
+def inferred_schema(lines: Lines) -> StructType:
+    """Types for storing ``lines``: whole numbers get 64 bits, and padded codes stay text."""
+    by_name = dict(zip(_TYPE_NAMES, _INFERRED)) | {"int": BIGINT}
+    types = {
+        row.column_name: STRING if row.loses_zeros else by_name[row.inferred_type]
+        for row in sorted(control_rows(infer_types(lines, within=())))
+    }
+    return columns(**types)
+
+
 def header_drift(lines: DataFrame, agreed: Mapping[str, StructType]) -> DataFrame:
-    """Per file, the columns that are MISSING, RESERVED, EXTRA, MOVED or in another CASE."""
+    """Per file of a table of lines, its MISSING, RESERVED, EXTRA, MOVED and other-CASE columns."""
     expected = F.coalesce(
         *(F.when(F.col("source_table") == name, F.lit(each.names)) for name, each in agreed.items())
     )
@@ -150,17 +195,47 @@ def header_drift(lines: DataFrame, agreed: Mapping[str, StructType]) -> DataFram
     return headers.select(*FILE, "column_name", drift.alias("drift")).distinct()
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    line = F.col("csv_line")
-    return lines.where(csv.is_record(line)).withColumns(
-        {"_names": csv.header_names(F.col("csv_header")), "_fields": csv.split_fields(line)}
-    )
+def _with_fields(lines: Lines, places: Sequence[Column], **per_header: Column) -> DataFrame:
+    """Each record with its folder's ``_day``, and ``_field_<n>`` from the n-th of ``places``."""
+    numbered = {f"_place_{number}": place for number, place in enumerate(places)}
+    picked = {f"_field_{number}": F.get("_fields", name) for number, name in enumerate(numbered)}
+    records = lines.joined(_day=folder_date(F.col("ingestion_date")), **numbered, **per_header)
+    return records.withColumn("_fields", csv.split_fields(F.col("csv_line"))).withColumns(picked)
 
 
-def _with_texts(split: DataFrame, names: list[str]) -> DataFrame:
-    """Add ``_text_<n>`` for each name, in two steps so that each field is looked up once."""
-    raw: dict[str, Column] = {
-        f"_text_{place}": csv.field_named(F.col("_fields"), F.col("_names"), name)
-        for place, name in enumerate(names)
-    }
-    return split.withColumns(raw).withColumns({name: csv.field_text(F.col(name)) for name in raw})
+def _value(field: Column, data_type: DataType) -> Column:
+    return csv.field_text(field) if data_type == STRING else read_as(field, data_type)
+
+
+def _typed_places(sources: Mapping[str, StructType]) -> list[tuple[DataType, Column]]:
+    """The type and place of each field to check.
+
+    The n-th column of a type shares one entry over all sources, so that the work per record
+    doesn't grow with their number.
+    """
+    places = defaultdict(list)
+    for source, schema in sources.items():
+        seen = Counter()
+        for each in schema:
+            if each.dataType in READABLE_FORMS:
+                seen[each.dataType] += 1
+                place = csv.place_of(F.col("csv_header"), each.name)
+                in_source = F.when(F.col("source_table") == source, place)
+                places[each.dataType, seen[each.dataType]].append(in_source)
+    return [(data_type, F.coalesce(*own)) for (data_type, _), own in places.items()]
+
+
+def _narrowest_type(text: Column) -> Column:
+    """The place in ``_INFERRED`` of the first type that reads ``text``."""
+    number, whole = _INFERRED.index, text.try_cast("bigint")
+    by_size = (
+        F.when(whole.between(-(2**31), 2**31 - 1), number(INT))
+        .when(whole.isNotNull(), number(BIGINT))
+        .otherwise(number(DOUBLE))
+    )
+    found = F.when(matches(text, READABLE_FORMS[BIGINT]), by_size)
+    for data_type in (DOUBLE, BOOLEAN):
+        found = found.when(matches(text, READABLE_FORMS[data_type]), number(data_type))
+    for data_type in (DATE, TIMESTAMP):
+        found = found.when(read_as(text, data_type).isNotNull(), number(data_type))
+    return found.otherwise(number(STRING))

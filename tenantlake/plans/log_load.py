@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlake.operators import events
+from tenantlake.schemas import LOG_TABLE
 from tenantlake.session import cached, control_rows, in_parallel, materialize
 from tenantlake.sources.lake import Lake
 from tenantlake.sources.log_files import LogFiles
 from tenantlake.sources.table import Once, Table, Version
 
-LOG_TABLE = "log_events"
-
 
 def capture_requests(lake: Lake, requests: DataFrame, files: LogFiles) -> DataFrame:
     """Store the events of ``requests`` that ``files`` lack, and return the events of all.

@@ -44,7 +44,7 @@ class Run:
     lake: Lake
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     run_time: datetime = field(default_factory=utc_now)
-    log_destination: str = "default"
+    log_destination: str | None = None
     warehouse_ids: Mapping[str, str | None] = field(default_factory=dict)
 
     @property

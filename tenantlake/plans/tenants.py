@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tenantlake.errors import LakeError
 from tenantlake.functions.allow_list import is_good_name
 from tenantlake.operators.mapping import LAYERS
-from tenantlake.session import control_rows
+from tenantlake.session import control_rows, distinct_values
 
 SKIPPED = "SKIPPED"
 
@@ -45,7 +45,7 @@ def active_routes(table_mapping: DataFrame) -> list[Route]:
 
 def tenant_ids(rows: DataFrame) -> list[str]:
     """The distinct tenants of ``rows``, in code point order."""
-    return sorted(row.tenant_id for row in control_rows(rows.select("tenant_id").distinct()))
+    return distinct_values(rows, "tenant_id")
 
 
 def active_tenants(tenant_info: DataFrame) -> list[str]:

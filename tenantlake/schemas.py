@@ -103,6 +103,7 @@ PRODUCT_DIMENSION = TableDefinition(
 # Warehouse tables with a fixed definition. The others get theirs from the column mapping.
 GOLD_DEFINITIONS = {DIM_PRODUCTS: PRODUCT_DIMENSION}
 
+DIM_CATALOG = "gold_dim_catalog"
 CATALOG = columns(
     product_key=BIGINT,
     display_name=STRING,
@@ -111,6 +112,7 @@ CATALOG = columns(
     unit_margin=DOUBLE,
     price_band=STRING,
 )
+CATALOG_HISTORY = columns(CATALOG, ORIGIN, VALIDITY)
 CUSTOMER_DIMENSION = columns(
     columns(customer_key=BIGINT, site_no=INT, display_name=STRING, email=STRING),
     columns(city=STRING, segment=STRING, credit_limit=DOUBLE),
@@ -127,6 +129,7 @@ ORDER_FACTS = (
     "updated_at",
 )
 
+LOG_TABLE = "log_events"
 EVENT_PAYLOAD = columns(
     run_id=STRING,
     tenant_id=STRING,
@@ -162,7 +165,7 @@ TABLES = {
     "silver_products": columns(PRODUCTS, AUDIT),
     DIM_PRODUCTS: columns(PRODUCT_DIMENSION.schema, VALIDITY),
     "log_requests": columns(request_id=BIGINT, received_at=TIMESTAMP, body=STRING),
-    "log_events": LOG_EVENTS,
+    LOG_TABLE: LOG_EVENTS,
     "data_quality_results": columns(
         run_id=STRING,
         tenant_id=STRING,

@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,23 +20,42 @@ from tenantlake.errors import ParameterError, SettingError
 CONTROL_ROW_LIMIT = 200_000
 CONCURRENT_ACTIONS = 6
 
+# What the loads rely on. Each can be changed on a running session.
+LOAD_SETTINGS = {
+    # Hot keys are split over tasks even where that takes another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small write still goes to many folders, so it is spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles longer methods, and wide tables would generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Runs and restarted streams repeat the same plans, so they share the generated code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Writes are published by a version or receipt, so they need no marker of their own. On a mounted
+# disk they also go without a checksum file beside each file.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A UTC session with adaptive execution, which the jobs rely on to split hot keys."""
+    """A UTC session with adaptive execution and the ``LOAD_SETTINGS``."""
     builder = SparkSession.builder.appName("tenantlake").config(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            # Runs and streams repeat the same plans, so generated code is kept and shared.
             "spark.sql.codegen.cache.maxEntries": "4000",
-            "spark.sql.codegen.useIdInClassName": "false",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **LOAD_SETTINGS,
             **(settings or {}),
         }
     )
@@ -44,14 +63,17 @@ def build_session(
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on ``cores`` of this machine, which writes no checksum file beside each file."""
-    local = {
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    }
+    """A session on ``cores`` of this machine."""
+    local = {"spark.sql.shuffle.partitions": str(cores), **listing_settings(cores, mounted=True)}
     return build_session(f"local[{cores}]", {**local, **(settings or {})})
 
 
+def listing_settings(cores: int, mounted: bool) -> dict[str, str]:
+    """List a table's folders in one task per core, or on a ``mounted`` disk without a job."""
+    prefix = "spark.sql.sources.parallelPartitionDiscovery"
+    return {f"{prefix}.parallelism": str(cores), f"{prefix}.threshold": "2000" if mounted else "32"}
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for one block, those of ``settings`` that the session doesn't set itself."""
@@ -65,16 +87,6 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def many_folder_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for tables of many folders: list them once per core and write on all cores."""
-    cores = spark.sparkContext.defaultParallelism
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    }
-
-
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder name below the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -90,6 +102,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of ``rows`` that leaves nothing but their data files."""
+    return rows.write.options(**_WRITE_OPTIONS)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared work folder and read them back.
 
@@ -97,7 +114,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     it broadcasts the result only when it is below the session's threshold.
     """
     path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -126,6 +143,11 @@ def control_rows(rows: DataFrame, limit: int = CONTROL_ROW_LIMIT) -> list[Row]:
     return collected
 
 
+def distinct_values(rows: DataFrame, name: str) -> list[Any]:
+    """The sorted, non-null values of a column that names partitions, such as tenants or days."""
+    return sorted(value for (value,) in control_rows(rows.select(name).dropna().distinct()))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a relation of known size that needs no Python worker to read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantlake.schemas import DATE, LOG_EVENTS, SLICE, TABLES, columns
+from tenantlake.schemas import DATE, LOG_EVENTS, LOG_TABLE, SLICE, TABLES, columns
 from tenantlake.sources.landing import LandingZone
 from tenantlake.sources.log_files import LogFiles
 from tenantlake.sources.storage import Folder, folder_name
 from tenantlake.sources.table import Table
 from tenantlake.sources.warehouse import WarehouseTable
 
+TENANT_AREAS = ("bronze", "silver", "summaries", "quarantine", "warehouse", "dimension")
+SHARED_AREAS = ("control", "operations")
+
 
 @dataclass(frozen=True)
 class ControlTables:
@@ -75,12 +79,16 @@ class Lake:
 
     def operations(self, name: str) -> Table:
         """Operational events, or figures derived from them, by day."""
-        schema = columns(LOG_EVENTS, log_date=DATE) if name == "log_events" else None
+        schema = columns(LOG_EVENTS, log_date=DATE) if name == LOG_TABLE else None
         return Table(self.spark, self._path("operations", name), ["log_date"], schema)
 
-    def log_files(self, destination: str = "default") -> LogFiles:
-        """The JSON event files bound for one log destination."""
-        return LogFiles(self.spark, self._path("logs", destination))
+    def log_files(self, destination: str | None = None) -> LogFiles:
+        """The JSON event files bound for one log destination.
+
+        A destination's address may hold a key, so its folder is named by a digest.
+        """
+        name = hashlib.sha256(destination.encode()).hexdigest()[:16] if destination else "default"
+        return LogFiles(self.spark, self._path("logs", name))
 
     def progress(self, name: str) -> Folder:
         """Where a run or stream records how far it got."""
@@ -91,21 +99,17 @@ class Lake:
         versions = self.folder.find(f"{area}/*/_versions")
         return [unquote(found.split("/")[1]) for found in versions]
 
-    def tenant_tables(self) -> dict[str, Table]:
-        """Every table that holds tenants' business data, by ``<area>/<name>``."""
-        areas = {
-            "bronze": self.bronze,
-            "silver": self.silver,
-            "summaries": self.summaries,
-            "quarantine": self.quarantine,
-            "warehouse": self.warehouse,
-            "dimension": self.dimension,
-        }
+    def tables(self, areas: Sequence[str] = (*TENANT_AREAS, *SHARED_AREAS)) -> dict[str, Table]:
+        """The published tables of ``areas``, by ``<area>/<name>``."""
         return {
-            f"{area}/{name}": table(name)
-            for area, table in areas.items()
+            f"{area}/{name}": getattr(self, area)(name)
+            for area in areas
             for name in self.table_names(area)
         }
 
+    def tenant_tables(self) -> dict[str, Table]:
+        """Every table that holds tenants' business data."""
+        return self.tables(TENANT_AREAS)
+
     def _path(self, area: str, name: str) -> str:
         return self.folder / f"{area}/{folder_name(name)}"

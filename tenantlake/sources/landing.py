@@ -4,39 +4,45 @@ A file is either dropped there by its sender, or stored by :meth:`LandingZone.la
 each start with the header::
 
     tenant_id=<t>/ingestion_date=<d>/<source>.csv
-    tenant_id=<t>/ingestion_date=<d>/source_table=<source>/part=<delivery>_<n>/
+    tenant_id=<t>/ingestion_date=<d>/part=<source>.<delivery>.<header digest>.<n>/
 
-A delivery counts once its receipt is written. The latest one replaces all earlier forms of a file.
+A delivery counts once its receipt is written. The latest form of a file replaces all earlier ones.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlake.functions.csv import header_names, is_record
+from tenantlake.functions.csv import is_record
 from tenantlake.functions.readable import parse_folder_date
-from tenantlake.schemas import FILE, STRING, columns
-from tenantlake.session import control_rows, local_frame, materialize
+from tenantlake.operators.keyed import union_all
+from tenantlake.operators.records import Lines
+from tenantlake.schemas import BIGINT, FILE, SLICE, STRING, TABLES, TIMESTAMP, columns
+from tenantlake.session import distinct_values, in_parallel, local_frame, materialize, writer
 from tenantlake.sources.storage import Folder, literal_path
 from tenantlake.sources.table import partition_value
 
 PART_BYTES = 128 * 1024 * 1024
 
-# Records that wouldn't come back as one line of a text file are stored percent-encoded.
+# A record that wouldn't come back as one line of a text file is percent-encoded behind this mark.
+_ENCODED = "\x1e"
 _CONTROL_CHARACTER = r"[\x00-\x08\x0a-\x1f]"
-_ENCODED = "_encoded"
+_ONE_PLAIN_LINE = r"\A[ \t]*+[^\x00-\x08\x0a-\x1f]++\z"
 _UNUSED_SEPARATOR = "\x1f"
+_IN_ZONE = "/tenant_id="
 _WITHDRAWN = "_withdrawn"
 
-_PLACES = columns(place=STRING, tenant_id=STRING, ingestion_date=STRING, source_table=STRING)
+_FILE_NAMES = columns(**dict.fromkeys(FILE, STRING))
+_HEADERS = columns(_FILE_NAMES, csv_header=STRING, header_no=BIGINT, stored_as=STRING)
 
 
 @dataclass(frozen=True)
@@ -49,25 +55,17 @@ class LandedFile:
     places: tuple[str, ...]
     marker: str
 
+    @property
+    def names(self) -> tuple[str, str, str]:
+        """The file's tenant, folder date and source table."""
+        return self.tenant_id, self.folder_date, self.source_table
+
     @property
     def date(self) -> date | None:
         """The date of the file's folder, if that is a real one."""
         return parse_folder_date(self.folder_date)
 
 
-@dataclass(frozen=True)
-class LandedLines:
-    """The records of some files, each beside its header, and one row per stored header."""
-
-    lines: DataFrame
-    headers: DataFrame
-
-    def column_names(self) -> list[str]:
-        """The distinct, non-empty names of the headers in lower case, sorted."""
-        names = self.headers.select(F.explode(header_names(F.col("csv_header")))).distinct()
-        return sorted(name for (name,) in control_rows(names) if name)
-
-
 class LandingZone:
     """The landed files below ``path``."""
 
@@ -77,44 +75,53 @@ class LandingZone:
 
     def land(self, lines: DataFrame, part_bytes: int = PART_BYTES) -> None:
         """Store the files of a table of lines, unchanged, in parts of about ``part_bytes``."""
-        delivery = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        line = F.when(is_record(F.col("csv_line")), F.col("csv_line"))
-        awkward = line.rlike(_CONTROL_CHARACTER) | (F.btrim(line, F.lit(" \t")) == "")
-        records = lines.select(
-            *FILE,
-            F.coalesce("csv_header", F.lit("")).alias("header"),
-            F.coalesce(awkward, F.lit(False)).alias("encoded"),
-            F.when(awkward, F.url_encode(line)).otherwise(line).alias("line"),
+        for receipt in self.store(lines, F.lit(0), part_bytes):
+            self.confirm(receipt)
+
+    def store(self, lines: DataFrame, delivery: Column, part_bytes: int = PART_BYTES) -> list[str]:
+        """Write the files as one delivery per number in ``delivery``, and name their receipts.
+
+        No load sees a delivery before its receipt is given to :meth:`confirm`.
+        """
+        stamp = f"{datetime.now(UTC):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+        line = F.col("csv_line")
+        group = [*FILE, "header", "delivery"]
+        header = F.coalesce("csv_header", F.lit(""))
+        headed = lines.select(*FILE, header, delivery, line).toDF(*group, "csv_line")
+        size = F.greatest(F.sum(F.octet_length(line)), F.lit(1))
+        layout = headed.groupBy(*group).agg(
+            F.ceil(size / part_bytes).alias("parts"),
+            F.format_string(f"{stamp}-%04d", "delivery").alias("delivery_name"),
         )
-        group = [*FILE, "header", "encoded"]
-        size = F.coalesce(F.sum(F.octet_length("line")), F.lit(1))
-        layout = records.groupBy(*group).agg(F.ceil(size / part_bytes).alias("parts"))
-        suffix = F.when(F.col("encoded"), _ENCODED).otherwise("")
-        stem = F.concat(F.lit(f"{delivery}_"), F.md5("header"), suffix)
+        stem = F.concat_ws(".", "source_table", "delivery_name", F.md5("header"))
         layout = materialize(layout.withColumn("stem", stem), "layout")
 
         # The input split enters the hash so that copies of one line spread over the parts too.
-        number = F.pmod(F.xxhash64("line", "split"), F.col("parts"))
+        number = F.pmod(F.xxhash64(line, "split"), F.col("parts"))
         bodies = (
-            records.where(F.col("line").isNotNull())
+            headed.where(is_record(line))
             .withColumn("split", F.spark_partition_id())
             .join(layout, group)
-            .select(*FILE, "stem", number.alias("number"), F.lit(1).alias("rank"), "line")
+            .select(*SLICE, F.concat_ws(".", "stem", number), F.lit(1), _stored_line(line))
         )
         each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        headers = layout.select(*FILE, "stem", each_part, F.lit(0), _header_line(F.col("header")))
-        (
+        headers = layout.withColumn("number", each_part).select(
+            *SLICE, F.concat_ws(".", "stem", "number"), F.lit(0), _header_line(F.col("header"))
+        )
+        parts = (
             bodies.union(headers)
-            .select(*FILE, F.concat_ws("_", "stem", "number").alias("part"), "rank", "line")
-            .repartition(*FILE, "part")
-            .sortWithinPartitions(*FILE, "part", "rank")
+            .toDF(*SLICE, "part", "rank", "line")
+            .repartition(*SLICE, "part")
+            .sortWithinPartitions(*SLICE, "part", "rank")
             .drop("rank")
-            .write.partitionBy(*FILE, "part")
-            .option("maxRecordsPerFile", 0)
-            .mode("append")
-            .text(self.folder.path)
         )
-        self.folder.create_text(_receipt(delivery), delivery)
+        one_file_each = writer(parts).option("maxRecordsPerFile", 0).partitionBy(*SLICE, "part")
+        one_file_each.mode("append").text(self.folder.path)
+        return [_receipt(name) for name in distinct_values(layout, "delivery_name")]
+
+    def confirm(self, receipt: str) -> None:
+        """Let a stored delivery replace the earlier forms of its files."""
+        self.folder.create_text(receipt, receipt)
 
     def files(
         self,
@@ -123,30 +130,28 @@ class LandingZone:
         source_table: str | None = None,
     ) -> list[LandedFile]:
         """The files with the given names, found from the folder listing alone."""
-        folders = f"tenant_id=*/ingestion_date={folder_date if _plain(folder_date) else '*'}"
-        if _plain(tenant_id):
-            folders = folders.replace("*", tenant_id, 1)
+        folders = f"tenant_id={_pattern(tenant_id)}/ingestion_date={_pattern(folder_date)}"
         receipts = set(self.folder.find(_receipt("*")))
         forms = defaultdict(lambda: defaultdict(list))
-        for place in self.folder.find(f"{folders}/*.csv"):
+        for place in self.folder.find(f"{folders}/*"):
             tenant, day, name = place.split("/")
-            key = (partition_value(tenant), partition_value(day), name.removesuffix(".csv"))
-            forms[key][""].append(place)
-        for place in self.folder.find(f"{folders}/source_table=*/part=*"):
-            *key, part = map(partition_value, place.split("/"))
-            receipt = _receipt(part.split("_")[0])
-            if receipt in receipts:
-                forms[tuple(key)][receipt].append(place)
+            in_folders = partition_value(tenant), partition_value(day)
+            if name.startswith("part="):
+                source, delivery, _, _ = partition_value(name).rsplit(".", 3)
+                if _receipt(delivery) in receipts:
+                    forms[*in_folders, source][_receipt(delivery)].append(place)
+            elif name.endswith(".csv") and not name.startswith(("_", ".")):
+                forms[*in_folders, name.removesuffix(".csv")][place].append(place)
 
         wanted = (tenant_id, folder_date, source_table)
-        markers = self.folder.find(f"tenant_id=*/{_WITHDRAWN}")
+        markers = self.folder.find(f"tenant_id={_pattern(tenant_id)}/{_WITHDRAWN}")
         withdrawn = {partition_value(marker.split("/")[0]) for marker in markers}
         found = []
-        for key, deliveries in sorted(forms.items()):
-            is_wanted = all(name in (None, value) for name, value in zip(wanted, key))
-            if is_wanted and key[0] not in withdrawn:
-                receipt, places = max(deliveries.items())
-                found.append(LandedFile(*key, tuple(places), receipt or places[0]))
+        for names, places in sorted(forms.items()):
+            is_wanted = all(each in (None, name) for each, name in zip(wanted, names))
+            if is_wanted and names[0] not in withdrawn:
+                marker = self._latest(list(places))
+                found.append(LandedFile(*names, tuple(places[marker]), marker))
         return found
 
     def withdraw(self, tenants: Collection[str]) -> list[str]:
@@ -167,50 +172,73 @@ class LandingZone:
             .option("maxFilesPerTrigger", files_per_batch)
             .load(self.folder.path)
         )
-        return listing.select(_place(F.col("path")).alias("marker"))
+        marker = "(?:tenant_id=[^/]*/ingestion_date=[^/]*|receipts)/[^/]*$"
+        return listing.select(F.regexp_extract("path", marker, 0).alias("marker"))
 
-    def read(self, files: Sequence[LandedFile]) -> LandedLines:
+    def read(self, files: Sequence[LandedFile]) -> Lines:
         """The records of ``files``, in one splittable scan however their headers differ."""
-        places = [
-            (place, file.tenant_id, file.folder_date, file.source_table)
-            for file in files
-            for place in file.places
-        ]
-        reader = self.spark.read.schema(columns(line=STRING)).options(
-            sep=_UNUSED_SEPARATOR, quote="", recursiveFileLookup=True
+        owners = {place: file for file in files for place in file.places}
+        scan = self.spark.read.csv(
+            [literal_path(self.folder / place) for place in owners],
+            columns(line=STRING),
+            sep=_UNUSED_SEPARATOR,
+            quote="",
+            header=True,
+            recursiveFileLookup=True,
         )
-        paths = [literal_path(self.folder / place) for place, *_ in places]
-        stored_as = F.col("_metadata.file_path").alias("stored_as")
-
-        first_lines = (
-            reader.csv(paths, header=False)
-            .where(F.col("_metadata.file_block_start") == 0)
-            .select(stored_as, "line", F.monotonically_increasing_id().alias("position"))
-            .groupBy("stored_as")
-            .agg(F.min_by("line", "position").alias("csv_header"))
-            .withColumn("place", _place(_decoded(F.col("stored_as"))))
-        )
-        named = first_lines.join(local_frame(self.spark, places, _PLACES), "place")
-        encoded = F.col("place").rlike(f"/part=[^/]*{_ENCODED}_[0-9]+$")
-        headers = materialize(named.withColumn("encoded", encoded), "headers")
-
-        line = F.when(F.col("encoded"), F.url_decode("line")).otherwise(F.col("line"))
-        lines = (
-            reader.csv(paths, header=True)
-            .select(stored_as, "line")
-            .join(headers, "stored_as")
-            .select(*FILE, "csv_header", line.alias("csv_line"))
+        # URIs are matched by their part inside the zone, since their schemes have many spellings.
+        tails = [uri.rpartition(_IN_ZONE)[2] for uri in scan.inputFiles()]
+        stored = {tail: f"tenant_id={unquote(tail)}" for tail in tails}
+        headers = self._headers(stored.values())
+        rows = [
+            (*owners[_place_of(name)].names, headers[name], number, tail)
+            for number, (tail, name) in enumerate(stored.items())
+        ]
+        records = scan.select(
+            F.substring_index("_metadata.file_path", _IN_ZONE, -1).alias("stored_as"),
+            _delivered_line(F.col("line")).alias("csv_line"),
         )
-        return LandedLines(lines, headers.select(*FILE, "csv_header"))
+        return Lines(local_frame(self.spark, rows, _HEADERS), records, ["stored_as"])
+
+    def lines(self) -> DataFrame:
+        """All files as a table of lines. Each has one null line, so that empty ones show too."""
+        files = self.files()
+        times = {marker: self.folder.modified_at(marker) for marker in {f.marker for f in files}}
+        arrivals = [(*file.names, times[file.marker]) for file in files]
+        landed_at = local_frame(self.spark, arrivals, columns(_FILE_NAMES, landed_at=TIMESTAMP))
+        stored = self.read(files)
+        lines = union_all([stored.headers, stored.joined()])
+        return landed_at.join(lines, list(FILE), "left").select(TABLES["bronze_lines"].names)
+
+    def _latest(self, markers: Sequence[str]) -> str:
+        if len(markers) == 1:
+            return markers[0]
+        return max(markers, key=lambda marker: (self.folder.modified_at(marker), marker))
+
+    def _headers(self, names: Collection[str]) -> dict[str, str | None]:
+        """The header of each stored file. Of the parts with one digest, only one is opened."""
+        samples = {_header_identity(name): name for name in names}
+        reads = [partial(self.folder.first_line, name) for name in samples.values()]
+        found = dict(zip(samples, in_parallel(self.spark, reads)))
+        return {name: found[_header_identity(name)] for name in names}
 
 
 def _receipt(delivery: str) -> str:
     return f"receipts/{delivery}.receipt"
 
 
-def _plain(name: str | None) -> bool:
-    """Whether a folder is spelled like its value, so that it can be listed directly."""
-    return bool(name) and name.isascii() and name.isalnum()
+def _pattern(name: str | None) -> str:
+    """``name`` if its folder is spelled just like it, so that no other needs listing."""
+    return name if name and name.isascii() and name.isalnum() else "*"
+
+
+def _place_of(name: str) -> str:
+    return "/".join(name.split("/")[:3])
+
+
+def _header_identity(name: str) -> str:
+    place = _place_of(name)
+    return name if place == name else place.rsplit(".", 2)[1]
 
 
 def _header_line(header: Column) -> Column:
@@ -219,11 +247,11 @@ def _header_line(header: Column) -> Column:
     return F.when(line.rlike(r"\S"), line).otherwise(",")
 
 
-def _place(path: Column) -> Column:
-    """The dropped file, part folder or receipt that ``path`` leads to, relative to the zone."""
-    in_folders = "tenant_id=[^/]*/ingestion_date=[^/]*/(?:[^/]*/part=[^/]*|[^/]*)"
-    return F.regexp_extract(path, f"(?s).*/({in_folders}|receipts/[^/]*$)", 1)
+def _stored_line(line: Column) -> Column:
+    encoded = F.concat(F.lit(_ENCODED), F.url_encode(line))
+    return F.when(line.rlike(_ONE_PLAIN_LINE), line).otherwise(encoded)
 
 
-def _decoded(uri: Column) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _delivered_line(line: Column) -> Column:
+    decoded = F.try_url_decode(F.substr(line, F.lit(2)))
+    return F.coalesce(F.when(line.startswith(_ENCODED), decoded), line)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tenantlake.functions.readable import parse_folder_date
 from tenantlake.functions.text import iso_text
 from tenantlake.schemas import EVENT_PAYLOAD, LOG_EVENTS, STRING, columns
+from tenantlake.session import writer
 from tenantlake.sources.storage import Folder, literal_path
 from tenantlake.sources.table import partition_value
 
@@ -35,13 +36,12 @@ class LogFiles:
         batch = uuid.uuid4().hex
         draft = f"_draft-{batch}"
         moment = F.col("event_time")
-        (
+        records = (
             events.select(*LOG_EVENTS.names)
             .withColumns({"day": moment.cast("date"), "event_time": iso_text(moment)})
             .hint("rebalance", "day")
-            .write.partitionBy("day")
-            .json(self.folder / draft, ignoreNullFields=False)
         )
+        writer(records).partitionBy("day").json(self.folder / draft, ignoreNullFields=False)
         for written in self.folder.find(f"{draft}/day=*"):
             self.folder.move(written, f"{partition_value(written).replace('-', '/')}/{batch}")
 

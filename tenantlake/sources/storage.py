@@ -7,11 +7,20 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from tenantlake.errors import ConcurrentWriteError
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# Spark's CSV reader skips the lines that hold nothing above the space character.
+_VISIBLE = re.compile(r"[^\x00-\x20]")
+
 
 def literal_path(path: str) -> str:
     """``path`` with its wildcard characters escaped, for readers that take patterns."""
@@ -27,7 +36,8 @@ class Folder:
     """A folder of a Hadoop-compatible file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(path)
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
@@ -35,6 +45,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a local or mounted disk, where listing is cheap."""
+        return self.path.startswith("file:")
+
     def exists(self, name: str = "") -> bool:
         """Whether ``name``, by default the folder itself, is there."""
         return self._fs.exists(self._path_class(self / name))
@@ -48,28 +63,41 @@ class Folder:
         found = self._fs.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}"))
         return sorted(each.getPath().toString()[len(self.path) + 1 :] for each in found or ())
 
+    def modified_at(self, name: str) -> datetime:
+        """When ``name`` was last written, in UTC without a zone."""
+        millis = self._fs.getFileStatus(self._path_class(self / name)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC).replace(tzinfo=None)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._path_class(self / name))
-        try:
+        with self._opened(name) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def first_line(self, name: str) -> str | None:
+        """The first line of a UTF-8 file that isn't blank. The rest of the file isn't read."""
+        with self._opened(name) as stream:
+            decoded = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+            lines = iter(getattr(self._jvm, "java.io.BufferedReader")(decoded).readLine, None)
+            unmarked = (line.removeprefix(_BYTE_ORDER_MARK) for line in lines)
+            return next(filter(_VISIBLE.search, unmarked), None)
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all, unless its name is taken."""
         parent, slash, _ = name.rpartition("/")
         draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path_class(self / draft), False)
-        try:
+        with closing(self._fs.create(self._path_class(self / draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.move(draft, name)
 
-    def move(self, name: str, new_name: str) -> None:
-        """Give a finished file or folder its final name, unless that is taken."""
-        target = self._path_class(self / new_name)
+    def move(self, name: str, new_name: str, into: Folder | None = None) -> None:
+        """Give a finished draft its final name, here or ``into`` another folder, if it is free."""
+        destination = (into or self) / new_name
+        target = self._path_class(destination)
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._path_class(self / name), target):
-            raise ConcurrentWriteError(f"{self / new_name} already exists")
+            raise ConcurrentWriteError(f"{destination} already exists")
+
+    @contextmanager
+    def _opened(self, name: str) -> Iterator[JavaObject]:
+        with closing(self._fs.open(self._path_class(self / name))) as stream:
+            yield stream

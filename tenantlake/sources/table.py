@@ -15,18 +15,19 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tenantlake.errors import MissingDataError, SchemaError
 from tenantlake.functions.columns import quoted
 from tenantlake.schemas import STRING, columns
-from tenantlake.session import local_frame
+from tenantlake.session import local_frame, writer
 from tenantlake.sources.storage import Folder, literal_path
 
 # Values of the leading partition columns; a lone value stands for a tuple of one.
@@ -66,6 +67,15 @@ class Version:
         added = [folder for folder in self.folders if folder.startswith(f"_write=v{self.number}-")]
         return Version(self.number, self.schema, added)
 
+    def followed_by(
+        self, schema: StructType, drop: Partitions, added: Sequence[str], once: Once | None = None
+    ) -> Version:
+        """The next version: without the partitions ``drop``, and with the folders ``added``."""
+        dropped = _within(drop)
+        folders = [*(folder for folder in self.folders if not dropped(folder)), *added]
+        writers = {**self.writers, once.writer: once.number} if once else self.writers
+        return Version(self.number + 1, _merged(self.schema, schema), folders, writers, self.notes)
+
 
 class Table:
     """A table at ``path``. With a ``schema`` it reads as empty before its first write."""
@@ -129,16 +139,46 @@ class Table:
         if base.includes(once):
             return base
         partitions = list(partitions)
-        version = self.prepare(base, rows, partitions, once)
-        inside = _within(partitions)
-        strays = [_partition_of(each) for each in version.additions().folders if not inside(each)]
-        if strays:
-            raise SchemaError(f"rows lie outside the partitions to replace, in {strays}")
-        return self.publish(version)
+        return self.publish(_confined(self.prepare(base, rows, partitions, once), partitions))
+
+    def replace_apart(
+        self,
+        rows: DataFrame,
+        rejected: Column,
+        quarantine: Table,
+        remarks: Sequence[str],
+        partitions: Partitions = EVERYTHING,
+    ) -> None:
+        """Like :meth:`replace`, but the ``rejected`` rows replace those of ``quarantine`` instead.
+
+        One write serves both tables, which must be partitioned alike, so ``rows`` are computed
+        once without being cached. Only the quarantine shows the columns ``remarks``.
+        """
+        partitions, draft = list(partitions), f"_draft-{uuid.uuid4().hex}"
+        self._write(rows.withColumn("_rejected", rejected.eqNullSafe(True)), draft, "_rejected")
+        shares = {"true": (quarantine, rows.schema), "false": (self, rows.drop(*remarks).schema)}
+        for flag, (table, schema) in shares.items():
+            base, share = table.version(), f"{draft}/_rejected={flag}"
+            name = _write_name(base)
+            if self.folder.exists(share):
+                self.folder.move(share, name, table.folder)
+            version = base.followed_by(schema, partitions, table._leaves(name))
+            table.publish(_confined(version, partitions))
+
+    def compact(self) -> Version:
+        """Rewrite the partitions that appends have spread over several folders."""
+        base = self.version()
+        spread = Counter(map(_partition_of, base.folders))
+        partitions = [partition for partition, folders in spread.items() if folders > 1]
+        if not partitions:
+            return base
+        rows = self.read(partitions, base)
+        merged = rows if self.partition_by else rows.hint("rebalance")
+        return self.publish(self.prepare(base, merged, partitions))
 
     def drop(self, partitions: Partitions) -> Version:
         """Take ``partitions`` out of the table without reading or rewriting any row."""
-        return self.publish(self.prepare(self.version(), None, partitions))
+        return self.publish(self.version().followed_by(StructType(), partitions, []))
 
     def extend(self, schema: StructType, notes: Mapping[str, Any] | None = None) -> Version:
         """Create the table, or add the columns that it lacks; stored rows hold null there."""
@@ -149,21 +189,12 @@ class Table:
         return self.publish(Version(base.number + 1, merged, base.folders, base.writers, notes))
 
     def prepare(
-        self,
-        base: Version,
-        rows: DataFrame | None,
-        drop: Partitions = (),
-        once: Once | None = None,
+        self, base: Version, rows: DataFrame, drop: Partitions = (), once: Once | None = None
     ) -> Version:
         """Write ``rows`` and describe, unpublished, ``base`` without ``drop`` and with them."""
-        number, schema = base.number + 1, base.schema
-        dropped = _within(drop)
-        folders = [folder for folder in base.folders if not dropped(folder)]
-        if rows is not None:
-            schema = _merged(schema, rows.schema)
-            folders += self._write(rows, f"_write=v{number}-{uuid.uuid4().hex[:12]}")
-        writers = {**base.writers, once.writer: once.number} if once else base.writers
-        return Version(number, schema, folders, writers, base.notes)
+        schema, name = _merged(base.schema, rows.schema), _write_name(base)
+        self._write(rows, name)
+        return base.followed_by(schema, drop, self._leaves(name), once)
 
     def publish(self, version: Version) -> Version:
         """Make a prepared version the table, unless another writer took its number."""
@@ -173,15 +204,16 @@ class Table:
 
     def unlisted_folders(self, partitions: Partitions = EVERYTHING) -> list[str]:
         """Folders of ``partitions`` that the latest version doesn't use, ready to be erased."""
-        unlisted = set(self._leaves("_write=*")) - set(self.version().folders)
+        written = {*self._leaves("_write=*"), *self._leaves("_draft-*/_rejected=*")}
+        unlisted = written - set(self.version().folders)
         return [self.folder / each for each in sorted(filter(_within(partitions), unlisted))]
 
-    def _write(self, rows: DataFrame, name: str) -> list[str]:
-        if self.partition_by:
+    def _write(self, rows: DataFrame, name: str, *leading: str) -> None:
+        keys = [*leading, *self.partition_by]
+        if keys:
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self.folder / name)
-        return self._leaves(name)
+            rows = rows.hint("rebalance", *keys)
+        writer(rows).partitionBy(*keys).parquet(self.folder / name)
 
     def _leaves(self, write: str) -> list[str]:
         return self.folder.find("/".join([write, *(f"{key}=*" for key in self.partition_by)]))
@@ -197,8 +229,21 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
+def _write_name(base: Version) -> str:
+    return f"_write=v{base.number + 1}-{uuid.uuid4().hex[:12]}"
+
+
+def _confined(version: Version, partitions: Partitions) -> Version:
+    """``version``, provided that all the rows it adds lie within ``partitions``."""
+    inside = _within(partitions)
+    strays = [_partition_of(each) for each in version.additions().folders if not inside(each)]
+    if strays:
+        raise SchemaError(f"rows lie outside the partitions to replace, in {strays}")
+    return version
+
+
 def _partition_of(folder: str) -> tuple[str, ...]:
-    return tuple(partition_value(element) for element in folder.split("/")[1:])
+    return tuple(partition_value(element) for element in folder.split("/") if element[0] != "_")
 
 
 def _as_text(value: Any) -> str:

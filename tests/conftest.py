@@ -14,10 +14,19 @@ from tenantlake.plans.run import Run
 from tenantlake.session import local_session
 from tenantlake.sources.lake import Lake
 
+# The tests run many plans on few rows, so the JVM's quick compiler serves them best.
+SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+    ),
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = local_session(4, {"spark.driver.memory": "6g"})
+    session = local_session(4, SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
