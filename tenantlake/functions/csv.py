@@ -19,9 +19,9 @@ def header_names(header: Column) -> Column:
     return F.coalesce(F.split(F.lower(header), ","), F.array())
 
 
-def place_of(header: Column, name: str | Column) -> Column:
-    """Where the header first has ``name``, counted from 0; -1 if it lacks the name."""
-    return F.array_position(header_names(header), name).cast("int") - 1
+def place_of(names: Column, name: str | Column) -> Column:
+    """Where a header's ``names`` first have ``name``, counted from 0; -1 if they lack it."""
+    return F.array_position(names, name).cast("int") - 1
 
 
 def split_fields(line: Column) -> Column:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import VariantType
+
+from tenantlake.schemas import STRING, columns
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITESPACE = " \t\r\n"
@@ -27,12 +31,12 @@ def is_strict_json(text: Column) -> Column:
     return F.coalesce(second == digest, F.lit(False))
 
 
-def members(text: Column, schema: StructType) -> Column:
-    """An object's top-level members by exact name; of a repeated name the last counts."""
-    return F.from_json(text, schema, _STRICT)
+def members(text: Column, names: Sequence[str]) -> Column:
+    """An object's top-level members as text, by exact name; of a repeated name the last counts."""
+    return F.from_json(text, columns(**dict.fromkeys(names, STRING)), _STRICT)
 
 
-def number(member: Column) -> Column:
-    """A variant member as a double if it is a JSON number; a number in quotes isn't one."""
-    is_number = F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.try_variant_get(member, "$", "double"))
+def number_member(text: Column, name: str) -> Column:
+    """An object's member as a double if it is a JSON number; a number in quotes isn't one."""
+    member = F.from_json(text, columns(**{name: VariantType()}), _STRICT)[name]
+    return F.to_json(member).try_cast("double")

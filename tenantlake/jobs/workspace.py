@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantlake.plans.run import Run
 from tenantlake.session import (
     LOAD_SETTINGS,
+    SINGLE_MACHINE_SETTINGS,
     in_parallel,
-    listing_settings,
+    is_local,
     session_defaults,
     work_folder,
 )
@@ -32,8 +33,8 @@ def working_lake(
 ) -> Iterator[Lake]:
     """A new lake with copies of ``tables``, and the files of the lines ``landed``."""
     lake = Lake(spark, work_folder(spark, "lake"))
-    listing = listing_settings(spark.sparkContext.defaultParallelism, lake.folder.is_mounted)
-    with session_defaults(spark, LOAD_SETTINGS | listing):
+    settings = LOAD_SETTINGS | SINGLE_MACHINE_SETTINGS if is_local(spark) else LOAD_SETTINGS
+    with session_defaults(spark, settings):
         copies = [partial(counterpart(lake, name).replace, rows) for name, rows in tables.items()]
         if landed is not None:
             copies.append(partial(lake.landing.land, landed))

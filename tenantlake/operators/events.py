@@ -6,14 +6,13 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from tenantlake.functions import json
 from tenantlake.functions.columns import any_of, first_label
 from tenantlake.functions.readable import matches
 from tenantlake.functions.text import name_based_uuid
 from tenantlake.operators.ordered import burst_slots
-from tenantlake.schemas import EVENT_PAYLOAD, LOG_EVENTS, STRING, TIMESTAMP, columns
+from tenantlake.schemas import EVENT_PAYLOAD, LOG_EVENTS, TIMESTAMP
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -35,8 +34,6 @@ UNSTORABLE = ("EMPTY", "INVALID_JSON", "NOT_OBJECT")
 DEAD_LETTER = ("request_id", "received_at", "body", "reason", "deliveries")
 
 _REQUIRED_FIELDS = ("tenant_id", "event_type", "status")
-_TEXT_FIELDS = [each.name for each in EVENT_PAYLOAD if each.dataType == STRING]
-_BODY = columns(**dict.fromkeys(_TEXT_FIELDS, STRING), duration_seconds=VariantType())
 _ISO_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 
 
@@ -61,33 +58,26 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     The ``reason`` is one of ``UNSTORABLE``, or INCOMPLETE or BAD_DURATION for a call that can be
     stored but not attributed or timed.
     """
-    body, payload = F.col("body"), F.col("_payload")
-    parsed = (
-        requests.groupBy("request_id", "received_at", "body")
-        .agg(F.count("*").alias("deliveries"))
-        .withColumns({"_text": json.strip_whitespace(body), "_payload": json.members(body, _BODY)})
+    body, sent = F.col("body"), F.col("_sent")
+    calls = requests.groupBy("request_id", "received_at", body)
+    parsed = calls.agg(F.count("*").alias("deliveries")).withColumns(
+        {
+            "_text": json.strip_whitespace(body),
+            "_sent": json.members(body, EVENT_PAYLOAD.names),
+            "_seconds": json.number_member(body, "duration_seconds"),
+        }
     )
-    duration = payload.duration_seconds
     reason = first_label(
         {
             "EMPTY": body.isNull() | (F.col("_text") == ""),
             "INVALID_JSON": ~json.is_strict_json(body),
             "NOT_OBJECT": ~F.col("_text").startswith("{"),
-            "INCOMPLETE": any_of(payload[name].isNull() for name in _REQUIRED_FIELDS),
-            "BAD_DURATION": duration.isNotNull()
-            & ~F.is_variant_null(duration)
-            & json.number(duration).isNull(),
+            "INCOMPLETE": any_of(sent[name].isNull() for name in _REQUIRED_FIELDS),
+            "BAD_DURATION": sent.duration_seconds.isNotNull() & F.col("_seconds").isNull(),
         }
     )
-    return parsed.select(
-        "request_id",
-        "received_at",
-        "body",
-        reason.alias("reason"),
-        "deliveries",
-        *(payload[name].alias(name) for name in _TEXT_FIELDS),
-        json.number(duration).alias("duration_seconds"),
-    )
+    payload = sent.withField("duration_seconds", F.col("_seconds"))
+    return parsed.withColumns({"reason": reason, "_sent": payload}).select(*DEAD_LETTER, "_sent.*")
 
 
 def is_storable() -> Column:

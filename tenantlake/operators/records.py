@@ -31,7 +31,7 @@ from tenantlake.schemas import (
     TIMESTAMP,
     columns,
 )
-from tenantlake.session import control_rows, materialize
+from tenantlake.session import control_rows, distinct_values, materialize
 
 # The types that inference tries. Each of the numeric ones holds the values of those before it.
 _NUMERIC = (INT, BIGINT, DOUBLE)
@@ -60,14 +60,19 @@ class Lines:
         records = lines.where(csv.is_record(F.col("csv_line"))).select(*key, "csv_line")
         return cls(materialize(numbered, "headers"), records, key)
 
+    @property
+    def named_headers(self) -> DataFrame:
+        """The headers with their ``names`` in lower case."""
+        return self.headers.withColumn("names", csv.header_names(F.col("csv_header")))
+
     def joined(self, **per_header: Column) -> DataFrame:
-        """Each record beside its header. ``per_header`` is computed once for all its records."""
-        return lookup(self.records, self.headers.withColumns(per_header), self.key, "inner")
+        """Each record beside its named header. ``per_header`` is computed once for them all."""
+        return lookup(self.records, self.named_headers.withColumns(per_header), self.key, "inner")
 
     def column_names(self) -> list[str]:
-        """The distinct, non-empty names of the headers in lower case, sorted."""
-        names = self.headers.select(F.explode(csv.header_names(F.col("csv_header")))).distinct()
-        return sorted(name for (name,) in control_rows(names) if name)
+        """The distinct, non-empty names of the headers, sorted."""
+        names = self.named_headers.select(F.explode("names").alias("name"))
+        return [name for name in distinct_values(names, "name") if name]
 
 
 def typed_records(lines: Lines, schema: StructType) -> DataFrame:
@@ -76,7 +81,7 @@ def typed_records(lines: Lines, schema: StructType) -> DataFrame:
     Fields are found by header name. Missing, empty and unreadable ones are null, and surplus ones
     are ignored. Records in folders without a real date are left out.
     """
-    places = [csv.place_of(F.col("csv_header"), name) for name in schema.names]
+    places = [csv.place_of(F.col("names"), name) for name in schema.names]
     values = [
         _value(F.col(f"_field_{number}"), each.dataType).alias(each.name)
         for number, each in enumerate(schema)
@@ -90,7 +95,6 @@ def check_records(lines: Lines, sources: Mapping[str, StructType]) -> DataFrame:
 
     The reason is BAD_FOLDER_DATE, FIELD_COUNT, or BAD_VALUE with the leftmost ``bad_column``.
     """
-    header = F.col("csv_header")
     checks = _typed_places(sources)
     bad_places = [F.lit(None), F.lit(None)]
     for number, (data_type, _) in enumerate(checks):
@@ -98,19 +102,18 @@ def check_records(lines: Lines, sources: Mapping[str, StructType]) -> DataFrame:
         unreadable = (field != "") & read_as(field, data_type).isNull()
         bad_places.append(F.when(unreadable, F.col(f"_place_{number}")))
 
-    names = csv.header_names(header)
-    split = _with_fields(lines, [place for _, place in checks], _names=names)
+    split = _with_fields(lines, [place for _, place in checks])
     located = split.withColumn("_bad_place", F.least(*bad_places).cast("int"))
     reason = first_label(
         {
             "BAD_FOLDER_DATE": F.col("_day").isNull(),
-            "FIELD_COUNT": F.size("_fields") != F.size("_names"),
+            "FIELD_COUNT": F.size("_fields") != F.size("names"),
             "BAD_VALUE": F.col("_bad_place").isNotNull(),
         }
     )
-    bad_column = F.when(F.col("reason") == "BAD_VALUE", F.get("_names", "_bad_place"))
+    bad_column = F.when(F.col("reason") == "BAD_VALUE", F.get("names", "_bad_place"))
     return located.withColumn("reason", reason).select(
-        *FILE, header, "csv_line", "reason", bad_column.alias("bad_column")
+        *FILE, "csv_header", "csv_line", "reason", bad_column.alias("bad_column")
     )
 
 
@@ -132,10 +135,9 @@ def infer_types(lines: Lines, within: Sequence[str] = FILE) -> DataFrame:
         .agg(F.min("type_no"), F.max("type_no"), F.count("*"), F.bool_or(padded))
         .toDF("header_no", "place", "narrowest", "widest", "values", "padded")
     )
-    header, name = F.col("csv_header"), F.col("column_name")
-    named = lines.headers.select(
-        "*", F.posexplode(csv.header_names(header)).alias("place", "column_name")
-    ).where((name != "") & (F.col("place") == csv.place_of(header, name)))
+    names, name = F.col("names"), F.col("column_name")
+    listed = lines.named_headers.select("*", F.posexplode(names).alias("place", "column_name"))
+    named = listed.where((name != "") & (F.col("place") == csv.place_of(names, name)))
 
     widest = F.max("widest")
     numeric = widest < len(_NUMERIC)
@@ -182,7 +184,7 @@ def header_drift(lines: DataFrame, agreed: Mapping[str, StructType]) -> DataFram
     is_agreed, is_present = F.array_contains("expected", name), F.array_contains("found", name)
     rank_in_file = F.array_position(F.array_intersect("found", "expected"), name)
     rank_in_table = F.array_position(F.array_intersect("expected", "found"), name)
-    spelling = F.get("spelled", F.array_position("found", name).cast("int") - 1)
+    spelling = F.get("spelled", csv.place_of(F.col("found"), name))
     drift = each_label(
         {
             "MISSING": ~is_present,
@@ -195,11 +197,11 @@ def header_drift(lines: DataFrame, agreed: Mapping[str, StructType]) -> DataFram
     return headers.select(*FILE, "column_name", drift.alias("drift")).distinct()
 
 
-def _with_fields(lines: Lines, places: Sequence[Column], **per_header: Column) -> DataFrame:
+def _with_fields(lines: Lines, places: Sequence[Column]) -> DataFrame:
     """Each record with its folder's ``_day``, and ``_field_<n>`` from the n-th of ``places``."""
     numbered = {f"_place_{number}": place for number, place in enumerate(places)}
     picked = {f"_field_{number}": F.get("_fields", name) for number, name in enumerate(numbered)}
-    records = lines.joined(_day=folder_date(F.col("ingestion_date")), **numbered, **per_header)
+    records = lines.joined(_day=folder_date(F.col("ingestion_date")), **numbered)
     return records.withColumn("_fields", csv.split_fields(F.col("csv_line"))).withColumns(picked)
 
 
@@ -219,7 +221,7 @@ def _typed_places(sources: Mapping[str, StructType]) -> list[tuple[DataType, Col
         for each in schema:
             if each.dataType in READABLE_FORMS:
                 seen[each.dataType] += 1
-                place = csv.place_of(F.col("csv_header"), each.name)
+                place = csv.place_of(F.col("names"), each.name)
                 in_source = F.when(F.col("source_table") == source, place)
                 places[each.dataType, seen[each.dataType]].append(in_source)
     return [(data_type, F.coalesce(*own)) for (data_type, _), own in places.items()]

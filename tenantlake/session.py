@@ -34,6 +34,14 @@ LOAD_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# On one machine, listing and opening files is cheap, and smaller tasks keep all cores busy.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+}
+
 # Writes are published by a version or receipt, so they need no marker of their own. On a mounted
 # disk they also go without a checksum file beside each file.
 _WRITE_OPTIONS = {
@@ -64,14 +72,13 @@ def build_session(
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on ``cores`` of this machine."""
-    local = {"spark.sql.shuffle.partitions": str(cores), **listing_settings(cores, mounted=True)}
+    local = {"spark.sql.shuffle.partitions": str(cores), **SINGLE_MACHINE_SETTINGS}
     return build_session(f"local[{cores}]", {**local, **(settings or {})})
 
 
-def listing_settings(cores: int, mounted: bool) -> dict[str, str]:
-    """List a table's folders in one task per core, or on a ``mounted`` disk without a job."""
-    prefix = "spark.sql.sources.parallelPartitionDiscovery"
-    return {f"{prefix}.parallelism": str(cores), f"{prefix}.threshold": "2000" if mounted else "32"}
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 @contextmanager
@@ -95,7 +102,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise SettingError("spark.checkpoint.dir must name a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tenantlake-"))
         root = context.getCheckpointDir()

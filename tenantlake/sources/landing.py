@@ -31,7 +31,7 @@ from tenantlake.session import distinct_values, in_parallel, local_frame, materi
 from tenantlake.sources.storage import Folder, literal_path
 from tenantlake.sources.table import partition_value
 
-PART_BYTES = 128 * 1024 * 1024
+PART_BYTES = 32 * 1024 * 1024
 
 # A record that wouldn't come back as one line of a text file is percent-encoded behind this mark.
 _ENCODED = "\x1e"

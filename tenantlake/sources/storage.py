@@ -45,11 +45,6 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    @property
-    def is_mounted(self) -> bool:
-        """Whether the folder is on a local or mounted disk, where listing is cheap."""
-        return self.path.startswith("file:")
-
     def exists(self, name: str = "") -> bool:
         """Whether ``name``, by default the folder itself, is there."""
         return self._fs.exists(self._path_class(self / name))

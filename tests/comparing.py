@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -50,6 +52,13 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, unstated: Iter
     assert_same_rows(map(tuple, stated.collect()), expected.fetchall())
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def _hashable(row: tuple) -> tuple:
     return tuple("NaN" if value != value else value for value in row)
 

@@ -24,9 +24,13 @@ SETTINGS = {
 }
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--export", help="compare the jobs with their SQL on this test data folder")
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = local_session(4, SETTINGS)
+    session = local_session(8, SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -54,7 +54,8 @@ def test_each_fact_gets_the_one_version_of_its_day(spark, damaged, short_history
         "day",
         short_history,
     )
-    found = rows_of(attached, "day", "id", "version.price", "version.valid_from", "version.valid_to")
+    version = [f"version.{name}" for name in ("price", "valid_from", "valid_to")]
+    found = rows_of(attached, "day", "id", *version)
     assert found == in_order((day, *valid_on(damaged, number, day)[:4]) for number, day in facts)
 
 

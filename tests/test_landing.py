@@ -12,7 +12,7 @@ from tests.comparing import in_order, rows_of
 ITEMS = ("a", "20260506", "items")
 
 # Deliberately awkward records, made up for the test.
-AWKWARD = ["id,name", " 1, x ", '2,"two\nlines"', "\t", "3,\x1f", "\x1e%41", "#4", "5,\\", "6,é🔩+%20"]
+AWKWARD = ["id,name", " 1, x ", '2,"two\nlines"', "\t", "3,\x1f", "\x1e%41", "#4", "5,\\", "é🔩+%20"]
 
 
 def stored_records(lake):
@@ -50,7 +50,8 @@ def test_a_delivery_without_its_receipt_is_not_seen(spark, lake):
 
 
 def test_the_inventory_counts_stored_records_and_their_bytes(spark, lake):
-    lake.landing.land(lines_table(spark, {("a", "1", "bare"): ["id"], ("a", "1", "x"): [None, "1"]}))
+    files = {("a", "1", "bare"): ["id"], ("a", "1", "x"): [None, "1"]}
+    lake.landing.land(lines_table(spark, files))
     drop_file(lake, "north yard", "1", "sent", "\N{BYTE ORDER MARK}id,name\r\n1,é\r\n\r\n2,b")
     assert rows_of(landing_inventory(lake), "file_path", "record_count", "record_bytes") == [
         ("tenant_id=a/ingestion_date=1/bare.csv", 0, 0),

@@ -55,7 +55,8 @@ def rules(spark, tables):
 
 
 def test_every_tenant_gets_a_result_for_every_rule(spark, tables, rules):
-    results = quality.check_tenants(tables, rules, frame(spark, "tenant_id string", "abc")).collect()
+    tenants = frame(spark, "tenant_id string", "abc")
+    results = quality.check_tenants(tables, rules, tenants).collect()
     found = {(row.tenant_id, *row[1:6]): (row.failed_count, row.status) for row in results}
     failures = {"a": [2, 2, 1, 1, 0], "b": [0, 0, 0, 0, 1], "c": [0, 0, 0, 0, 0]}
     expected = {(each, *rule): (None, "ERROR") for each in failures for rule in INVALID}
@@ -172,9 +173,12 @@ def test_the_weekly_pass_rate_spans_calendar_days(spark):
 
 def test_conforming_cuts_text_but_never_a_tenant_id(spark):
     definition = TableDefinition(
-        columns(id=INT, name=STRING, tenant_id=STRING), frozenset(["id"]), {"name": 2, "tenant_id": 1}
+        columns(id=INT, name=STRING, tenant_id=STRING),
+        required=frozenset(["id"]),
+        max_lengths={"name": 2, "tenant_id": 1},
     )
-    rows = [("1", "🔩é", "a"), ("2", "🔩éx", "a"), (None, "xyz", "a"), ("x", "", "a"), ("3", "", "ab")]
+    rows = [("1", "🔩é", "a"), ("2", "🔩éx", "a"), (None, "xyz", "a")]
+    rows += [("x", "", "a"), ("3", "", "ab")]
     judged = conform(frame(spark, "id string, name string, tenant_id string", rows), definition)
     assert Counter(rows_of(judged)) == Counter(
         [

@@ -29,7 +29,8 @@ def one_file(spark, *lines):
 
 def test_fields_written_by_the_csv_module_come_back(spark):
     rng = random.Random(1)
-    rows = [["".join(rng.choices('a", \\é', k=rng.randrange(4))) for _ in "xyz"] for _ in range(500)]
+    texts = ["".join(rng.choices('a", \\é', k=rng.randrange(4))) for _ in range(500)]
+    rows = [rng.choices(texts, k=3) for _ in texts]
     text = io.StringIO()
     for row in rows:
         csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(row)

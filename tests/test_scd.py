@@ -78,11 +78,12 @@ def test_a_replay_equals_merging_day_after_day(spark, comparison, form):
 
 
 def test_previews_name_the_new_changed_and_overwritten_rows(spark):
-    held = [(number, 1, 1, "n", "x", "a", APRIL, APRIL, OPEN_END, number > 1) for number in range(5)]
+    held = [(n, 1, 1, "n", "x", "a", APRIL, APRIL, OPEN_END, n > 1) for n in range(5)]
     sent = [(1, 1, 1, "n", "x"), (2, 2, 1, "m", "x"), (3, 1, 1, "m", "y"), (4, 1, 2, "n", "y")]
     dimension = frame(spark, DIMENSION, held)
     staged = frame(spark, STAGED, [(*row, "a", may(6)) for row in sent])
-    changes = rows_of(scd.change_set(dimension, staged, SPEC), "id", "change_type", "changed_columns")
+    preview = scd.change_set(dimension, staged, SPEC)
+    changes = rows_of(preview, "id", "change_type", "changed_columns")
     assert changes == [(1, "New", None), (2, "Changed", "price")]
     overwritten = rows_of(scd.type1_updates(dimension, staged, SPEC, ["name", "brand"]))
     assert overwritten == [("a", 3, APRIL, "n", "m", "x", "y")]
@@ -102,7 +103,8 @@ def test_stored_history_grows_by_the_latest_rows_and_expired_rows_are_not_rewrit
         folders = set(lake.dimension("items").version().folders)
         assert expired <= folders
         expired = {folder for folder in folders if folder.endswith("is_active=false")}
-    stored = rows_of(lake.dimension("items").read(), "id", "price", "name", "valid_from", "valid_to")
+    shown = ("id", "price", "name", "valid_from", "valid_to")
+    stored = rows_of(lake.dimension("items").read(), *shown)
     assert stored == [
         (1, 5, "widget", may(6), may(7)),
         (1, 7, "widget v2", may(7), OPEN_END),

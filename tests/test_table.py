@@ -26,7 +26,8 @@ def items(spark, lake):
 
 def test_a_slice_is_replaced_without_touching_other_files(spark, items):
     files = {path: path.stat().st_mtime_ns for path in on_disk(items.folder).rglob("*.parquet")}
-    items.replace(frame(spark, COLUMNS + ", extra string", [(9, "a", may(6), "x")]), [("a", may(6))])
+    wider = frame(spark, COLUMNS + ", extra string", [(9, "a", may(6), "x")])
+    items.replace(wider, [("a", may(6))])
     assert rows_of(items.read(), "id", "extra") == [(2, None), (3, None), (9, "x")]
     assert files == {path: path.stat().st_mtime_ns for path in files}
 
