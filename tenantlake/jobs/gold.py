@@ -161,7 +161,7 @@ def orders_fact_upsert(
                 updated,
                 schemas.VERSION_ORDER["silver_orders"],
             )
-        return lake.warehouse(name).read()
+        return lake.facts(name).read()
 
 
 def _merged_products(inputs: Inputs, run_date: date, comparison: Comparison) -> DataFrame:

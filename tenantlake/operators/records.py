@@ -31,7 +31,7 @@ from tenantlake.schemas import (
     TIMESTAMP,
     columns,
 )
-from tenantlake.session import control_rows, distinct_values, materialize
+from tenantlake.session import control_rows, distinct_values, materialize, spread
 
 # The types that inference tries. Each of the numeric ones holds the values of those before it.
 _NUMERIC = (INT, BIGINT, DOUBLE)
@@ -58,7 +58,7 @@ class Lines:
         headers = lines.select(key).distinct()
         numbered = headers.withColumn("header_no", F.monotonically_increasing_id())
         records = lines.where(csv.is_record(F.col("csv_line"))).select(*key, "csv_line")
-        return cls(materialize(numbered, "headers"), records, key)
+        return cls(materialize(numbered, "headers"), spread(records), key)
 
     @property
     def named_headers(self) -> DataFrame:

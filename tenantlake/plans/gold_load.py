@@ -15,7 +15,7 @@ from tenantlake.operators.merge_spec import MergeSpec
 from tenantlake.plans.run import Run
 from tenantlake.plans.tenants import tenant_ids
 from tenantlake.schemas import VALIDITY, columns
-from tenantlake.session import cached, in_parallel
+from tenantlake.session import cached, control_rows, in_parallel
 from tenantlake.sources.lake import Lake
 from tenantlake.sources.table import EVERYTHING, Once, Version
 
@@ -92,20 +92,25 @@ def upsert_facts(
 ) -> None:
     """Upsert a batch into a fact table, ignoring rows no newer by ``order_by[0]`` than the stored.
 
-    Only the batch's tenants are read and rewritten. Rows without a full key are quarantined.
+    Only the partitions that hold a key of the batch are rewritten. Rows without a full key are
+    quarantined.
     """
-    facts, today = run.lake.warehouse(table), F.lit(run.run_date)
+    facts, today = run.lake.facts(table), F.lit(run.run_date)
     keyless = any_of(F.col(name).isNull() for name in key)
     incoming = (
         latest_per_key(batch.where(~keyless), key, order_by)
         .select(*key, *stored_columns)
         .withColumns({"date_created": today, "last_update": today})
     )
-    base, tenants = facts.extend(incoming.schema), tenant_ids(batch)
+    base, touched = facts.extend(incoming.schema), []
+    if base.folders:
+        keys = batch.select(*key).distinct()
+        matched = facts.read(tenant_ids(batch), base).join(keys, list(key), "left_semi")
+        touched = control_rows(matched.select(*facts.partition_by).distinct())
     updated = [*update_columns, "last_update"]
-    merged = upsert(facts.read(tenants, base), incoming, key, updated, order_by[0])
+    merged = upsert(facts.read(touched, base), incoming, key, updated, order_by[0])
     writes = [
-        partial(facts.prepare, base, merged, tenants),
+        partial(facts.prepare, base, merged, touched),
         partial(run.lake.quarantine(table).append, batch.where(keyless), Once(run.run_id)),
     ]
     version, _ = in_parallel(run.spark, writes)

@@ -27,6 +27,8 @@ LOAD_SETTINGS = {
     # A small write still goes to many folders, so it is spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A task keeps the sketches of this many slices in memory before it falls back on sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # The JVM never compiles longer methods, and wide tables would generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Runs and restarted streams repeat the same plans, so they share the generated code.
@@ -142,6 +144,12 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> li
     return [future.result() for future in futures]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` on all cores for costly work per row. Only a table of few files is shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def control_rows(rows: DataFrame, limit: int = CONTROL_ROW_LIMIT) -> list[Row]:
     """Collect rules, mappings or tenant ids that shape a plan; too many of them is an error."""
     collected = rows.coalesce(1).take(limit + 1)

@@ -16,7 +16,7 @@ from tenantlake.sources.storage import Folder, folder_name
 from tenantlake.sources.table import Table
 from tenantlake.sources.warehouse import WarehouseTable
 
-TENANT_AREAS = ("bronze", "silver", "summaries", "quarantine", "warehouse", "dimension")
+TENANT_AREAS = ("bronze", "silver", "summaries", "quarantine", "warehouse", "facts", "dimension")
 SHARED_AREAS = ("control", "operations")
 
 
@@ -60,9 +60,14 @@ class Lake:
         """Tenants' rows that were set aside on their way into the table ``name``."""
         return Table(self.spark, self._path("quarantine", name), ["tenant_id"])
 
-    def warehouse(self, name: str) -> WarehouseTable:
-        """A warehouse table without history: staging, facts, copies of mappings."""
-        return WarehouseTable(self.spark, self._path("warehouse", name), ["tenant_id"])
+    def warehouse(self, name: str, rebalance: bool = True) -> WarehouseTable:
+        """A warehouse table that is replaced tenant by tenant, such as a staging table."""
+        path = self._path("warehouse", name)
+        return WarehouseTable(self.spark, path, ["tenant_id"], rebalance=rebalance)
+
+    def facts(self, name: str) -> WarehouseTable:
+        """A fact table. A row stays with its creation date, so an upsert rewrites few dates."""
+        return WarehouseTable(self.spark, self._path("facts", name), ["tenant_id", "date_created"])
 
     def dimension(self, name: str) -> WarehouseTable:
         """A versioned warehouse table. Merges read and rewrite only its active partitions."""

@@ -16,7 +16,7 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import partial
+from functools import cache, partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,14 +131,14 @@ class LandingZone:
     ) -> list[LandedFile]:
         """The files with the given names, found from the folder listing alone."""
         folders = f"tenant_id={_pattern(tenant_id)}/ingestion_date={_pattern(folder_date)}"
-        receipts = set(self.folder.find(_receipt("*")))
+        is_confirmed = cache(self.folder.exists)
         forms = defaultdict(lambda: defaultdict(list))
         for place in self.folder.find(f"{folders}/*"):
             tenant, day, name = place.split("/")
             in_folders = partition_value(tenant), partition_value(day)
             if name.startswith("part="):
                 source, delivery, _, _ = partition_value(name).rsplit(".", 3)
-                if _receipt(delivery) in receipts:
+                if is_confirmed(_receipt(delivery)):
                     forms[*in_folders, source][_receipt(delivery)].append(place)
             elif name.endswith(".csv") and not name.startswith(("_", ".")):
                 forms[*in_folders, name.removesuffix(".csv")][place].append(place)

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -78,7 +80,11 @@ class Version:
 
 
 class Table:
-    """A table at ``path``. With a ``schema`` it reads as empty before its first write."""
+    """A table at ``path``. With a ``schema`` it reads as empty before its first write.
+
+    Rows are shuffled by partition before a write. Turn ``rebalance`` off for rows that are read
+    from files partitioned in the same way.
+    """
 
     def __init__(
         self,
@@ -86,17 +92,17 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         schema: StructType | None = None,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = tuple(partition_by)
+        self.rebalance = rebalance
         self._unwritten = Version(0, schema or StructType())
 
     def version(self, number: int | None = None) -> Version:
         """The version with that ``number``, by default the latest."""
-        if number is None:
-            published = self.folder.find("_versions/*.json")
-            number = int(published[-1][len("_versions/") : -len(".json")]) if published else 0
+        number = self._latest_number() if number is None else number
         if number == 0:
             return self._unwritten
         stored = json.loads(self.folder.read_text(_version_file(number)))
@@ -208,9 +214,18 @@ class Table:
         unlisted = written - set(self.version().folders)
         return [self.folder / each for each in sorted(filter(_within(partitions), unlisted))]
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last of any number."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(_version_file(number))
+
+        free = next(filter(is_free, (2**power for power in count())))
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def _write(self, rows: DataFrame, name: str, *leading: str) -> None:
         keys = [*leading, *self.partition_by]
-        if keys:
+        if keys and self.rebalance:
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *keys)
         writer(rows).partitionBy(*keys).parquet(self.folder / name)

@@ -72,10 +72,10 @@ def test_a_restart_merges_the_rest_from_staging_and_records_everything_once(
 def test_a_tenant_that_breaks_a_shared_step_is_singled_out(spark, run, lake, monkeypatch):
     copy_to_staging = daily_run.copy_to_staging
 
-    def fail_for_b(run, silver, routes, tenants):
+    def fail_for_b(run, silver, routes, tenants, **options):
         if "b" in tenants:
             raise OSError("a file of b is unreadable")
-        return copy_to_staging(run, silver, routes, tenants)
+        return copy_to_staging(run, silver, routes, tenants, **options)
 
     monkeypatch.setattr(daily_run, "copy_to_staging", fail_for_b)
     for tenant_id in "abc":

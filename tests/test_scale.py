@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tenantlake import session
 from tenantlake.errors import ParameterError, SettingError
 from tenantlake.operators import quality
+from tenantlake.operators.extract import extract_rows
 from tenantlake.operators.keyed import latest_per_key, lookup
 from tenantlake.operators.ordered import burst_slots
 from tenantlake.operators.records import Lines, check_records, infer_types, typed_records
 from tenantlake.operators.rules import active_rules
 from tenantlake.schemas import ORDERS, SOURCE_COLUMNS
 from tenantlake.sources.inputs import Inputs
-from tests.building import on_disk, rules_table, settings
+from tests.building import frame, minute, on_disk, rules_table, settings
 from tests.comparing import plan_of
 
 # With these, a few thousand rows count as a large and skewed table.
@@ -77,6 +78,13 @@ def test_any_number_of_rules_takes_two_scans_of_the_checked_columns(spark, input
     assert plan.count("FileScan") == 2 and "note" not in plan
 
 
+def test_an_incremental_extract_pushes_its_watermark_into_the_scan(spark, inputs):
+    ddl = "tenant_id string, watermark_column string, watermark timestamp_ntz"
+    strategies = frame(spark, ddl, [("a", "updated_at", minute(0)), ("b", "updated_at", minute(9))])
+    plan = plan_of(extract_rows(inputs["silver_orders"], strategies), "formatted")
+    assert "GreaterThan(updated_at,2026-04-01T00:00)" in plan
+
+
 def test_reading_a_tenant_lists_none_of_the_other_tenants_files(lake, inputs):
     stored = lake.warehouse("orders")
     stored.replace(inputs["silver_orders"].where("tenant_id IN ('tenant1', 'tenant10')"))

@@ -150,23 +150,35 @@ def test_roles_come_from_the_active_mapping_rows_and_a_key_is_required(spark):
         MergeSpec.read(mapping, "keyless")
 
 
-def test_facts_take_only_newer_versions_and_only_the_mapped_columns(spark, lake):
+def upsert_on(lake, day, rows):
+    ddl = "tenant_id string, id int, buyer string, qty int, version int"
+    gold_load.upsert_facts(
+        Run(lake, run_time=datetime(2026, 5, day)),
+        frame(lake.spark, ddl, [("a", *row) for row in rows]),
+        "facts",
+        key=["tenant_id", "id"],
+        stored_columns=["buyer", "qty", "version"],
+        update_columns=["qty", "version"],
+        order_by=["version"],
+    )
+    return set(lake.facts("facts").version().folders)
+
+
+def test_an_upsert_leaves_the_dates_without_any_of_its_keys_alone(lake):
+    oldest = upsert_on(lake, 1, [(1, "x", 1, 1)])
+    both = upsert_on(lake, 2, [(2, "x", 1, 1)])
+    assert upsert_on(lake, 3, [(2, "x", 5, 2)]) & both == oldest
+    assert rows_of(lake.facts("facts").read(), "id", "qty") == [(1, 1), (2, 5)]
+
+
+def test_facts_take_only_newer_versions_and_only_the_mapped_columns(lake):
     batches = {
         3: [(1, "x", 1, 1), (2, "x", 1, 5), (3, "x", 1, None), (None, "x", 1, 1)],
         6: [(1, "y", None, 2), (1, "y", 9, 1), (2, "y", 2, 5), (3, "y", 2, 0), (4, "y", 2, 1)],
     }
-    ddl = "tenant_id string, id int, buyer string, qty int, version int"
     for day, rows in [*batches.items(), (7, batches[6])]:
-        gold_load.upsert_facts(
-            Run(lake, run_time=datetime(2026, 5, day)),
-            frame(spark, ddl, [("a", *row) for row in rows]),
-            "facts",
-            key=["tenant_id", "id"],
-            stored_columns=["buyer", "qty", "version"],
-            update_columns=["qty", "version"],
-            order_by=["version"],
-        )
-    assert rows_of(lake.warehouse("facts").read().drop("tenant_id")) == [
+        upsert_on(lake, day, rows)
+    assert rows_of(lake.facts("facts").read().drop("tenant_id")) == [
         (1, "x", None, 2, may(3), may(6)),
         (2, "x", 1, 5, may(3), may(3)),
         (3, "x", 2, 0, may(3), may(6)),
