@@ -52,11 +52,14 @@ class MergeSpec:
     def read(
         cls, column_mapping: DataFrame, table: str, comparison: Comparison = exact
     ) -> MergeSpec:
-        """The spec of ``table``. A mapping with unsafe text or without a key is refused."""
-        rows = _mapping_rows(column_mapping, table)
+        """The spec of ``table``. A mapping with unsafe text or without a whole key is refused."""
+        listed = _mapping_rows(column_mapping, table)
+        rows = [row for row in listed if row.target_column is not None]
         unsafe = [row.column_map_id for row in rows if not row.safe]
         if unsafe:
             raise MappingError(f"the mapping of {table} has unsafe text in {unsafe}")
+        if lost := _key_sources(listed) - _key_sources(rows):
+            raise MappingError(f"the mapping of {table} has no target for the key columns {lost}")
 
         def flagged(*flags: str) -> list[str]:
             return sorted({row.target_column for row in rows if all(row[flag] for flag in flags)})
@@ -108,7 +111,7 @@ class MergeSpec:
 def overwritten_columns(column_mapping: DataFrame, table: str) -> list[str]:
     """The Type 1 columns of a table whose key doesn't come from its mapping."""
     rows = _mapping_rows(column_mapping, table)
-    return sorted({row.target_column for row in rows if row.is_scd_type1})
+    return sorted({row.target_column for row in rows if row.is_scd_type1} - {None})
 
 
 def build_dimension(
@@ -140,16 +143,17 @@ def _mapping_rows(column_mapping: DataFrame, table: str) -> list[Row]:
         & ~is_unsafe_expression(logic)
         & ~may_hide_a_call(logic)
     )
-    rows = (
-        column_mapping.where(F.col("is_active") & (F.col("target_table") == table))
-        .where(F.col("target_column").isNotNull())
-        .withColumns({"safe": safe, "not_nullable": ~F.col("is_nullable")})
-    )
+    active = column_mapping.where(F.col("is_active") & (F.col("target_table") == table))
+    rows = active.withColumns({"safe": safe, "not_nullable": ~F.col("is_nullable")})
     return sorted(
         control_rows(rows), key=lambda row: (row.column_map_id is None, row.column_map_id, str(row))
     )
 
 
+def _key_sources(rows: Sequence[Row]) -> set[str | None]:
+    return {row.source_column for row in rows if row.is_primary_key}
+
+
 def _sources(rows: Sequence[Row]) -> dict[str, str]:
     """The expression of each target column's first row, where that row is usable."""
     first = {}

@@ -131,7 +131,7 @@ def test_a_replay_that_is_started_again_opens_no_false_versions(spark, lake):
     assert stored == [(may(1), may(2), 1), (may(2), may(3), 0), (may(3), OPEN_END, 1)]
 
 
-def test_roles_come_from_the_active_mapping_rows_and_a_key_is_required(spark):
+def test_roles_come_from_the_active_mapping_rows_and_a_whole_key_is_required(spark):
     rows = [
         mapped("items", "item_key", "is_primary_key", source_column="id"),
         mapped("items", "price", "is_scd_type2", "track_changes"),
@@ -140,6 +140,8 @@ def test_roles_come_from_the_active_mapping_rows_and_a_key_is_required(spark):
         mapped("items", "brand", "is_scd_type1"),
         mapped("items", "brand", "is_scd_type2", "track_changes", is_active=None),
         mapped("keyless", "name"),
+        mapped("half_keyed", "id", "is_primary_key"),
+        mapped("half_keyed", None, "is_primary_key", source_column="site"),
     ]
     mapping = table(spark, "column_mapping", rows)
     spec = MergeSpec.read(mapping, "items")
@@ -148,6 +150,8 @@ def test_roles_come_from_the_active_mapping_rows_and_a_key_is_required(spark):
     assert spec.type2_tracked == ["price"]
     with pytest.raises(MappingError, match="no primary key"):
         MergeSpec.read(mapping, "keyless")
+    with pytest.raises(MappingError, match="site"):
+        MergeSpec.read(mapping, "half_keyed")
 
 
 def upsert_on(lake, day, rows):
