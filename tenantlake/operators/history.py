@@ -167,9 +167,9 @@ def removed_rows(dimension: DataFrame, versions: DataFrame) -> DataFrame:
 def price_changes(dimension: DataFrame, key: Sequence[str], price: str) -> DataFrame:
     """Every change of the column ``price``, with its ratio and how long the old price held."""
     in_order = Window.partitionBy(*key).orderBy("valid_from")
-    old, new = F.col("old_price"), F.col(price)
+    old, new, start = F.col("old_price"), F.col(price), [*key, "valid_from"]
     return (
-        latest_per_key(dimension.where(_has_days()), [*key, "valid_from"])
+        latest_per_key(dimension.where(_has_days()), start, wanted=[*start, price])
         .withColumns(
             {"old_price": F.lag(new).over(in_order), "_place": F.row_number().over(in_order)}
         )

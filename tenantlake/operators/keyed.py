@@ -17,21 +17,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str] = (),
+    wanted: Sequence[str] = (),
+    **aggregates: Column,
 ) -> DataFrame:
     """Each key's greatest row by ``order_by``, then by all other columns, nulls lowest.
 
     Ties are broken completely, so input order never matters. This is an aggregate rather than a
     window: a hot key is reduced to one row per task before the shuffle. ``aggregates`` are
-    computed over all the key's rows in the same pass.
+    computed over all the key's rows in the same pass. If only some columns are ``wanted``, those
+    that rank after the last of them can't change the result and aren't read.
     """
-    ranked = dict.fromkeys([*order_by, *rows.columns])
-    ranking = F.struct(*(column(name) for name in ranked if name not in keys))
+    wanted = wanted or rows.columns
+    ranked = [name for name in dict.fromkeys([*order_by, *rows.columns]) if name not in keys]
+    while ranked and ranked[-1] not in wanted:
+        ranked.pop()
     reduced = rows.groupBy(*map(column, keys)).agg(
-        F.max(ranking).alias("_latest"), *(value.alias(name) for name, value in aggregates.items())
+        F.max(F.struct(*map(column, ranked))).alias("_latest"),
+        *(value.alias(name) for name, value in aggregates.items()),
     )
     flat = reduced.select(*map(column, keys), "_latest.*", *aggregates)
-    return flat.select(*map(column, rows.columns), *aggregates)
+    return flat.select(*map(column, wanted), *aggregates)
 
 
 def lookup(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
@@ -27,7 +27,8 @@ class MergeSpec:
 
     ``sources`` gives each mapped column's SQL expression over the source row. A difference in a
     ``type2_tracked`` column opens a new version. Otherwise a difference in a ``type1_tracked``
-    column overwrites all ``type1`` columns in place.
+    column overwrites all ``type1`` columns in place. ``stored`` are the columns that the table
+    already has.
     """
 
     table: str
@@ -38,6 +39,7 @@ class MergeSpec:
     type2_tracked: Sequence[str] = ()
     not_nullable: Sequence[str] = ()
     comparison: Comparison = field(default=exact, repr=False)
+    stored: StructType = field(default_factory=StructType, repr=False)
 
     def __post_init__(self) -> None:
         if not self.business_key:
@@ -76,15 +78,21 @@ class MergeSpec:
         )
 
     def definition(self, source: DataFrame) -> TableDefinition:
-        """The table's fixed definition, or else the one that its mapping of ``source`` implies."""
+        """The table's fixed definition, or else the one that its mapping of ``source`` implies.
+
+        A fixed definition grows only by the mapped columns that a rollout has added to the table.
+        """
         names = [name for name in self.sources if name not in (*SLICE, *VALIDITY.names)]
         try:
             mapped = source.select(*(F.expr(self.sources[name]).alias(name) for name in names))
             implied = columns(mapped.schema, ORIGIN)
         except AnalysisException as error:
             raise MappingError(f"the mapping of {self.table} doesn't fit its source") from error
-        required = frozenset([*self.key, *self.not_nullable])
-        definition = GOLD_DEFINITIONS.get(self.table) or TableDefinition(implied, required)
+        definition = TableDefinition(implied, frozenset([*self.key, *self.not_nullable]))
+        if fixed := GOLD_DEFINITIONS.get(self.table):
+            beyond = set(names) - set(fixed.schema.names)
+            added = StructType([each for each in self.stored if each.name in beyond])
+            definition = replace(fixed, schema=columns(fixed.schema, added))
         unknown = {*self.key, *self.type1, *self.type2_tracked} - set(definition.schema.names)
         if unknown:
             raise MappingError(f"{self.table} has no columns {sorted(unknown)}")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlake.functions.columns import first_label
 from tenantlake.operators.history import attach_version
 from tenantlake.operators.keyed import latest_per_key, lookup
-from tenantlake.schemas import VERSION_ORDER
+from tenantlake.schemas import ORDER_FACTS, VERSION_ORDER
 
 ORDER_KEY = ("tenant_id", "order_id")
 PRODUCT_KEY = ("tenant_id", "product_id")
@@ -16,10 +18,12 @@ PRODUCT_VALUES = ("category_id", "cost_price", "list_price", "product_name", "br
 NOT_SOLD = ("CANCELLED", "RETURNED")
 
 
-def latest_orders(silver_orders: DataFrame, **aggregates: Column) -> DataFrame:
+def latest_orders(
+    silver_orders: DataFrame, wanted: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
     """Each order's newest version by the source's own clock, so late old versions never win."""
     keyed = silver_orders.where(F.col("order_id").isNotNull())
-    return latest_per_key(keyed, ORDER_KEY, VERSION_ORDER["silver_orders"], **aggregates)
+    return latest_per_key(keyed, ORDER_KEY, VERSION_ORDER["silver_orders"], wanted, **aggregates)
 
 
 def latest_products(silver_products: DataFrame) -> DataFrame:
@@ -30,9 +34,8 @@ def latest_products(silver_products: DataFrame) -> DataFrame:
 
 def orders_with_products(silver_orders: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each current order with the struct ``version``: its product as of the order date."""
-    # These columns come last in the tie-break, so leaving them out changes no other value.
-    narrow = silver_orders.drop("channel", "priority", "note", "ingestion_timestamp")
-    return attach_version(latest_orders(narrow), dimension, PRODUCT_KEY, "order_date")
+    orders = latest_orders(silver_orders, [*ORDER_KEY, *ORDER_FACTS])
+    return attach_version(orders, dimension, PRODUCT_KEY, "order_date")
 
 
 def sales_by_category(orders: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ def prepare_merge(
 
     Unfit rows replace their tenant's quarantine, which so lists what gold currently lacks.
     """
+    spec = _as_stored(run.lake, spec)
     with cached(scd.screen_latest(source, spec, order_by)) as screened:
         merge = partial(scd.merge_active, run_date=run.run_date)
         return _prepare(run.lake, screened, spec, merge)
@@ -44,6 +46,7 @@ def merge_strictly(run: Run, source: DataFrame, spec: MergeSpec) -> list[str]:
 
     Their dimensions stay untouched, and ``merge_rollbacks`` records the limits that they broke.
     """
+    spec = _as_stored(run.lake, spec)
     with cached(scd.screen_latest(source, spec)) as screened:
         unfit = screened.where(F.col(scd.REASON).isNotNull())
         broken = unfit.groupBy("tenant_id", scd.REASON).agg(F.count("*").alias("unfit_rows"))
@@ -60,7 +63,7 @@ def replay_days(lake: Lake, source: DataFrame, spec: MergeSpec, once: Once) -> N
 
     Merging old days a second time would open false versions, so the change is named by ``once``.
     """
-    dimension = lake.dimension(spec.table)
+    dimension, spec = lake.dimension(spec.table), _as_stored(lake, spec)
     if not dimension.version().includes(once):
         with cached(scd.screen_latest(source, spec, per_day=True)) as screened:
             dimension.publish(_prepare(lake, screened, spec, scd.replay_active, once))
@@ -97,11 +100,8 @@ def upsert_facts(
     """
     facts, today = run.lake.facts(table), F.lit(run.run_date)
     keyless = any_of(F.col(name).isNull() for name in key)
-    incoming = (
-        latest_per_key(batch.where(~keyless), key, order_by)
-        .select(*key, *stored_columns)
-        .withColumns({"date_created": today, "last_update": today})
-    )
+    latest = latest_per_key(batch.where(~keyless), key, order_by, [*key, *stored_columns])
+    incoming = latest.withColumns({"date_created": today, "last_update": today})
     base, touched = facts.extend(incoming.schema), []
     if base.folders:
         keys = batch.select(*key).distinct()
@@ -117,6 +117,10 @@ def upsert_facts(
     facts.publish(version)
 
 
+def _as_stored(lake: Lake, spec: MergeSpec) -> MergeSpec:
+    return replace(spec, stored=lake.dimension(spec.table).version().schema)
+
+
 def _prepare(
     lake: Lake, screened: DataFrame, spec: MergeSpec, merge: Merge, once: Once | None = None
 ) -> Version:

@@ -155,7 +155,7 @@ class LandingZone:
         return found
 
     def withdraw(self, tenants: Collection[str]) -> list[str]:
-        """Hide all files of ``tenants`` from every load, and return their folders for erasure."""
+        """Hide the folders of ``tenants`` from every load until they are erased, and name them."""
         folders = [f for f in self.folder.find("tenant_id=*") if partition_value(f) in tenants]
         for folder in folders:
             if not self.folder.exists(f"{folder}/{_WITHDRAWN}"):

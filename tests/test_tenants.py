@@ -5,20 +5,28 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tenantlake.errors import MissingDataError, RegistryError
+from tenantlake.errors import MappingError, MissingDataError, RegistryError
+from tenantlake.operators.merge_spec import MergeSpec
 from tenantlake.plans import provisioning
+from tenantlake.plans.gold_load import merge_latest
 from tenantlake.plans.rollout import roll_out_column, schema_drift
 from tenantlake.schemas import DIM_PRODUCTS, PRODUCTS, STRING
 from tenantlake.sources.manifest import read_manifest, write_manifest
 from tests.building import frame, logged, mapped, may, table
 from tests.comparing import rows_of
-from tests.shop import deliver_products, shop_control
+from tests.shop import PRODUCT_COLUMNS, deliver_products, shop_control
 
 BINDING = "tenant_id string, tenant_name string"
 
 
+def nails(spark, *tenants):
+    values = dict(zip(PRODUCTS.names, [1, 1, 1.0, 2.0, "Nail", "Acme"]), ingestion_date=may(5))
+    return table(spark, "silver_products", [{**values, "tenant_id": each} for each in tenants])
+
+
 def test_registering_reactivates_a_known_tenant_and_keeps_its_creation_date(spark, run, lake):
     known = [{"tenant_id": each, "is_active": False, "deletion_flag": True} for each in ("a", "A")]
     lake.control("tenant_info").replace(table(spark, "tenant_info", known))
@@ -45,9 +53,7 @@ def test_onboarding_that_stopped_before_registration_is_simply_repeated(
         raise OSError("the registry is down")
 
     control = shop_control(spark, "known")
-    values = dict(zip(PRODUCTS.names, [1, 1, 1.0, 2.0, "Nail", "Acme"]), ingestion_date=may(5))
-    sent = [{**values, "tenant_id": tenant_id} for tenant_id in ("known", "new")]
-    products = table(spark, "silver_products", sent)
+    products = nails(spark, "known", "new")
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(provisioning, "register_tenants", refuse)
         provisioning.onboard_senders(run, control, products, DIM_PRODUCTS)
@@ -107,6 +113,21 @@ def test_a_rollout_follows_its_failure_policy(spark, run, lake, continues, last,
     assert rows_of(drift) == [(tenant_id, "unit", "MISSING") for tenant_id in lagging]
 
 
+def test_a_new_product_column_can_be_mapped_only_after_its_rollout(spark, run, lake):
+    unit = mapped(DIM_PRODUCTS, "unit", "is_scd_type1", "track_changes")
+    spec = MergeSpec.read(table(spark, "column_mapping", [*PRODUCT_COLUMNS, unit]), DIM_PRODUCTS)
+    products = nails(spark, "a").withColumn("unit", F.lit("box"))
+    with pytest.raises(MappingError, match="unit"):
+        merge_latest(run, products, spec)
+
+    registry, change = shop_control(spark, "a").tenant_info, StructField("unit", STRING)
+    with pytest.raises(MissingDataError):
+        roll_out_column(run, registry, lake.dimension("misspelled"), change)
+    roll_out_column(run, registry, lake.dimension(DIM_PRODUCTS), change)
+    merge_latest(run, products, spec)
+    assert rows_of(lake.dimension(DIM_PRODUCTS).read_tenant("a"), "unit") == [("box",)]
+
+
 def test_the_manifest_is_one_ordered_document(spark, tmp_path):
     registry = shop_control(spark, "b", "007", "x", x={"is_active": None}).tenant_info
     write_manifest(registry, str(tmp_path / "manifest"))
