@@ -68,15 +68,23 @@ def failing_tenants(step: Callable[[Sequence[str]], object], tenants: Sequence[s
     """Run a repeatable ``step`` for all tenants at once, and name those whose data breaks it.
 
     After a failure each half is tried by itself, so one bad tenant costs a few more attempts and
-    the others still get done. Errors that don't depend on the data are raised.
+    the others still get done. An error that doesn't depend on the data is raised, and so is one
+    that hits each of several tenants: that is an outage, after which the step can be done again.
     """
-    try:
-        step(tenants)
-    except (AnalysisException, LakeError):
-        raise
-    except Exception:
-        if len(tenants) <= 1:
-            return list(tenants)
-        half = len(tenants) // 2
-        return failing_tenants(step, tenants[:half]) + failing_tenants(step, tenants[half:])
-    return []
+
+    def errors(group: Sequence[str]) -> dict[str, Exception]:
+        try:
+            step(group)
+        except (AnalysisException, LakeError):
+            raise
+        except Exception as error:
+            if len(group) <= 1:
+                return dict.fromkeys(group, error)
+            half = len(group) // 2
+            return errors(group[:half]) | errors(group[half:])
+        return {}
+
+    failed = errors(tenants)
+    if len(failed) == len(tenants) > 1:
+        raise failed[tenants[0]]
+    return list(failed)

@@ -232,3 +232,4 @@ TABLES = {
     ),
     "env_config": columns(config_key=STRING, config_value=STRING, environment=STRING),
 }
+SILVER_TABLES = [name for name in TABLES if name.startswith("silver_")]

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlake.schemas import LOG_TABLE, TABLES
+from tenantlake.schemas import LOG_TABLE, SILVER_TABLES, TABLES
 from tenantlake.sources.lake import ControlTables, Lake
 from tenantlake.sources.storage import Folder, literal_path
 from tenantlake.sources.table import Table
@@ -48,7 +48,7 @@ class Inputs:
 
     def silver(self) -> dict[str, DataFrame]:
         """The silver tables by name."""
-        return self.tables(*(name for name in TABLES if name.startswith("silver_")))
+        return self.tables(*SILVER_TABLES)
 
     def target(self, name: str) -> str | DataFrame:
         """What an alias for a table points to: its path in an export, its rows in a lake."""

@@ -9,8 +9,8 @@ import pytest
 from tenantlake.errors import ParameterError, RegistryError, TenantsFailedError
 from tenantlake.plans import daily_run
 from tenantlake.plans.daily_run import run_day
-from tenantlake.schemas import DIM_PRODUCTS
-from tests.building import logged
+from tenantlake.schemas import DIM_PRODUCTS, PRODUCTS
+from tests.building import drop_file, logged
 from tests.comparing import rows_of
 from tests.shop import DAY, deliver_products, shop_control
 
@@ -84,6 +84,30 @@ def test_a_tenant_that_breaks_a_shared_step_is_singled_out(spark, run, lake, mon
     assert gold(lake) == [("a", 5.0, True), ("c", 5.0, True)]
 
 
+def test_an_outage_blames_no_tenant_and_the_run_can_be_started_again(spark, run, lake, monkeypatch):
+    def refuse(*_, **__):
+        raise OSError("the storage is down")
+
+    control = shop_control(spark, "a", "b")
+    for tenant_id in "ab":
+        deliver_products(lake, tenant_id, 5)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(daily_run, "copy_to_staging", refuse)
+        run_day(run, control, DAY)
+    assert run_day(run, control, DAY).failures == {}
+    assert gold(lake) == [("a", 5.0, True), ("b", 5.0, True)]
+
+
+def test_strange_columns_in_one_tenants_file_break_no_step(spark, run, lake):
+    # A deliberately awkward header, made up for the test.
+    extras = ["_metadata", "_write", "_latest", "_rows", "names", "reject_reason", "a.b", "`", "*"]
+    header, record = ",".join([*PRODUCTS.names, *extras]), "1,1,1,7,Nail,Acme" + ",x" * len(extras)
+    drop_file(lake, "a", DAY, "bronze_products", f"{header}\n{record}\n")
+    deliver_products(lake, "b", 5)
+    assert run_day(run, shop_control(spark, "a", "b"), DAY).summary() is None
+    assert gold(lake) == [("a", 7.0, True), ("b", 5.0, True)]
+
+
 def test_the_optional_gate_keeps_a_tenant_with_bad_data_out_of_gold(spark, run, lake):
     deliver_products(lake, "a", 5)
     deliver_products(lake, "b", 5, None)
