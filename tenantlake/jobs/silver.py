@@ -65,7 +65,8 @@ def silver_slice_reload(
         run = Run(lake, run_id, run_time).in_environment(inputs["env_config"], environment)
         with suppress(MissingDataError):
             silver_load.reload_slice(run, tenant_id, ingestion_date, source_table, target)
-        return lake.silver(target).read()
+        table = lake.silver(target).read()
+    return table.select(existing[target].columns) if existing else table
 
 
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,7 @@ def timeline(dimension: DataFrame, key: Sequence[str]) -> DataFrame:
         )
     )
     # An older version shows again only where all versions of a later start end before it does.
+    # A sound history has no such holes, and a damaged one at most one per day.
     ends_early = (end < F.col("_older_reach")) & (end < F.coalesce("_next_start", "_older_reach"))
     holes = intervals.where((end == F.col("_reach")) & ends_early)
     older = F.col("_older")

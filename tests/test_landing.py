@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tenantlake.operators.records import typed_records
 from tenantlake.plans.silver_load import landing_inventory
-from tenantlake.schemas import FILE
-from tests.building import drop_file, lines_table, on_disk
+from tenantlake.schemas import FILE, INT, columns
+from tests.building import drop_file, lines_table, on_disk, settings
 from tests.comparing import in_order, rows_of
 
 ITEMS = ("a", "20260506", "items")
@@ -34,6 +35,15 @@ def test_a_large_file_is_stored_in_parts_that_each_start_with_the_header(spark,
     assert stored_records(lake) == in_order((*ITEMS, line) for line in records)
 
 
+def test_a_large_dropped_file_is_read_by_many_tasks_under_its_one_header(spark, lake):
+    drop_file(lake, *ITEMS, "name,id\n" + "".join(f"x,{number}\n" for number in range(2000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        rows = typed_records(lake.landing.read(lake.landing.files()), columns(id=INT))
+        read = rows_of(rows.select("id", F.spark_partition_id()))
+    assert [number for number, _ in read] == list(range(2000))
+    assert len({task for _, task in read}) > 4
+
+
 def test_the_latest_form_of_a_file_replaces_the_earlier_ones(spark, lake):
     drop_file(lake, *ITEMS, "id\n1\n")
     lake.landing.land(lines_table(spark, {ITEMS: ["id", "2", "2"]}))
