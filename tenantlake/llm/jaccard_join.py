@@ -14,6 +14,7 @@ links that they find. No task holds a whole signature, and no step lists all pai
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,10 +30,15 @@ from tenantlake.llm.components import connected_components, relabelled
 from tenantlake.llm.frames import document_texts, one_row_per_id, stage
 from tenantlake.llm.partenum import Scheme, shingle_sets
 from tenantlake.llm.repeats import repeated_fingerprints
+from tenantlake.operators.keyed import union_all
 
 # What a document weighs in a block beside its shingles, so that tiny ones don't crowd a tile.
 _ROW_WEIGHT = 64
 
+# Signatures grow with the tolerated difference. One pass over the texts for each so many percent,
+# with its share of the size bands, keeps a shuffle at about one and a half times their size.
+_TOLERANCE_PER_PASS = 15
+
 
 def similarity_classes(
     docs: DataFrame, words: int = 5, percent: int = 80, block_shingles: int = 150_000
@@ -103,12 +109,16 @@ def _candidate_postings(
     below it with the other, so both keep that one. ``pivot`` is a signature's smallest document.
     """
 
-    def sign(doc_ids: np.ndarray, part: pa.Array) -> dict[str, np.ndarray]:
-        keys, owners, slots = scheme.signatures(shingle_sets(part, words))
+    def sign(bands: slice, doc_ids: np.ndarray, part: pa.Array) -> dict[str, np.ndarray]:
+        keys, owners, slots = scheme.signatures(shingle_sets(part, words), bands)
         return {"key": keys, "doc_id": doc_ids[owners], "slot": slots}
 
-    shared = repeated_fingerprints(texts, sign, "slot int")
-    shared = stage(shared.join(representatives, "doc_id", "left_semi"), "shared-signatures")
+    def shared_in(bands: slice) -> DataFrame:
+        rows = repeated_fingerprints(texts, partial(sign, bands), "slot int")
+        return stage(rows.join(representatives, "doc_id", "left_semi"), "shared-signatures")
+
+    passes = max(1, math.ceil((100 - scheme.percent) / _TOLERANCE_PER_PASS))
+    shared = union_all(shared_in(slice(first, None, passes)) for first in range(passes))
     counts = shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     signature = F.struct("n", "key", "slot")
     by_band = (

@@ -76,17 +76,20 @@ class Scheme:
         largest_partner = np.minimum(tops, sizes * 100 // self.percent)
         return self._groups(tops) - self._needed_groups(sizes + largest_partner)
 
-    def signatures(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All signatures, with each one's set and its slot: twice its group, plus 1 if upper band.
+    def signatures(
+        self, sets: list[np.ndarray], bands: slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The signatures in ``bands``, with each one's set and slot.
 
-        Sets too small to be similar to any but an equal set have none.
+        A slot is twice the signature's group, plus 1 in the set's upper band. Sets too small to be
+        similar to any but an equal set have no signatures.
         """
         sizes = np.array([len(each) for each in sets], np.int64)
         band = np.searchsorted(self.band_tops, sizes)
         largest_partner = sizes * 100 // self.percent
-        found = []
+        wanted, found = np.arange(len(self.band_tops))[bands], []
         for upper, reach in enumerate((sizes, self.band_tops[band])):
-            chosen = np.flatnonzero(largest_partner > reach)
+            chosen = np.flatnonzero((largest_partner > reach) & np.isin(band + upper, wanted))
             shingles = np.concatenate([np.empty(0, np.uint64), *(sets[i] for i in chosen)])
             keys, owners, groups = self._in_band(shingles, sizes[chosen], band[chosen] + upper)
             found.append((keys, chosen[owners], (2 * groups + upper).astype(np.int32)))
