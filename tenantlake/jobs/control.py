@@ -11,9 +11,11 @@ from pyspark.sql.types import DataType, StructField
 from tenantlake.functions.columns import warehouse_name
 from tenantlake.jobs.workspace import INGESTION_DATE, RUN_DATE, run_on, working_lake
 from tenantlake.operators import mapping, settings
+from tenantlake.operators.drift import warehouse_drift
 from tenantlake.operators.profiling import tenant_shares
 from tenantlake.operators.registry import audit_registry
 from tenantlake.plans import provisioning
+from tenantlake.plans.mapping_copies import sync_mappings
 from tenantlake.plans.rollout import roll_out_column
 from tenantlake.plans.run import Run
 from tenantlake.plans.silver_load import require_folder_date
@@ -66,9 +68,7 @@ def mapping_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     control = Inputs(spark, data_dir).control_tables()
     active = control.tenant_info.where("is_active")
     with working_lake(spark) as lake:
-        copies = provisioning.sync_mappings(
-            lake, active, control.table_mapping, control.column_mapping
-        )
+        copies = sync_mappings(lake, active, control.table_mapping, control.column_mapping)
     mapped = copies.where(F.col("column_mapping").isNotNull())
     return mapped.select("tenant_id", "column_mapping.*", "mapping_version").drop("is_active")
 
@@ -130,6 +130,13 @@ def gold_schema_rollout(
         return roll_out_column(Run(lake), inputs["tenant_info"], table, change, continue_on_failure)
 
 
+def gold_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where active tenants' warehouses lack columns, have extra ones or hold other types."""
+    inputs = Inputs(spark, data_dir)
+    held, wanted = inputs["warehouse_columns"], inputs["warehouse_definition"]
+    return warehouse_drift(inputs["tenant_info"], held, wanted)
+
+
 def namespace_alias_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give other stores' tables stable local names, and count each tenant's rows through them."""
     inputs = Inputs(spark, data_dir)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +11,20 @@ from tenantlake import schemas
 from tenantlake.functions.text import Comparison, caseless_text, exact
 from tenantlake.jobs.workspace import RUN_DATE, run_on, working_lake
 from tenantlake.operators import scd
-from tenantlake.operators.merge_spec import MergeSpec, build_dimension, overwritten_columns
+from tenantlake.operators.merge_spec import FactSpec, MergeSpec, build_dimension
 from tenantlake.operators.records import typed_records
-from tenantlake.operators.sales import ORDER_KEY, PRODUCT_KEY, PRODUCT_VALUES, latest_products
-from tenantlake.plans import gold_load, staging
+from tenantlake.operators.sales import PRODUCT_KEY, PRODUCT_VALUES, latest_products
+from tenantlake.plans import gold_load, provisioning, serving, staging
 from tenantlake.plans.run import Run
 from tenantlake.plans.tenants import active_routes, active_tenants
-from tenantlake.schemas import DIM_CATALOG, DIM_PRODUCTS, PRODUCT_DIMENSION
+from tenantlake.schemas import DIM_CATALOG, DIM_PRODUCTS, FACT_ORDERS, PRODUCT_DIMENSION
 from tenantlake.sources.inputs import Inputs
+from tenantlake.sources.lake import Lake
 from tenantlake.sources.table import Once
 
 PRODUCT_TEXTS = ("product_name", "brand")
+CUSTOMER_VALUES = ("customer_name", "email", "city", "segment", "credit_limit")
+FIRST_ORDER_RUN = date(2026, 5, 3)
 
 
 def silver_to_gold_copy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,19 +90,14 @@ def scd_customers_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     with working_lake(spark, inputs.lines_of("bronze_customers")) as lake:
         records = typed_records(lake.landing.read(lake.landing.files()), schemas.CUSTOMERS)
         # Columns that the dimension doesn't keep must not decide between a day's rows.
-        customers = records.drop("postal_code", "tax_exempt", "signup_date")
-        gold_load.replay_days(lake, customers, spec, Once("backfill"))
+        gold_load.replay_days(lake, records, spec, Once("backfill"), CUSTOMER_VALUES)
         return lake.dimension(spec.table).read().to(schemas.CUSTOMER_DIMENSION)
 
 
 def scd_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version the catalog day by day, so that computed margins and price bands get a history.
-
-    Its key is the product id, unless the mapping gives the key another source.
-    """
+    """Version the catalog day by day, so that computed margins and price bands get a history."""
     inputs = Inputs(spark, data_dir)
-    mapped = MergeSpec.read(inputs["column_mapping"], DIM_CATALOG)
-    spec = replace(mapped, sources={"product_key": "`product_id`", **mapped.sources})
+    spec = MergeSpec.read(inputs["column_mapping"], DIM_CATALOG)
     with working_lake(spark) as lake:
         gold_load.replay_days(lake, inputs["silver_products"], spec, Once("backfill"))
         return lake.dimension(DIM_CATALOG).read().to(schemas.CATALOG_HISTORY)
@@ -137,31 +134,56 @@ def dimension_build_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = build_dimension(latest, inputs["column_mapping"], DIM_CATALOG, schemas.CATALOG)
     with working_lake(spark) as lake:
         table = lake.warehouse(DIM_CATALOG)
-        return table.read(at=table.replace(catalog))
+        table.replace(catalog)
+        return table.read()
 
 
 def orders_fact_upsert(
     spark: SparkSession,
     data_dir: str,
-    first_run: date = date(2026, 5, 3),
+    first_run: date = FIRST_ORDER_RUN,
     second_run: date = RUN_DATE,
 ) -> DataFrame:
     """Upsert the orders delivered before ``first_run``, then the later ones, into a fact table."""
-    inputs, name = Inputs(spark, data_dir), "gold_fact_orders"
-    updated = overwritten_columns(inputs["column_mapping"], name)
-    is_early = F.col("ingestion_date") < first_run
     with working_lake(spark) as lake:
-        for run_date, is_due in ((first_run, is_early), (second_run, ~is_early)):
-            gold_load.upsert_facts(
-                run_on(lake, run_date),
-                inputs["silver_orders"].where(is_due),
-                name,
-                ORDER_KEY,
-                schemas.ORDER_FACTS,
-                updated,
-                schemas.VERSION_ORDER["silver_orders"],
-            )
-        return lake.facts(name).read()
+        inputs = Inputs(spark, data_dir)
+        _upsert_orders(lake, inputs["silver_orders"], inputs, first_run, second_run)
+        return lake.facts(FACT_ORDERS).read()
+
+
+def tenant_warehouse_serving(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: date = FIRST_ORDER_RUN,
+    second_run: date = RUN_DATE,
+) -> DataFrame:
+    """Give each active tenant a warehouse with its own SQL names, fill it, and count by SQL.
+
+    The names stay in the session's catalog, and point to the job's copies.
+    """
+    inputs = Inputs(spark, data_dir)
+    tenants = active_tenants(inputs["tenant_info"])
+    spec = MergeSpec.read(inputs["column_mapping"], DIM_PRODUCTS)
+    dimension, products, orders = (
+        inputs[name].where(F.col("tenant_id").isin(tenants))
+        for name in (DIM_PRODUCTS, "silver_products", "silver_orders")
+    )
+    with working_lake(spark, **{DIM_PRODUCTS: dimension}) as lake:
+        run = run_on(lake, second_run)
+        directory = provisioning.create_warehouses(run, tenants)
+        lake.serve()
+        gold_load.merge_latest(run, products, spec)
+        _upsert_orders(lake, orders, inputs, first_run, second_run)
+        return serving.warehouse_census(directory)
+
+
+def _upsert_orders(
+    lake: Lake, orders: DataFrame, inputs: Inputs, first_run: date, second_run: date
+) -> None:
+    order_by, is_early = schemas.VERSION_ORDER["silver_orders"], F.col("ingestion_date") < first_run
+    spec = FactSpec.read(inputs["column_mapping"], FACT_ORDERS, order_by)
+    for run_date, is_due in ((first_run, is_early), (second_run, ~is_early)):
+        gold_load.upsert_facts(run_on(lake, run_date), orders.where(is_due), spec)
 
 
 def _merged_products(inputs: Inputs, run_date: date, comparison: Comparison) -> DataFrame:

@@ -13,7 +13,7 @@ from tenantlake.operators import clusters, models, monitoring
 from tenantlake.operators.events import collapse_retries
 from tenantlake.operators.registry import audit_provisioning
 from tenantlake.plans import log_load
-from tenantlake.schemas import DIM_PRODUCTS, LOG_TABLE
+from tenantlake.schemas import DIM_PRODUCTS
 from tenantlake.sources.inputs import Inputs
 
 
@@ -44,7 +44,7 @@ def log_ingest(
         files.store(_events(spark, data_dir))
         log_load.ingest_records(lake, files.read(last_day=first_run_until))
         log_load.ingest_records(lake, files.read(first_day=second_run_from))
-        return lake.operations(LOG_TABLE).read()
+        return log_load.read_log(lake)
 
 
 def log_retry_collapse(spark: SparkSession, data_dir: str) -> DataFrame:

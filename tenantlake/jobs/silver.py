@@ -13,8 +13,9 @@ from tenantlake.jobs.workspace import LOAD_TIME, working_lake
 from tenantlake.operators import profiling
 from tenantlake.operators.keyed import union_all
 from tenantlake.operators.sales import latest_orders
-from tenantlake.plans import silver_load
+from tenantlake.plans import serving, silver_load
 from tenantlake.plans.run import Run
+from tenantlake.plans.silver_load import AS_AGREED
 from tenantlake.plans.staging import stage_extract
 from tenantlake.plans.tenants import active_routes
 from tenantlake.schemas import AUDIT, CUSTOMERS, ORDERS, ORIGIN, STRING, columns
@@ -39,10 +40,28 @@ def bronze_to_silver_mapped_tables(
     routes = active_routes(inputs["table_mapping"])
     lines = inputs.lines_of(*(route.source_table for route in routes))
     with working_lake(spark, lines, **inputs.silver()) as lake:
-        loads = silver_load.load_mapped(Run(lake, run_time=run_time), routes, lake.landing.files())
+        run = Run(lake, run_time=run_time)
+        loads = silver_load.load_mapped(run, routes, lake.landing.files(), AS_AGREED)
         return silver_load.load_report(spark, loads)
 
 
+def silver_sql_serving(
+    spark: SparkSession, data_dir: str, run_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Serve the silver tables as ``sales.<name>``, load all files, and report what SQL then sees.
+
+    The names stay in the session's catalog, and point to the job's copies.
+    """
+    inputs = Inputs(spark, data_dir)
+    routes = active_routes(inputs["table_mapping"])
+    lines = inputs.lines_of(*(route.source_table for route in routes))
+    with working_lake(spark, lines, **inputs.silver()) as lake:
+        lake.serve()
+        run = Run(lake, run_time=run_time)
+        silver_load.load_mapped(run, routes, lake.landing.files(), AS_AGREED)
+        return serving.silver_census(spark, lake.table_names("silver"))
+
+
 def silver_slice_reload(
     spark: SparkSession,
     data_dir: str,
@@ -56,15 +75,19 @@ def silver_slice_reload(
 ) -> DataFrame:
     """Load one corrected file and return the whole table; a missing file is only logged."""
     inputs = Inputs(spark, data_dir)
-    file = inputs.lines_of(source_table).where(
+    routes = [r for r in active_routes(inputs["table_mapping"]) if r.silver_table == target]
+    files = inputs.lines_of(source_table, *(route.source_table for route in routes)).where(
         (F.col("tenant_id") == tenant_id)
         & (F.col("ingestion_date") == silver_load.require_folder_date(ingestion_date))
     )
     existing = inputs.tables(target) if target in inputs else {}
-    with working_lake(spark, file, **existing) as lake:
-        run = Run(lake, run_id, run_time).in_environment(inputs["env_config"], environment)
+    with working_lake(spark, files, **existing) as lake:
+        run = Run(lake, run_id, run_time)
+        run = run.in_environment(inputs["env_config"], environment, strict=False)
         with suppress(MissingDataError):
-            silver_load.reload_slice(run, tenant_id, ingestion_date, source_table, target)
+            silver_load.reload_slice(
+                run, tenant_id, ingestion_date, source_table, target, routes=routes
+            )
         table = lake.silver(target).read()
     return table.select(existing[target].columns) if existing else table
 
@@ -78,7 +101,8 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         for day in sorted({file.date for file in files}):
             silver_load.load_files(run, [file for file in files if file.date == day], target)
         shown = columns(CUSTOMERS, columns(loyalty_tier=STRING), ORIGIN)
-        return table.read(at=table.extend(shown)).select(*shown.names)
+        table.extend(shown)
+        return table.read().select(*shown.names)
 
 
 def silver_incremental_extract(
@@ -115,4 +139,5 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = profiling.slice_sketches(orders, ["order_id", "customer_id", "product_id"])
     with working_lake(spark) as lake:
         stored = lake.summaries("silver_orders")
-        return profiling.estimate_cardinality(stored.read(at=stored.replace(sketches)))
+        stored.replace(sketches)
+        return profiling.estimate_cardinality(stored.read())

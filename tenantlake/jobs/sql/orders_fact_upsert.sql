@@ -1,34 +1,2 @@
-WITH batches AS (
-    SELECT *,
-        if(ingestion_date <= DATE '2026-05-02', DATE '2026-05-03', DATE '2026-05-06') AS run_date
-    FROM silver_orders WHERE order_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY tenant_id, order_id, run_date
-        ORDER BY updated_at DESC, ingestion_date DESC, customer_id DESC, product_id DESC,
-            order_date DESC, qty DESC, unit_price DESC, status DESC
-    ) = 1
-),
-inserted AS (
-    SELECT * FROM batches
-    QUALIFY row_number() OVER (PARTITION BY tenant_id, order_id ORDER BY run_date) = 1
-),
-newest AS (
-    SELECT * FROM batches
-    QUALIFY row_number() OVER (
-        PARTITION BY tenant_id, order_id ORDER BY updated_at DESC, run_date
-    ) = 1
-),
-type1 AS (
-    SELECT target_column FROM column_mapping
-    WHERE is_active AND is_scd_type1 AND target_table = 'gold_fact_orders'
-)
-SELECT tenant_id, order_id,
-    if('customer_id' IN (FROM type1), n.customer_id, i.customer_id) AS customer_id,
-    if('product_id' IN (FROM type1), n.product_id, i.product_id) AS product_id,
-    if('order_date' IN (FROM type1), n.order_date, i.order_date) AS order_date,
-    if('qty' IN (FROM type1), n.qty, i.qty) AS qty,
-    if('unit_price' IN (FROM type1), n.unit_price, i.unit_price) AS unit_price,
-    if('status' IN (FROM type1), n.status, i.status) AS status,
-    if('updated_at' IN (FROM type1), n.updated_at, i.updated_at) AS updated_at,
-    i.run_date AS date_created, n.run_date AS last_update
-FROM inserted i JOIN newest n USING (tenant_id, order_id)
+WITH ${upserted_orders}
+SELECT * FROM upserted_orders

@@ -10,14 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantlake.plans.run import Run
-from tenantlake.session import (
-    LOAD_SETTINGS,
-    SINGLE_MACHINE_SETTINGS,
-    in_parallel,
-    is_local,
-    session_defaults,
-    work_folder,
-)
+from tenantlake.session import LOAD_SETTINGS, in_parallel, session_defaults, work_folder
 from tenantlake.sources.inputs import counterpart
 from tenantlake.sources.lake import Lake
 
@@ -33,8 +26,7 @@ def working_lake(
 ) -> Iterator[Lake]:
     """A new lake with copies of ``tables``, and the files of the lines ``landed``."""
     lake = Lake(spark, work_folder(spark, "lake"))
-    settings = LOAD_SETTINGS | SINGLE_MACHINE_SETTINGS if is_local(spark) else LOAD_SETTINGS
-    with session_defaults(spark, settings):
+    with session_defaults(spark, LOAD_SETTINGS):
         copies = [partial(counterpart(lake, name).replace, rows) for name, rows in tables.items()]
         if landed is not None:
             copies.append(partial(lake.landing.land, landed))

@@ -60,17 +60,17 @@ def lookup(
     return rows.join(per_key.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
+def is_newer(version: Column, than: Column) -> Column:
+    """Whether one version is greater than another, nulls lowest."""
+    return F.struct(version.alias("version")) > F.struct(than.alias("version"))
+
+
 def upsert(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    update_columns: Collection[str],
-    version_column: str | None = None,
+    target: DataFrame, source: DataFrame, keys: Sequence[str], update_columns: Collection[str]
 ) -> DataFrame:
     """``target`` after merging in ``source``. Both have at most one row per non-null key.
 
-    Unmatched source rows are inserted. Matched rows take ``update_columns`` from the source, and
-    with a ``version_column`` only if the source's is greater, nulls lowest.
+    Unmatched source rows are inserted. Matched rows take ``update_columns`` from the source.
     """
     values = [name for name in target.columns if name not in keys]
     incoming = target.limit(0).unionByName(source, allowMissingColumns=True)
@@ -80,8 +80,6 @@ def upsert(
 
     old, new = F.col("_old"), F.col("_new")
     updated = new.isNotNull()
-    if version_column:
-        updated &= F.struct(new[version_column]) > F.struct(old[version_column])
 
     def merged(name: str) -> Column:
         from_source = old.isNull() | updated if name in update_columns else old.isNull()

@@ -15,7 +15,15 @@ from tenantlake.errors import MappingError
 from tenantlake.functions.allow_list import is_good_name, is_unsafe_expression, may_hide_a_call
 from tenantlake.functions.columns import column, quoted
 from tenantlake.functions.text import Comparison, exact
-from tenantlake.schemas import GOLD_DEFINITIONS, ORIGIN, SLICE, VALIDITY, TableDefinition, columns
+from tenantlake.schemas import (
+    FACT_DEFINITIONS,
+    GOLD_DEFINITIONS,
+    ORIGIN,
+    SLICE,
+    VALIDITY,
+    TableDefinition,
+    columns,
+)
 from tenantlake.session import control_rows
 
 logger = logging.getLogger(__name__)
@@ -28,7 +36,7 @@ class MergeSpec:
     ``sources`` gives each mapped column's SQL expression over the source row. A difference in a
     ``type2_tracked`` column opens a new version. Otherwise a difference in a ``type1_tracked``
     column overwrites all ``type1`` columns in place. ``stored`` are the columns that the table
-    already has.
+    has in the warehouses to be merged, if it exists.
     """
 
     table: str
@@ -77,10 +85,28 @@ class MergeSpec:
             comparison=comparison,
         )
 
+    def fitted(self, stored: StructType, anywhere: StructType) -> MergeSpec:
+        """This spec for warehouses with the columns ``stored``, of all that exist ``anywhere``.
+
+        A mapped column whose rollout hasn't reached them is left out.
+        """
+        waiting = set(anywhere.names) - set(stored.names)
+        roles = ("type1", "type1_tracked", "type2_tracked", "not_nullable")
+        return replace(
+            self,
+            stored=stored,
+            sources={name: text for name, text in self.sources.items() if name not in waiting},
+            **{role: [n for n in getattr(self, role) if n not in waiting] for role in roles},
+        )
+
+    def source_columns(self) -> list[str]:
+        """The source columns that are mapped as they are, in lower case and the mapping's order."""
+        return [text[1:-1].lower() for text in self.sources.values() if text == quoted(text[1:-1])]
+
     def definition(self, source: DataFrame) -> TableDefinition:
         """The table's fixed definition, or else the one that its mapping of ``source`` implies.
 
-        A fixed definition grows only by the mapped columns that a rollout has added to the table.
+        Once a table is stored, it keeps its types and gains a column only by a rollout.
         """
         names = [name for name in self.sources if name not in (*SLICE, *VALIDITY.names)]
         try:
@@ -89,13 +115,16 @@ class MergeSpec:
         except AnalysisException as error:
             raise MappingError(f"the mapping of {self.table} doesn't fit its source") from error
         definition = TableDefinition(implied, frozenset([*self.key, *self.not_nullable]))
-        if fixed := GOLD_DEFINITIONS.get(self.table):
-            beyond = set(names) - set(fixed.schema.names)
-            added = StructType([each for each in self.stored if each.name in beyond])
-            definition = replace(fixed, schema=columns(fixed.schema, added))
+        definition = GOLD_DEFINITIONS.get(self.table, definition)
+        if self.stored:
+            filled = {*definition.schema.names, *names}
+            schema = StructType([each for each in self.stored if each.name in filled])
+            definition = replace(definition, schema=schema)
         unknown = {*self.key, *self.type1, *self.type2_tracked} - set(definition.schema.names)
         if unknown:
             raise MappingError(f"{self.table} has no columns {sorted(unknown)}")
+        if unfilled := [name for name in self.key if self.expression(source, name) == "NULL"]:
+            raise MappingError(f"the mapping of {self.table} has no source for the key {unfilled}")
         return definition
 
     def expression(self, source: DataFrame, name: str) -> str:
@@ -116,10 +145,53 @@ class MergeSpec:
         return source.select(*_typed(self.values(source, schema), schema))
 
 
-def overwritten_columns(column_mapping: DataFrame, table: str) -> list[str]:
-    """The Type 1 columns of a table whose key doesn't come from its mapping."""
-    rows = _mapping_rows(column_mapping, table)
-    return sorted({row.target_column for row in rows if row.is_scd_type1} - {None})
+@dataclass(frozen=True)
+class FactSpec:
+    """How a fact table is upserted: one row per ``key``, with the stored ``columns``.
+
+    Of a batch's rows for a key, the greatest by ``order_by`` counts. If its ``version`` is greater
+    than the stored one, it overwrites the ``updated`` columns. ``sources`` gives the SQL for the
+    columns that a batch doesn't have as they are.
+    """
+
+    table: str
+    key: list[str]
+    columns: Sequence[str]
+    updated: Sequence[str]
+    order_by: Sequence[str]
+    sources: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def version(self) -> str:
+        """The stored column that tells a newer row from a stale one."""
+        return self.order_by[0]
+
+    @classmethod
+    def read(cls, column_mapping: DataFrame, table: str, order_by: Sequence[str]) -> FactSpec:
+        """The spec of ``table``, whose Type 1 columns are the updated ones.
+
+        Its key and columns are those of its fixed definition, or else the mapped ones.
+        """
+        if fixed := FACT_DEFINITIONS.get(table):
+            rows = _mapping_rows(column_mapping, table)
+            updated = sorted({row.target_column for row in rows if row.is_scd_type1} - {None})
+            key = [name for name in fixed.schema.names if name in fixed.required]
+            stored = [name for name in fixed.schema.names if name not in key]
+            return cls(table, key, stored, updated, order_by)
+        spec = MergeSpec.read(column_mapping, table)
+        sources = {name: text for name, text in spec.sources.items() if name not in SLICE}
+        stored = [n for n in dict.fromkeys([*sources, order_by[0]]) if n not in spec.key]
+        return cls(table, spec.key, stored, [*spec.type1, order_by[0]], order_by, sources)
+
+    def mapped(self, batch: DataFrame) -> DataFrame:
+        """``batch`` with the columns that ``sources`` compute."""
+        try:
+            rows = batch.withColumns({name: F.expr(text) for name, text in self.sources.items()})
+        except AnalysisException as error:
+            raise MappingError(f"the mapping of {self.table} doesn't fit its source") from error
+        if missing := {*self.key, *self.columns} - set(rows.columns):
+            raise MappingError(f"the source of {self.table} has no columns {sorted(missing)}")
+        return rows
 
 
 def build_dimension(

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenantlake.functions.columns import column, first_label
 from tenantlake.operators.keyed import group_by_key_sets, union_all
@@ -14,6 +15,9 @@ from tenantlake.schemas import AUDIT, SLICE, STRING
 # 2**14 buckets: at most 16 KB per sketch, with a standard error of about 0.8 percent.
 SKETCH_BITS = 14
 
+# Grouping sets widen every row by all their columns, and Spark allows only 64 of them.
+_COLUMNS_PER_SCAN = 16
+
 
 def tenant_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``row_count`` per ``table_name`` and tenant with rows in it."""
@@ -30,8 +34,16 @@ def tenant_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Exact null, distinct and top-value counts and text length per tenant and business column."""
-    profiled = rows.drop(*AUDIT.names).schema
+    """Exact null, distinct and top-value counts and text length per tenant and business column.
+
+    A wide table is profiled in several scans, each of which reads only its own columns.
+    """
+    schema = rows.drop(*AUDIT.names).schema
+    starts = range(0, len(schema), _COLUMNS_PER_SCAN)
+    return union_all(_profile(rows, schema[i : i + _COLUMNS_PER_SCAN]) for i in starts)
+
+
+def _profile(rows: DataFrame, profiled: StructType) -> DataFrame:
     values, picks = group_by_key_sets(
         rows, ["tenant_id"], [[name] for name in profiled.names], _rows=F.count("*")
     )

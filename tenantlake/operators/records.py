@@ -7,7 +7,7 @@ folder text) and ``source_table``, its ``csv_header`` and the ``csv_line``.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,17 +26,19 @@ from tenantlake.schemas import (
     DOUBLE,
     FILE,
     INT,
+    MAX_COLUMNS,
+    RESERVED,
     SLICE,
     STRING,
     TIMESTAMP,
     columns,
 )
-from tenantlake.session import control_rows, distinct_values, materialize, spread
+from tenantlake.session import materialize, spread
 
 # The types that inference tries. Each of the numeric ones holds the values of those before it.
 _NUMERIC = (INT, BIGINT, DOUBLE)
 _INFERRED = (*_NUMERIC, BOOLEAN, DATE, TIMESTAMP, STRING)
-_TYPE_NAMES = ["int", "bigint", "double", "boolean", "date", "timestamp", "string"]
+TYPE_NAMES = ["int", "bigint", "double", "boolean", "date", "timestamp", "string"]
 
 
 @dataclass(frozen=True)
@@ -69,10 +71,22 @@ class Lines:
         """Each record beside its named header. ``per_header`` is computed once for them all."""
         return lookup(self.records, self.named_headers.withColumns(per_header), self.key, "inner")
 
-    def column_names(self) -> list[str]:
-        """The distinct, non-empty names of the headers, sorted."""
-        names = self.named_headers.select(F.explode("names").alias("name"))
-        return [name for name in distinct_values(names, "name") if name]
+    def column_names(self, limit: int = MAX_COLUMNS, known: Collection[str] = ()) -> list[str]:
+        """Up to ``limit`` of the headers' non-empty names that aren't ``known``, sorted.
+
+        If there are more, the names of the headers that bring the fewest come first.
+        """
+        brought = self._new_names(known).select(F.size("names").alias("n"), F.explode("names"))
+        ranked = brought.groupBy("col").agg(F.min("n").alias("n")).orderBy("n", "col")
+        return sorted(row.col for row in ranked.limit(limit).collect())
+
+    def files_beyond(self, names: Collection[str]) -> DataFrame:
+        """The files whose header has a name that isn't among ``names``."""
+        return self._new_names(names).where(F.size("names") > 0).select(*FILE).distinct()
+
+    def _new_names(self, known: Collection[str]) -> DataFrame:
+        listed = F.split(F.lit(",".join(["", *known])), ",")
+        return self.named_headers.withColumn("names", F.array_except("names", listed))
 
 
 def typed_records(lines: Lines, schema: StructType) -> DataFrame:
@@ -146,23 +160,49 @@ def infer_types(lines: Lines, within: Sequence[str] = FILE) -> DataFrame:
         named.join(by_place, ["header_no", "place"], "left")
         .groupBy(*within, name)
         .agg(
-            F.when(fits_all, F.lit(_TYPE_NAMES)[widest]).otherwise("string").alias("inferred_type"),
+            F.when(fits_all, F.lit(TYPE_NAMES)[widest]).otherwise("string").alias("inferred_type"),
             F.coalesce(F.sum("values"), F.lit(0)).alias("value_count"),
             (numeric & F.bool_or("padded")).eqNullSafe(True).alias("loses_zeros"),
         )
     )
 
 
-def inferred_schema(lines: Lines) -> StructType:
-    """Types for storing ``lines``: whole numbers get 64 bits, and padded codes stay text."""
-    by_name = dict(zip(_TYPE_NAMES, _INFERRED)) | {"int": BIGINT}
-    types = {
-        row.column_name: STRING if row.loses_zeros else by_name[row.inferred_type]
-        for row in sorted(control_rows(infer_types(lines, within=())))
-    }
+def inferred_schema(lines: Lines, whole_numbers: DataType = BIGINT) -> StructType:
+    """Types for storing ``lines``: per column, the one type but text that its files infer.
+
+    So a file with an unreadable value has no say. Numeric types give the widest of them, but no
+    narrower one than ``whole_numbers``. Other conflicts, and codes padded with zeros, give text.
+    """
+    inferred = F.col("inferred_type")
+    votes = infer_types(lines).groupBy("column_name")
+    votes = votes.agg(F.collect_set(F.when(inferred != "string", inferred)), F.max("loses_zeros"))
+    types = {}
+    for name, labels, loses_zeros in sorted(votes.limit(MAX_COLUMNS + len(RESERVED)).collect()):
+        found = {_INFERRED[TYPE_NAMES.index(label)] for label in labels}
+        if found and found <= set(_NUMERIC):
+            found = {max(*found, whole_numbers, key=_NUMERIC.index)}
+        types[name] = found.pop() if len(found) == 1 and not loses_zeros else STRING
     return columns(**types)
 
 
+def unreadable_fields(lines: Lines, schema: StructType) -> DataFrame:
+    """Per file and column of ``schema``: its ``fields`` that are unreadable, and an ``example``."""
+    typed = [each for each in schema if each.dataType in READABLE_FORMS]
+    entries = []
+    for number, each in enumerate(typed):
+        field = F.col(f"_field_{number}")
+        is_unreadable = (field != "") & read_as(field, each.dataType).isNull()
+        entries += [F.lit(each.name), F.when(is_unreadable, field)]
+    texts = F.explode(F.create_map(*entries).cast("map<string, string>"))
+    return (
+        _with_fields(lines, [csv.place_of(F.col("names"), each.name) for each in typed])
+        .select(*FILE, texts.alias("column_name", "text"))
+        .dropna(subset="text")
+        .groupBy(*FILE, "column_name")
+        .agg(F.count("*").alias("fields"), F.min("text").alias("example"))
+    )
+
+
 def header_drift(lines: DataFrame, agreed: Mapping[str, StructType]) -> DataFrame:
     """Per file of a table of lines, its MISSING, RESERVED, EXTRA, MOVED and other-CASE columns."""
     expected = F.coalesce(

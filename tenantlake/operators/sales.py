@@ -34,7 +34,7 @@ def latest_products(silver_products: DataFrame) -> DataFrame:
 
 def orders_with_products(silver_orders: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each current order with the struct ``version``: its product as of the order date."""
-    orders = latest_orders(silver_orders, [*ORDER_KEY, *ORDER_FACTS])
+    orders = latest_orders(silver_orders, ORDER_FACTS.names)
     return attach_version(orders, dimension, PRODUCT_KEY, "order_date")
 
 

@@ -1,8 +1,8 @@
 """Slowly changing dimensions with Type 1 and Type 2 columns side by side.
 
-A merge first sums up each key's active rows, decides per key, and then hands that decision to the
-rows. So a key with any number of active rows is never gathered in one task, and expired history is
-neither shuffled nor read.
+A merge first sums up each key's active rows and decides per key. That gives the *changes*, which
+leave out every key that stays as it is, and are then applied to the rows. So a key with any number
+of active rows is never gathered in one task, and expired history is neither shuffled nor read.
 """
 
 from __future__ import annotations
@@ -13,15 +13,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantlake.functions.columns import any_of, is_set, joined_labels, quoted
+from tenantlake.functions.columns import any_of, column, is_set, joined_labels, quoted
 from tenantlake.functions.text import Comparison, caseless_text, differs, exact
 from tenantlake.operators.conform import limit_checks
 from tenantlake.operators.keyed import latest_per_key, lookup, union_all
 from tenantlake.operators.merge_spec import MergeSpec
-from tenantlake.schemas import OPEN_END
+from tenantlake.schemas import OPEN_END, STORED_IN
 
 REASON = "reject_reason"
 
+# In changes to a dimension that has the column ``STORED_IN``: the files of the key's active rows.
+FILES = "_files"
+
 
 def screen_latest(
     source: DataFrame,
@@ -32,7 +35,8 @@ def screen_latest(
     """Each key's latest source row, with the ``reject_reason`` why gold can't store it, if any.
 
     An older row never stands in for an unfit one. With ``per_day`` there is one row per key and
-    ingestion date.
+    ingestion date. Rows without a full key aren't versions of each other, so each distinct one is
+    kept, unless the table's definition says otherwise.
     """
     definition = spec.definition(source)
     checks = limit_checks(definition, spec.values(source, definition.schema))
@@ -41,7 +45,10 @@ def screen_latest(
     texts = dict.fromkeys(spec.expression(source, name) for name in key)
     groups = {plain.get(text, f"_computed_{place}"): text for place, text in enumerate(texts)}
     computed = {name: F.expr(text) for name, text in groups.items() if text not in plain}
-    latest = latest_per_key(source.withColumns(computed), list(groups), order_by)
+    if not definition.null_is_a_key:
+        keyless = any_of(F.expr(text).isNull() for text in texts)
+        computed["_keyless"] = F.when(keyless, F.struct(*map(column, source.columns)))
+    latest = latest_per_key(source.withColumns(computed), list(groups | computed), order_by)
     return latest.drop(*computed).withColumn(REASON, joined_labels(checks, ";"))
 
 
@@ -64,16 +71,9 @@ def compare_with_active(
     These are the sorted ``compared`` columns in which any active row differs. Both are null
     where there are none.
     """
-    summaries, changed = [F.count("*").alias("active_rows")], {}
-    for name in sorted(compared):
-        value = comparison(F.col(name))
-        mixed = (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
-        summaries += [F.max(value).alias(f"_held_{name}"), mixed.alias(f"_mixed_{name}")]
-        changed[name] = F.col(f"_mixed_{name}") | ~value.eqNullSafe(F.col(f"_held_{name}"))
-    held = dimension.where("is_active").groupBy(*key).agg(*summaries)
-    changed_columns = F.when(F.col("active_rows") > 0, joined_labels(changed, ","))
+    held, changed = _summarized(dimension, key, compared, comparison)
     return staged.join(held, list(key), how).select(
-        *staged.columns, "active_rows", changed_columns.alias("changed_columns")
+        *staged.columns, "active_rows", joined_labels(changed, ",").alias("changed_columns")
     )
 
 
@@ -106,19 +106,53 @@ def merge_active(
     The result holds them kept, overwritten or expired, and the new versions. Keys that aren't
     staged stay active, and merging the same rows again changes nothing.
     """
-    decided, opens = _decide(dimension, staged, spec), F.col("_opens")
-    revisions = decided.where(F.col("active_rows") > 0).select(
-        *spec.key,
-        F.when(opens, F.lit(run_date)).alias("_expires_on"),
-        F.when(~opens, _type1_values(spec)).alias("_type1"),
-        F.lit(False).alias("_overwritten"),
-    )
-    inserts = decided.where(opens).select(*staged.columns, *_validity(F.lit(run_date), F.lit(None)))
-    return union_all([_revise(dimension, revisions, spec), inserts])
+    return apply_changes(dimension, merge_changes(dimension, staged, spec, run_date), spec)
 
 
 def replay_active(dimension: DataFrame, daily: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Like :func:`merge_active` run for each ingestion date in turn, but in a single pass.
+    """Like :func:`merge_active` run for each ingestion date in turn, but in a single pass."""
+    return apply_changes(dimension, replay_changes(dimension, daily, spec), spec)
+
+
+def apply_changes(dimension: DataFrame, changes: DataFrame, spec: MergeSpec) -> DataFrame:
+    """The active rows, overwritten and then expired as ``changes`` say, and the new versions.
+
+    ``dimension`` may be any part of the table that holds all active rows of the changed keys.
+    """
+    revisions = changes.where("_revision IS NOT NULL").select(*spec.key, "_revision.*")
+    incoming, expires_on = F.col("_type1"), F.col("_expires_on")
+    overwrite = incoming.isNotNull() & (F.col("_overwritten") | _type1_differs(spec))
+    values = {
+        **{name: F.when(overwrite, incoming[name]).otherwise(F.col(name)) for name in spec.type1},
+        "valid_to": F.coalesce(expires_on, "valid_to"),
+        "is_active": expires_on.isNull(),
+    }
+    revised = lookup(dimension.where("is_active"), revisions, spec.key).withColumns(values)
+    inserts = changes.where("_insert IS NOT NULL").select("_insert.*")
+    return union_all([revised.select(*dimension.columns), inserts])
+
+
+def merge_changes(
+    dimension: DataFrame, staged: DataFrame, spec: MergeSpec, run_date: date
+) -> DataFrame:
+    """One row for each staged key that is new, opens a version, or is overwritten."""
+    opens = F.col("_opens")
+    revision = _revision(F.when(opens, F.lit(run_date)), _type1_values(spec), F.lit(False))
+    version = F.struct(*staged.columns, *_validity(F.lit(run_date), F.lit(None)))
+    return (
+        _decide(dimension, staged, spec)
+        .where(opens | F.col("_stale"))
+        .select(
+            *spec.key,
+            F.when(F.col("active_rows") > 0, revision).alias("_revision"),
+            F.when(opens, version).alias("_insert"),
+            FILES,
+        )
+    )
+
+
+def replay_changes(dimension: DataFrame, daily: DataFrame, spec: MergeSpec) -> DataFrame:
+    """The changes that merging each ingestion date in turn comes to: a row for each version.
 
     ``daily`` has one row per key and date. After any merge the active rows agree with that day's
     row in all tracked columns, so each day needs comparing only with the key's day before it.
@@ -148,6 +182,7 @@ def replay_active(dimension: DataFrame, daily: DataFrame, spec: MergeSpec) -> Da
                 "_version": last_when(opens, F.struct(*daily.columns)),
                 "_type1": last_when(first | opens | F.col("_overwrites"), _type1_values(spec)),
                 "_overwritten": F.bool_or("_overwrites").over(so_far),
+                "_stale": F.first("_stale").over(so_far),
                 "_next_day": F.lead("ingestion_date").over(by_day),
                 "_last_of_version": F.lead(opens, 1, True).over(by_day),
             }
@@ -155,17 +190,24 @@ def replay_active(dimension: DataFrame, daily: DataFrame, spec: MergeSpec) -> Da
     )
     # Days before a key's first new version act on the rows that the dimension already holds.
     version, ends_version = F.col("_version"), F.col("_last_of_version")
-    revisions = days.where((first & opens) | (ends_version & version.isNull())).select(
-        *spec.key,
-        F.when(opens, F.col("ingestion_date")).otherwise(F.col("_next_day")).alias("_expires_on"),
-        F.when(~opens, F.col("_type1")).alias("_type1"),
-        "_overwritten",
+    expires_on = F.when(opens, F.col("ingestion_date")).otherwise(F.col("_next_day"))
+    revises = (
+        ((first & opens) | (ends_version & version.isNull()))
+        & (expires_on.isNotNull() | F.col("_overwritten") | F.col("_stale"))
+        & F.col("active_rows").isNotNull()
     )
-    inserts = days.where(ends_version & version.isNotNull()).select(
+    inserts = ends_version & version.isNotNull()
+    revision = _revision(expires_on, F.col("_type1"), F.col("_overwritten"))
+    inserted = F.struct(
         *((F.col("_type1") if n in spec.type1 else version)[n].alias(n) for n in daily.columns),
         *_validity(version["ingestion_date"], F.col("_next_day")),
     )
-    return union_all([_revise(dimension, revisions, spec), inserts])
+    return days.where(revises | inserts).select(
+        *spec.key,
+        F.when(revises, revision).alias("_revision"),
+        F.when(inserts, inserted).alias("_insert"),
+        FILES,
+    )
 
 
 def with_history(dimension: DataFrame, merged_active: DataFrame) -> DataFrame:
@@ -214,11 +256,34 @@ def reconcile(
     )
 
 
+def _summarized(
+    dimension: DataFrame, key: Sequence[str], compared: Sequence[str], comparison: Comparison
+) -> tuple[DataFrame, dict[str, Column]]:
+    """One row for each key's active rows, and per column whether a row joined to it differs."""
+    files = F.collect_set(STORED_IN) if STORED_IN in dimension.columns else F.array()
+    summaries, changed = [F.count("*").alias("active_rows"), files.alias(FILES)], {}
+    for name in sorted(set(compared)):
+        value = comparison(F.col(name))
+        mixed = (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
+        summaries += [F.max(value).alias(f"_held_{name}"), mixed.alias(f"_mixed_{name}")]
+        is_other = is_set(f"_mixed_{name}") | ~value.eqNullSafe(F.col(f"_held_{name}"))
+        changed[name] = F.col("active_rows").isNotNull() & is_other
+    return dimension.where("is_active").groupBy(*key).agg(*summaries), changed
+
+
 def _decide(dimension: DataFrame, staged: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Mark with ``_opens`` the staged rows that need a new version."""
-    compared = compare_with_active(dimension, staged, spec.key, spec.type2_tracked, spec.comparison)
-    opens = F.col("active_rows").isNull() | F.col("changed_columns").isNotNull()
-    return compared.withColumn("_opens", opens)
+    """Mark the staged rows that need a version (``_opens``) or differ in Type 1 (``_stale``)."""
+    tracked = [*spec.type2_tracked, *spec.type1_tracked]
+    held, changed = _summarized(dimension, spec.key, tracked, spec.comparison)
+    versioned = {name: changed[name] for name in sorted(spec.type2_tracked)}
+    return staged.join(held, spec.key, "left").select(
+        *staged.columns,
+        "active_rows",
+        FILES,
+        joined_labels(versioned, ",").alias("changed_columns"),
+        (F.col("active_rows").isNull() | any_of(versioned.values())).alias("_opens"),
+        any_of(changed[name] for name in spec.type1_tracked).alias("_stale"),
+    )
 
 
 def _type1_values(spec: MergeSpec) -> Column:
@@ -230,17 +295,10 @@ def _type1_differs(spec: MergeSpec) -> Column:
     return any_of(differs(F.col(n), incoming[n], spec.comparison) for n in spec.type1_tracked)
 
 
-def _revise(dimension: DataFrame, revisions: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Overwrite and then expire active rows as their key's one row of ``revisions`` says."""
-    incoming, expires_on = F.col("_type1"), F.col("_expires_on")
-    overwrite = incoming.isNotNull() & (F.col("_overwritten") | _type1_differs(spec))
-    changes = {
-        **{name: F.when(overwrite, incoming[name]).otherwise(F.col(name)) for name in spec.type1},
-        "valid_to": F.coalesce(expires_on, "valid_to"),
-        "is_active": expires_on.isNull(),
-    }
-    revised = lookup(dimension.where("is_active"), revisions, spec.key).withColumns(changes)
-    return revised.select(*dimension.columns)
+def _revision(expires_on: Column, type1: Column, overwritten: Column) -> Column:
+    """What happens to a key's active rows. A key that opens a version leaves their values alone."""
+    values = F.when(~F.col("_opens"), type1).alias("_type1")
+    return F.struct(expires_on.alias("_expires_on"), values, overwritten.alias("_overwritten"))
 
 
 def _validity(start: Column, end: Column) -> list[Column]:

@@ -1,44 +1,58 @@
-"""Merging rows into the gold tables of tenants' warehouses, whole or not at all."""
+"""Merging rows into the gold tables of tenants' warehouses, whole or not at all.
+
+A merge first finds the keys that change, and then rewrites only the files that hold them. So a
+merge that changes nothing writes nothing. Each warehouse is merged by the columns that it has.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tenantlake.functions.columns import any_of
+from tenantlake.functions.columns import any_of, column
 from tenantlake.operators import history, scd
-from tenantlake.operators.keyed import latest_per_key, upsert
-from tenantlake.operators.merge_spec import MergeSpec
+from tenantlake.operators.keyed import is_newer, latest_per_key, upsert
+from tenantlake.operators.merge_spec import FactSpec, MergeSpec
 from tenantlake.plans.run import Run
 from tenantlake.plans.tenants import tenant_ids
-from tenantlake.schemas import VALIDITY, columns
-from tenantlake.session import cached, control_rows, in_parallel
+from tenantlake.schemas import BOOKKEEPING, STORED_IN, VALIDITY, columns, merged_columns
+from tenantlake.session import cached, in_parallel
 from tenantlake.sources.lake import Lake
-from tenantlake.sources.table import EVERYTHING, Once, Version
+from tenantlake.sources.table import EVERYTHING, Change, Once, Table
+from tenantlake.sources.warehouse import WarehouseTable
 
-Merge = Callable[[DataFrame, DataFrame, MergeSpec], DataFrame]
+FindChanges = Callable[[DataFrame, DataFrame, MergeSpec], DataFrame]
 
+_DIGEST = "row_digest"
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-def prepare_merge(
-    run: Run, source: DataFrame, spec: MergeSpec, order_by: Sequence[str] = ("ingestion_date",)
-) -> Version:
-    """Write, but don't publish, the merge of each key's latest source row into its dimension.
 
-    Unfit rows replace their tenant's quarantine, which so lists what gold currently lacks.
+def write_merge(
+    run: Run,
+    change: Change,
+    source: DataFrame,
+    spec: MergeSpec,
+    order_by: Sequence[str] = ("ingestion_date",),
+) -> None:
+    """Add to a dimension's ``change`` the merge of each key's latest source row.
+
+    Unfit rows go to the dimension's quarantine at once, unless they are there already.
     """
-    spec = _as_stored(run.lake, spec)
-    with cached(scd.screen_latest(source, spec, order_by)) as screened:
-        merge = partial(scd.merge_active, run_date=run.run_date)
-        return _prepare(run.lake, screened, spec, merge)
+    screen = partial(scd.screen_latest, order_by=order_by)
+    find_changes = partial(scd.merge_changes, run_date=run.run_date)
+    _merge(run.lake, change, source, spec, screen, find_changes)
 
 
 def merge_latest(run: Run, source: DataFrame, spec: MergeSpec) -> None:
     """Merge each key's latest source row; expiries, inserts and updates appear together."""
-    run.lake.dimension(spec.table).publish(prepare_merge(run, source, spec))
+    change = Change(run.lake.dimension(spec.table))
+    write_merge(run, change, source, spec)
+    change.publish()
 
 
 def merge_strictly(run: Run, source: DataFrame, spec: MergeSpec) -> list[str]:
@@ -46,96 +60,153 @@ def merge_strictly(run: Run, source: DataFrame, spec: MergeSpec) -> list[str]:
 
     Their dimensions stay untouched, and ``merge_rollbacks`` records the limits that they broke.
     """
-    spec = _as_stored(run.lake, spec)
-    with cached(scd.screen_latest(source, spec)) as screened:
-        unfit = screened.where(F.col(scd.REASON).isNotNull())
+    rolled_back = []
+    for rows, own in _fitted(run.lake.dimension(spec.table), source, spec):
+        unfit = scd.screen_latest(rows, own).where(F.col(scd.REASON).isNotNull())
         broken = unfit.groupBy("tenant_id", scd.REASON).agg(F.count("*").alias("unfit_rows"))
         report = run.record("merge_rollbacks", broken.withColumn("gold_table", F.lit(spec.table)))
-        rolled_back = tenant_ids(report)
-        committed = screened.where(~F.col("tenant_id").isin(rolled_back))
-        merge = partial(scd.merge_active, run_date=run.run_date)
-        run.lake.dimension(spec.table).publish(_prepare(run.lake, committed, spec, merge))
-    return rolled_back
+        rolled_back += tenant_ids(report)
+    merge_latest(run, source.where(~F.col("tenant_id").isin(rolled_back)), spec)
+    return sorted(rolled_back)
 
 
-def replay_days(lake: Lake, source: DataFrame, spec: MergeSpec, once: Once) -> None:
+def replay_days(
+    lake: Lake, source: DataFrame, spec: MergeSpec, once: Once, order_by: Sequence[str] = ()
+) -> None:
     """Merge every ingestion date of ``source`` as of that date, all in one pass.
 
+    Of a key's rows on one date, the greatest by ``order_by`` and then by all columns counts.
     Merging old days a second time would open false versions, so the change is named by ``once``.
     """
-    dimension, spec = lake.dimension(spec.table), _as_stored(lake, spec)
-    if not dimension.version().includes(once):
-        with cached(scd.screen_latest(source, spec, per_day=True)) as screened:
-            dimension.publish(_prepare(lake, screened, spec, scd.replay_active, once))
+    dimension = lake.dimension(spec.table)
+    if not dimension.includes(once):
+        change = Change(dimension, once)
+        screen = partial(scd.screen_latest, order_by=order_by, per_day=True)
+        _merge(lake, change, source, spec, screen, scd.replay_changes)
+        change.publish()
 
 
 def repair_history(lake: Lake, name: str, key: Sequence[str], compared: Sequence[str]) -> None:
     """Rewrite a dimension as gapless versions, keeping the rows it loses in a side table."""
     dimension = lake.dimension(name)
-    base = dimension.version()
-    damaged = dimension.read(at=base)
+    change, damaged = Change(dimension), dimension.read()
     with cached(history.real_versions(damaged, key, compared)) as versions:
         removed = history.removed_rows(damaged, versions)
-        writes = [
-            partial(dimension.prepare, base, history.close_gaps(versions, key), EVERYTHING),
-            partial(lake.quarantine(f"{name}_repair").append, removed, Once(name, base.number)),
-        ]
-        repaired, _ = in_parallel(lake.spark, writes)
-    dimension.publish(repaired)
+        lake.quarantine(f"{name}_repair").append(removed, Once(str(dimension.state()[0])))
+        for rows, stored, _ in _by_columns(dimension, history.close_gaps(versions, key)):
+            change.write(rows.select(*map(column, stored.names)))
+    change.drop(EVERYTHING)
+    change.publish()
 
 
-def upsert_facts(
-    run: Run,
-    batch: DataFrame,
-    table: str,
-    key: Sequence[str],
-    stored_columns: Sequence[str],
-    update_columns: Sequence[str],
-    order_by: Sequence[str],
-) -> None:
-    """Upsert a batch into a fact table, ignoring rows no newer by ``order_by[0]`` than the stored.
+def write_upsert(run: Run, change: Change, batch: DataFrame, spec: FactSpec) -> None:
+    """Add to a fact table's ``change`` the upsert of a batch, which is read once.
 
-    Only the partitions that hold a key of the batch are rewritten. Rows without a full key are
-    quarantined.
+    Rows that are no newer than the stored ones are ignored. Rows without a full key go to the
+    table's quarantine at once, unless they are there already.
     """
-    facts, today = run.lake.facts(table), F.lit(run.run_date)
-    keyless = any_of(F.col(name).isNull() for name in key)
-    latest = latest_per_key(batch.where(~keyless), key, order_by, [*key, *stored_columns])
-    incoming = latest.withColumns({"date_created": today, "last_update": today})
-    base, touched = facts.extend(incoming.schema), []
-    if base.folders:
-        keys = batch.select(*key).distinct()
-        matched = facts.read(tenant_ids(batch), base).join(keys, list(key), "left_semi")
-        touched = control_rows(matched.select(*facts.partition_by).distinct())
-    updated = [*update_columns, "last_update"]
-    merged = upsert(facts.read(touched, base), incoming, key, updated, order_by[0])
-    writes = [
-        partial(facts.prepare, base, merged, touched),
-        partial(run.lake.quarantine(table).append, batch.where(keyless), Once(run.run_id)),
-    ]
-    version, _ = in_parallel(run.spark, writes)
-    facts.publish(version)
-
-
-def _as_stored(lake: Lake, spec: MergeSpec) -> MergeSpec:
-    return replace(spec, stored=lake.dimension(spec.table).version().schema)
-
-
-def _prepare(
-    lake: Lake, screened: DataFrame, spec: MergeSpec, merge: Merge, once: Once | None = None
-) -> Version:
-    """Quarantine the unfit rows and merge the rest into their tenants' active partitions."""
-    dimension, quarantine = lake.dimension(spec.table), lake.quarantine(spec.table)
-    staged = scd.loadable(screened, spec)
-    base = dimension.extend(columns(staged.schema, VALIDITY))
-    tenants = tenant_ids(screened)
-    active = [(tenant_id, True) for tenant_id in tenants]
-    merged = merge(dimension.read(active, base), staged, spec)
-    unfit = screened.where(F.col(scd.REASON).isNotNull())
-    if once:
-        set_aside = partial(quarantine.append, unfit, once)
-    else:
-        set_aside = partial(quarantine.replace, unfit, tenants)
-    writes = [partial(dimension.prepare, base, merged, active, once), set_aside]
-    version, _ = in_parallel(lake.spark, writes)
-    return version
+    facts, today = change.table, F.lit(run.run_date)
+    for rows, stored, _ in _by_columns(facts, spec.mapped(batch)):
+        keyless = any_of(F.col(name).isNull() for name in spec.key)
+        marked = rows.withColumn("_keyless", F.when(keyless, F.struct(*map(column, rows.columns))))
+        kept = [*spec.key, *(name for name in spec.columns if not stored or name in stored.names)]
+        groups = [*spec.key, "_keyless"]
+        with cached(latest_per_key(marked, groups, spec.order_by, [*kept, "_keyless"])) as reduced:
+            keyed = reduced.where("_keyless IS NULL").select(*kept)
+            incoming = keyed.withColumns({"date_created": today, "last_update": today})
+            unfit = reduced.where("_keyless IS NOT NULL").select("_keyless.*")
+            tenants = tenant_ids(reduced)
+            writes = [
+                partial(_rewrite_facts, change, incoming, spec, stored or incoming.schema, tenants),
+                partial(set_aside, run.lake.quarantine(spec.table), unfit, tenants),
+            ]
+            in_parallel(run.spark, writes)
+
+
+def upsert_facts(run: Run, batch: DataFrame, spec: FactSpec) -> None:
+    """Upsert a batch into a fact table, as :func:`write_upsert` does, and publish it."""
+    change = Change(run.lake.facts(spec.table))
+    write_upsert(run, change, batch, spec)
+    change.publish()
+
+
+def set_aside(quarantine: Table, rows: DataFrame, tenants: Sequence[str]) -> None:
+    """Add those distinct ``rows`` of ``tenants`` that a quarantine doesn't hold yet.
+
+    A row is known by its values, whenever and through whichever table it was loaded.
+    """
+    values = F.struct(*map(column, sorted(set(rows.columns) - set(BOOKKEEPING))))
+    unseen = rows.withColumn(_DIGEST, F.sha2(F.to_json(values, _MICROSECONDS), 256))
+    if quarantine.exists():
+        unseen = unseen.join(quarantine.read(tenants).select(_DIGEST), _DIGEST, "left_anti")
+    quarantine.append(unseen.dropDuplicates([_DIGEST]))
+
+
+def _by_columns(
+    table: WarehouseTable, source: DataFrame
+) -> Iterator[tuple[DataFrame, StructType, StructType]]:
+    """Split ``source`` by the columns of its tenants' tables; mostly all have the same.
+
+    Each share comes with those columns, and with the columns that any warehouse has.
+    """
+    starting, sharing = table.starting_schema(), defaultdict(list)
+    for tenant_id, schema in table.schemas().items():
+        if schema != starting:
+            sharing[schema].append(tenant_id)
+    anywhere, tenant_id = merged_columns(starting, *sharing), F.col("tenant_id")
+    altered = [each for tenants in sharing.values() for each in tenants]
+    yield source.where(~tenant_id.isin(altered)), starting, anywhere
+    for schema, tenants in sharing.items():
+        yield source.where(tenant_id.isin(tenants)), schema, anywhere
+
+
+def _fitted(
+    table: WarehouseTable, source: DataFrame, spec: MergeSpec
+) -> list[tuple[DataFrame, MergeSpec]]:
+    return [(rows, spec.fitted(*schemas)) for rows, *schemas in _by_columns(table, source)]
+
+
+def _merge(
+    lake: Lake,
+    change: Change,
+    source: DataFrame,
+    spec: MergeSpec,
+    screen: Callable[[DataFrame, MergeSpec], DataFrame],
+    find_changes: FindChanges,
+) -> None:
+    """Quarantine the unfit rows and merge the rest. A bad mapping is refused before any write."""
+    shares = [(screen(rows, own), own) for rows, own in _fitted(change.table, source, spec)]
+    for screened, own in shares:
+        with cached(screened):
+            tenants, staged = tenant_ids(screened), scd.loadable(screened, own)
+            unfit = screened.where(F.col(scd.REASON).isNotNull())
+            writes = [
+                partial(_rewrite_versions, change, staged, own, find_changes, tenants),
+                partial(set_aside, lake.quarantine(spec.table), unfit, tenants),
+            ]
+            in_parallel(lake.spark, writes)
+
+
+def _rewrite_versions(
+    change: Change,
+    staged: DataFrame,
+    spec: MergeSpec,
+    find_changes: FindChanges,
+    tenants: Sequence[str],
+) -> None:
+    schema = spec.stored or columns(staged.schema, VALIDITY)
+    active = change.table.read([(each, True) for each in tenants], schema, located=True)
+    with cached(find_changes(active, staged, spec)) as changes:
+        touched = change.take_files(changes.select(F.explode(scd.FILES).alias(STORED_IN)), schema)
+        change.write(scd.apply_changes(touched, changes, spec))
+
+
+def _rewrite_facts(
+    change: Change, incoming: DataFrame, spec: FactSpec, schema: StructType, tenants: Sequence[str]
+) -> None:
+    stored = change.table.read(tenants, schema, located=True)
+    held = stored.select(*spec.key, F.col(spec.version).alias("_held"), STORED_IN)
+    wins = F.col(STORED_IN).isNull() | is_newer(F.col(spec.version), F.col("_held"))
+    with cached(incoming.join(held, spec.key, "left").where(wins).drop("_held")) as changes:
+        touched, updated = change.take_files(changes, schema), [*spec.updated, "last_update"]
+        change.write(upsert(touched, changes.drop(STORED_IN), spec.key, updated))

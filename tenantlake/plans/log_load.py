@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tenantlake.operators import events
 from tenantlake.schemas import LOG_TABLE
-from tenantlake.session import cached, control_rows, in_parallel, materialize
+from tenantlake.session import cached, in_parallel, materialize
 from tenantlake.sources.lake import Lake
 from tenantlake.sources.log_files import LogFiles
-from tenantlake.sources.table import Once, Table, Version
+from tenantlake.sources.table import Table
+from tenantlake.sources.timed import MINUTE, TimedTable, spans_of, timed
 
 
 def capture_requests(lake: Lake, requests: DataFrame, files: LogFiles) -> DataFrame:
@@ -45,32 +44,29 @@ def store_dead_letters(lake: Lake, requests: DataFrame) -> DataFrame:
 
 def ingest_records(lake: Lake, records: DataFrame) -> None:
     """Add the events that the log table lacks, and quarantine the unreadable records."""
+    log, is_readable = lake.operations(LOG_TABLE), F.col("log_date").isNotNull()
     with cached(events.events_of_records(records)) as read:
-        days = log_dates(read)
-        if None in days:
-            unreadable = read.where(F.col("log_date").isNull()).select("raw_line").distinct()
-            append_unseen(lake.control("unreadable_log_records"), unreadable, "raw_line")
-        if any(days):
-            readable = read.where(F.col("log_date").isNotNull()).drop("raw_line")
-            admit_events(lake.operations(LOG_TABLE), readable, days)
+        readable = timed(read.where(is_readable).drop("raw_line"), "event_time")
+        log.append(unseen_events(log, readable))
+        unreadable = read.where(~is_readable).select("raw_line")
+        if unreadable.count():
+            append_unseen(lake.control("unreadable_log_records"), unreadable.distinct(), "raw_line")
 
 
-def log_dates(rows: DataFrame) -> list[date | None]:
-    """The distinct days of ``rows``."""
-    return [row.log_date for row in control_rows(rows.select("log_date").distinct())]
+def read_log(lake: Lake) -> DataFrame:
+    """The ingested events with their ``log_date``."""
+    return lake.operations(LOG_TABLE).read().drop(MINUTE)
 
 
-def admit_events(
-    table: Table, rows: DataFrame, days: Sequence[date | None], once: Once | None = None
-) -> Version:
-    """Append the events that ``table`` lacks, however late or often they come.
+def unseen_events(table: TimedTable, rows: DataFrame) -> DataFrame:
+    """The distinct timed events that ``table`` lacks, however late or often they come.
 
-    A copy has its event's time, so only the stored ids of the rows' own ``days`` are read.
+    A copy has its event's time, so only the stored ids of the rows' own minutes are read.
     """
     fresh = rows.dropDuplicates(["event_id"])
-    if table.exists():
-        fresh = fresh.join(table.read(days).select("event_id"), "event_id", "left_anti")
-    return table.append(fresh, once)
+    if not table.exists():
+        return fresh
+    return fresh.join(table.read_spans(spans_of(rows)).select("event_id"), "event_id", "left_anti")
 
 
 def append_unseen(table: Table, rows: DataFrame, key: str) -> None:

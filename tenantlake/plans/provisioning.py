@@ -1,8 +1,8 @@
-"""A tenant's life cycle: registration, mapping copies, onboarding and purging."""
+"""A tenant's life cycle: registration, warehouses, onboarding and purging."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,44 +10,51 @@ from pyspark.sql import functions as F
 from tenantlake.functions.columns import warehouse_name
 from tenantlake.operators import registry
 from tenantlake.operators.events import PROVISIONING_FAILED, PROVISIONING_SUCCESS, WAREHOUSE_CREATED
-from tenantlake.operators.mapping import tenant_copies
 from tenantlake.operators.merge_spec import MergeSpec
 from tenantlake.operators.profiling import tenant_row_counts
 from tenantlake.plans.gold_load import merge_latest
+from tenantlake.plans.mapping_copies import sync_mappings
 from tenantlake.plans.run import Run, Subject
 from tenantlake.plans.tenants import tenant_ids
-from tenantlake.schemas import STRING, VALIDITY, WAREHOUSE_PREFIX, columns
-from tenantlake.session import local_frame
-from tenantlake.sources.lake import ControlTables, Lake
-from tenantlake.sources.table import EVERYTHING, Table
-
-MAPPING_COPY = "mapping_copy"
+from tenantlake.schemas import (
+    FACT_DATES,
+    FACT_DEFINITIONS,
+    GOLD_DEFINITIONS,
+    STRING,
+    VALIDITY,
+    WAREHOUSE_PREFIX,
+    columns,
+)
+from tenantlake.session import local_frame, materialize
+from tenantlake.sources.lake import ControlTables
+from tenantlake.sources.sql_names import warehouse_schema
+from tenantlake.sources.table import EVERYTHING, Change, Table
+from tenantlake.sources.warehouse import warehouse_location
+
+_DIRECTORY = columns(tenant_id=STRING, warehouse_name=STRING, location=STRING, sql_schema=STRING)
 
 
 def register_tenants(run: Run, bindings: DataFrame) -> DataFrame:
     """Upsert ``bindings`` into the lake's registry, all or nothing, and read it back."""
     table = run.lake.control("tenant_info")
-    base = table.version()
-    registered = registry.register(table.read(at=base), bindings, run.run_date)
-    return table.read(at=table.publish(table.prepare(base, registered, EVERYTHING)))
+    change = Change(table)
+    change.write(registry.register(table.read(), bindings, run.run_date), EVERYTHING)
+    change.publish()
+    return table.read()
 
 
-def sync_mappings(
-    lake: Lake, tenants: DataFrame, table_mapping: DataFrame, column_mapping: DataFrame
-) -> DataFrame:
-    """Replace both mapping tables in the warehouses of ``tenants``, and read the copies back.
+def create_warehouses(run: Run, tenants: Sequence[str]) -> DataFrame:
+    """Give ``tenants`` the gold tables that have a fixed definition, where they lack them.
 
-    They share one stored table, so a warehouse never has one of them new and the other old.
+    Returns what is added to ``warehouse_directory``: each warehouse's location within the lake,
+    and the SQL schema under which a served lake names its tables.
     """
-    copies, ids = lake.warehouse(MAPPING_COPY), tenant_ids(tenants)
-    copies.replace(tenant_copies(tenants, table_mapping, column_mapping), ids)
-    return copies.read(ids)
-
-
-def local_mapping(lake: Lake, tenant_id: str, name: str) -> DataFrame:
-    """A warehouse's own copy of ``table_mapping`` or ``column_mapping``."""
-    copy = lake.warehouse(MAPPING_COPY).read_tenant(tenant_id)
-    return copy.where(F.col(name).isNotNull()).select(f"{name}.*")
+    for name, definition in GOLD_DEFINITIONS.items():
+        run.lake.dimension(name).extend(columns(definition.schema, VALIDITY), tenants)
+    for name, definition in FACT_DEFINITIONS.items():
+        run.lake.facts(name).extend(columns(definition.schema, FACT_DATES), tenants)
+    rows = [(t, WAREHOUSE_PREFIX + t, warehouse_location(t), warehouse_schema(t)) for t in tenants]
+    return run.record("warehouse_directory", local_frame(run.spark, rows, _DIRECTORY).coalesce(1))
 
 
 def onboard_senders(run: Run, control: ControlTables, source: DataFrame, table: str) -> list[str]:
@@ -66,7 +73,7 @@ def onboard_senders(run: Run, control: ControlTables, source: DataFrame, table:
     location = {"warehouse_id": warehouse_name(), "connection_string": F.lit(run.lake.folder.path)}
     with run.step(PROVISIONING_SUCCESS, subjects, "provisioning", PROVISIONING_FAILED):
         with run.step(WAREHOUSE_CREATED, subjects, "provisioning"):
-            run.lake.dimension(table).extend(columns(spec.definition(source).schema, VALIDITY))
+            create_warehouses(run, new)
             sync_mappings(run.lake, tenants, control.table_mapping, control.column_mapping)
         merge_latest(run, source.where(F.col("tenant_id").isin(new)), spec)
         register_tenants(run, tenants.withColumns(location))
@@ -76,19 +83,24 @@ def onboard_senders(run: Run, control: ControlTables, source: DataFrame, table:
 def purge_flagged(run: Run, tenant_info: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
     """Take the tenants flagged for deletion out of ``tables`` and the landing zone.
 
-    No other tenant's file is rewritten. The folders that held the rows go on ``erasure_list`` for
-    the storage's owner to erase, and the rows before and after into ``purge_audit``, which is
-    returned.
+    From then on neither the library, nor SQL, nor a plain Parquet reader returns one of their
+    rows. No other tenant's file is rewritten. The folders that held the rows go on
+    ``erasure_list`` for the storage's owner to erase, and the rows before and after into
+    ``purge_audit``, which is returned.
     """
     flagged = tenant_ids(tenant_info.where("deletion_flag"))
-    before, after, folders = {}, {}, run.lake.landing.withdraw(flagged)
-    for name, table in tables.items():
-        before[name] = table.read()
-        after[name] = table.read(at=table.drop(flagged))
-        folders += table.unlisted_folders(flagged)
+
+    def counted(name: str) -> DataFrame:
+        counts = tenant_row_counts({each: table.read() for each, table in tables.items()})
+        return counts.withColumnRenamed("row_count", name)
+
+    held = materialize(counted("rows_before"), "held")
+    folders = run.lake.landing.withdraw(flagged)
+    for table in tables.values():
+        table.drop(flagged)
+        folders += table.unused_folders(flagged)
     run.record("erasure_list", local_frame(run.spark, zip(folders), columns(folder=STRING)))
 
-    held = tenant_row_counts(before).withColumnRenamed("row_count", "rows_before")
-    left = tenant_row_counts(after).withColumnRenamed("row_count", "rows_after")
+    left = counted("rows_after")
     audit = held.join(left, ["table_name", "tenant_id"], "left").fillna(0, "rows_after")
     return run.record("purge_audit", audit.withColumn("purged", F.col("tenant_id").isin(flagged)))

@@ -1,26 +1,30 @@
-"""Changing a table in all active tenants' warehouses, and finding those that lag behind."""
+"""Changing a table or the mappings in all active tenants' warehouses, and finding the laggards."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tenantlake.errors import RegistryError
+from tenantlake.operators.drift import warehouse_drift
+from tenantlake.plans.mapping_copies import sync_mappings
 from tenantlake.plans.run import Run, Subject
-from tenantlake.plans.tenants import active_tenants, apply_policy
-from tenantlake.schemas import BOOLEAN, INT, STRING, WAREHOUSE_PREFIX, columns
-from tenantlake.session import control_rows, local_frame
+from tenantlake.plans.tenants import NO_CONNECTION, SKIPPED, apply_policy, connection_faults
+from tenantlake.schemas import BOOLEAN, INT, STRING, TABLES, WAREHOUSE_PREFIX, columns
+from tenantlake.session import local_frame
 from tenantlake.sources.warehouse import WarehouseTable
 
 SCHEMA_ROLLOUT = "SCHEMA_ROLLOUT"
 DEPLOYED = "DEPLOYED"
 FAILED = "FAILED"
 
+_STATUSES = {None: DEPLOYED, NO_CONNECTION: FAILED, SKIPPED: SKIPPED}
 _ROLLOUT = columns(
     tenant_id=STRING, rollout_order=INT, database_name=STRING, status=STRING, has_new_column=BOOLEAN
 )
-_DRIFT = columns(tenant_id=STRING, column_name=STRING, drift=STRING)
 
 
 def roll_out_column(
@@ -33,46 +37,76 @@ def roll_out_column(
     """Add a column for each active tenant in id order, and return the audit rows.
 
     A tenant without a connection FAILED. Unless the rollout continues, the ones after it are
-    SKIPPED. Their warehouses keep the columns that they had.
+    SKIPPED. Nothing in their warehouses is touched, and later merges leave the column out there.
     """
-    active = control_rows(tenant_info.where("is_active").select("tenant_id", "connection_string"))
-    if not active:
-        raise RegistryError("the registry has no active tenant")
-    faults = {row.tenant_id: None if row.connection_string else FAILED for row in active}
-    outcomes = apply_policy(faults, continue_on_failure)
-    statuses = {tenant_id: fault or DEPLOYED for tenant_id, fault in outcomes.items()}
-
-    def subjects(status: str) -> list[Subject]:
-        return [Subject(t, f"column: {new_column.name}") for t in statuses if statuses[t] == status]
-
-    run.log(SCHEMA_ROLLOUT, subjects(FAILED), "the tenant has no connection", component="warehouse")
-    with run.step(SCHEMA_ROLLOUT, subjects(DEPLOYED), "warehouse"):
-        table.add_column([subject.tenant_id for subject in subjects(DEPLOYED)], new_column)
-
+    statuses = _roll_out(
+        run,
+        tenant_info,
+        lambda tenants: table.add_column(tenants, new_column),
+        f"column: {new_column.name}",
+        continue_on_failure,
+    )
     schemas = table.schemas(statuses)
     rows = [
         (each, order, WAREHOUSE_PREFIX + each, status, new_column.name in schemas[each].names)
         for order, (each, status) in enumerate(statuses.items(), start=1)
     ]
-    audit = _with_row_counts(local_frame(run.spark, rows, _ROLLOUT), table.read(statuses))
+    counts = table.read(statuses).groupBy("tenant_id").agg(F.count("*").alias("dimension_rows"))
+    audit = local_frame(run.spark, rows, _ROLLOUT).join(counts, "tenant_id", "left")
     ordered = audit.select(*_ROLLOUT.names[:-1], "dimension_rows", "has_new_column")
-    return run.record("rollout_audit", ordered)
-
-
-def schema_drift(tenant_info: DataFrame, table: WarehouseTable, wanted: StructType) -> DataFrame:
-    """Per active tenant, the columns that are MISSING, EXTRA or of another TYPE than ``wanted``."""
-    tenants = active_tenants(tenant_info)
-    agreed = {each.name: each.dataType for each in wanted}
-    rows = []
-    for tenant_id, schema in table.schemas(tenants).items():
-        held = {each.name: each.dataType for each in schema}
-        for name in agreed | held:
-            if agreed.get(name) != held.get(name):
-                drift = "MISSING" if name not in held else "TYPE" if name in agreed else "EXTRA"
-                rows.append((tenant_id, name, drift))
-    return _with_row_counts(local_frame(table.spark, rows, _DRIFT), table.read(tenants))
-
-
-def _with_row_counts(tenants: DataFrame, stored: DataFrame) -> DataFrame:
-    counts = stored.groupBy("tenant_id").agg(F.count("*").alias("dimension_rows"))
-    return tenants.join(counts, "tenant_id", "left").fillna(0, "dimension_rows")
+    return run.record("rollout_audit", ordered.fillna(0, "dimension_rows"))
+
+
+def roll_out_mappings(
+    run: Run,
+    tenant_info: DataFrame,
+    table_mapping: DataFrame,
+    column_mapping: DataFrame,
+    release: int | None = None,
+    continue_on_failure: bool = False,
+) -> dict[str, str]:
+    """Replace the mapping copies tenant by tenant, like a column, and give each one's status."""
+
+    def sync(tenants: list[str]) -> None:
+        reached = local_frame(run.spark, zip(tenants), columns(tenant_id=STRING))
+        sync_mappings(run.lake, reached, table_mapping, column_mapping, release)
+
+    return _roll_out(run, tenant_info, sync, f"mapping release: {release}", continue_on_failure)
+
+
+def schema_drift(
+    tenant_info: DataFrame, tables: Mapping[str, WarehouseTable], wanted: Mapping[str, StructType]
+) -> DataFrame:
+    """:func:`warehouse_drift` of the definitions that are stored in the warehouses themselves."""
+    held = [
+        (tenant_id, name, each.name, each.dataType.simpleString())
+        for name, table in tables.items()
+        for tenant_id, schema in table.schemas().items()
+        for each in schema
+    ]
+    defined = [(name, f.name, f.dataType.simpleString()) for name in wanted for f in wanted[name]]
+    return warehouse_drift(
+        tenant_info,
+        local_frame(tenant_info.sparkSession, held, TABLES["warehouse_columns"]),
+        local_frame(tenant_info.sparkSession, defined, TABLES["warehouse_definition"]),
+    )
+
+
+def _roll_out(
+    run: Run,
+    tenant_info: DataFrame,
+    deploy: Callable[[list[str]], None],
+    details: str,
+    continue_on_failure: bool,
+) -> dict[str, str]:
+    if not (faults := connection_faults(tenant_info)):
+        raise RegistryError("the registry has no active tenant")
+    statuses = {t: _STATUSES[why] for t, why in apply_policy(faults, continue_on_failure).items()}
+
+    def subjects(status: str) -> list[Subject]:
+        return [Subject(each, details) for each in statuses if statuses[each] == status]
+
+    run.log(SCHEMA_ROLLOUT, subjects(FAILED), "the tenant has no connection", component="warehouse")
+    with run.step(SCHEMA_ROLLOUT, subjects(DEPLOYED), "warehouse"):
+        deploy([subject.tenant_id for subject in subjects(DEPLOYED)])
+    return statuses

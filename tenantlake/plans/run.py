@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
@@ -24,6 +25,8 @@ from tenantlake.sources.table import Once
 
 logger = logging.getLogger(__name__)
 
+SETTINGS = "SETTINGS"
+
 
 def utc_now() -> datetime:
     """The current time in UTC, without a zone."""
@@ -39,13 +42,17 @@ class Subject(NamedTuple):
 
 @dataclass(frozen=True)
 class Run:
-    """Stored rows are stamped with ``run_time``, so a rerun with the same time writes the same."""
+    """Stored rows are stamped with ``run_time``, so a rerun with the same time writes the same.
+
+    A run with a list of ``held_events`` only gathers its events, until it is known that they count.
+    """
 
     lake: Lake
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     run_time: datetime = field(default_factory=utc_now)
     log_destination: str | None = None
     warehouse_ids: Mapping[str, str | None] = field(default_factory=dict)
+    held_events: list[dict] | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -57,13 +64,21 @@ class Run:
         """The day on which versions that this run opens and expires take effect."""
         return self.run_time.date()
 
-    def in_environment(self, env_config: DataFrame, environment: str) -> Run:
-        """This run, keeping its events for the environment's log destination."""
+    def in_environment(self, env_config: DataFrame, environment: str, strict: bool = True) -> Run:
+        """This run, keeping its events for the environment's log destination.
+
+        A missing or ambiguous setting stops the run. If it isn't ``strict``, the fault is logged to
+        the default destination, where the events then stay. A destination's address may hold a
+        key, so it is known by a digest.
+        """
         try:
-            return replace(self, log_destination=setting(env_config, environment, LOG_DESTINATION))
+            address = setting(env_config, environment, LOG_DESTINATION)
         except SettingError as error:
-            logger.warning("events stay with the default destination: %s", error)
+            self.log(SETTINGS, [Subject(None, f"environment: {environment}")], error)
+            if strict:
+                raise
             return self
+        return replace(self, log_destination=hashlib.sha256(address.encode()).hexdigest()[:16])
 
     def table_load(self, tenant_id: str, source: str, target: str) -> Subject:
         """The subject of a load from one table into another."""
@@ -75,11 +90,20 @@ class Run:
         event_type: str,
         subjects: Iterable[Subject],
         error: object = None,
-        seconds: float = 0.0,
+        seconds: float | None = None,
         component: str = "ELT",
     ) -> None:
-        """Store one event per subject, FAILED if there is an ``error``. This never raises."""
-        now = utc_now()
+        """Store one event per subject, FAILED if there is an ``error``. This never raises.
+
+        Time that several tenants spent together isn't any one's. It goes into one more event
+        without a tenant.
+        """
+        now, subjects = utc_now(), list(subjects)
+        durations = [seconds and round(seconds, 2)] * len(subjects)
+        tenants = {subject.tenant_id for subject in subjects}
+        if seconds is not None and len(tenants) > 1:
+            durations = [None] * len(subjects) + durations[:1]
+            subjects.append(Subject(None, f"tenants: {len(tenants)}"))
         records = [
             {
                 "event_id": str(uuid.uuid4()),
@@ -90,16 +114,25 @@ class Run:
                 "details": subject.details,
                 "status": SUCCESS if error is None else FAILED,
                 "message": "Step finished" if error is None else f"Step stopped: {error}",
-                "duration_seconds": round(seconds, 2),
+                "duration_seconds": duration,
                 "event_time": now.isoformat(),
             }
-            for subject in subjects
+            for subject, duration in zip(subjects, durations)
         ]
+        self.store(records)
+
+    def store(self, records: Sequence[dict]) -> None:
+        """Write events to the log destination, or hold them. This never raises."""
+        if self.held_events is not None:
+            self.held_events.extend(records)
+            return
         try:
-            if records:
-                self.lake.log_files(self.log_destination).store_records(now.date(), records)
+            for day in sorted({record["event_time"][:10] for record in records}):
+                own = [record for record in records if record["event_time"].startswith(day)]
+                files = self.lake.log_files(self.log_destination)
+                files.store_records(date.fromisoformat(day), own)
         except Exception:
-            logger.warning("%d %s events were not logged", len(records), event_type, exc_info=True)
+            logger.warning("%d events were not logged", len(records), exc_info=True)
 
     @contextmanager
     def step(
@@ -109,7 +142,10 @@ class Run:
         component: str = "ELT",
         failure_type: str | None = None,
     ) -> Iterator[None]:
-        """Time a block and log its outcome for each subject. Errors are raised again."""
+        """Time a block and log its outcome for the subjects that are left when it ends.
+
+        Errors are raised again.
+        """
         started = time.monotonic()
         try:
             yield
@@ -126,6 +162,6 @@ class Run:
         """
         table = self.lake.control(history)
         stamp = {"run_id": F.lit(self.run_id), "recorded_at": timestamp(self.run_time)}
-        version = table.append(rows.withColumns(stamp), Once(self.run_id) if once else None)
-        stored = table.read(at=version if once else version.additions())
+        change = table.append(rows.withColumns(stamp), Once(self.run_id) if once else None)
+        stored = table.read() if once else change.added()
         return stored.where(F.col("run_id") == self.run_id).select(*rows.columns)

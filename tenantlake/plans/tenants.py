@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+import random
+from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import replace
+from typing import Any, NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenantlake.errors import LakeError
 from tenantlake.functions.allow_list import is_good_name
+from tenantlake.operators.extract import INCREMENTAL
 from tenantlake.operators.mapping import LAYERS
+from tenantlake.plans.run import Run, Subject
+from tenantlake.schemas import DATE, TIMESTAMP
 from tenantlake.session import control_rows, distinct_values
 
 SKIPPED = "SKIPPED"
+NO_CONNECTION = "NO_CONNECTION"
+OUTAGE = "OUTAGE"
+
+# If a step fails for this many tenants in a row, each by itself, the fault may not be theirs.
+SUSPICIOUS_FAILURES = 4
 
 
 class Route(NamedTuple):
@@ -26,6 +38,8 @@ class Route(NamedTuple):
     gold_table: str | None
     tenant_id: str | None = None
     loadable: bool = True
+    load_strategy: str | None = None
+    watermark_column: str | None = None
 
     def serves(self, tenant_id: str) -> bool:
         """Whether the mapping applies to a tenant; one without a tenant applies to all."""
@@ -39,10 +53,24 @@ class Route(NamedTuple):
 def active_routes(table_mapping: DataFrame) -> list[Route]:
     """The distinct active table mappings, in a fixed order."""
     loadable = is_good_name(F.col("source_table")) & is_good_name(F.col("silver_table"))
-    rows = control_rows(table_mapping.where("is_active").select(*LAYERS, "tenant_id", loadable))
+    fields = [*LAYERS, "tenant_id", loadable, "load_strategy", "watermark_column"]
+    rows = control_rows(table_mapping.where("is_active").select(*fields))
     return sorted({Route(*row) for row in rows}, key=str)
 
 
+def watermark_column(routes: Sequence[Route], tenant_id: str, schema: StructType) -> str | None:
+    """The column by which a tenant loads one silver table incrementally; None for a full load.
+
+    A tenant's own ``routes`` override the general ones. It is incremental only if all that count
+    say so and agree on a date or timestamp column.
+    """
+    own = [route for route in routes if route.tenant_id == tenant_id]
+    counted = own or [route for route in routes if route.tenant_id is None]
+    choices = {r.watermark_column if r.load_strategy == INCREMENTAL else None for r in counted}
+    usable = {each.name for each in schema if each.dataType in (DATE, TIMESTAMP)}
+    return choices.pop() if len(choices) == 1 and choices <= usable else None
+
+
 def tenant_ids(rows: DataFrame) -> list[str]:
     """The distinct tenants of ``rows``, in code point order."""
     return distinct_values(rows, "tenant_id")
@@ -53,6 +81,12 @@ def active_tenants(tenant_info: DataFrame) -> list[str]:
     return tenant_ids(tenant_info.where("is_active"))
 
 
+def connection_faults(tenant_info: DataFrame) -> dict[str, str | None]:
+    """Each active tenant, with NO_CONNECTION if its warehouse can't be reached."""
+    active = control_rows(tenant_info.where("is_active").select("tenant_id", "connection_string"))
+    return {each: None if connection else NO_CONNECTION for each, connection in active}
+
+
 def apply_policy(
     faults: Mapping[str, str | None], continue_on_failure: bool
 ) -> dict[str, str | None]:
@@ -64,27 +98,51 @@ def apply_policy(
     return outcomes
 
 
-def failing_tenants(step: Callable[[Sequence[str]], object], tenants: Sequence[str]) -> list[str]:
-    """Run a repeatable ``step`` for all tenants at once, and name those whose data breaks it.
+def isolate_failures(
+    run: Run, step: Callable[[Run, Sequence[str]], Any], tenants: Sequence[str]
+) -> tuple[list, list[str]]:
+    """Run a repeatable ``step`` for all tenants at once, and single out those that break it.
 
-    After a failure each half is tried by itself, so one bad tenant costs a few more attempts and
-    the others still get done. An error that doesn't depend on the data is raised, and so is one
-    that hits each of several tenants: that is an outage, after which the step can be done again.
-    """
+    Returns the results of the attempts that succeeded, and the failed tenants. Only the events of a
+    tenant's last attempt are logged, so none is charged with another's failure.
 
-    def errors(group: Sequence[str]) -> dict[str, Exception]:
-        try:
-            step(group)
-        except (AnalysisException, LakeError):
-            raise
-        except Exception as error:
-            if len(group) <= 1:
-                return dict.fromkeys(group, error)
-            half = len(group) // 2
-            return errors(group[:half]) | errors(group[half:])
-        return {}
-
-    failed = errors(tenants)
-    if len(failed) == len(tenants) > 1:
-        raise failed[tenants[0]]
-    return list(failed)
+    After a failure, a few tenants are tried alone and the rest in halves. An error that doesn't
+    depend on the data is raised. So is an outage, after which the step can be done again: it fails
+    for several tenants in a row, and works for none, not even one that it has worked for before.
+    """
+    results, failed, in_a_row, witness = [], {}, 0, None
+    groups = deque([list(tenants)])
+    while groups:
+        group, attempt = groups.popleft(), replace(run, held_events=[])
+        result, error = _tried(step, attempt, group)
+        if error is None:
+            results.append(result)
+            run.store(attempt.held_events)
+            in_a_row, witness = 0, group[:1]
+        elif len(group) == len(tenants) > 1:
+            random.shuffle(group)
+            groups += [group[:1], group[1:]]
+        elif len(group) > 1:
+            groups += [group[: len(group) // 2], group[len(group) // 2 :]]
+        else:
+            failed[group[0]] = attempt.held_events
+            in_a_row += 1
+            if in_a_row == min(SUSPICIOUS_FAILURES, len(tenants)) > 1:
+                if not witness or _tried(step, replace(run, held_events=[]), witness)[1]:
+                    run.log(OUTAGE, [Subject(None, f"tenants: {len(tenants)}")], error)
+                    raise error
+                in_a_row = 0
+            elif not witness and groups and len(groups[0]) > 1:
+                groups.appendleft([groups[0].pop()])
+    run.store([event for events in failed.values() for event in events])
+    return results, sorted(failed)
+
+
+def _tried(step: Callable, run: Run, tenants: Sequence[str]) -> tuple[Any, Exception | None]:
+    try:
+        return step(run, sorted(tenants)), None
+    except (AnalysisException, LakeError):
+        replace(run, held_events=None).store(run.held_events)
+        raise
+    except Exception as error:
+        return None, error

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlake.schemas import LOG_TABLE, STRING, TABLES, columns
+from tenantlake.schemas import LOG_TABLE, STORED_IN, STRING, TABLES, columns
 from tenantlake.session import in_parallel, local_frame
 from tenantlake.sources.inputs import Inputs, counterpart
 from tenantlake.sources.lake import Lake
+from tenantlake.sources.table import EVERYTHING, Change, Table
+from tenantlake.sources.timed import timed
+from tenantlake.sources.warehouse import WarehouseTable
+
+SMALL_FILE_ROWS = 100_000
 
 
 def import_tables(lake: Lake, export: Inputs) -> list[str]:
@@ -24,8 +30,7 @@ def import_tables(lake: Lake, export: Inputs) -> list[str]:
         if name == "bronze_lines":
             lake.landing.land(rows)
         elif name == LOG_TABLE:
-            day = F.col("event_time").cast("date")
-            lake.operations(name).replace(rows.distinct().withColumn("log_date", day))
+            lake.operations(name).replace(timed(rows.distinct(), "event_time"))
         else:
             counterpart(lake, name).replace(rows)
 
@@ -37,9 +42,28 @@ def import_tables(lake: Lake, export: Inputs) -> list[str]:
 def compact_tables(lake: Lake) -> DataFrame:
     """Merge the small files that appends leave, and list the folders that no table uses any more.
 
-    They are left in place for running readers; the owner of the storage erases them.
+    The owner of the storage erases them. No other job may run on the lake meanwhile.
     """
     tables = lake.tables()
-    in_parallel(lake.spark, [table.compact for table in tables.values()])
-    unused = [(name, each) for name, table in tables.items() for each in table.unlisted_folders()]
+    in_parallel(lake.spark, [partial(compact, table) for table in tables.values()])
+    unused = [(name, each) for name, table in tables.items() for each in table.unused_folders()]
     return local_frame(lake.spark, unused, columns(table_name=STRING, folder=STRING))
+
+
+def compact(table: Table) -> None:
+    """Rewrite the small files of each partition that has several."""
+    change, sharing = Change(table), defaultdict(list)
+    if isinstance(table, WarehouseTable):
+        for tenant_id, schema in table.schemas().items():
+            sharing[schema].append(tenant_id)
+    else:
+        sharing[table.schema()] += EVERYTHING
+    for schema, partitions in sharing.items():
+        files = table.read(partitions, schema, located=True).groupBy(*table.partition_by, STORED_IN)
+        small = files.agg(F.count("*").alias("_rows")).where(F.col("_rows") < SMALL_FILE_ROWS)
+        listed = small.groupBy(*table.partition_by).agg(F.collect_list(STORED_IN).alias("files"))
+        crowded = listed.where(F.size("files") > 1).select(F.explode("files").alias(STORED_IN))
+        rows = change.take_files(crowded, schema)
+        if not rows.isLocal():
+            change.write(rows if table.partition_by else rows.hint("rebalance"))
+    change.publish()

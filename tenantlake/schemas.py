@@ -8,6 +8,8 @@ from datetime import date
 
 from pyspark.sql import types as T
 
+from tenantlake.errors import SchemaError
+
 STRING = T.StringType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
@@ -26,6 +28,18 @@ GOLD_NAMESPACE = "reporting"
 WORKSPACE_PREFIX = "ws_"
 WAREHOUSE_PREFIX = "dw_"
 
+# A gold table with this prefix is upserted by key. Any other keeps dated versions.
+FACT_PREFIX = "gold_fact_"
+
+# The widest silver table, which is also the widest table of common SQL warehouses.
+MAX_COLUMNS = 1024
+
+# Columns that storage adds on reading: a row's file, and the folders of a warehouse table.
+STORED_IN, WAREHOUSE_FOLDER, TABLE_FOLDER = "_stored_in", "_warehouse", "_table"
+
+# Columns that say how a row was loaded and staged, rather than what was delivered.
+BOOKKEEPING = ("ingestion_timestamp", "silver_table", "truncated")
+
 
 def columns(*parts: T.StructType, **types: T.DataType) -> T.StructType:
     """A schema of the fields of ``parts`` followed by nullable fields named by keyword."""
@@ -33,19 +47,37 @@ def columns(*parts: T.StructType, **types: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in types.items()])
 
 
+def merged_columns(*schemas: T.StructType) -> T.StructType:
+    """All columns of ``schemas`` in order of appearance. They must agree on each one's type."""
+    types = {}
+    for each in (each for schema in schemas for each in schema):
+        known = types.setdefault(each.name, each.dataType).simpleString()
+        if known != each.dataType.simpleString():
+            raise SchemaError(f"{each.name} is {known}, not {each.dataType.simpleString()}")
+    return columns(**types)
+
+
 @dataclass(frozen=True)
 class TableDefinition:
-    """What a warehouse table accepts: its columns, those never null, and its text lengths."""
+    """What a warehouse table accepts: its columns, those never null, and its text lengths.
+
+    Every distinct row without a full key is refused, unless ``null_is_a_key``: then such rows are
+    versions of one key, and only the latest is looked at.
+    """
 
     schema: T.StructType
     required: frozenset[str] = frozenset()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    null_is_a_key: bool = False
 
 
 AUDIT = columns(tenant_id=STRING, ingestion_timestamp=TIMESTAMP, ingestion_date=DATE)
 ORIGIN = columns(tenant_id=STRING, ingestion_date=DATE)
 VALIDITY = columns(valid_from=DATE, valid_to=DATE, is_active=BOOLEAN)
 
+# A file's columns with these names are ignored.
+RESERVED = (*AUDIT.names, STORED_IN, WAREHOUSE_FOLDER, TABLE_FOLDER)
+
 ORDERS = columns(
     order_id=BIGINT,
     customer_id=BIGINT,
@@ -98,6 +130,7 @@ PRODUCT_DIMENSION = TableDefinition(
     schema=columns(PRODUCTS, ORIGIN),
     required=frozenset([*PRODUCTS.names, "tenant_id"]),
     max_lengths={"product_name": 100, "brand": 100, "tenant_id": 50},
+    null_is_a_key=True,
 )
 
 # Warehouse tables with a fixed definition. The others get theirs from the column mapping.
@@ -119,15 +152,16 @@ CUSTOMER_DIMENSION = columns(
     ORIGIN,
     VALIDITY,
 )
-ORDER_FACTS = (
-    "customer_id",
-    "product_id",
-    "order_date",
-    "qty",
-    "unit_price",
-    "status",
-    "updated_at",
+
+FACT_ORDERS = "gold_fact_orders"
+ORDER_FACTS = columns(
+    columns(tenant_id=STRING, order_id=BIGINT, customer_id=BIGINT, product_id=BIGINT),
+    columns(order_date=DATE, qty=INT, unit_price=DOUBLE, status=STRING, updated_at=TIMESTAMP),
 )
+FACT_DATES = columns(date_created=DATE, last_update=DATE)
+
+# Fact tables with a fixed definition, whose required columns are their key.
+FACT_DEFINITIONS = {FACT_ORDERS: TableDefinition(ORDER_FACTS, frozenset(["tenant_id", "order_id"]))}
 
 LOG_TABLE = "log_events"
 EVENT_PAYLOAD = columns(
@@ -231,5 +265,9 @@ TABLES = {
         is_active=BOOLEAN,
     ),
     "env_config": columns(config_key=STRING, config_value=STRING, environment=STRING),
+    "warehouse_definition": columns(table_name=STRING, column_name=STRING, data_type=STRING),
+    "warehouse_columns": columns(
+        tenant_id=STRING, table_name=STRING, column_name=STRING, data_type=STRING
+    ),
 }
 SILVER_TABLES = [name for name in TABLES if name.startswith("silver_")]

@@ -36,21 +36,8 @@ LOAD_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# On one machine, listing and opening files is cheap, and smaller tasks keep all cores busy.
-SINGLE_MACHINE_SETTINGS = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-}
-
-# Writes are published by a version or receipt, so they need no marker of their own. On a mounted
-# disk they also go without a checksum file beside each file.
-_WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Writes are published by a rename or a receipt, so they need no marker of their own.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def build_session(
@@ -74,7 +61,7 @@ def build_session(
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on ``cores`` of this machine."""
-    local = {"spark.sql.shuffle.partitions": str(cores), **SINGLE_MACHINE_SETTINGS}
+    local = {"spark.sql.shuffle.partitions": str(cores)}
     return build_session(f"local[{cores}]", {**local, **(settings or {})})
 
 
@@ -151,13 +138,22 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def control_rows(rows: DataFrame, limit: int = CONTROL_ROW_LIMIT) -> list[Row]:
-    """Collect rules, mappings or tenant ids that shape a plan; too many of them is an error."""
+    """Collect rows that shape a plan; too many of them is an error.
+
+    This is for what people keep by hand, such as rules, mappings and tenants, and for the days of
+    the calendar. It is not for sets that grow with the data.
+    """
     collected = rows.coalesce(1).take(limit + 1)
     if len(collected) > limit:
         raise ParameterError(f"more than {limit} control rows with columns {rows.columns}")
     return collected
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """A control table as it stands now, for a stream that runs on after the table is replaced."""
+    return local_frame(rows.sparkSession, control_rows(rows), rows.schema)
+
+
 def distinct_values(rows: DataFrame, name: str) -> list[Any]:
     """The sorted, non-null values of a column that names partitions, such as tenants or days."""
     return sorted(value for (value,) in control_rows(rows.select(name).dropna().distinct()))

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantlake.errors import MissingDataError
 from tenantlake.functions.columns import quoted
+from tenantlake.sources.sql_names import name_folder
 from tenantlake.sources.storage import Folder, literal_path
 
 
 def register_aliases(spark: SparkSession, targets: Mapping[str, str | DataFrame]) -> None:
-    """Register a session view per alias over a Parquet path or DataFrame; nothing is copied.
+    """Register a name for each Parquet path or DataFrame; nothing is copied.
 
-    If a path is missing, no alias is registered.
+    A path's alias ``schema.table`` is an external table that SQL reads by just that name. Any
+    other alias is a session view, whose dots are part of its name. If a path is missing, no alias
+    is registered.
     """
     missing = {
         alias: target
@@ -24,10 +27,16 @@ def register_aliases(spark: SparkSession, targets: Mapping[str, str | DataFrame]
     if missing:
         raise MissingDataError(f"aliases without a target: {missing}")
     for alias, target in targets.items():
-        rows = spark.read.parquet(literal_path(target)) if isinstance(target, str) else target
-        rows.createOrReplaceTempView(quoted(alias))
+        if not isinstance(target, str):
+            target.createOrReplaceTempView(quoted(alias))
+        elif alias.count(".") == 1:
+            spark.catalog.dropTempView(alias)
+            name_folder(spark, *alias.split("."), target)
+        else:
+            spark.read.parquet(literal_path(target)).createOrReplaceTempView(quoted(alias))
 
 
 def read_alias(spark: SparkSession, alias: str) -> DataFrame:
-    """The rows behind a registered alias. Dots are part of its name."""
-    return spark.table(quoted(alias))
+    """The rows behind a registered alias."""
+    is_view = spark.catalog.tableExists(quoted(alias))
+    return spark.table(quoted(alias) if is_view else ".".join(map(quoted, alias.split("."))))

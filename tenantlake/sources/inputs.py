@@ -23,16 +23,18 @@ class Inputs:
         self._lake = Lake(spark, self.folder.path) if self.folder.exists("control") else None
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = TABLES[name]
         if self._lake is None:
             path = literal_path(self.folder / f"{name}.parquet")
-            return self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(TABLES[name]).parquet(path)
         if name == "bronze_lines":
             return self._lake.landing.lines()
-        return counterpart(self._lake, name).read().select(schema.names)
+        rows = counterpart(self._lake, name).read()
+        return rows if name in self._silver_names() else rows.select(TABLES[name].names)
 
     def __contains__(self, name: str) -> bool:
-        return name in TABLES and (self._lake is not None or self.folder.exists(f"{name}.parquet"))
+        if self._lake is None:
+            return name in TABLES and self.folder.exists(f"{name}.parquet")
+        return name in TABLES or name in self._silver_names()
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name."""
@@ -47,16 +49,24 @@ class Inputs:
         return self["bronze_lines"].where(F.col("source_table").isin(list(source_tables)))
 
     def silver(self) -> dict[str, DataFrame]:
-        """The silver tables by name."""
-        return self.tables(*SILVER_TABLES)
+        """The silver tables by name: in a lake all of them, with the columns that they gained."""
+        return self.tables(*self._silver_names())
 
     def target(self, name: str) -> str | DataFrame:
         """What an alias for a table points to: its path in an export, its rows in a lake."""
         return self.folder / f"{name}.parquet" if self._lake is None else self[name]
 
+    def _silver_names(self) -> list[str]:
+        return sorted({*SILVER_TABLES, *(self._lake.table_names("silver") if self._lake else ())})
+
 
 def counterpart(lake: Lake, name: str) -> Table:
-    """The table of ``lake`` that goes by ``name``, whose prefix tells its layer."""
+    """The table of ``lake`` that goes by ``name``, whose prefix tells its layer.
+
+    Only silver has tables beyond the agreed ones.
+    """
+    if name not in TABLES:
+        return lake.silver(name)
     if name == LOG_TABLE:
         return lake.operations(name)
     layers = {"bronze": lake.bronze, "silver": lake.silver, "gold": lake.dimension}

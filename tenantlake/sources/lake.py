@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-import hashlib
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantlake.schemas import DATE, LOG_EVENTS, LOG_TABLE, SLICE, TABLES, columns
+from tenantlake.functions.columns import quoted
+from tenantlake.schemas import FACT_PREFIX, SILVER_NAMESPACE, SLICE, TABLES
 from tenantlake.sources.landing import LandingZone
 from tenantlake.sources.log_files import LogFiles
+from tenantlake.sources.sql_names import name_folder, warehouse_schema
 from tenantlake.sources.storage import Folder, folder_name
 from tenantlake.sources.table import Table
+from tenantlake.sources.timed import TimedTable
 from tenantlake.sources.warehouse import WarehouseTable
 
 TENANT_AREAS = ("bronze", "silver", "summaries", "quarantine", "warehouse", "facts", "dimension")
@@ -43,66 +47,76 @@ class Lake:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.landing = LandingZone(spark, self.folder / "landing")
+        self._named: dict[str, StructType] | None = None
+
+    def serve(self) -> None:
+        """Name the silver and gold tables in the session's catalog, and keep the names current.
+
+        SQL then finds the stored folders themselves: a silver table as ``sales.<name>``, and a gold
+        table under its warehouse's own schema. A table whose name SQL can't spell is passed over.
+        """
+        self._named = {}
+        for table in self.tables(("silver", "facts", "dimension")).values():
+            table.on_publish()
 
     def bronze(self, name: str) -> Table:
         """Raw deliveries that are kept as a table of lines."""
-        return Table(self.spark, self._path("bronze", name), ["tenant_id"], TABLES.get(name))
+        return Table(self.folder, _home("bronze", name), ["tenant_id"], TABLES.get(name))
 
     def silver(self, name: str) -> Table:
         """A table shared by all tenants, replaced one tenant and date slice at a time."""
-        return Table(self.spark, self._path("silver", name), SLICE, TABLES.get(name))
+        rename = None if self._named is None else partial(self._name_silver, name)
+        return Table(self.folder, _home("silver", name), SLICE, TABLES.get(name), on_publish=rename)
 
     def summaries(self, name: str) -> Table:
         """Small per-slice summaries of a silver table."""
-        return Table(self.spark, self._path("summaries", name), SLICE)
+        return Table(self.folder, _home("summaries", name), SLICE)
 
     def quarantine(self, name: str) -> Table:
         """Tenants' rows that were set aside on their way into the table ``name``."""
-        return Table(self.spark, self._path("quarantine", name), ["tenant_id"])
+        return Table(self.folder, _home("quarantine", name), ["tenant_id"])
 
     def warehouse(self, name: str, rebalance: bool = True) -> WarehouseTable:
         """A warehouse table that is replaced tenant by tenant, such as a staging table."""
-        path = self._path("warehouse", name)
-        return WarehouseTable(self.spark, path, ["tenant_id"], rebalance=rebalance)
+        home = _home("warehouse", name)
+        return WarehouseTable(self.folder, home, ["tenant_id"], rebalance=rebalance)
 
     def facts(self, name: str) -> WarehouseTable:
-        """A fact table. A row stays with its creation date, so an upsert rewrites few dates."""
-        return WarehouseTable(self.spark, self._path("facts", name), ["tenant_id", "date_created"])
+        """A fact table. A row stays with its creation date, so recent rows lie together."""
+        return self._gold("facts", name, "date_created")
 
     def dimension(self, name: str) -> WarehouseTable:
-        """A versioned warehouse table. Merges read and rewrite only its active partitions."""
-        path = self._path("dimension", name)
-        return WarehouseTable(self.spark, path, ["tenant_id", "is_active"], TABLES.get(name))
+        """A versioned warehouse table. Merges never read its expired partitions."""
+        return self._gold("dimension", name, "is_active")
+
+    def gold(self, name: str) -> WarehouseTable:
+        """The fact table or dimension that a name's prefix makes it."""
+        return self.facts(name) if name.startswith(FACT_PREFIX) else self.dimension(name)
 
     def control(self, name: str) -> Table:
         """A control, history or audit table."""
-        return Table(self.spark, self._path("control", name), schema=TABLES.get(name))
+        return Table(self.folder, _home("control", name), schema=TABLES.get(name))
 
     def control_tables(self) -> ControlTables:
         """The current control tables."""
         return ControlTables.read(lambda name: self.control(name).read())
 
-    def operations(self, name: str) -> Table:
-        """Operational events, or figures derived from them, by day."""
-        schema = columns(LOG_EVENTS, log_date=DATE) if name == LOG_TABLE else None
-        return Table(self.spark, self._path("operations", name), ["log_date"], schema)
+    def operations(self, name: str) -> TimedTable:
+        """Operational events, or figures derived from them, by day and minute."""
+        return TimedTable(self.folder, _home("operations", name), TABLES.get(name))
 
     def log_files(self, destination: str | None = None) -> LogFiles:
-        """The JSON event files bound for one log destination.
-
-        A destination's address may hold a key, so its folder is named by a digest.
-        """
-        name = hashlib.sha256(destination.encode()).hexdigest()[:16] if destination else "default"
-        return LogFiles(self.spark, self._path("logs", name))
+        """The JSON event files bound for the log destination with that name."""
+        return LogFiles(self.spark, self.folder / _home("logs", destination or "default"))
 
     def progress(self, name: str) -> Folder:
         """Where a run or stream records how far it got."""
-        return Folder(self.spark, self._path("progress", name))
+        return Folder(self.spark, self.folder / _home("progress", name))
 
     def table_names(self, area: str) -> list[str]:
         """The published tables of an area, which is named like the method that opens them."""
-        versions = self.folder.find(f"{area}/*/_versions")
-        return [unquote(found.split("/")[1]) for found in versions]
+        found = self.folder.find("*/_*.json", area)
+        return sorted({unquote(name.split("/")[0]) for name in found})
 
     def tables(self, areas: Sequence[str] = (*TENANT_AREAS, *SHARED_AREAS)) -> dict[str, Table]:
         """The published tables of ``areas``, by ``<area>/<name>``."""
@@ -116,5 +130,28 @@ class Lake:
         """Every table that holds tenants' business data."""
         return self.tables(TENANT_AREAS)
 
-    def _path(self, area: str, name: str) -> str:
-        return self.folder / f"{area}/{folder_name(name)}"
+    def _gold(self, area: str, name: str, partition: str) -> WarehouseTable:
+        partition_by = ["tenant_id", partition]
+        table = WarehouseTable(self.folder, _home(area, name), partition_by, TABLES.get(name))
+        if self._named is not None:
+            table.on_publish = partial(self._name_gold, name, table)
+        return table
+
+    def _name_silver(self, name: str) -> None:
+        table = self.silver(name)
+        self._name(SILVER_NAMESPACE, name, table.path, table.schema())
+
+    def _name_gold(self, name: str, table: WarehouseTable) -> None:
+        for each, schema in table.schemas().items():
+            self._name(warehouse_schema(each), name, self.folder / table.home_of(each), schema)
+
+    def _name(self, namespace: str, name: str, path: str, schema: StructType) -> None:
+        if self._named.get(path) == schema:
+            self.spark.catalog.refreshTable(f"{quoted(namespace)}.{quoted(name)}")
+        elif re.fullmatch("[A-Za-z0-9_]+", name):
+            name_folder(self.spark, namespace, name, path, schema)
+            self._named[path] = schema
+
+
+def _home(area: str, name: str) -> str:
+    return f"{area}/{folder_name(name)}"

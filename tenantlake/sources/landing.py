@@ -13,11 +13,10 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import cache, partial
-from urllib.parse import unquote
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,23 +25,27 @@ from tenantlake.functions.csv import is_record
 from tenantlake.functions.readable import parse_folder_date
 from tenantlake.operators.keyed import union_all
 from tenantlake.operators.records import Lines
-from tenantlake.schemas import BIGINT, FILE, SLICE, STRING, TABLES, TIMESTAMP, columns
-from tenantlake.session import distinct_values, in_parallel, local_frame, materialize, writer
-from tenantlake.sources.storage import Folder, literal_path
-from tenantlake.sources.table import partition_value
+from tenantlake.schemas import FILE, SLICE, STRING, TABLES, TIMESTAMP, columns
+from tenantlake.session import distinct_values, local_frame, materialize, writer
+from tenantlake.sources.storage import Folder, literal_path, partition_folder, partition_value
 
 PART_BYTES = 32 * 1024 * 1024
 
-# A record that wouldn't come back as one line of a text file is percent-encoded behind this mark.
+# Spark's CSV reader skips lines with nothing above the space character, and gives a meaning to NUL,
+# line breaks and its separator. Only such records are stored percent-encoded, behind a mark.
 _ENCODED = "\x1e"
+_VISIBLE = r"[^\x00-\x20]"
+_ONE_PLAIN_LINE = r"\A(?!\x1e)[^\x00\n\r\x1f]++\z"
 _CONTROL_CHARACTER = r"[\x00-\x08\x0a-\x1f]"
-_ONE_PLAIN_LINE = r"\A[ \t]*+[^\x00-\x08\x0a-\x1f]++\z"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _UNUSED_SEPARATOR = "\x1f"
 _IN_ZONE = "/tenant_id="
 _WITHDRAWN = "_withdrawn"
+_CONTENTS = "_contents"
+_RECEIPTS = "receipts"
 
 _FILE_NAMES = columns(**dict.fromkeys(FILE, STRING))
-_HEADERS = columns(_FILE_NAMES, csv_header=STRING, header_no=BIGINT, stored_as=STRING)
+_PLACES = columns(_FILE_NAMES, place=STRING)
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,9 @@ class LandingZone:
             F.format_string(f"{stamp}-%04d", "delivery").alias("delivery_name"),
         )
         stem = F.concat_ws(".", "source_table", "delivery_name", F.md5("header"))
-        layout = materialize(layout.withColumn("stem", stem), "layout")
+        layout, contents = layout.withColumn("stem", stem), self.folder / f"{_CONTENTS}/{stamp}"
+        writer(layout).parquet(contents)
+        layout = self.spark.read.schema(layout.schema).parquet(literal_path(contents))
 
         # The input split enters the hash so that copies of one line spread over the parts too.
         number = F.pmod(F.xxhash64(line, "split"), F.col("parts"))
@@ -130,29 +135,22 @@ class LandingZone:
         source_table: str | None = None,
     ) -> list[LandedFile]:
         """The files with the given names, found from the folder listing alone."""
-        folders = f"tenant_id={_pattern(tenant_id)}/ingestion_date={_pattern(folder_date)}"
-        is_confirmed = cache(self.folder.exists)
-        forms = defaultdict(lambda: defaultdict(list))
-        for place in self.folder.find(f"{folders}/*"):
-            tenant, day, name = place.split("/")
-            in_folders = partition_value(tenant), partition_value(day)
-            if name.startswith("part="):
-                source, delivery, _, _ = partition_value(name).rsplit(".", 3)
-                if is_confirmed(_receipt(delivery)):
-                    forms[*in_folders, source][_receipt(delivery)].append(place)
-            elif name.endswith(".csv") and not name.startswith(("_", ".")):
-                forms[*in_folders, name.removesuffix(".csv")][place].append(place)
-
-        wanted = (tenant_id, folder_date, source_table)
-        markers = self.folder.find(f"tenant_id={_pattern(tenant_id)}/{_WITHDRAWN}")
-        withdrawn = {partition_value(marker.split("/")[0]) for marker in markers}
-        found = []
-        for names, places in sorted(forms.items()):
-            is_wanted = all(each in (None, name) for each, name in zip(wanted, names))
-            if is_wanted and names[0] not in withdrawn:
-                marker = self._latest(list(places))
-                found.append(LandedFile(*names, tuple(places[marker]), marker))
-        return found
+        found = self._files_in([_folders(tenant_id, folder_date)])
+        return [file for file in found if source_table in (None, file.source_table)]
+
+    def files_beside(self, markers: Iterable[str]) -> list[LandedFile]:
+        """The files of the folders that some arrivals went to; no other folder is listed."""
+        patterns = set()
+        for marker in markers:
+            folder, _, name = marker.rpartition("/")
+            if folder != _RECEIPTS:
+                patterns.add(literal_path(folder))
+                continue
+            delivery = name.removesuffix(".receipt")
+            contents = literal_path(self.folder / f"{_CONTENTS}/{delivery.rpartition('-')[0]}")
+            own = self.spark.read.parquet(contents).where(F.col("delivery_name") == delivery)
+            patterns.update(_folders(*row) for row in own.select(*SLICE).toLocalIterator())
+        return self._files_in(patterns)
 
     def withdraw(self, tenants: Collection[str]) -> list[str]:
         """Hide the folders of ``tenants`` from every load until they are erased, and name them."""
@@ -176,29 +174,41 @@ class LandingZone:
         return listing.select(F.regexp_extract("path", marker, 0).alias("marker"))
 
     def read(self, files: Sequence[LandedFile]) -> Lines:
-        """The records of ``files``, in one splittable scan however their headers differ."""
-        owners = {place: file for file in files for place in file.places}
+        """The records of ``files``, in one splittable scan however their headers differ.
+
+        The executors find the headers too, as the first visible line of each file's first split.
+        """
+        places = [(*file.names, place) for file in files for place in file.places]
+        paths = [literal_path(self.folder / place) for *_, place in places]
+        # URIs are matched by their part inside the zone, since their schemes have many spellings.
+        stored_as = F.substring_index("_metadata.file_path", _IN_ZONE, -1).alias("stored_as")
+
+        line = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+        first_lines = (
+            self.spark.read.text(paths, recursiveFileLookup=True)
+            .where((F.col("_metadata.file_block_start") == 0) & line.rlike(_VISIBLE))
+            .select(stored_as, line.alias("line"), F.monotonically_increasing_id().alias("number"))
+            .groupBy(F.hash("stored_as"), "stored_as")
+            .agg(F.min_by("line", "number").alias("csv_header"))
+        )
+        name = F.url_decode(F.replace("stored_as", F.lit("+"), F.lit("%2B")))
+        place = F.concat(F.lit(_IN_ZONE[1:]), F.substring_index(name, "/", 3))
+        headers = (
+            local_frame(self.spark, places, _PLACES)
+            .join(first_lines.withColumn("place", place), "place", "left")
+            .select(*FILE, "csv_header", "stored_as")
+            .withColumn("header_no", F.monotonically_increasing_id())
+        )
         scan = self.spark.read.csv(
-            [literal_path(self.folder / place) for place in owners],
+            paths,
             columns(line=STRING),
             sep=_UNUSED_SEPARATOR,
             quote="",
             header=True,
             recursiveFileLookup=True,
         )
-        # URIs are matched by their part inside the zone, since their schemes have many spellings.
-        tails = [uri.rpartition(_IN_ZONE)[2] for uri in scan.inputFiles()]
-        stored = {tail: f"tenant_id={unquote(tail)}" for tail in tails}
-        headers = self._headers(stored.values())
-        rows = [
-            (*owners[_place_of(name)].names, headers[name], number, tail)
-            for number, (tail, name) in enumerate(stored.items())
-        ]
-        records = scan.select(
-            F.substring_index("_metadata.file_path", _IN_ZONE, -1).alias("stored_as"),
-            _delivered_line(F.col("line")).alias("csv_line"),
-        )
-        return Lines(local_frame(self.spark, rows, _HEADERS), records, ["stored_as"])
+        records = scan.select(stored_as, _delivered_line(F.col("line")).alias("csv_line"))
+        return Lines(materialize(headers, "headers"), records, ["stored_as"])
 
     def lines(self) -> DataFrame:
         """All files as a table of lines. Each has one null line, so that empty ones show too."""
@@ -215,30 +225,41 @@ class LandingZone:
             return markers[0]
         return max(markers, key=lambda marker: (self.folder.modified_at(marker), marker))
 
-    def _headers(self, names: Collection[str]) -> dict[str, str | None]:
-        """The header of each stored file. Of the parts with one digest, only one is opened."""
-        samples = {_header_identity(name): name for name in names}
-        reads = [partial(self.folder.first_line, name) for name in samples.values()]
-        found = dict(zip(samples, in_parallel(self.spark, reads)))
-        return {name: found[_header_identity(name)] for name in names}
+    def _files_in(self, folders: Iterable[str]) -> list[LandedFile]:
+        """The current form of each file in the folders that match some patterns."""
+        exists = cache(self.folder.exists)
+        forms = defaultdict(lambda: defaultdict(list))
+        for place in sorted({place for each in folders for place in self.folder.find(f"{each}/*")}):
+            tenant, day, name = place.split("/")
+            in_folders = partition_value(tenant), partition_value(day)
+            if exists(f"{tenant}/{_WITHDRAWN}"):
+                continue
+            if name.startswith("part="):
+                source, delivery, _, _ = partition_value(name).rsplit(".", 3)
+                if exists(_receipt(delivery)):
+                    forms[*in_folders, source][_receipt(delivery)].append(place)
+            elif name.endswith(".csv") and not name.startswith(("_", ".")):
+                forms[*in_folders, name.removesuffix(".csv")][place].append(place)
+        latest = {names: self._latest(list(places)) for names, places in sorted(forms.items())}
+        return [LandedFile(*names, tuple(forms[names][m]), m) for names, m in latest.items()]
 
 
 def _receipt(delivery: str) -> str:
-    return f"receipts/{delivery}.receipt"
-
-
-def _pattern(name: str | None) -> str:
-    """``name`` if its folder is spelled just like it, so that no other needs listing."""
-    return name if name and name.isascii() and name.isalnum() else "*"
+    return f"{_RECEIPTS}/{delivery}.receipt"
 
 
-def _place_of(name: str) -> str:
-    return "/".join(name.split("/")[:3])
+def _folders(tenant_id: str | None, folder_date: str | None) -> str:
+    """A pattern for the folders of a slice as senders or Spark spell them. None stands for any."""
 
+    def spellings(name: str, value: str | None) -> str:
+        if value is None:
+            return f"{name}=*"
+        plain = f"{name}={value}"
+        both = [plain] if "/" not in value and partition_value(plain) == value else []
+        both = {*both, partition_folder(name, value)}
+        return "{" + ",".join(literal_path(each).replace(",", r"\,") for each in both) + "}"
 
-def _header_identity(name: str) -> str:
-    place = _place_of(name)
-    return name if place == name else place.rsplit(".", 2)[1]
+    return "/".join(map(spellings, SLICE, (tenant_id, folder_date)))
 
 
 def _header_line(header: Column) -> Column:
@@ -249,7 +270,7 @@ def _header_line(header: Column) -> Column:
 
 def _stored_line(line: Column) -> Column:
     encoded = F.concat(F.lit(_ENCODED), F.url_encode(line))
-    return F.when(line.rlike(_ONE_PLAIN_LINE), line).otherwise(encoded)
+    return F.when(line.rlike(_ONE_PLAIN_LINE) & line.rlike(_VISIBLE), line).otherwise(encoded)
 
 
 def _delivered_line(line: Column) -> Column:

@@ -15,8 +15,7 @@ from tenantlake.functions.readable import parse_folder_date
 from tenantlake.functions.text import iso_text
 from tenantlake.schemas import EVENT_PAYLOAD, LOG_EVENTS, STRING, columns
 from tenantlake.session import writer
-from tenantlake.sources.storage import Folder, literal_path
-from tenantlake.sources.table import partition_value
+from tenantlake.sources.storage import Folder, literal_path, partition_value
 
 # The ten stored fields, and the raw line where it isn't such a record.
 LOG_RECORD = columns(columns(event_id=STRING), EVENT_PAYLOAD, event_time=STRING, raw_line=STRING)

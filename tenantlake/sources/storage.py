@@ -1,25 +1,23 @@
 """Listing and small metadata files on whatever file system the session is configured for.
 
-Nothing here deletes or overwrites: a name is written once.
+Nothing here overwrites, and the only thing ever deleted is a :class:`Draft` by its own maker.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from tenantlake.errors import ConcurrentWriteError
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
-# Spark's CSV reader skips the lines that hold nothing above the space character.
-_VISIBLE = re.compile(r"[^\x00-\x20]")
+# How Spark names the folder of a null or empty value, and the characters that it escapes there.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def literal_path(path: str) -> str:
@@ -32,12 +30,24 @@ def folder_name(text: str) -> str:
     return re.sub(r"[^A-Za-z0-9_-]", lambda found: "%" + found[0].encode().hex("%"), text) or "%"
 
 
+def partition_folder(name: str, value: object) -> str:
+    """The path element ``<name>=<value>`` as Spark spells it."""
+    text = str(value).lower() if isinstance(value, bool) else "" if value is None else str(value)
+    return f"{name}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', text) or _EMPTY_PARTITION}"
+
+
+def partition_value(element: str) -> str:
+    """The text that Spark spelled as the path element ``<column>=<value>``."""
+    value = element.partition("=")[2]
+    return "" if value == _EMPTY_PARTITION else unquote(value)
+
+
 class Folder:
     """A folder of a Hadoop-compatible file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.spark = spark
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(path)
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
@@ -49,14 +59,20 @@ class Folder:
         """Whether ``name``, by default the folder itself, is there."""
         return self._fs.exists(self._path_class(self / name))
 
-    def ensure(self) -> None:
-        """Create the folder if it is missing."""
-        self._fs.mkdirs(self._path_class(self.path))
-
-    def find(self, pattern: str) -> list[str]:
-        """The sorted names that match a glob ``pattern``."""
-        found = self._fs.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}"))
-        return sorted(each.getPath().toString()[len(self.path) + 1 :] for each in found or ())
+    def ensure(self, name: str = "") -> None:
+        """Create the folder ``name``, by default this one, if it is missing."""
+        self._fs.mkdirs(self._path_class(self / name))
+
+    def find(self, pattern: str, below: str = "") -> list[str]:
+        """The sorted names that match a glob ``pattern``, relative to the folder ``below``."""
+        base = (self / below).rstrip("/")
+        found = self._fs.globStatus(self._path_class(f"{literal_path(base)}/{pattern}"))
+        if not found:
+            return []
+        # The names cross over from the JVM as one text, rather than in several calls each.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self.spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths)
+        return sorted(path[len(base) + 1 :] for path in listed.mkString("\0").split("\0"))
 
     def modified_at(self, name: str) -> datetime:
         """When ``name`` was last written, in UTC without a zone."""
@@ -65,34 +81,36 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        with self._opened(name) as stream:
+        with closing(self._fs.open(self._path_class(self / name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def first_line(self, name: str) -> str | None:
-        """The first line of a UTF-8 file that isn't blank. The rest of the file isn't read."""
-        with self._opened(name) as stream:
-            decoded = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            lines = iter(getattr(self._jvm, "java.io.BufferedReader")(decoded).readLine, None)
-            unmarked = (line.removeprefix(_BYTE_ORDER_MARK) for line in lines)
-            return next(filter(_VISIBLE.search, unmarked), None)
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file where no reader looks yet."""
+        with closing(self._fs.create(self._path_class(self / name), False)) as stream:
+            stream.write(text.encode())
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all, unless its name is taken."""
         parent, slash, _ = name.rpartition("/")
         draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
-        with closing(self._fs.create(self._path_class(self / draft), False)) as stream:
-            stream.write(text.encode())
+        self.write_text(draft, text)
         self.move(draft, name)
 
-    def move(self, name: str, new_name: str, into: Folder | None = None) -> None:
-        """Give a finished draft its final name, here or ``into`` another folder, if it is free."""
-        destination = (into or self) / new_name
-        target = self._path_class(destination)
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a new name, if that is free."""
+        target = self._path_class(self / new_name)
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._path_class(self / name), target):
-            raise ConcurrentWriteError(f"{destination} already exists")
+            raise ConcurrentWriteError(f"{self / name} can't be moved to {new_name}")
 
-    @contextmanager
-    def _opened(self, name: str) -> Iterator[JavaObject]:
-        with closing(self._fs.open(self._path_class(self / name))) as stream:
-            yield stream
+
+class Draft:
+    """A new folder with a random name in ``parent``, which Spark's readers pass over."""
+
+    def __init__(self, root: Folder, parent: str) -> None:
+        self._root = root
+        self.name = f"{parent}/_draft-{uuid.uuid4().hex}"
+
+    def discard(self) -> None:
+        """Delete the folder, once all that was wanted has been moved out of it."""
+        self._root._fs.delete(self._root._path_class(self._root / self.name), True)

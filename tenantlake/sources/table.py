@@ -1,42 +1,45 @@
-"""Partitioned Parquet tables whose changes appear whole or not at all.
+"""Ordinary partitioned Parquet folders whose changes are made whole or not at all.
 
-Plain partition overwrite can't empty a partition and isn't atomic across partitions. So Spark
-writes each change into a new folder, and a small numbered JSON file then lists the partition
-folders that make up the table::
+Spark's partition overwrite can't empty a partition, and a crash leaves it half done. So Spark
+writes a change into a hidden draft, and :func:`publish` swaps the draft's folders and files in::
 
-    <table>/_write=v2-5f3a/tenant_id=a/ingestion_date=2026-05-06/part-0.parquet
-    <table>/_versions/0000000002.json
+    <table>/tenant_id=a/ingestion_date=2026-05-06/part-0.parquet     any Parquet reader sees this
+    <table>/tenant_id=a/.retired-5f3a.ingestion_date=2026-05-06/     and not what it has replaced
+    <table>/_table.json                                              the columns
 
-Readers keep seeing the earlier list until the new one is in place, and a failed write leaves no
-trace in any list. A table has one writer at a time.
+There is no list of partitions or files, so a change costs what it changes. A table has one writer
+at a time, and a DataFrame is good until a change replaces the files that it reads.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import count
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from datetime import UTC, datetime
+from functools import cache
+from itertools import accumulate
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenantlake.errors import MissingDataError, SchemaError
+from tenantlake.errors import ConcurrentWriteError, MissingDataError, SchemaError
 from tenantlake.functions.columns import quoted
-from tenantlake.schemas import STRING, columns
+from tenantlake.schemas import STORED_IN, STRING, columns, merged_columns
 from tenantlake.session import local_frame, writer
-from tenantlake.sources.storage import Folder, literal_path
+from tenantlake.sources.publish import publish, settle
+from tenantlake.sources.storage import Draft, Folder, folder_name, literal_path, partition_folder
 
 # Values of the leading partition columns; a lone value stands for a tuple of one.
 Partitions = Iterable[Any]
 EVERYTHING = ((),)
 
-_SPARK_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+STATE = "_table.json"
+_PENDING = "_pending.json"
+_RETIRED = ".retired-"
 
 
 class Once(NamedTuple):
@@ -46,106 +49,94 @@ class Once(NamedTuple):
     number: int = 0
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Version 0 is the table before its first write."""
-
-    number: int
-    schema: StructType
-    folders: Sequence[str] = ()
-    writers: Mapping[str, int] = field(default_factory=dict)
-    notes: Mapping[str, Any] = field(default_factory=dict)
-
-    def includes(self, once: Once | None) -> bool:
-        """Whether the change named ``once`` has been made."""
-        return once is not None and self.writers.get(once.writer, -1) >= once.number
-
-    def partitions(self) -> set[tuple[str, ...]]:
-        """The values, as text, of the partitions that hold rows."""
-        return {_partition_of(folder) for folder in self.folders}
-
-    def additions(self) -> Version:
-        """This version narrowed to the rows that its own write added."""
-        added = [folder for folder in self.folders if folder.startswith(f"_write=v{self.number}-")]
-        return Version(self.number, self.schema, added)
-
-    def followed_by(
-        self, schema: StructType, drop: Partitions, added: Sequence[str], once: Once | None = None
-    ) -> Version:
-        """The next version: without the partitions ``drop``, and with the folders ``added``."""
-        dropped = _within(drop)
-        folders = [*(folder for folder in self.folders if not dropped(folder)), *added]
-        writers = {**self.writers, once.writer: once.number} if once else self.writers
-        return Version(self.number + 1, _merged(self.schema, schema), folders, writers, self.notes)
-
-
 class Table:
-    """A table at ``path``. With a ``schema`` it reads as empty before its first write.
+    """The table in the folder ``home`` of a lake. With a ``schema`` it reads as empty at first.
 
-    Rows are shuffled by partition before a write. Turn ``rebalance`` off for rows that are read
-    from files partitioned in the same way.
+    Rows are shuffled by partition before a write, and ordered by ``sort_by`` within a file. Turn
+    ``rebalance`` off for rows that are read from files partitioned in the same way.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        root: Folder,
+        home: str,
         partition_by: Sequence[str] = (),
         schema: StructType | None = None,
         rebalance: bool = True,
+        sort_by: Sequence[str] = (),
+        on_publish: Callable[[], None] | None = None,
     ) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.partition_by = tuple(partition_by)
-        self.rebalance = rebalance
-        self._unwritten = Version(0, schema or StructType())
-
-    def version(self, number: int | None = None) -> Version:
-        """The version with that ``number``, by default the latest."""
-        number = self._latest_number() if number is None else number
-        if number == 0:
-            return self._unwritten
-        stored = json.loads(self.folder.read_text(_version_file(number)))
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        self.spark, self.root, self.home = root.spark, root, home
+        self.partition_by, self.rebalance, self.sort_by = tuple(partition_by), rebalance, sort_by
+        self.on_publish = on_publish
+        self._declared = schema or StructType()
+
+    @property
+    def path(self) -> str:
+        """Where the table lies."""
+        return self.root / self.home
+
+    def state(self) -> tuple[str | None, StructType]:
+        """The id of the latest change, None before the first, and the columns that it left."""
+        settle(self.root, f"{self.home}/{_PENDING}")
+        if not self.root.exists(f"{self.home}/{STATE}"):
+            return None, self._declared
+        stored = json.loads(self.root.read_text(f"{self.home}/{STATE}"))
+        return stored["change"], StructType.fromJson(stored["schema"])
 
     def exists(self) -> bool:
-        """Whether a version has been published."""
-        return self.folder.exists(_version_file(1))
-
-    def read(self, partitions: Partitions = EVERYTHING, at: Version | None = None) -> DataFrame:
-        """The rows of ``partitions``. Later writes never change what the result holds."""
-        version = at or self.version()
-        if not version.schema:
-            raise MissingDataError(f"no table at {self.folder.path}")
-        folders = filter(_within(partitions), version.folders)
-        paths = [literal_path(self.folder / folder) for folder in folders]
-        if not paths:
-            return local_frame(self.spark, [], version.schema)
-        reader = self.spark.read.schema(version.schema).option("basePath", self.folder.path)
-        # Spark stores empty text in the folder for nulls, and text keys here are never null.
-        return reader.parquet(*paths).selectExpr(
-            *(
-                f"coalesce({quoted(each.name)}, '') AS {quoted(each.name)}"
-                if each.name in self.partition_by and each.dataType == STRING
-                else quoted(each.name)
-                for each in version.schema
-            )
-        )
+        """Whether a change has been published."""
+        return self.state()[0] is not None
+
+    def schema(self, partitions: Partitions = EVERYTHING) -> StructType:
+        """The columns that the rows of ``partitions`` are read with; none if there is no table."""
+        return self.state()[1]
+
+    def changed_at(self) -> datetime | None:
+        """A time by the storage's clock that is after all present files and before all later."""
+        return self.root.modified_at(f"{self.home}/{STATE}") if self.exists() else None
+
+    def includes(self, once: Once | None) -> bool:
+        """Whether the change named ``once`` has been made."""
+        return once is not None and self.exists() and self.root.exists(self.receipt(once))
 
-    def append(self, rows: DataFrame, once: Once | None = None) -> Version:
+    def read(
+        self,
+        partitions: Partitions = EVERYTHING,
+        schema: StructType | None = None,
+        located: bool = False,
+        stored_after: datetime | None = None,
+    ) -> DataFrame:
+        """The rows of ``partitions``; no other partition is listed.
+
+        If they are to be ``located``, the column ``STORED_IN`` names each row's file. With
+        ``stored_after``, older files are skipped unopened.
+        """
+        partitions = list(partitions)
+        while True:
+            state = self.state()
+            places = list(filter(self.root.exists, self.places(partitions)))
+            rows = self._scan(places, schema or self.schema(partitions), located, stored_after)
+            if self.state() == state:
+                return rows
+
+    def read_files(self, files: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows of some files, which are named by their path from the first partition folder."""
+        return self._scan(list(map(self.place, files)), schema)
+
+    def append(self, rows: DataFrame, once: Once | None = None) -> Change:
         """Add ``rows``, unless the change named ``once`` has been made before."""
-        base = self.version()
-        return base if base.includes(once) else self.publish(self.prepare(base, rows, once=once))
+        return self.replace(rows, None, once)
 
     def replace(
-        self, rows: DataFrame, partitions: Partitions = EVERYTHING, once: Once | None = None
-    ) -> Version:
+        self, rows: DataFrame, partitions: Partitions | None = EVERYTHING, once: Once | None = None
+    ) -> Change:
         """Make ``rows`` the whole content of ``partitions``, emptying those without any."""
-        base = self.version()
-        if base.includes(once):
-            return base
-        partitions = list(partitions)
-        return self.publish(_confined(self.prepare(base, rows, partitions, once), partitions))
+        change = Change(self, once)
+        if not self.includes(once):
+            change.write(rows, partitions)
+            change.publish()
+        return change
 
     def replace_apart(
         self,
@@ -160,129 +151,199 @@ class Table:
         One write serves both tables, which must be partitioned alike, so ``rows`` are computed
         once without being cached. Only the quarantine shows the columns ``remarks``.
         """
-        partitions, draft = list(partitions), f"_draft-{uuid.uuid4().hex}"
-        self._write(rows.withColumn("_rejected", rejected.eqNullSafe(True)), draft, "_rejected")
-        shares = {"true": (quarantine, rows.schema), "false": (self, rows.drop(*remarks).schema)}
-        for flag, (table, schema) in shares.items():
-            base, share = table.version(), f"{draft}/_rejected={flag}"
-            name = _write_name(base)
-            if self.folder.exists(share):
-                self.folder.move(share, name, table.folder)
-            version = base.followed_by(schema, partitions, table._leaves(name))
-            table.publish(_confined(version, partitions))
-
-    def compact(self) -> Version:
-        """Rewrite the partitions that appends have spread over several folders."""
-        base = self.version()
-        spread = Counter(map(_partition_of, base.folders))
-        partitions = [partition for partition, folders in spread.items() if folders > 1]
-        if not partitions:
-            return base
-        rows = self.read(partitions, base)
-        merged = rows if self.partition_by else rows.hint("rebalance")
-        return self.publish(self.prepare(base, merged, partitions))
-
-    def drop(self, partitions: Partitions) -> Version:
+        partitions, draft = list(partitions), Draft(self.root, self.home)
+        shares = {
+            "true": (Change(quarantine), rows.schema),
+            "false": (Change(self), rows.drop(*remarks).schema),
+        }
+        flagged = rows.withColumn("_rejected", rejected.eqNullSafe(True))
+        self.write_to(draft.name, flagged, "_rejected")
+        for flag, (change, schema) in shares.items():
+            change.adopt(f"{draft.name}/_rejected={flag}", schema, partitions)
+            change.publish()
+        draft.discard()
+
+    def drop(self, partitions: Partitions) -> None:
         """Take ``partitions`` out of the table without reading or rewriting any row."""
-        return self.publish(self.version().followed_by(StructType(), partitions, []))
+        change = Change(self)
+        change.drop(partitions)
+        change.publish()
 
-    def extend(self, schema: StructType, notes: Mapping[str, Any] | None = None) -> Version:
+    def extend(self, schema: StructType, partitions: Partitions = EVERYTHING) -> None:
         """Create the table, or add the columns that it lacks; stored rows hold null there."""
-        base = self.version()
-        merged, notes = _merged(base.schema, schema), {**base.notes, **(notes or {})}
-        if base.number and (merged, notes) == (base.schema, base.notes):
-            return base
-        return self.publish(Version(base.number + 1, merged, base.folders, base.writers, notes))
-
-    def prepare(
-        self, base: Version, rows: DataFrame, drop: Partitions = (), once: Once | None = None
-    ) -> Version:
-        """Write ``rows`` and describe, unpublished, ``base`` without ``drop`` and with them."""
-        schema, name = _merged(base.schema, rows.schema), _write_name(base)
-        self._write(rows, name)
-        return base.followed_by(schema, drop, self._leaves(name), once)
-
-    def publish(self, version: Version) -> Version:
-        """Make a prepared version the table, unless another writer took its number."""
-        stored = {**vars(version), "schema": version.schema.jsonValue()}
-        self.folder.create_text(_version_file(version.number), json.dumps(stored))
-        return version
-
-    def unlisted_folders(self, partitions: Partitions = EVERYTHING) -> list[str]:
-        """Folders of ``partitions`` that the latest version doesn't use, ready to be erased."""
-        written = {*self._leaves("_write=*"), *self._leaves("_draft-*/_rejected=*")}
-        unlisted = written - set(self.version().folders)
-        return [self.folder / each for each in sorted(filter(_within(partitions), unlisted))]
-
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last of any number."""
-
-        def is_free(number: int) -> bool:
-            return not self.folder.exists(_version_file(number))
-
-        free = next(filter(is_free, (2**power for power in count())))
-        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
-
-    def _write(self, rows: DataFrame, name: str, *leading: str) -> None:
+        change = Change(self)
+        change.declare(schema, self.folders(partitions))
+        change.publish()
+
+    def unused_folders(self, tenants: Collection[str] | None = None) -> list[str]:
+        """What changes have replaced or abandoned, of ``tenants`` or of all, ready to be erased."""
+        homes = {self.home, *self.places(EVERYTHING)}
+        patterns = ["*=*/" * n + f"{_RETIRED}*" for n in range(len(self.partition_by) + 1)]
+        found = [f"{h}/{name}" for h in homes for p in patterns for name in self.root.find(p, h)]
+        found += [f"{self.home}/{name}" for name in self.root.find("_draft-*/*/*", self.home)]
+        owners = self.folders(EVERYTHING if tenants is None else tenants)
+        return sorted(self.root / f for f in found if any(f"{own}/" in f"{f}/" for own in owners))
+
+    def folders(self, partitions: Partitions) -> list[str]:
+        """The paths of ``partitions`` from the first partition folder; empty for all of them."""
+        values = (each if isinstance(each, tuple) else (each,) for each in partitions)
+        return sorted({"/".join(map(partition_folder, self.partition_by, each)) for each in values})
+
+    def places(self, partitions: Partitions) -> list[str]:
+        """Where ``partitions`` lie in the lake, or would lie."""
+        return list(map(self.place, self.folders(partitions)))
+
+    def place(self, path: str) -> str:
+        """Where a path from the first partition folder lies in the lake."""
+        return f"{self.home}/{path}".rstrip("/")
+
+    def definitions(self, declared: dict[str, StructType]) -> dict[str, StructType]:
+        """The folders whose columns grow by those ``declared`` for some paths, with the result."""
+        stored = self.schema()
+        grown = merged_columns(stored, *declared.values())
+        return {self.home: grown} if grown != stored else {}
+
+    def receipt(self, once: Once) -> str:
+        """The file that lists what a change did."""
+        return f"{self.home}/_changes/{folder_name(once.writer)}.{once.number}"
+
+    def write_to(self, folder: str, rows: DataFrame, *leading: str) -> None:
+        """Have Spark write ``rows`` into ``folder``, laid out as the table is."""
         keys = [*leading, *self.partition_by]
         if keys and self.rebalance:
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *keys)
-        writer(rows).partitionBy(*keys).parquet(self.folder / name)
-
-    def _leaves(self, write: str) -> list[str]:
-        return self.folder.find("/".join([write, *(f"{key}=*" for key in self.partition_by)]))
-
-
-def partition_value(element: str) -> str:
-    """The text that Spark spelled as the path element ``<column>=<value>``."""
-    value = element.partition("=")[2]
-    return "" if value == _SPARK_EMPTY_PARTITION else unquote(value)
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
-
-
-def _write_name(base: Version) -> str:
-    return f"_write=v{base.number + 1}-{uuid.uuid4().hex[:12]}"
-
-
-def _confined(version: Version, partitions: Partitions) -> Version:
-    """``version``, provided that all the rows it adds lie within ``partitions``."""
-    inside = _within(partitions)
-    strays = [_partition_of(each) for each in version.additions().folders if not inside(each)]
-    if strays:
-        raise SchemaError(f"rows lie outside the partitions to replace, in {strays}")
-    return version
-
-
-def _partition_of(folder: str) -> tuple[str, ...]:
-    return tuple(partition_value(element) for element in folder.split("/") if element[0] != "_")
-
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*keys, *self.sort_by)
+        writer(rows).mode("append").partitionBy(*keys).parquet(self.root / folder)
 
-def _as_text(value: Any) -> str:
-    if isinstance(value, bool):
-        return str(value).lower()
-    return "" if value is None else str(value)
-
-
-def _within(partitions: Partitions) -> Callable[[str], bool]:
-    prefixes = {
-        tuple(map(_as_text, each if isinstance(each, tuple) else (each,))) for each in partitions
-    }
-
-    def holds(folder: str) -> bool:
-        values = _partition_of(folder)
-        return any(values[:length] in prefixes for length in range(len(values) + 1))
-
-    return holds
+    def _scan(
+        self,
+        places: Sequence[str],
+        schema: StructType,
+        located: bool = False,
+        stored_after: datetime | None = None,
+    ) -> DataFrame:
+        if not schema:
+            raise MissingDataError(f"no table at {self.path}")
+        shown = columns(schema, **({STORED_IN: STRING} if located else {}))
+        if not places:
+            return local_frame(self.spark, [], shown)
+        base = "/".join(name for name in places[0].split("/")[:2] if "=" not in name)
+        reader = self.spark.read.schema(schema).option("basePath", self.root / base)
+        rows = reader.parquet(*(literal_path(self.root / place) for place in places))
+        if stored_after:
+            stored_at = rows.metadataColumn("_metadata").file_modification_time
+            rows = rows.where(stored_at > stored_after.replace(tzinfo=UTC))
+        if located:
+            path, depth = rows.metadataColumn("_metadata").file_path, len(self.partition_by) + 1
+            rows = rows.withColumn(STORED_IN, F.substring_index(path, "/", -depth))
+        # Spark stores empty text in the folder for nulls, and text keys here are never null.
+        return rows.selectExpr(
+            *(
+                f"coalesce({quoted(each.name)}, '') AS {quoted(each.name)}"
+                if each.name in self.partition_by and each.dataType == STRING
+                else quoted(each.name)
+                for each in shown
+            )
+        )
 
 
-def _merged(stored: StructType, incoming: StructType) -> StructType:
-    types = {each.name: each.dataType for each in stored}
-    for each in incoming:
-        known = types.setdefault(each.name, each.dataType).simpleString()
-        if known != each.dataType.simpleString():
-            raise SchemaError(f"{each.name} is {known}, not {each.dataType.simpleString()}")
-    return columns(**types)
+class Change:
+    """Writes to a table that no reader sees before :meth:`publish`."""
+
+    def __init__(self, table: Table, once: Once | None = None) -> None:
+        self.table, self._root = table, table.root
+        self._id, self._once = uuid.uuid4().hex[:16], once
+        self._receipt = table.receipt(once or Once(self._id))
+        self._base = table.state()
+        self._draft = Draft(table.root, table.home)
+        self._added: dict[str, str] = {}
+        self._retired: set[str] = set()
+        self._declared: dict[str, StructType] = {}
+
+    def write(self, rows: DataFrame, replacing: Partitions | None = None) -> None:
+        """Add ``rows``, perhaps ``replacing`` all that some partitions hold."""
+        self.table.write_to(f"{self._draft.name}/rows", rows)
+        self.adopt(f"{self._draft.name}/rows", rows.schema, replacing)
+
+    def adopt(self, folder: str, schema: StructType, replacing: Partitions | None = None) -> None:
+        """Like :meth:`write`, for files that are already written."""
+        pattern = "*=*/" * len(self.table.partition_by) + "part-*"
+        files = [name for name in self._root.find(pattern, folder) if name not in self._added]
+        self._added |= dict.fromkeys(files, folder)
+        self.declare(schema, files)
+        if replacing is not None:
+            replacing = list(replacing)
+            allowed = set(self.table.folders(replacing))
+            if strays := [name for name in files if allowed.isdisjoint(["", *_steps(name)])]:
+                raise SchemaError(f"rows lie outside the partitions to replace, in {strays[0]}")
+            self.declare(schema, allowed)
+            self.drop(replacing)
+
+    def declare(self, schema: StructType, paths: Iterable[str] = ()) -> None:
+        """Make sure that the table exists, with the columns of ``schema`` at ``paths``."""
+        self._declared |= dict.fromkeys({"", *(path.split("/")[0] for path in paths)}, schema)
+
+    def drop(self, partitions: Partitions) -> None:
+        """Take out all that ``partitions`` hold."""
+        for place in self.table.places(partitions):
+            if self._root.exists(f"{place}/{STATE}"):
+                self._retired.update(f"{place}/{name}" for name in self._root.find("[^_.]*", place))
+            elif place != self.table.home and self._root.exists(place):
+                self._retired.add(place)
+
+    def take_files(self, located: DataFrame, schema: StructType) -> DataFrame:
+        """Take out the files that ``located`` names in ``STORED_IN``, and return all their rows.
+
+        The names are collected, but they are a part of the listing that planned the read.
+        """
+        names = located.select(STORED_IN).dropna().distinct().collect()
+        files = [unquote(name) for (name,) in names]
+        self._retired.update(map(self.table.place, files))
+        return self.table.read_files(files, schema)
+
+    def publish(self) -> None:
+        """Make the change, unless it is empty, or another writer has published in the meantime."""
+        table = self.table
+        if table.state() != self._base:
+            raise ConcurrentWriteError(f"{table.path} has changed since this write began")
+        definitions = table.definitions(self._declared)
+        is_due = self._declared and (self._once or self._base[0] is None)
+        if self._added or self._retired or definitions or is_due:
+            moves = [*self._swaps(), *self._states({table.home: self._base[1]} | definitions)]
+            publish(self._root, f"{table.home}/{_PENDING}", self._receipt, moves)
+            if table.on_publish:
+                table.on_publish()
+        self._draft.discard()
+
+    def added(self) -> DataFrame:
+        """The rows that this published change added."""
+        return self.table.read_files(self._added, self.table.schema())
+
+    def _swaps(self) -> list[tuple[str, str]]:
+        """Hide what is retired, and move in each new file by its highest folder that is free."""
+        is_taken = cache(lambda place: place not in self._retired and self._root.exists(place))
+        moves = {}
+        for place in sorted(self._retired):
+            parent, _, name = place.rpartition("/")
+            moves[place] = f"{parent}/{_RETIRED}{self._id}.{name}"
+        for name, folder in self._added.items():
+            free = next(step for step in _steps(name) if not is_taken(self.table.place(step)))
+            moves[f"{folder}/{free}"] = self.table.place(free)
+        return list(moves.items())
+
+    def _states(self, definitions: dict[str, StructType]) -> Iterator[tuple[str, str]]:
+        """Draft each folder's new columns, and yield the moves that put them in place."""
+        for number, (home, schema) in enumerate(definitions.items()):
+            new, current = f"{self._draft.name}/{number}.json", f"{home}/{STATE}"
+            state = {"change": self._id, "schema": schema.jsonValue()}
+            self._root.write_text(new, json.dumps(state))
+            if self._root.exists(current):
+                yield current, f"{self._receipt}.before-{number}"
+            yield new, current
+
+
+def _steps(path: str) -> Iterable[str]:
+    """``a``, ``a/b`` and ``a/b/c`` for the last of them."""
+    return accumulate(path.split("/"), "{}/{}".format)

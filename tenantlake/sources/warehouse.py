@@ -1,50 +1,107 @@
-"""Tables that exist once in every tenant's warehouse."""
+"""Tables that exist once in every tenant's warehouse.
+
+A warehouse is one folder that holds all its tables with their own columns, so it can be granted,
+read or erased by itself::
+
+    warehouses/_warehouse=dw_a/_table=gold_dim_products/_table.json
+    warehouses/_warehouse=dw_a/_table=gold_dim_products/tenant_id=a/is_active=true/part-0.parquet
+
+The folders are named like partitions, which lets one Spark scan cover any number of warehouses.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tenantlake.errors import MissingDataError, SchemaError
-from tenantlake.sources.table import Table, Version
+from tenantlake.schemas import TABLE_FOLDER, WAREHOUSE_FOLDER, WAREHOUSE_PREFIX, merged_columns
+from tenantlake.sources.storage import partition_folder, partition_value
+from tenantlake.sources.table import EVERYTHING, STATE, Partitions, Table
+
+WAREHOUSES = "warehouses"
+
 
-_HOLDERS = "column_holders"
+def warehouse_location(tenant_id: str) -> str:
+    """The folder of a lake below which all of a tenant's warehouse lies, and nothing else."""
+    return f"{WAREHOUSES}/{partition_folder(WAREHOUSE_FOLDER, WAREHOUSE_PREFIX + tenant_id)}"
 
 
 class WarehouseTable(Table):
-    """A table whose first partition column is ``tenant_id``.
+    """A table whose first partition column is ``tenant_id``, spread over the warehouses.
 
-    Each tenant's rows lie in folders of their own and are read, replaced and altered apart from
-    all others, while one Spark job can still serve any number of tenants.
+    Its ``home`` holds no published rows, only the columns that a new warehouse starts with.
     """
 
-    def schemas(self, tenants: Iterable[str], at: Version | None = None) -> dict[str, StructType]:
-        """The columns that each tenant's warehouse has, given the rollouts that reached it."""
-        version = at or self.version()
-        holders = {name: set(ids) for name, ids in version.notes.get(_HOLDERS, {}).items()}
-        return {
-            tenant: StructType(
-                [each for each in version.schema if tenant in holders.get(each.name, (tenant,))]
-            )
-            for tenant in tenants
-        }
+    def home_of(self, tenant_id: str) -> str:
+        """The table's folder in one warehouse."""
+        return f"{warehouse_location(tenant_id)}/{self._folder}"
+
+    def tenants(self) -> list[str]:
+        """The tenants whose warehouse has the table."""
+        found = self.root.find(f"*/{self._folder}/{STATE}", WAREHOUSES)
+        return [_first_value(name).removeprefix(WAREHOUSE_PREFIX) for name in found]
+
+    def starting_schema(self) -> StructType:
+        """The columns that the table has in a warehouse until something is added there."""
+        return super().schema()
+
+    def schemas(self, tenants: Iterable[str] | None = None) -> dict[str, StructType]:
+        """The columns of the table in each warehouse, by default in all that have it."""
+        starting, held = self.starting_schema(), set(self.tenants())
+
+        def own(tenant_id: str) -> StructType:
+            text = self.root.read_text(f"{self.home_of(tenant_id)}/{STATE}")
+            return StructType.fromJson(json.loads(text)["schema"])
+
+        wanted = sorted(held) if tenants is None else tenants
+        return {each: own(each) if each in held else starting for each in wanted}
+
+    def schema(self, partitions: Partitions = EVERYTHING) -> StructType:
+        """All columns that any of the warehouses of ``partitions`` has."""
+        folders = self.folders(partitions)
+        tenants = None if "" in folders else sorted(set(map(_first_value, folders)))
+        return merged_columns(self.starting_schema(), *self.schemas(tenants).values())
 
     def read_tenant(self, tenant_id: str) -> DataFrame:
         """The table as one tenant's warehouse holds it."""
-        version = self.version()
-        own = self.schemas([tenant_id], version)[tenant_id]
-        return self.read([tenant_id], version).drop(*set(version.schema.names) - set(own.names))
+        return self.read([tenant_id])
 
     def add_column(self, tenants: Iterable[str], new_column: StructField) -> None:
         """Add a nullable column in the warehouses of ``tenants``. No row is rewritten."""
         if not new_column.nullable:
             raise SchemaError(f"stored rows have no {new_column.name}, so it must be nullable")
-        version = self.version()
-        if not version.schema:
-            raise MissingDataError(f"no table at {self.folder.path}")
-        holders = dict(version.notes.get(_HOLDERS, {}))
-        if new_column.name in holders or new_column.name not in version.schema.names:
-            holders[new_column.name] = sorted({*holders.get(new_column.name, ()), *tenants})
-        self.extend(StructType([new_column]), {_HOLDERS: holders})
+        if not self.starting_schema():
+            raise MissingDataError(f"no table at {self.path}")
+        self.extend(StructType([new_column]), tenants)
+
+    def places(self, partitions: Partitions) -> list[str]:
+        folders = self.folders(partitions)
+        if "" in folders:
+            return list(map(self.home_of, self.tenants()))
+        return list(map(self.place, folders))
+
+    def place(self, path: str) -> str:
+        return f"{self.home_of(_first_value(path))}/{path}"
+
+    def definitions(self, declared: dict[str, StructType]) -> dict[str, StructType]:
+        by_tenant = {_first_value(path): schema for path, schema in declared.items() if path}
+        held, found = set(self.tenants()), {}
+        if declared and not self.starting_schema():
+            found[self.home] = merged_columns(min(declared.values(), key=len))
+        for tenant_id, stored in self.schemas(by_tenant).items():
+            grown = merged_columns(stored, by_tenant[tenant_id])
+            if grown != stored or tenant_id not in held:
+                found[self.home_of(tenant_id)] = grown
+        return found
+
+    @property
+    def _folder(self) -> str:
+        return f"{TABLE_FOLDER}={self.home.rpartition('/')[2]}"
+
+
+def _first_value(path: str) -> str:
+    return partition_value(path.split("/")[0])

@@ -1,15 +1,16 @@
 """Live figures over the operational events.
 
 Every event has to count once, in its own window, however late it comes. A watermark would drop
-some, and executor state without one never shrinks. So each monitor keeps the events it has seen
-and its figures in tables partitioned by day, and a batch touches only the days that it has.
+some, and executor state without one never shrinks. So each monitor keeps the ids it has seen and
+its figures in tables that are sorted by time. A batch reads back only its own minutes, and mostly
+just appends its share of the figures, so its cost doesn't grow as the day goes on.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +18,21 @@ from pyspark.sql import functions as F
 from tenantlake.errors import ParameterError
 from tenantlake.functions.columns import first_label
 from tenantlake.operators.events import BRONZE_TO_SILVER, SCD_APPLY, has_failed, has_succeeded
-from tenantlake.plans.log_load import admit_events, log_dates
+from tenantlake.plans.log_load import unseen_events
 from tenantlake.schemas import LOG_EVENTS
-from tenantlake.session import local_frame
+from tenantlake.session import cached, in_parallel, local_frame, pinned
 from tenantlake.sources.lake import Lake
-from tenantlake.sources.table import Once
+from tenantlake.sources.table import Change, Once
+from tenantlake.sources.timed import MINUTE, spans_of, timed
 from tenantlake.streaming.job import StreamJob
 
 
 class Monitor(ABC):
     """Keeps the table ``figures`` current with the distinct events of a stream."""
 
+    # What is kept of an event that has been counted.
+    remembered = ("event_id",)
+
     def __init__(self, lake: Lake, name: str) -> None:
         self.lake = lake
         self.name = name
@@ -36,9 +41,10 @@ class Monitor(ABC):
 
     def job(self, events: DataFrame) -> StreamJob:
         """The job that follows the stream ``events``."""
-        nothing = self._dated(local_frame(self.lake.spark, [], LOG_EVENTS))
+        nothing = self.relevant(local_frame(self.lake.spark, [], LOG_EVENTS))
         self.figures.extend(self.measure(nothing).schema)
-        return StreamJob(self.lake, self.name, self._dated(events), self._on_batch)
+        stream = timed(self.relevant(events), "event_time")
+        return StreamJob(self.lake, self.name, stream, self._on_batch)
 
     @abstractmethod
     def relevant(self, events: DataFrame) -> DataFrame:
@@ -46,26 +52,28 @@ class Monitor(ABC):
 
     @abstractmethod
     def measure(self, events: DataFrame) -> DataFrame:
-        """The figures of some distinct events, each with the ``log_date`` it is stored under."""
-
-    @abstractmethod
-    def update(self, fresh: DataFrame, days: Collection[date], once: Once) -> None:
-        """Bring the stored figures up to date with the ``fresh`` events, which lie on ``days``."""
+        """The timed figures of some distinct events."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The monitor's report as of the last finished batch."""
 
-    def _dated(self, events: DataFrame) -> DataFrame:
-        return self.relevant(events).withColumn("log_date", F.col("event_time").cast("date"))
+    def update(self, figures: Change, fresh: DataFrame) -> None:
+        """Write what the ``fresh`` events add to the figures."""
+        figures.write(self.measure(fresh))
 
     def _on_batch(self, batch: DataFrame, once: Once) -> None:
-        # A repeated batch isn't appended again, so it finds the same fresh events as before.
-        days = log_dates(batch) if self.seen.exists() else []
-        added = admit_events(self.seen, batch, days, once).additions()
-        touched = {date.fromisoformat(day) for (day,) in added.partitions()}
-        if touched:
-            self.update(self.seen.read(at=added), touched, once)
+        """The ids are published last, so a repeated batch finds the same fresh events as before."""
+        if self.seen.includes(once):
+            return
+        figures, seen = Change(self.figures, once), Change(self.seen, once)
+        with cached(unseen_events(self.seen, batch)) as fresh:
+            writes = [partial(seen.write, fresh.select(*self.remembered, "log_date", MINUTE))]
+            if not self.figures.includes(once):
+                writes.append(partial(self.update, figures, fresh))
+            in_parallel(self.lake.spark, writes)
+        figures.publish()
+        seen.publish()
 
 
 class StatusWindows(Monitor):
@@ -84,26 +92,26 @@ class StatusWindows(Monitor):
         return events.select("event_id", "tenant_id", "event_type", "status", "event_time")
 
     def measure(self, events: DataFrame) -> DataFrame:
-        return (
+        counts = (
             _in_windows(events, self.minutes, self.minutes)
-            .groupBy(*self._KEY, "log_date")
+            .groupBy(*self._KEY)
             .agg(F.count("*"), F.count_if(has_succeeded()), F.count_if(has_failed()))
-            .toDF(*self._KEY, "log_date", *self._COUNTS)
         )
-
-    def update(self, fresh: DataFrame, days: Collection[date], once: Once) -> None:
-        both = self.figures.read(days).unionByName(self.measure(fresh))
-        totals = [F.sum(name).alias(name) for name in self._COUNTS]
-        self.figures.replace(both.groupBy(*self._KEY, "log_date").agg(*totals), days, once)
+        return timed(counts.toDF(*self._KEY, *self._COUNTS), "window_start")
 
     def read(self) -> DataFrame:
-        rate = (F.col("failures") / F.col("event_count")).alias("failure_rate")
-        return self.figures.read().select(*self._KEY, *self._COUNTS, rate)
+        """A window has one stored row for each batch that added to it."""
+        totals = [F.sum(name).alias(name) for name in self._COUNTS]
+        windows = self.figures.read().groupBy(*self._KEY).agg(*totals)
+        return windows.withColumn("failure_rate", F.col("failures") / F.col("event_count"))
 
 
 class FailureAlerts(Monitor):
     """An alert per active tenant and sliding window with at least ``threshold`` failures."""
 
+    remembered = ("event_id", "tenant_id", "run_id", "event_time")
+    _KEY = ["tenant_id", "window_start"]
+
     def __init__(
         self,
         lake: Lake,
@@ -115,18 +123,18 @@ class FailureAlerts(Monitor):
         if minutes > 24 * 60:
             raise ParameterError("a window must not be longer than a day")
         super().__init__(lake, f"failure_alerts_{minutes}m_{slide_minutes}m_{threshold}")
-        self.tenants = tenant_info.where("is_active").select("tenant_id", "tenant_name")
+        self.tenants = pinned(tenant_info.where("is_active").select("tenant_id", "tenant_name"))
         self.minutes = minutes
         self.slide_minutes = slide_minutes
         self.threshold = threshold
 
     def relevant(self, events: DataFrame) -> DataFrame:
-        return events.where(has_failed()).select("event_id", "tenant_id", "run_id", "event_time")
+        return events.where(has_failed()).select(*self.remembered)
 
     def measure(self, events: DataFrame) -> DataFrame:
-        return (
+        alerts = (
             _in_windows(events.join(self.tenants, "tenant_id"), self.minutes, self.slide_minutes)
-            .groupBy("tenant_id", "window_start", "window_end", "tenant_name", "log_date")
+            .groupBy(*self._KEY, "window_end", "tenant_name")
             .agg(
                 F.count("*").alias("failures"),
                 F.count_distinct("run_id").alias("runs"),
@@ -134,17 +142,24 @@ class FailureAlerts(Monitor):
             )
             .where(F.col("failures") >= self.threshold)
         )
-
-    def update(self, fresh: DataFrame, days: Collection[date], once: Once) -> None:
-        """Distinct runs don't add up, so windows are recounted; they may span a midnight."""
-        one_day = timedelta(days=1)
-        start_days = {*days, *(day - one_day for day in days)}
-        failures = self.seen.read({*start_days, *(day + one_day for day in days)})
-        alerts = self.measure(failures).where(F.col("log_date").isin(start_days))
-        self.figures.replace(alerts, start_days, once)
+        return timed(alerts, "window_start")
+
+    def update(self, figures: Change, fresh: DataFrame) -> None:
+        """Distinct runs don't add up, so the touched windows are recounted and replaced."""
+        spans, failures = spans_of(fresh, margin=self.minutes), fresh
+        if self.seen.exists():
+            failures = fresh.unionByName(self.seen.read_spans(spans))
+        touched = _in_windows(fresh, self.minutes, self.slide_minutes).select(*self._KEY)
+        stored = self.figures.read_spans(spans, located=True)
+        outdated = stored.join(touched, self._KEY, "left_semi")
+        beside = figures.take_files(outdated, self.figures.schema())
+        # Alerts that stay are written apart, so that later batches don't carry them along again.
+        if not beside.isLocal():
+            figures.write(beside.join(touched, self._KEY, "left_anti"))
+        figures.write(self.measure(failures).join(touched, self._KEY, "left_semi"))
 
     def read(self) -> DataFrame:
-        return self.figures.read().drop("log_date")
+        return self.figures.read().drop("log_date", MINUTE)
 
 
 class RunProgress(Monitor):
@@ -162,18 +177,14 @@ class RunProgress(Monitor):
     def measure(self, events: DataFrame) -> DataFrame:
         kind, moment = F.col("event_type"), F.col("event_time")
         ends = has_failed() | (has_succeeded() & (kind == SCD_APPLY))
-        return events.select(
+        progress = events.select(
             *self._RUN,
-            "log_date",
             F.when(kind == BRONZE_TO_SILVER, moment).alias("started_at"),
             F.when(ends, moment).alias("ended_at"),
             moment.alias("last_event_at"),
             F.lit(1).cast("bigint").alias("event_count"),
         )
-
-    def update(self, fresh: DataFrame, days: Collection[date], once: Once) -> None:
-        both = self.figures.read(days).unionByName(self.measure(fresh))
-        self.figures.replace(self._combined(both, "log_date"), days, once)
+        return timed(self._combined(progress), "last_event_at")
 
     def read(self) -> DataFrame:
         """Verdicts are derived on reading, so a late ending event withdraws a flag by itself."""
@@ -189,8 +200,8 @@ class RunProgress(Monitor):
             .where(F.col("verdict").isNotNull())
         )
 
-    def _combined(self, progress: DataFrame, *within: str) -> DataFrame:
-        return progress.groupBy(*self._RUN, *within).agg(
+    def _combined(self, progress: DataFrame) -> DataFrame:
+        return progress.groupBy(*self._RUN).agg(
             F.min("started_at").alias("started_at"),
             F.min("ended_at").alias("ended_at"),
             F.max("last_event_at").alias("last_event_at"),
@@ -199,12 +210,7 @@ class RunProgress(Monitor):
 
 
 def _in_windows(events: DataFrame, minutes: int, slide_minutes: int) -> DataFrame:
-    """Each event once per window that it lies in, dated by the window's start."""
+    """Each event once per window that it lies in."""
     window = F.window("event_time", f"{minutes} minutes", f"{slide_minutes} minutes")
-    return events.withColumn("window", window).withColumns(
-        {
-            "window_start": F.col("window.start"),
-            "window_end": F.col("window.end"),
-            "log_date": F.col("window.start").cast("date"),
-        }
-    )
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    return events.withColumn("window", window).withColumns(bounds)

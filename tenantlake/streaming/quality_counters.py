@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlake.functions.columns import column
-from tenantlake.operators.keyed import lookup, union_all
+from tenantlake.operators.keyed import union_all
 from tenantlake.operators.quality import numbered, status_of
 from tenantlake.operators.rules import (
     ALLOWED_VALUES,
@@ -19,7 +19,6 @@ from tenantlake.operators.rules import (
     rule_frame,
 )
 from tenantlake.schemas import BIGINT, INT, STRING, columns
-from tenantlake.session import materialize
 from tenantlake.sources.lake import Lake
 from tenantlake.sources.table import Once
 from tenantlake.streaming.job import StreamJob
@@ -53,7 +52,6 @@ class QualityCounters:
         texts = [[getattr(rule, name) for name in _TEXT] for rule in self.rules]
         self.name = f"counters_{entity}_{hashlib.sha256(repr(texts).encode()).hexdigest()[:12]}"
         self.counts = lake.control(self.name)
-        self.repeated_keys = lake.control(f"{self.name}_repeated_keys")
 
     def job(self) -> StreamJob:
         """The job that keeps the counts current."""
@@ -63,12 +61,18 @@ class QualityCounters:
             *(self._tally(F.when(rule.broken(), no)) for no, rule in self.row_rules.items()),
             *(self._tally(F.lit(no), *rule.columns) for no, rule in self.key_rules.items()),
         ]
+        # In a stream this is the batch's own time, which stays the same if the batch is repeated.
+        now, count = F.unix_millis(F.current_timestamp()).cast("decimal(20)"), F.col("count")
+        # A key fails once: in the batch that brought all of its rows but the first.
+        first_repeat = (count > 1) & (F.col("arrivals") - F.col("earliest") == (count - 1) * now)
         totals = (
-            self.rows.select("tenant_id", F.inline(F.array(*tallies)))
+            self.rows.select("tenant_id", now.alias("arrival"), F.inline(F.array(*tallies)))
             .where(F.col("rule_no").isNotNull())
             .groupBy("tenant_id", "rule_no", "key")
-            .count()
-            .where(~self._is_key() | (F.col("count") > 1))
+            .agg(F.count("*"), F.sum("arrival"), F.min("arrival"))
+            .toDF("tenant_id", "rule_no", "key", "count", "arrivals", "earliest")
+            .where(~self._is_key() | first_repeat)
+            .select("tenant_id", "rule_no", count)
         )
         return StreamJob(self.lake, self.name, totals, self._on_batch, "update", _STATE_ON_DISK)
 
@@ -92,30 +96,24 @@ class QualityCounters:
         return F.struct(rule_no.alias("rule_no"), F.struct(*parts).alias("key"))
 
     def _on_batch(self, batch: DataFrame, once: Once) -> None:
-        """``batch`` has the new totals of what changed. A key fails once, when it first repeats."""
+        """``batch`` has the new totals of what changed, and the keys that have just repeated."""
         # Computing the batch commits the state, so it is done exactly once, whatever is skipped.
-        totals = materialize(batch, "totals")
-        repeated = totals.where(self._is_key()).drop("count")
-        if self.repeated_keys.exists():
-            repeated = lookup(repeated, self.repeated_keys.read(), repeated.columns, "left_anti")
-        added = self.repeated_keys.append(repeated, once).additions()
-
-        counter, total = ["tenant_id", "rule_no"], F.col("count")
-        each_rule = F.explode(F.lit(list(range(len(self.rules)))).cast("array<int>"))
-        changes = [
-            self.counts.read(),
-            totals.where(F.col("rule_no") == _ALL_ROWS).select(
-                "tenant_id", each_rule.alias("rule_no"), total.alias("row_count")
-            ),
-            totals.where(F.col("rule_no").isin(list(self.row_rules))).select(
-                *counter, total.alias("failed_count")
-            ),
-            self.repeated_keys.read(at=added).select(*counter, F.lit(1).alias("new_key")),
-        ]
-        failed = F.coalesce(F.max("failed_count"), F.lit(0)) + F.count("new_key")
+        if self.counts.includes(once):
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        is_total, count = F.col("rule_no") == _ALL_ROWS, F.col("count")
+        all_rules = F.lit(list(range(len(self.rules)))).cast("array<int>")
+        changes = batch.select(
+            "tenant_id",
+            F.when(is_total, count).alias("row_count"),
+            F.when(F.col("rule_no").isin(list(self.row_rules)), count).alias("failed_count"),
+            self._is_key().alias("is_new_key"),
+            F.when(is_total, all_rules).otherwise(F.array("rule_no")).alias("rules"),
+        )
+        failed = F.coalesce(F.max("failed_count"), F.lit(0)) + F.count_if("is_new_key")
         counts = (
-            union_all(changes)
-            .groupBy(*counter)
+            union_all([changes.withColumn("rule_no", F.explode("rules")), self.counts.read()])
+            .groupBy("tenant_id", "rule_no")
             .agg(F.max("row_count").alias("row_count"), failed.alias("failed_count"))
         )
         self.counts.replace(counts, once=once)

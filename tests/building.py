@@ -16,6 +16,7 @@ from tenantlake.schemas import TABLES
 from tenantlake.session import local_frame
 from tenantlake.sources.lake import Lake
 from tenantlake.sources.storage import Folder
+from tenantlake.sources.table import Table
 
 
 def may(day: int) -> date:
@@ -69,11 +70,16 @@ def mapped(target_table: str, target_column: str, *flags: str, **others: Any) ->
     }
 
 
-def on_disk(folder: Folder) -> Path:
-    """Where a folder of a test's lake lies."""
+def on_disk(folder: Folder | Table) -> Path:
+    """Where a folder or table of a test's lake lies."""
     return Path(folder.path.removeprefix("file:"))
 
 
+def data_files(lake: Lake, area: str = "") -> set[Path]:
+    """The Parquet files ever written below a folder of ``lake``, replaced ones included."""
+    return set((on_disk(lake.folder) / area).rglob("*.parquet"))
+
+
 def drop_file(lake: Lake, tenant_id: str, day: str, source: str, text: str) -> Path:
     """Put a CSV file into the landing zone, as a sender does."""
     path = on_disk(lake.landing.folder) / f"tenant_id={tenant_id}/ingestion_date={day}/{source}.csv"

@@ -14,11 +14,15 @@ from tenantlake.plans.run import Run
 from tenantlake.session import local_session
 from tenantlake.sources.lake import Lake
 
-# The tests run many plans on few rows, so the JVM's quick compiler serves them best.
+# The tests run many plans on few rows, so the JVM's quick compiler serves them best. They also
+# list folders without a Spark job.
 SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+        " -Djdk.lang.Process.launchMechanism=vfork"
     ),
     "spark.sql.shuffle.partitions": "3",
 }

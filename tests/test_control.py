@@ -126,3 +126,4 @@ def test_aliases_read_their_targets_and_need_them_all(spark, tmp_path):
     assert not spark.catalog.tableExists("found")
     register_aliases(spark, {"sales.ids": str(tmp_path / "ids")})
     assert rows_of(read_alias(spark, "sales.ids")) == [(0,), (1,)]
+    assert rows_of(spark.sql("SELECT * FROM sales.ids")) == [(0,), (1,)]

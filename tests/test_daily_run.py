@@ -3,22 +3,36 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tenantlake.errors import ParameterError, RegistryError, TenantsFailedError
-from tenantlake.plans import daily_run
+from tenantlake.errors import ParameterError, RegistryError, SettingError, TenantsFailedError
+from tenantlake.jobs.operations import run_summary
+from tenantlake.jobs.quality import dq_slice_checks
+from tenantlake.operators.mapping import LAYERS
+from tenantlake.plans import promotion
 from tenantlake.plans.daily_run import run_day
-from tenantlake.schemas import DIM_PRODUCTS, PRODUCTS
-from tests.building import drop_file, logged
+from tenantlake.plans.log_load import ingest_records
+from tenantlake.plans.mapping_copies import sync_mappings
+from tenantlake.plans.run import Run
+from tenantlake.plans.tenants import SUSPICIOUS_FAILURES, isolate_failures
+from tenantlake.schemas import DIM_PRODUCTS, FACT_ORDERS, PRODUCTS
+from tenantlake.sources.lake import Lake
+from tests.building import data_files, drop_file, logged, mapped, may, rules_table, table
 from tests.comparing import rows_of
-from tests.shop import DAY, deliver_products, shop_control
+from tests.shop import DAY, PRODUCT_COLUMNS, PRODUCT_ROUTE, deliver_products, shop_control
 
 
 def gold(lake):
     return rows_of(lake.dimension(DIM_PRODUCTS).read(), "tenant_id", "list_price", "is_active")
 
 
+def through(*tables):
+    return PRODUCT_ROUTE | dict(zip(LAYERS, tables))
+
+
 def test_failed_tenants_are_named_and_do_not_hold_up_the_others(spark, run, lake):
     control = shop_control(spark, "a", "no_file", "unbound", unbound={"connection_string": ""})
     for tenant_id in ("a", "unbound", "stranger"):
@@ -32,7 +46,7 @@ def test_failed_tenants_are_named_and_do_not_hold_up_the_others(spark, run, lake
     ]
     assert gold(lake) == [("a", 5.0, True)]
     steps = [kind for owner, kind in logged(lake, "tenant_id", "event_type") if owner == "a"]
-    assert steps == ["BRONZE_TO_SILVER", "DQ_CHECK", "SILVER_TO_GOLD", "SCD_APPLY"]
+    assert steps == ["BRONZE_TO_SILVER", "DQ_CHECK", "SILVER_TO_GOLD", "SCD_APPLY", "DAILY_RUN"]
     assert set(logged(lake, "run_id")) == {("run-1",)}
     with pytest.raises(TenantsFailedError, match=r"no_file \(MISSING_FILE\), unbound"):
         report.raise_for_failures()
@@ -69,20 +83,62 @@ def test_a_restart_merges_the_rest_from_staging_and_records_everything_once(
         run_day(run, control, "20260507")
 
 
+def test_a_restart_takes_its_clock_and_mapping_from_the_journal(spark, run, lake):
+    control = shop_control(spark, "a", "b")
+    for tenant_id in "ab":
+        deliver_products(lake, tenant_id, 5)
+    run_day(run, control, DAY, stop_before="b")
+
+    doubled = mapped(DIM_PRODUCTS, "list_price", transformation_logic="list_price * 2")
+    mapping = table(spark, "column_mapping", [PRODUCT_COLUMNS[0], doubled])
+    edited = replace(control, column_mapping=mapping)
+    run_day(Run(Lake(spark, lake.folder.path), run.run_id), edited, DAY)
+    versions = rows_of(lake.dimension(DIM_PRODUCTS).read(), "tenant_id", "list_price", "valid_from")
+    assert versions == [("a", 5.0, may(6)), ("b", 5.0, may(6))]
+
+
 def test_a_tenant_that_breaks_a_shared_step_is_singled_out(spark, run, lake, monkeypatch):
-    copy_to_staging = daily_run.copy_to_staging
+    copy_to_staging = promotion.copy_to_staging
 
-    def fail_for_b(run, silver, routes, tenants, **options):
-        if "b" in tenants:
-            raise OSError("a file of b is unreadable")
-        return copy_to_staging(run, silver, routes, tenants, **options)
+    def fail_for_b(run, silver, *arguments, **options):
+        check = F.assert_true(F.concat("tenant_id", "brand") != "bAcme", "a file is unreadable")
+        checked = {name: rows.where(check.isNull()) for name, rows in silver.items()}
+        return copy_to_staging(run, checked, *arguments, **options)
 
-    monkeypatch.setattr(daily_run, "copy_to_staging", fail_for_b)
+    monkeypatch.setattr(promotion, "copy_to_staging", fail_for_b)
     for tenant_id in "abc":
         deliver_products(lake, tenant_id, 5)
     assert run_day(run, shop_control(spark, *"abc"), DAY).failures == {"b": "STAGE_FAILED"}
     assert gold(lake) == [("a", 5.0, True), ("c", 5.0, True)]
 
+    ingest_records(lake, lake.log_files().read())
+    outcomes = dict(rows_of(run_summary(spark, lake.folder.path), "tenant_id", "outcome"))
+    assert outcomes == {"a": "COMPLETE", "b": "FAILED", "c": "COMPLETE"}
+    events = logged(lake, "event_type", "tenant_id", "duration_seconds")
+    staged = [owner for kind, owner, _ in events if kind == "SILVER_TO_GOLD" and owner]
+    assert sorted(staged) == ["a", "b", "c"]
+    assert [owner for kind, owner, seconds in events if kind == "DQ_CHECK" and seconds] == [None]
+
+
+def test_an_outage_costs_a_few_attempts_and_many_bad_tenants_are_none(run):
+    tenants, attempts = [f"t{number:03}" for number in range(200)], []
+
+    def down(_, group):
+        attempts.append(group)
+        raise OSError("the storage is down")
+
+    with pytest.raises(OSError):
+        isolate_failures(run, down, tenants)
+    assert len(attempts) == 1 + SUSPICIOUS_FAILURES
+
+    def picky(_, group):
+        if set(group) & set(tenants[:9]):
+            raise OSError("a file is unreadable")
+        return group
+
+    done, failed = isolate_failures(run, picky, tenants)
+    assert (sorted(sum(done, [])), failed) == (tenants[9:], tenants[:9])
+
 
 def test_an_outage_blames_no_tenant_and_the_run_can_be_started_again(spark, run, lake, monkeypatch):
     def refuse(*_, **__):
@@ -92,7 +148,7 @@ def test_an_outage_blames_no_tenant_and_the_run_can_be_started_again(spark, run,
     for tenant_id in "ab":
         deliver_products(lake, tenant_id, 5)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(daily_run, "copy_to_staging", refuse)
+        patch.setattr(promotion, "copy_to_staging", refuse)
         run_day(run, control, DAY)
     assert run_day(run, control, DAY).failures == {}
     assert gold(lake) == [("a", 5.0, True), ("b", 5.0, True)]
@@ -127,3 +183,72 @@ def test_an_unknown_or_inactive_tenant_is_logged_as_failed(spark, run, lake, ten
 def test_a_run_needs_an_active_tenant(spark, run):
     with pytest.raises(RegistryError):
         run_day(run, shop_control(spark), DAY)
+
+
+def test_a_missing_setting_stops_a_run(spark, run, lake):
+    with pytest.raises(SettingError):
+        run.in_environment(shop_control(spark).env_config, "PROD")
+    assert logged(lake, "event_type", "status") == [("SETTINGS", "FAILED")]
+
+
+def test_a_synced_warehouse_ignores_a_broken_central_mapping_that_the_audit_names(spark, run, lake):
+    control = shop_control(spark, "a", "b")
+    synced = control.tenant_info.where("tenant_id = 'a'")
+    sync_mappings(lake, synced, control.table_mapping, control.column_mapping)
+    for tenant_id in "ab":
+        deliver_products(lake, tenant_id, 5)
+    keyless = table(spark, "column_mapping", PRODUCT_COLUMNS[1:])
+    report = run_day(run, replace(control, column_mapping=keyless), DAY)
+    assert (gold(lake), report.refused_tables) == ([("a", 5.0, True)], [DIM_PRODUCTS])
+    audit = rows_of(lake.control("run_audit").read(), "tenant_id", "refused_tables")
+    assert audit == [("a", None), ("b", DIM_PRODUCTS)]
+
+
+def test_an_incremental_tenant_stages_only_arrivals_and_ends_like_a_full_one(spark, lake):
+    route = through("bronze_orders", "silver_orders", "orders", FACT_ORDERS)
+    routes = [route | {"load_strategy": "incremental", "watermark_column": "updated_at"}]
+    updated = [mapped(FACT_ORDERS, name, "is_scd_type1") for name in ("qty", "updated_at")]
+    control = replace(
+        shop_control(spark, "full", "step"),
+        table_mapping=table(spark, "table_mapping", [*routes, route | {"tenant_id": "full"}]),
+        column_mapping=table(spark, "column_mapping", updated),
+    )
+    # The second day has a stale version, a late order, and one without a time.
+    days = {6: [(1, 1, 6), (2, 1, 6), ("", 1, 6)], 7: [(1, 2, 7), (2, 2, 5), (3, 2, 1), (4, 2, 0)]}
+    for day, rows in [*days.items(), (7, days[7])]:
+        lines = [f"{order},{qty},2026-05-0{changed} 00:00:00" for order, qty, changed in rows]
+        for tenant_id in ("full", "step"):
+            text = "\n".join(["order_id,qty,updated_at", *lines])
+            drop_file(lake, tenant_id, f"2026050{day}", "bronze_orders", text)
+        before = data_files(lake)
+        run_day(Run(lake, run_time=datetime(2026, 5, day)), control, f"2026050{day}")
+
+    assert not [file for file in data_files(lake) - before if FACT_ORDERS in str(file)]
+    staged = lake.warehouse("orders").read().groupBy("tenant_id").count()
+    assert rows_of(staged) == [("full", 7), ("step", 4)]
+    for tenant_id in ("full", "step"):
+        stored = lake.facts(FACT_ORDERS).read_tenant(tenant_id)
+        facts = rows_of(stored, "order_id", "qty", "last_update")
+        assert facts == [(1, 2, may(7)), (2, 1, may(6)), (3, 2, may(7)), (4, 2, may(7))]
+    assert rows_of(lake.quarantine(FACT_ORDERS).read(), "tenant_id") == [("full",), ("step",)]
+
+
+def test_a_new_feed_needs_only_mapping_rows(spark, lake):
+    route = through("fees", "silver_fees", "staged_fees", "gold_fees")
+    roles = [("id", "is_primary_key"), ("amount", "is_scd_type2", "track_changes")]
+    control = replace(
+        shop_control(spark, "a"),
+        table_mapping=table(spark, "table_mapping", [route]),
+        column_mapping=table(spark, "column_mapping", [mapped("gold_fees", *r) for r in roles]),
+    )
+    lake.serve()
+    for day, amount in (("20260506", "5.0"), ("20260507", "5.00")):
+        drop_file(lake, "a", day, "fees", f"id,amount\n1,{amount}\n")
+        run_day(Run(lake), control, day).raise_for_failures()
+
+    versions = spark.sql("SELECT id, amount, is_active FROM dw_a.gold_fees")
+    assert rows_of(versions) == [(1, 5.0, True)]
+    assert rows_of(spark.sql("SELECT sum(amount) FROM sales.silver_fees")) == [(10.0,)]
+    rules = rules_table(spark, ("silver_fees", "NOT_NULL", "amount", None, "ERROR"))
+    lake.control("data_quality_rules").replace(rules)
+    assert rows_of(dq_slice_checks(spark, lake.folder.path), "status") == [("PASSED",)] * 2

@@ -39,12 +39,21 @@ def test_distinct_estimates_are_within_five_percent(spark, export):
         assert abs(row.distinct_estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_sampled_null_rates_are_near_the_true_ones(spark, export):
+def test_sampled_failure_rates_are_near_the_true_ones(spark, export):
+    def broken(values, rule):
+        if rule.rule_type == "NOT_NULL":
+            return values.isna()
+        allowed = [item.strip() for item in rule.rule_value.split(",")]
+        typed = allowed if values.dtype == object else pd.to_numeric(allowed, errors="coerce")
+        return values.notna() & ~values.isin(typed)
+
     tenants = dict(iter(pd.read_parquet(f"{export}/silver_orders.parquet").groupby("tenant_id")))
-    estimates = quality.dq_sampled_estimate(spark, export).where("rule_type = 'NOT_NULL'").collect()
+    estimates = quality.dq_sampled_estimate(spark, export).collect()
     assert {row.tenant_id for row in estimates} == set(tenants)
+    assert {row.rule_type for row in estimates} == {"NOT_NULL", "ALLOWED_VALUES"}
     for row in estimates:
-        share, sampled = tenants[row.tenant_id][row.column_name].isna().mean(), row.sample_rows
+        values = tenants[row.tenant_id][row.column_name]
+        share, sampled = broken(values, row).mean(), row.sample_rows
         assert abs(sampled - row.row_count / 10) <= 5 + 1.5 * row.row_count**0.5
         standard_error = (share * (1 - share) / sampled) ** 0.5
         assert abs(row.failure_rate - share) <= 5 / sampled + 5 * standard_error
@@ -111,3 +120,14 @@ def test_messages_cluster_by_their_wording_and_new_kinds_stand_out(spark):
     assert len(pairs) == len({cluster for _, cluster in pairs}) == 4
     digest = rows_of(clusters.digest_clusters(clustered, minute(2)), "failures", "is_new")
     assert digest == [(1, False), (5, False), (5, False), (5, True)]
+
+
+def test_the_exported_failures_fall_into_few_clusters_that_the_digest_sums_up(spark, export):
+    events = pd.read_parquet(f"{export}/{LOG_TABLE}.parquet").drop_duplicates("event_id")
+    failures = events[events.status == "FAILED"].set_index("event_id")
+    found = operations.failure_message_clusters(spark, export).toPandas().set_index("event_id")
+    assert sorted(found.index) == sorted(failures.index)
+    assert found.cluster_id.groupby(failures.message.fillna("")).nunique().max() == 1
+    assert 1 < found.cluster_id.nunique() < failures.message.nunique() / 10
+    digest = rows_of(operations.failure_cluster_digest(spark, export), "cluster_id", "failures")
+    assert dict(digest) == found.cluster_id.value_counts().to_dict()

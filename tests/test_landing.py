@@ -26,6 +26,24 @@ def test_records_and_names_come_back_byte_for_byte(spark, lake):
     assert stored_records(lake) == in_order((*each, line) for each in names for line in AWKWARD)
 
 
+def test_a_control_character_is_stored_as_it_is(spark, lake):
+    lake.landing.land(lines_table(spark, {ITEMS: ["id,name", "1,\x07\x0b\x1b"]}))
+    (part,) = on_disk(lake.landing.folder).rglob("part-*.txt")
+    assert part.read_bytes() == b"id,name\n1,\x07\x0b\x1b\n"
+    assert stored_records(lake) == [(*ITEMS, "1,\x07\x0b\x1b")]
+
+
+def test_only_the_folders_of_arrivals_are_listed(spark, lake):
+    awkward = ["o'v,l{x}", "a/b", ""]
+    lines = lines_table(spark, {(each, "1", "x"): ["id"] for each in awkward})
+    (receipt,) = lake.landing.store(lines, F.lit(0))
+    lake.landing.confirm(receipt)
+    for tenant_id in ("o'v,l{x}", "elsewhere"):
+        drop_file(lake, tenant_id, "1", "y", "id\n")
+    beside = [file.names for file in lake.landing.files_beside([receipt])]
+    assert beside == sorted([*((each, "1", "x") for each in awkward), (awkward[0], "1", "y")])
+
+
 def test_a_large_file_is_stored_in_parts_that_each_start_with_the_header(spark, lake):
     records = [f"{number},name" for number in range(200)]
     lake.landing.land(lines_table(spark, {ITEMS: ["id,name", *records]}), part_bytes=400)

@@ -120,6 +120,6 @@ def test_ingesting_keeps_every_field_once_and_sets_unreadable_records_aside(spar
     files.folder.create_text("2026/04/01/torn.json", '{"event_id": "3", "ev\n{"event_id": "4"}\n')
     for last_day in (date(2026, 4, 1), date.max):
         log_load.ingest_records(lake, files.read(last_day=last_day))
-    ingested = lake.operations(LOG_TABLE).read().drop("log_date")
+    ingested = log_load.read_log(lake).drop("log_date")
     assert rows_of(ingested) == rows_of(table(spark, LOG_TABLE, stored))
     assert lake.control("unreadable_log_records").read().count() == 2

@@ -124,7 +124,7 @@ def test_the_gate_lets_exactly_the_tolerated_share_pass(spark, run, lake):
         ("at_limit", "PROMOTED", None),
         ("inactive", "SKIPPED", None),
     ]
-    assert lake.dimension("gold_orders").version().partitions() == {("at_limit", "true")}
+    assert set(rows_of(lake.dimension("gold_orders").read(), "tenant_id")) == {("at_limit",)}
 
 
 def test_a_sample_estimates_the_rate_and_ignores_the_partitioning(spark):

@@ -15,12 +15,13 @@ from tenantlake.operators import quality
 from tenantlake.operators.extract import extract_rows
 from tenantlake.operators.keyed import latest_per_key, lookup
 from tenantlake.operators.ordered import burst_slots
+from tenantlake.operators.profiling import profile_columns
 from tenantlake.operators.records import Lines, check_records, infer_types, typed_records
 from tenantlake.operators.rules import active_rules
 from tenantlake.schemas import ORDERS, SOURCE_COLUMNS
 from tenantlake.sources.inputs import Inputs
-from tests.building import frame, minute, on_disk, rules_table, settings
-from tests.comparing import plan_of
+from tests.building import data_files, frame, minute, rules_table, settings
+from tests.comparing import plan_of, rows_of
 
 # With these, a few thousand rows count as a large and skewed table.
 TINY_TASKS = {
@@ -58,7 +59,7 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, lake, skewed):
     stored = lake.warehouse("items")
     with settings(spark, TINY_TASKS):
         stored.replace(skewed.where("tenant_id IN ('hot', '1')"))
-    sizes = [pq.read_metadata(file).num_rows for file in on_disk(stored.folder).rglob("*.parquet")]
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(lake)]
     assert sum(sizes) == 10_001 and max(sizes) < 5000
 
 
@@ -101,6 +102,13 @@ def test_the_code_that_reads_records_is_short_enough_to_be_compiled(spark, input
             assert max(map(int, sizes)) < COMPILED_METHOD_BYTES
 
 
+def test_a_table_of_a_hundred_columns_is_profiled(spark):
+    values = [(F.col("id") % (number + 1)).alias(f"c{number:02}") for number in range(100)]
+    wide = spark.range(100, numPartitions=1).select(F.lit("a").alias("tenant_id"), *values)
+    profile = rows_of(profile_columns(wide), "column_name", "distinct_count")
+    assert profile == [(f"c{number:02}", number + 1) for number in range(100)]
+
+
 def test_too_many_control_rows_are_an_error_rather_than_cut_off(spark):
     with pytest.raises(ParameterError):
         session.control_rows(spark.range(4), limit=3)

@@ -11,12 +11,12 @@ import pytest
 from tenantlake.errors import MappingError
 from tenantlake.functions.text import caseless_text, exact
 from tenantlake.operators import scd
-from tenantlake.operators.merge_spec import MergeSpec
+from tenantlake.operators.merge_spec import FactSpec, MergeSpec
 from tenantlake.plans import gold_load
 from tenantlake.plans.run import Run
 from tenantlake.schemas import OPEN_END
 from tenantlake.sources.table import Once
-from tests.building import frame, mapped, may, table
+from tests.building import data_files, frame, mapped, may, table
 from tests.comparing import in_order, rows_of
 from tests.merge_model import caseless, merged
 
@@ -35,6 +35,9 @@ SPEC = MergeSpec(
     type1_tracked=["name"],
     type2_tracked=["price"],
 )
+FACTS = FactSpec(
+    "facts", ["tenant_id", "id"], ["buyer", "qty", "version"], ["qty", "version"], ["version"]
+)
 
 
 def random_tables(spark, days):
@@ -100,9 +103,9 @@ def test_stored_history_grows_by_the_latest_rows_and_expired_rows_are_not_rewrit
         silver += [(number, price, 0, name, "x", "a", may(day)) for number, price, name in rows]
         run = Run(lake, run_time=datetime(2026, 5, day))
         gold_load.merge_latest(run, frame(spark, STAGED, silver), SPEC)
-        folders = set(lake.dimension("items").version().folders)
-        assert expired <= folders
-        expired = {folder for folder in folders if folder.endswith("is_active=false")}
+        files = set(lake.dimension("items").read().inputFiles())
+        assert expired <= files
+        expired = {file for file in files if "/is_active=false/" in file}
     shown = ("id", "price", "name", "valid_from", "valid_to")
     stored = rows_of(lake.dimension("items").read(), *shown)
     assert stored == [
@@ -114,6 +117,28 @@ def test_stored_history_grows_by_the_latest_rows_and_expired_rows_are_not_rewrit
     assert rows_of(lake.quarantine("items").read(), "name", scd.REASON) == [("keyless", "NULL:id")]
 
 
+def test_a_merge_rewrites_only_the_files_of_changed_keys_and_a_repeat_none(spark, run, lake):
+    def merge(*rows):
+        source = [(number, 1, 0, name, "x", tenant, may(6)) for tenant, number, name in rows]
+        gold_load.merge_latest(run, frame(spark, STAGED, source), SPEC)
+        return set(lake.dimension("items").read().inputFiles())
+
+    steady = [("a", 1, "n"), ("b", 1, "n"), ("a", None, "keyless")]
+    first = merge(*steady)
+    second = merge(*steady, ("a", 2, "n"))
+    assert merge(*steady, ("a", 2, "renamed")) & second == first
+    written = data_files(lake)
+    merge(*steady, ("a", 2, "renamed"))
+    assert data_files(lake) == written
+    assert rows_of(lake.dimension("items").read_tenant("a"), "name") == [("n",), ("renamed",)]
+
+
+def test_every_distinct_keyless_row_is_quarantined(spark, lake):
+    rows = [(None, 1, 1, name, "x", "a", may(1)) for name in ("n", "n", "m", None)]
+    gold_load.replay_days(lake, frame(spark, STAGED, rows), SPEC, Once("backfill"))
+    assert rows_of(lake.quarantine("items").read(), "name") == [(None,), ("m",), ("n",)]
+
+
 def test_one_unfit_row_rolls_back_only_its_own_tenant(spark, run, lake):
     rows = [(1, 1, 1, "n", "x", "a"), (None, 1, 1, "n", "x", "a"), (1, 1, 1, "n", "x", "b")]
     source = frame(spark, STAGED, [(*row, may(6)) for row in rows])
@@ -159,13 +184,18 @@ def upsert_on(lake, day, rows):
     gold_load.upsert_facts(
         Run(lake, run_time=datetime(2026, 5, day)),
         frame(lake.spark, ddl, [("a", *row) for row in rows]),
-        "facts",
-        key=["tenant_id", "id"],
-        stored_columns=["buyer", "qty", "version"],
-        update_columns=["qty", "version"],
-        order_by=["version"],
+        FACTS,
     )
-    return set(lake.facts("facts").version().folders)
+    return set(lake.facts("facts").read().inputFiles())
+
+
+def test_a_repeated_or_stale_batch_writes_no_file_and_quarantines_nothing_more(lake):
+    batch = [(1, "x", 1, 5), (None, "x", 1, 1), (None, "y", 1, 1)]
+    upsert_on(lake, 1, batch)
+    written = data_files(lake)
+    upsert_on(lake, 2, [*batch, (1, "stale", 2, 4)])
+    assert data_files(lake) == written
+    assert rows_of(lake.quarantine("facts").read(), "buyer") == [("x",), ("y",)]
 
 
 def test_an_upsert_leaves_the_dates_without_any_of_its_keys_alone(lake):

@@ -3,18 +3,32 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tenantlake.operators.merge_spec import MergeSpec
 from tenantlake.schemas import LOG_EVENTS, LOG_TABLE, OPEN_END
+from tenantlake.session import in_parallel
+from tenantlake.sources.table import Once
+from tenantlake.sources.timed import spans_of, timed
 from tenantlake.streaming import loads
 from tenantlake.streaming.inbox import Inbox
 from tenantlake.streaming.monitors import FailureAlerts, RunProgress, StatusWindows
 from tenantlake.streaming.quality_counters import QualityCounters
-from tests.building import drop_file, frame, lines_table, may, minute, rules_table, table
-from tests.comparing import rows_of
+from tests.building import (
+    data_files,
+    drop_file,
+    frame,
+    lines_table,
+    may,
+    minute,
+    rules_table,
+    table,
+)
+from tests.comparing import plan_of, rows_of
 from tests.shop import shop_control
 
 
@@ -80,14 +94,35 @@ def test_a_late_ending_withdraws_the_flag_of_a_silent_run(spark, lake, inbox):
     assert rows_of(monitor.read(), "run_id", "verdict", "event_count") == [("slow", "OVERDUE", 2)]
 
 
+def test_the_rows_read_and_written_per_batch_stay_flat_over_a_day(spark, lake):
+    alerts = FailureAlerts(lake, shop_control(spark, "a").tenant_info)
+    monitors = [StatusWindows(lake), RunProgress(lake), alerts]
+    jobs = [monitor.job(events(spark)) for monitor in monitors]
+    read, written = [], []
+    for number in range(20):
+        minutes = range(60 * number, 60 * number + 5)
+        rows = [(str(at), str(number), None, "FAILED", minute(at)) for at in minutes]
+        batch, before = timed(events(spark, *rows), "event_time").coalesce(1), data_files(lake)
+        once = Once("day", number)
+        steps = [partial(job.on_batch, batch.select(job.stream.columns), once) for job in jobs]
+        in_parallel(spark, steps)
+        files = (file for file in data_files(lake) - before if file.name.startswith("part-"))
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+        stored = alerts.seen.read_spans(spans_of(batch))
+        read.append(stored.count())
+    assert set(read) == {5} and len(set(written[2:])) == 1
+    assert "GreaterThanOrEqual(log_minute" in plan_of(stored, "formatted")
+    assert alerts.read().count() == alerts.read().select("window_start").distinct().count() == 80
+
+
 def test_log_files_are_ingested_once_and_an_idle_restart_adds_nothing(spark, lake):
     files, log = lake.log_files(), lake.operations(LOG_TABLE)
     job = loads.log_ingestion(lake, files)
     files.store(events(spark, *[("1", "r", None, None, minute(0))] * 2))
     crash_and_recover(job)
-    version = log.version()
+    state = log.state()
     job.catch_up()
-    assert (log.version(), rows_of(log.read(), "event_id")) == (version, [("1",)])
+    assert (log.state(), rows_of(log.read(), "event_id")) == (state, [("1",)])
 
 
 def test_landed_files_are_loaded_and_a_correction_replaces_its_slice(spark, run, lake):
@@ -99,7 +134,7 @@ def test_landed_files_are_loaded_and_a_correction_replaces_its_slice(spark, run,
     lake.landing.land(lines_table(spark, {("a", "20260506", "items"): ["id", "4"]}))
     crash_and_recover(job)
     loaded = rows_of(lake.silver("items").read(), "id", "tenant_id")
-    assert loaded == [("1", "north yard"), ("4", "a")]
+    assert loaded == [(1, "north yard"), (4, "a")]
 
 
 def test_a_key_that_repeats_across_batches_fails_once(spark, lake, inbox):

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tenantlake.errors import ConcurrentWriteError, MissingDataError, SchemaError
+from tenantlake.plans.upkeep import compact
 from tenantlake.schemas import STRING
-from tenantlake.sources.table import Once
+from tenantlake.sources import publish
+from tenantlake.sources.storage import Folder
+from tenantlake.sources.table import Change, Once
 from tests.building import frame, may, on_disk
 from tests.comparing import rows_of
 
@@ -17,6 +22,10 @@ COLUMNS = "id int, tenant_id string, ingestion_date date"
 STORED = [(1, "a", may(6)), (2, "a", may(7)), (3, "b", may(6))]
 
 
+def plain(stored):
+    return stored.spark.read.parquet(stored.path)
+
+
 @pytest.fixture
 def items(spark, lake):
     stored = lake.silver("items")
@@ -25,11 +34,12 @@ def items(spark, lake):
 
 
 def test_a_slice_is_replaced_without_touching_other_files(spark, items):
-    files = {path: path.stat().st_mtime_ns for path in on_disk(items.folder).rglob("*.parquet")}
+    others = (p for p in on_disk(items).rglob("*.parquet") if not p.match("tenant_id=a/*-06/*"))
+    files = {path: path.stat().st_mtime_ns for path in others}
     wider = frame(spark, COLUMNS + ", extra string", [(9, "a", may(6), "x")])
     items.replace(wider, [("a", may(6))])
     assert rows_of(items.read(), "id", "extra") == [(2, None), (3, None), (9, "x")]
-    assert files == {path: path.stat().st_mtime_ns for path in files}
+    assert len(files) == 2 and files == {path: path.stat().st_mtime_ns for path in files}
 
 
 def test_no_rows_empty_the_slice(spark, items):
@@ -45,9 +55,10 @@ def test_rows_outside_the_slice_or_of_another_type_are_refused(spark, items):
     assert rows_of(items.read()) == STORED
 
 
-def test_awkward_tenant_ids_survive_and_stay_apart(spark, lake):
+@pytest.mark.parametrize("area", ["silver", "warehouse"])
+def test_awkward_tenant_ids_survive_and_stay_apart(spark, lake, area):
     ids = ["007", "7", "o'vell", "north yard", "a/b", "50%", "t*", "[x]", "ünï", "a=b", "A=b", ""]
-    stored = lake.silver("items")
+    stored = getattr(lake, area)("items")
     stored.replace(frame(spark, COLUMNS, [(n, each, may(6)) for n, each in enumerate(ids)]))
     assert rows_of(stored.read(), "id", "tenant_id") == list(enumerate(ids))
     assert rows_of(stored.read(ids[::2]), "id", "tenant_id") == list(enumerate(ids))[::2]
@@ -60,29 +71,71 @@ def test_a_failed_write_changes_nothing(items):
 
 
 def test_readers_see_a_change_only_once_it_is_published(spark, items):
-    earlier = items.read()
-    prepared = items.prepare(items.version(), frame(spark, COLUMNS, [(9, "a", may(6))]), ["a"])
-    assert rows_of(items.read()) == STORED
-    items.publish(prepared)
-    assert rows_of(items.read(), "id") == [(3,), (9,)]
-    assert rows_of(earlier) == STORED
+    earlier, change = items.read(), Change(items)
+    change.write(frame(spark, COLUMNS, [(9, "a", may(6))]), ["a"])
+    assert rows_of(earlier) == rows_of(items.read()) == rows_of(plain(items)) == STORED
+    change.publish()
+    assert rows_of(items.read(), "id") == rows_of(plain(items), "id") == [(3,), (9,)]
+
+
+def test_a_publish_that_is_cut_off_anywhere_is_whole_or_absent(spark, items, monkeypatch):
+    monkeypatch.setattr(publish, "PATIENCE_SECONDS", -60)
+    move, shown = Folder.move, STORED
+    for survived in count():
+        moves = count()
+
+        def dying(folder, *names):
+            if next(moves) == survived:
+                raise OSError("the machine is lost")
+            move(folder, *names)
+
+        rows = [(survived, "a", may(6)), (survived, "b", may(7))]
+        change = Change(items, Once("attempt", survived))
+        change.write(frame(spark, COLUMNS, rows), ["a", "b"])
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "move", dying)
+            try:
+                change.publish()
+                break
+            except OSError:
+                shown = rows if survived else shown
+        assert rows_of(items.read()) == shown
+        assert items.includes(Once("attempt", survived)) == (survived > 0)
+    assert survived > 5
+
+
+def test_a_one_slice_change_writes_as_much_metadata_on_a_large_table_as_on_a_small(spark, lake):
+    def metadata_bytes(stored):
+        files = (path for path in on_disk(stored).rglob("*") if path.is_file())
+        return sum(path.stat().st_size for path in files if ".parquet" not in path.name)
+
+    growth = []
+    for name, tenants in (("small", 1), ("large", 200)):
+        stored = lake.silver(name)
+        stored.replace(frame(spark, COLUMNS, [(1, str(each), may(6)) for each in range(tenants)]))
+        before = metadata_bytes(stored)
+        stored.replace(frame(spark, COLUMNS, [(2, "0", may(6))]), [("0", may(6))])
+        growth.append(metadata_bytes(stored) - before)
+    assert growth[0] == growth[1] < 2000
 
 
 def test_the_second_of_two_writers_loses(spark, items):
-    late = items.prepare(items.version(), frame(spark, COLUMNS, [(9, "c", may(6))]))
+    late = Change(items)
+    late.write(frame(spark, COLUMNS, [(9, "c", may(6))]))
     items.drop(["a"])
     with pytest.raises(ConcurrentWriteError):
-        items.publish(late)
+        late.publish()
     assert rows_of(items.read()) == STORED[2:]
 
 
 def test_a_named_append_is_made_once_even_after_compaction(spark, items):
     more, once = frame(spark, COLUMNS, [(4, "b", may(6))]), Once("stream", 3)
     items.append(more, once)
-    assert len(items.compact().folders) == 3
+    compact(items)
+    assert len(items.read().inputFiles()) == 3
     items.append(more, once)
     assert rows_of(items.read(), "id") == [(1,), (2,), (3,), (4,)]
-    assert len(items.unlisted_folders()) == 2
+    assert len(items.unused_folders()) == 2
 
 
 def test_one_write_fills_a_table_and_its_quarantine(spark, lake):
@@ -106,6 +159,6 @@ def test_a_new_column_shows_only_in_the_warehouses_it_was_added_to(spark, lake):
 
 def test_a_table_name_cannot_lead_out_of_the_lake(lake):
     stray = lake.silver("../../outside")
-    assert on_disk(stray.folder).resolve().is_relative_to(on_disk(lake.folder).resolve())
+    assert on_disk(stray).resolve().is_relative_to(on_disk(lake.folder).resolve())
     with pytest.raises(MissingDataError):
         stray.read()

@@ -12,7 +12,9 @@ from tenantlake.errors import MappingError, MissingDataError, RegistryError
 from tenantlake.operators.merge_spec import MergeSpec
 from tenantlake.plans import provisioning
 from tenantlake.plans.gold_load import merge_latest
-from tenantlake.plans.rollout import roll_out_column, schema_drift
+from tenantlake.plans.mapping_copies import local_mapping, sync_mappings
+from tenantlake.plans.promotion import merge_by_own_mappings
+from tenantlake.plans.rollout import roll_out_column, roll_out_mappings, schema_drift
 from tenantlake.schemas import DIM_PRODUCTS, PRODUCTS, STRING
 from tenantlake.sources.manifest import read_manifest, write_manifest
 from tests.building import frame, logged, mapped, may, table
@@ -62,7 +64,7 @@ def test_onboarding_that_stopped_before_registration_is_simply_repeated(
     assert provisioning.onboard_senders(run, control, products, DIM_PRODUCTS) == ["new"]
     assert rows_of(lake.dimension(DIM_PRODUCTS).read(), "tenant_id", "is_active") == [("new", True)]
     assert rows_of(lake.control("tenant_info").read(), "tenant_id") == [("new",)]
-    assert provisioning.local_mapping(lake, "new", "column_mapping").count() == 2
+    assert local_mapping(lake, "new", "column_mapping").count() == 2
     outcomes = [kind for (kind,) in logged(lake, "event_type") if kind.startswith("TENANT")]
     assert outcomes == ["TENANT_PROVISIONING_FAILED", "TENANT_PROVISIONING_SUCCESS"]
 
@@ -73,10 +75,10 @@ def test_tenants_share_a_mapping_version_exactly_when_their_copies_are_equal(spa
     columns = [mapped("t", "id"), mapped("t", "id"), mapped("t", "x", table_map_id="2")]
     tenants = frame(spark, "tenant_id string", "abc")
     column_mapping = table(spark, "column_mapping", columns)
-    copies = provisioning.sync_mappings(lake, tenants, routes, column_mapping)
+    copies = sync_mappings(lake, tenants, routes, column_mapping)
     versions = dict(rows_of(copies, "tenant_id", "mapping_version"))
     assert versions["a"] == versions["b"] != versions["c"]
-    own = provisioning.local_mapping(lake, "c", "column_mapping")
+    own = local_mapping(lake, "c", "column_mapping")
     assert rows_of(own, "target_column") == [("id",)]
 
 
@@ -91,8 +93,9 @@ def test_a_purge_takes_out_only_the_flagged_and_lists_their_folders(spark, run,
     first = provisioning.purge_flagged(run, registry, lake.tenant_tables())
     assert rows_of(first) == [kept, ("silver/items", "a", 2, 0, True)]
     assert lake.landing.files() == []
+    assert rows_of(spark.read.parquet(lake.silver("items").path), "tenant_id") == [("A",)]
     folders = rows_of(lake.control("erasure_list").read(), "folder")
-    assert ["/tenant_id=a" in folder for (folder,) in folders] == [True, True]
+    assert [folder.endswith("tenant_id=a") for (folder,) in folders] == [True, True]
     assert rows_of(provisioning.purge_flagged(run, registry, lake.tenant_tables())) == [kept]
 
 
@@ -109,8 +112,43 @@ def test_a_rollout_follows_its_failure_policy(spark, run, lake, continues, last,
         ("b", 2, "FAILED", 1, False),
         ("c", 3, last, 0, continues),
     ]
-    drift = schema_drift(registry, items, items.version().schema).drop("dimension_rows")
-    assert rows_of(drift) == [(tenant_id, "unit", "MISSING") for tenant_id in lagging]
+    drift = schema_drift(registry, {"items": items}, {"items": items.schema()})
+    assert rows_of(drift.where("column_name = 'unit'"), "tenant_id") == list(zip(lagging))
+
+
+def test_a_skipped_warehouse_lacks_a_column_even_after_a_merge_that_maps_it(spark, run, lake):
+    control = shop_control(spark, *"abc", b={"connection_string": None})
+    merge_latest(run, nails(spark, *"abc"), MergeSpec.read(control.column_mapping, DIM_PRODUCTS))
+    dimension = lake.dimension(DIM_PRODUCTS)
+    roll_out_column(run, control.tenant_info, dimension, StructField("unit", STRING))
+
+    unit = mapped(DIM_PRODUCTS, "unit", "is_scd_type1", "track_changes")
+    spec = MergeSpec.read(table(spark, "column_mapping", [*PRODUCT_COLUMNS, unit]), DIM_PRODUCTS)
+    changed = {"unit": F.lit("box"), "list_price": F.lit(3.0)}
+    merge_latest(run, nails(spark, *"abc").withColumns(changed), spec)
+    for tenant_id in "abc":
+        files = spark.read.parquet(lake.folder / dimension.home_of(tenant_id), mergeSchema=True)
+        for rows in (files, dimension.read_tenant(tenant_id)):
+            assert ("unit" in rows.columns, rows.count()) == (tenant_id == "a", 2)
+
+
+def test_each_warehouse_merges_by_the_mapping_that_has_reached_it(spark, run, lake):
+    control = shop_control(spark, *"abcd", b={"connection_string": None})
+    registry, routes = control.tenant_info, control.table_mapping
+    merge_latest(run, nails(spark, *"abcd"), MergeSpec.read(control.column_mapping, DIM_PRODUCTS))
+    sync_mappings(lake, registry.where("tenant_id < 'd'"), routes, control.column_mapping)
+    brand = mapped(DIM_PRODUCTS, "brand", "is_scd_type2", "track_changes")
+    second = table(spark, "column_mapping", [*PRODUCT_COLUMNS, brand])
+    roll_out_mappings(run, registry, routes, second)
+
+    rebranded = nails(spark, *"abcd").withColumn("brand", F.lit("Other"))
+    history = merge_by_own_mappings(run, registry, rebranded, DIM_PRODUCTS)
+    reasons = dict(rows_of(history, "tenant_id", "reason"))
+    assert reasons == {"a": None, "b": "NO_CONNECTION", "c": None, "d": "BAD_MAPPING"}
+    versions = dict(rows_of(history, "tenant_id", "mapping_version"))
+    assert versions["a"] != versions["b"] == versions["c"]
+    versions = lake.dimension(DIM_PRODUCTS).read().where("brand = 'Other'")
+    assert rows_of(versions, "tenant_id") == [("a",)]
 
 
 def test_a_new_product_column_can_be_mapped_only_after_its_rollout(spark, run, lake):
