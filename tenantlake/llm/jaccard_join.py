@@ -30,7 +30,7 @@ from tenantlake.llm.components import connected_components, relabelled
 from tenantlake.llm.frames import document_texts, one_row_per_id, stage
 from tenantlake.llm.partenum import Scheme, shingle_sets
 from tenantlake.llm.repeats import repeated_fingerprints
-from tenantlake.operators.keyed import union_all
+from tenantlake.operators.keyed import lookup, union_all
 
 # What a document weighs in a block beside its shingles, so that tiny ones don't crowd a tile.
 _ROW_WEIGHT = 64
@@ -93,7 +93,7 @@ def _profiles(texts: DataFrame, words: int, scheme: Scheme) -> DataFrame:
     schema = "doc_id long, n_shingles long, spare array<long>, digest binary"
     described = stage(texts.mapInArrow(describe, schema), "set-digests")
     firsts = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    profiles = described.join(firsts, "digest", "left").select(
+    profiles = lookup(described, firsts, ["digest"]).select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"), "spare"
     )
     return stage(profiles, "set-profiles")
@@ -122,7 +122,7 @@ def _candidate_postings(
     counts = shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     signature = F.struct("n", "key", "slot")
     by_band = (
-        shared.join(counts, "key")
+        lookup(shared, counts, ["key"], "inner")
         .groupBy("doc_id", (F.col("slot") % 2).alias("upper"))
         .agg(F.sort_array(F.collect_list(signature), asc=False).alias("signatures"))
         .join(representatives, "doc_id")
@@ -133,7 +133,7 @@ def _candidate_postings(
     kept = by_band.select(F.explode(needed).alias("key"), "doc_id", "n_shingles")
     kept = stage(kept, "rare-signatures")
     pivots = kept.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    return stage(kept.join(pivots.where("n > 1").drop("n"), "key"), "candidates")
+    return stage(lookup(kept, pivots.where("n > 1").drop("n"), ["key"], "inner"), "candidates")
 
 
 def _strays(postings: DataFrame, roots: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def _strays(postings: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = relabelled(postings.withColumn("root", F.col("doc_id")), "root", roots)
     largest = F.max_by("root", F.struct("count", "root")).alias("largest")
     leaders = labelled.groupBy("key", "root").count().groupBy("key").agg(largest)
-    return labelled.join(leaders, "key").where("root != largest").select(*postings.columns)
+    return lookup(labelled, leaders, ["key"]).where("root != largest").select(*postings.columns)
 
 
 def _links(
@@ -172,8 +172,8 @@ def _blocked(postings: DataFrame, block_shingles: int) -> DataFrame:
     )
     splits = homes.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).alias("block")
-    blocked = homes.join(splits, "home").select(F.explode("keys").alias("key"), "doc_id", block)
-    return stage(blocked, "blocks")
+    placed = lookup(homes, splits, ["home"])
+    return stage(placed.select(F.explode("keys").alias("key"), "doc_id", block), "blocks")
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
