@@ -22,6 +22,7 @@ from tenantlake.llm import spans
 from tenantlake.llm.arrays import scramble, sliding_min
 from tenantlake.llm.frames import document_texts, stage
 from tenantlake.llm.repeats import repeated_fingerprints
+from tenantlake.operators.keyed import lookup
 
 # The hash is (previous << 2) + GEAR[byte] in 32 bits, so it forgets a byte after 16 more.
 GEAR = scramble(np.arange(256)).astype(np.uint32)
@@ -58,7 +59,7 @@ def remove_repeated_chunks(
         return F.filter(runs, lambda run: run.end - run.start >= min_span)
 
     found = (
-        chunks.join(firsts, "key")
+        lookup(chunks, firsts, ["key"])
         .groupBy("doc_id")
         .agg(
             spans.covered(long_runs(chunk)).alias("n_repeated"),
