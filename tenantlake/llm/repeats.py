@@ -39,7 +39,9 @@ def repeated_fingerprints(texts: DataFrame, fingerprints: Fingerprints, details:
             salt[surplus] = (scramble(columns["doc_id"][surplus] + surplus) >> np.uint64(40)) + 1
             yield pa.record_batch({"route": keys.view(np.int64) ^ salt, "salt": salt, **columns})
 
-    rows = texts.mapInArrow(salted, f"route long, salt long, doc_id long, {details}")
+    # A row's route depends on the rows before it, so a repeated task must meet them in one order.
+    ordered = texts.sortWithinPartitions("doc_id")
+    rows = ordered.mapInArrow(salted, f"route long, salt long, doc_id long, {details}")
     met = rows.withColumn("met", F.count("*").over(Window.partitionBy("route")))
     key = F.col("route").bitwiseXOR(F.col("salt")).alias("key")
     return met.where("salt != 0 OR met > 1").select(key, *rows.columns[2:])
@@ -51,6 +53,9 @@ def _surplus(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarra
     ordered = keys[order]
     third = np.zeros(len(keys), bool)
     third[2:] = ordered[2:] == ordered[:-2]
+    # The fast sort leaves the order of ties to the processor, so the ties that matter are settled.
+    tied = np.flatnonzero(third | np.roll(third, -1) | np.roll(third, -2))
+    order[tied] = order[tied][np.lexsort((order[tied], ordered[tied]))]
     edges = np.bincount(np.searchsorted(ordered, known, "left"), minlength=len(keys) + 1)
     edges -= np.bincount(np.searchsorted(ordered, known, "right"), minlength=len(keys) + 1)
     surplus = third | (np.cumsum(edges[:-1]) > 0)
