@@ -29,7 +29,7 @@ GEAR = scramble(np.arange(256)).astype(np.uint32)
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, radius: int = 16, max_chunk: int = 256, min_span: int = 100
+    docs: DataFrame, radius: int = 16, max_chunk: int = 96, min_span: int = 100
 ) -> DataFrame:
     """Keep the first occurrence of every chunk, by doc_id and position, and cut out later ones.
 
@@ -87,23 +87,23 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def chunk_bounds(text: bytes, radius: int, max_chunk: int) -> list[int]:
     """The offsets between the chunks of ``text``, from 0 to its length."""
+    data = np.frombuffer(text, np.uint8)
+    hashes = gear_hashes(data)[:-1]
+    # A cut must not come before a UTF-8 continuation byte.
+    hashes[data[1:] & 0xC0 == 0x80] = np.iinfo(np.uint32).max
     bounds = [0]
-    for cut in [*_local_minima(text, radius), len(text)]:
-        # Text with a short period has no strict minima, so it is cut by size.
-        while cut - bounds[-1] > max_chunk:
-            limit = bounds[-1] + max_chunk
-            starts = (i for i in range(limit, limit - 4, -1) if text[i] & 0xC0 != 0x80)
-            bounds.append(next(starts, limit))
+    for cut in [*_local_minima(hashes, radius), len(text)]:
+        # Text with a short period has no strict minima. It is cut at the last of the lowest hashes
+        # in reach, which keeps its chunks in step with the period.
+        while cut > (limit := bounds[-1] + max_chunk):
+            bounds.append(limit - int(hashes[limit - max_chunk // 2 : limit][::-1].argmin()))
         bounds.append(cut)
     return bounds if text else [0]
 
 
-def _local_minima(text: bytes, radius: int) -> list[int]:
-    if len(text) < 2 * radius + 2:
+def _local_minima(hashes: np.ndarray, radius: int) -> list[int]:
+    if len(hashes) <= 2 * radius:
         return []
-    data = np.frombuffer(text, np.uint8)
-    hashes = gear_hashes(data)[:-1]
-    hashes[data[1:] & 0xC0 == 0x80] = np.iinfo(np.uint32).max
     lowest = sliding_min(hashes, radius)
     middle = hashes[radius:-radius]
     is_cut = (middle < lowest[: len(middle)]) & (middle <= lowest[radius + 1 :])

@@ -15,7 +15,7 @@ from tests.llm.corpus import by_id, documents, prose, resolved, with_clashing_co
 
 def chunks(text):
     data = text.encode()
-    return [data[start:end] for start, end in pairwise(chunk_bounds(data, 16, 256))]
+    return [data[start:end] for start, end in pairwise(chunk_bounds(data, 16, 96))]
 
 
 def modelled(texts):
@@ -27,7 +27,8 @@ def modelled(texts):
             later += ".x"[chunk in seen] * len(chunk)
             repeated += ".x"[counts[chunk] > 1] * len(chunk)
             seen.add(chunk)
-        spans, kept = [run.span() for run in re.finditer("x{100,}", later)], bytearray(text.encode())
+        spans = [run.span() for run in re.finditer("x{100,}", later)]
+        kept = bytearray(text.encode())
         for start, end in reversed(spans):
             del kept[start:end]
         found[doc_id] = (sum(map(len, re.findall("x{100,}", repeated))), spans, kept.decode())
@@ -49,10 +50,15 @@ def test_an_insertion_changes_only_the_chunks_beside_it():
 
 def test_chunks_are_bounded_and_end_between_characters():
     for text in ("🔩" * 500, "a" + "の" * 500, "ab" * 500, prose(random.Random(3), 300, "ja")):
-        assert max(map(len, chunks(text))) <= 256
+        assert max(map(len, chunks(text))) <= 96
         assert "".join(chunk.decode() for chunk in chunks(text)) == text
 
 
+def test_periodic_text_is_cut_in_step_with_its_period():
+    middles = {chunk for n in range(7) for chunk in chunks("x" * n + "again, " * 100)[2:-1]}
+    assert len(middles) == 1
+
+
 def test_odd_rows_follow_the_model(spark):
     rng = random.Random(4)
     passage, long = prose(rng, 60, "ja"), prose(rng, 40_000)
