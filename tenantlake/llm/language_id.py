@@ -87,7 +87,12 @@ def keep_languages(
     languages: tuple[str, ...] | None = None,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The unchanged rows that are in one of ``languages``, by default in any learned language."""
+    """The unchanged rows that are in one of ``languages``, by default in any learned language.
+
+    A model that has learned nothing can't tell, so it rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(_has_letter(F.col("text")))
     wanted = list(model.languages if languages is None else languages)
     found = F.array(model.predict(F.col("text")))
     return docs.where(F.exists(found, lambda x: x.lang.isin(wanted) & (x.score >= min_score)))

@@ -48,7 +48,8 @@ def assign_shards(
     table = docs.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(owners.cast("array<int>")).alias("slot", "shard")
     )
-    identity = F.coalesce(column(key).cast("string"), F.col("text"))
+    names = [key, "text"] if "text" in docs.columns else [key]
+    identity = F.coalesce(*(column(name).cast("string") for name in names))
     slot = F.pmod(F.xxhash64(identity), F.lit(table_size)).cast("int")
     slotted = docs.withColumn("slot", slot).drop("shard")
     placed = slotted.join(F.broadcast(table), "slot")

@@ -82,3 +82,5 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert identify_languages(nothing, untrained).collect() == []
     found = identify_languages(documents(spark, {1: "word"}), untrained)
     assert rows_of(found, "lang_pred", "score") == [("und", 0.0)]
+    kept = keep_languages(documents(spark, {1: "word", 2: "7"}), untrained)
+    assert rows_of(kept) == [(1, "word")]

@@ -48,5 +48,5 @@ def test_odd_rows_are_placed_by_the_table_and_come_back_from_their_shards(spark,
     assert rows_of(one, "doc_id", "text") == rows_of(placed.where("shard = 5"), "doc_id", "text")
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert assign_shards(documents(spark, {}), [1], 7).collect() == []
+def test_an_empty_table_without_texts_gives_no_rows(spark):
+    assert assign_shards(documents(spark, {}).drop("text"), [1], 7).collect() == []
