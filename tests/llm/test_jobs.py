@@ -7,11 +7,12 @@ import zlib
 from hashlib import sha256
 from itertools import accumulate
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tenantlake.llm import jobs
+from tenantlake.llm import jobs, sql
 from tests.building import settings
 from tests.comparing import rows_of
 from tests.llm import (
@@ -40,6 +41,13 @@ def pairs(export, name, key, value):
     return dict(zip(table[key].to_pylist(), table[value].to_pylist()))
 
 
+def stated(export, query):
+    database = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        database.sql(f"CREATE VIEW {name} AS FROM '{export}/{name}.parquet'")
+    return sorted(database.sql(query).fetchall())
+
+
 def typed(rows, ddl):
     assert ", ".join(map(" ".join, rows.dtypes)).startswith(ddl)
     return rows
@@ -72,7 +80,8 @@ def test_suffix_deduplication(spark, export, texts):
 def test_jaccard_classes(spark, export, texts):
     ddl = "doc_id bigint, n_shingles bigint, component_id bigint"
     found = typed(jobs.jaccard_classes(spark, export), ddl)
-    assert rows_of(found) == test_jaccard_join.brute_force(texts, 4, 85)
+    expected = test_jaccard_join.brute_force(texts, 4, 85)
+    assert rows_of(found) == expected == stated(export, sql.JACCARD_CLASSES)
 
 
 def test_language_predictions(spark, export):
@@ -99,7 +108,9 @@ def test_benchmark_contamination(spark, export, texts):
     items = pairs(export, "benchmark", "item_id", "text").items()
     expected = zip(texts, test_decontamination.brute_force(texts.values(), items))
     ddl = "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string"
-    assert rows_of(typed(jobs.benchmark_contamination(spark, export), ddl)) == [
+    found = rows_of(typed(jobs.benchmark_contamination(spark, export), ddl))
+    assert found == stated(export, sql.BENCHMARK_CONTAMINATION)
+    assert found == [
         (doc_id, n_words, len(hit), len(ids), sha256(",".join(ids).encode()).hexdigest(), bool(hit))
         for doc_id, (n_words, hit, ids) in expected
     ]
