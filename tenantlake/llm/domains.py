@@ -74,8 +74,8 @@ def train_domain_model(
     labels = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
     labels = stage(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "domain-labels")
     sizes = dict(sorted(labels.groupBy("domain").count().take(MAX_DOMAINS + 1)))
-    if len(sizes) > min(MAX_DOMAINS, sample_documents):
-        raise ParameterError(f"the labels name more than {MAX_DOMAINS} domains, or than are sampled")
+    if len(sizes) > (most := min(MAX_DOMAINS, sample_documents)):
+        raise ParameterError(f"the labels name more than {most} domains")
     if not sizes:
         return DomainModel({}, [], {})
 
@@ -95,7 +95,8 @@ def train_domain_model(
 
     found = _markers(sample, sampled, markers)
     features = sample.select("domain", F.explode(_features(F.col("words"), found)).alias("name"))
-    counts = Counter({(d, f): n for d, f, n in features.groupBy("domain", "name").count().collect()})
+    tallies = features.groupBy("domain", "name").count().collect()
+    counts = Counter({(domain, name): n for domain, name, n in tallies})
     names = sorted({word for own in found.values() for word in own})
     names += [_absence(i) for i in range(len(sizes))]
     return DomainModel(

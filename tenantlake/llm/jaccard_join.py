@@ -9,7 +9,8 @@
    that is skipped is in one class already, so no link that matters is lost.
 
 Comparisons run in tiles of two bounded blocks of documents, which emit a spanning forest of the
-links that they find. No task holds a whole signature, and no step lists all pairs of a group.
+links that they find. No task holds a whole signature, and no step lists all pairs of a group. The
+work of step 4 does grow with the product of a group's size and its number of near misses.
 """
 
 from __future__ import annotations
@@ -148,7 +149,8 @@ def _links(
     sets: DataFrame, postings: DataFrame, percent: int, block_shingles: int, probes: DataFrame
 ) -> DataFrame:
     """Edges that connect each document of ``probes`` with the similar ones of its signatures."""
-    sides = {"probe": _blocked(probes, block_shingles), "member": _blocked(postings, block_shingles)}
+    sides = {"probe": probes, "member": postings}
+    sides = {side: _blocked(rows, block_shingles) for side, rows in sides.items()}
 
     def visits(side: str, other: str) -> DataFrame:
         blocks = sides[other].select("key", F.col("block").alias(other)).distinct()

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from tenantlake.llm.arrays import offsets, ranges, slices, split_words
+from tenantlake.llm.arrays import ranges, slices, split_words
 
 REMEMBERED_WORDS = 1_500_000
 REMEMBERED_BYTES = 48 << 20

@@ -53,8 +53,8 @@ def test_odd_rows_match_brute_force(spark, words, percent, block):
     rng = random.Random(words)
     texts = []
     for size, members in [(8, 20), (14, 20), (40, 30), (120, 150), (30_000, 2)]:
-        base = prose(rng, size)
-        texts += [edited(rng, base, rng.randrange(2 + min(size, 120) // 20)) for _ in range(members)]
+        base, most_edits = prose(rng, size), 2 + min(size, 120) // 20
+        texts += [edited(rng, base, rng.randrange(most_edits)) for _ in range(members)]
     for _ in range(40):
         texts.append(edited(rng, texts[-1][:900], 2))
     texts += [None, "", " \t", "One", "one", "ÄB", "äb", "a\xa0b", "A\x0bb ", "a b", "x " * 99]
@@ -76,7 +76,8 @@ def test_exactly_the_threshold_links_and_one_row_of_a_class_stays(spark):
 def test_shared_boilerplate_and_tiny_texts_make_few_candidates(spark):
     rng, scheme = random.Random(1), Scheme(85)
     passage = prose(rng, 60)
-    texts = [f"{prose(rng, 100)} {passage}" for _ in range(500)] + [prose(rng, 9) for _ in range(500)]
+    texts = [f"{prose(rng, 100)} {passage}" for _ in range(500)]
+    texts += [prose(rng, 9) for _ in range(500)]
     docs = documents(spark, enumerate(texts))
     profiles = jaccard_join._profiles(docs, 4, scheme)
     candidates = jaccard_join._candidate_postings(docs, profiles, 4, scheme)

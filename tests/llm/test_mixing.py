@@ -43,7 +43,8 @@ def test_unlabelled_documents_get_their_domain_and_mixed_ones_a_share(docs, mode
     mixture = fit_mixture(docs, model, dict.fromkeys(TOPICS, 1))
     rows = by_id(mixture.rates)
     assert model.markers == {domain: sorted(words) for domain, words in TOPICS.items()}
-    assert [model.domains[np.argmax(rows[i].posteriors)] for i in range(420, 600)] == DOMAIN_OF[420:]
+    likeliest = [model.domains[np.argmax(rows[i].posteriors)] for i in range(420, 600)]
+    assert likeliest == DOMAIN_OF[420:]
     assert min(rows[-3].posteriors[:2]) > 0.2
     assert [rows[i].n_tokens for i in (-1, -2, -3)] == [0, 0, 1002]
     assert totals(mixture) == pytest.approx([mixture.available["law"]] * 3, rel=0.03)
@@ -58,7 +59,8 @@ def test_reachable_targets_are_met_and_the_draw_follows_the_rates(docs, model):
     assert sum(row.copies * row.n_tokens for row in rows) == pytest.approx(15_000, rel=0.1)
     drawn = draw_mixture(docs, mixture)
     assert drawn.columns == docs.columns
-    assert Counter(row.doc_id for row in drawn.collect()) == {r[0]: r.copies for r in rows if r.copies}
+    copies = {row.doc_id: row.copies for row in rows if row.copies}
+    assert Counter(row.doc_id for row in drawn.collect()) == copies
 
 
 def test_unreachable_targets_give_the_constrained_optimum(spark):
@@ -68,7 +70,8 @@ def test_unreachable_targets_give_the_constrained_optimum(spark):
     mixture = fit_mixture(docs, soft, {"x": 1, "unknown": 5}, tolerance=1e-7)
     excess = (totals(mixture) - [*mixture.targets.values()]) / [*mixture.available.values()]
     for row in mixture.rates.collect():
-        assert row.rate == pytest.approx(np.clip(row.rate - excess @ row.posteriors, 0, 1), abs=1e-3)
+        next_step = np.clip(row.rate - excess @ row.posteriors, 0, 1)
+        assert row.rate == pytest.approx(next_step, abs=1e-3)
 
 
 def test_without_labels_or_documents_nothing_is_steered(spark, model):

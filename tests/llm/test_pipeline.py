@@ -43,7 +43,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, export):
     for name, function in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stage(function(spark, docs, export), name)
         assert docs.dtypes == original.dtypes and set(rows_of(docs)) <= set(rows_of(before))
-        removed[name] = {i for (i,) in set(rows_of(before, "doc_id")) - set(rows_of(docs, "doc_id"))}
+        removed[name] = {row[0] for row in before.collect()} - {row[0] for row in docs.collect()}
     thinned = removed.pop("mixing")
     assert removed == {
         "language_id": {300, 301, 302},

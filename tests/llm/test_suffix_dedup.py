@@ -27,7 +27,8 @@ def brute_force(texts, length):
         for i in range(len(own) - length + 1):
             if windows[own[i : i + length]] > 1:
                 stays[i : i + length] = bytes(length)
-        found[doc_id] = [run.span() for run in re.finditer(b"\0+", stays)], bytes(compress(own, stays))
+        spans = [run.span() for run in re.finditer(b"\0+", stays)]
+        found[doc_id] = spans, bytes(compress(own, stays))
     return found
 
 
