@@ -17,7 +17,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that ``docs`` are labelled with, and drop texts that are in none.
 
     Null and empty texts, and those without a letter, go. A null ``lang`` or ``doc_id`` is no reason
-    to go, and repeated rows share their fate. If no row has a label, no language is known.
+    to go, and repeated rows share their fate. Without any labels, every text with a letter stays.
     """
     return language_id.keep_languages(docs, language_id.train_language_model(docs))
 
