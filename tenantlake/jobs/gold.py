@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake import schemas
+from tenantlake.errors import MappingError
 from tenantlake.functions.text import Comparison, caseless_text, exact
 from tenantlake.jobs.workspace import RUN_DATE, run_on, working_lake
 from tenantlake.operators import scd
@@ -18,10 +20,13 @@ from tenantlake.plans import gold_load, provisioning, serving, staging
 from tenantlake.plans.run import Run
 from tenantlake.plans.tenants import active_routes, active_tenants
 from tenantlake.schemas import DIM_CATALOG, DIM_PRODUCTS, FACT_ORDERS, PRODUCT_DIMENSION
+from tenantlake.session import local_frame
 from tenantlake.sources.inputs import Inputs
 from tenantlake.sources.lake import Lake
 from tenantlake.sources.table import Once
 
+logger = logging.getLogger(__name__)
+
 PRODUCT_TEXTS = ("product_name", "brand")
 CUSTOMER_VALUES = ("customer_name", "email", "city", "segment", "credit_limit")
 FIRST_ORDER_RUN = date(2026, 5, 3)
@@ -95,11 +100,18 @@ def scd_customers_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version the catalog day by day, so that computed margins and price bands get a history."""
+    """Version the catalog day by day, so that computed margins and price bands get a history.
+
+    A mapping that can't be followed is reported as an error in the log, and gives no versions.
+    """
     inputs = Inputs(spark, data_dir)
-    spec = MergeSpec.read(inputs["column_mapping"], DIM_CATALOG)
     with working_lake(spark) as lake:
-        gold_load.replay_days(lake, inputs["silver_products"], spec, Once("backfill"))
+        try:
+            spec = MergeSpec.read(inputs["column_mapping"], DIM_CATALOG)
+            gold_load.replay_days(lake, inputs["silver_products"], spec, Once("backfill"))
+        except MappingError as error:
+            logger.error("%s is not built: %s", DIM_CATALOG, error)
+            return local_frame(spark, [], schemas.CATALOG_HISTORY)
         return lake.dimension(DIM_CATALOG).read().to(schemas.CATALOG_HISTORY)
 
 

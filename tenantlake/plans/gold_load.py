@@ -21,7 +21,7 @@ from tenantlake.operators.merge_spec import FactSpec, MergeSpec
 from tenantlake.plans.run import Run
 from tenantlake.plans.tenants import tenant_ids
 from tenantlake.schemas import BOOKKEEPING, STORED_IN, VALIDITY, columns, merged_columns
-from tenantlake.session import cached, in_parallel
+from tenantlake.session import cached, control_rows, in_parallel
 from tenantlake.sources.lake import Lake
 from tenantlake.sources.table import EVERYTHING, Change, Once, Table
 from tenantlake.sources.warehouse import WarehouseTable
@@ -115,10 +115,10 @@ def write_upsert(run: Run, change: Change, batch: DataFrame, spec: FactSpec) ->
             keyed = reduced.where("_keyless IS NULL").select(*kept)
             incoming = keyed.withColumns({"date_created": today, "last_update": today})
             unfit = reduced.where("_keyless IS NOT NULL").select("_keyless.*")
-            tenants = tenant_ids(reduced)
+            tenants, with_unfit = _tenants(reduced, "_keyless")
             writes = [
                 partial(_rewrite_facts, change, incoming, spec, stored or incoming.schema, tenants),
-                partial(set_aside, run.lake.quarantine(spec.table), unfit, tenants),
+                partial(set_aside, run.lake.quarantine(spec.table), unfit, with_unfit),
             ]
             in_parallel(run.spark, writes)
 
@@ -135,6 +135,8 @@ def set_aside(quarantine: Table, rows: DataFrame, tenants: Sequence[str]) -> Non
 
     A row is known by its values, whenever and through whichever table it was loaded.
     """
+    if not tenants and quarantine.exists():
+        return
     values = F.struct(*map(column, sorted(set(rows.columns) - set(BOOKKEEPING))))
     unseen = rows.withColumn(_DIGEST, F.sha2(F.to_json(values, _MICROSECONDS), 256))
     if quarantine.exists():
@@ -142,6 +144,12 @@ def set_aside(quarantine: Table, rows: DataFrame, tenants: Sequence[str]) -> Non
     quarantine.append(unseen.dropDuplicates([_DIGEST]))
 
 
+def _tenants(rows: DataFrame, fault: str) -> tuple[list[str], list[str]]:
+    """The tenants of ``rows``, and those of them that have a value in the column ``fault``."""
+    faults = dict(control_rows(rows.groupBy("tenant_id").agg(F.count(fault))))
+    return sorted(faults), sorted(filter(faults.get, faults))
+
+
 def _by_columns(
     table: WarehouseTable, source: DataFrame
 ) -> Iterator[tuple[DataFrame, StructType, StructType]]:
@@ -178,11 +186,12 @@ def _merge(
     shares = [(screen(rows, own), own) for rows, own in _fitted(change.table, source, spec)]
     for screened, own in shares:
         with cached(screened):
-            tenants, staged = tenant_ids(screened), scd.loadable(screened, own)
+            tenants, with_unfit = _tenants(screened, scd.REASON)
+            staged = scd.loadable(screened, own)
             unfit = screened.where(F.col(scd.REASON).isNotNull())
             writes = [
                 partial(_rewrite_versions, change, staged, own, find_changes, tenants),
-                partial(set_aside, lake.quarantine(spec.table), unfit, tenants),
+                partial(set_aside, lake.quarantine(spec.table), unfit, with_unfit),
             ]
             in_parallel(lake.spark, writes)
 
@@ -205,7 +214,12 @@ def _rewrite_facts(
     change: Change, incoming: DataFrame, spec: FactSpec, schema: StructType, tenants: Sequence[str]
 ) -> None:
     stored = change.table.read(tenants, schema, located=True)
-    held = stored.select(*spec.key, F.col(spec.version).alias("_held"), STORED_IN)
+    if stored.isLocal():
+        change.write(incoming)
+        return
+    # The batch's size is known by now, so a small one is broadcast and the table isn't shuffled.
+    matched = stored.join(incoming.select(*spec.key), spec.key, "left_semi")
+    held = matched.select(*spec.key, F.col(spec.version).alias("_held"), STORED_IN)
     wins = F.col(STORED_IN).isNull() | is_newer(F.col(spec.version), F.col("_held"))
     with cached(incoming.join(held, spec.key, "left").where(wins).drop("_held")) as changes:
         touched, updated = change.take_files(changes, schema), [*spec.updated, "last_update"]

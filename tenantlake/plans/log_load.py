@@ -47,9 +47,9 @@ def ingest_records(lake: Lake, records: DataFrame) -> None:
     log, is_readable = lake.operations(LOG_TABLE), F.col("log_date").isNotNull()
     with cached(events.events_of_records(records)) as read:
         readable = timed(read.where(is_readable).drop("raw_line"), "event_time")
-        log.append(unseen_events(log, readable))
         unreadable = read.where(~is_readable).select("raw_line")
-        if unreadable.count():
+        actions = [unreadable.count, partial(log.append, unseen_events(log, readable))]
+        if in_parallel(lake.spark, actions)[0]:
             append_unseen(lake.control("unreadable_log_records"), unreadable.distinct(), "raw_line")
 
 

@@ -8,24 +8,28 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 
-from tenantlake.sources.storage import Folder
+from tenantlake.sources.storage import Folder, for_each
 
 # How long a writer may take before it counts as lost.
 PATIENCE_SECONDS = 30.0
 SECONDS_PER_MOVE = 0.1
 
+# Renames that don't depend on each other, from each old name to its new one.
+Moves = Mapping[str, str]
 
-def publish(root: Folder, pending: str, receipt: str, moves: Sequence[tuple[str, str]]) -> None:
-    """Decide on ``moves``, make them in order, and keep their list as ``receipt``."""
-    moves = [*moves, (pending, receipt)]
-    deadline = round(time.time() + PATIENCE_SECONDS + SECONDS_PER_MOVE * len(moves))
-    root.create_text(pending, json.dumps({"deadline": deadline, "moves": moves}))
-    for source, target in moves:
-        root.move(source, target)
+
+def publish(root: Folder, pending: str, receipt: str, phases: Sequence[Moves]) -> None:
+    """Decide on ``phases``, go through them in order, and keep their list as ``receipt``."""
+    phases = [*phases, {pending: receipt}]
+    for_each(root.ensure, {name.rpartition("/")[0] for each in phases for name in each.values()})
+    deadline = round(time.time() + PATIENCE_SECONDS + SECONDS_PER_MOVE * sum(map(len, phases)))
+    root.create_text(pending, json.dumps({"deadline": deadline, "phases": phases}))
+    for phase in phases:
+        for_each(lambda move: root.rename(*move), phase.items())
 
 
 def settle(root: Folder, pending: str) -> None:
@@ -40,6 +44,6 @@ def settle(root: Folder, pending: str) -> None:
         if time.time() < decided["deadline"]:
             time.sleep(0.1)
             continue
-        for source, target in decided["moves"]:
+        for source, target in (move for phase in decided["phases"] for move in phase.items()):
             if root.exists(source) and not root.exists(target):
                 root.move(source, target)

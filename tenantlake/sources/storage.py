@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import closing
 from datetime import UTC, datetime
 from urllib.parse import unquote
@@ -19,6 +21,15 @@ from tenantlake.errors import ConcurrentWriteError
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+_CALLERS = ThreadPoolExecutor(8, "storage")
+
+
+def for_each(call: Callable, items: Iterable) -> list:
+    """Make a storage call per item, several at a time. None outlasts this function."""
+    futures = [_CALLERS.submit(call, item) for item in items]
+    wait(futures)
+    return [future.result() for future in futures]
+
 
 def literal_path(path: str) -> str:
     """``path`` with its wildcard characters escaped, for readers that take patterns."""
@@ -98,9 +109,14 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder a new name, if that is free."""
-        target = self._path_class(self / new_name)
-        self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._path_class(self / name), target):
+        self.ensure(new_name.rpartition("/")[0])
+        if self.exists(new_name):
+            raise ConcurrentWriteError(f"{self / new_name} already exists")
+        self.rename(name, new_name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """:meth:`move` to a name that is known to be free, in a folder that is known to exist."""
+        if not self._fs.rename(self._path_class(self / name), self._path_class(self / new_name)):
             raise ConcurrentWriteError(f"{self / name} can't be moved to {new_name}")
 
 

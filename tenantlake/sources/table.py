@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import UTC, datetime
 from functools import cache
 from itertools import accumulate
@@ -31,7 +31,14 @@ from tenantlake.functions.columns import quoted
 from tenantlake.schemas import STORED_IN, STRING, columns, merged_columns
 from tenantlake.session import local_frame, writer
 from tenantlake.sources.publish import publish, settle
-from tenantlake.sources.storage import Draft, Folder, folder_name, literal_path, partition_folder
+from tenantlake.sources.storage import (
+    Draft,
+    Folder,
+    folder_name,
+    for_each,
+    literal_path,
+    partition_folder,
+)
 
 # Values of the leading partition columns; a lone value stands for a tuple of one.
 Partitions = Iterable[Any]
@@ -287,10 +294,10 @@ class Change:
 
     def drop(self, partitions: Partitions) -> None:
         """Take out all that ``partitions`` hold."""
-        for place in self.table.places(partitions):
+        for place in filter(self._root.exists, self.table.places(partitions)):
             if self._root.exists(f"{place}/{STATE}"):
                 self._retired.update(f"{place}/{name}" for name in self._root.find("[^_.]*", place))
-            elif place != self.table.home and self._root.exists(place):
+            elif place != self.table.home:
                 self._retired.add(place)
 
     def take_files(self, located: DataFrame, schema: StructType) -> DataFrame:
@@ -311,8 +318,9 @@ class Change:
         definitions = table.definitions(self._declared)
         is_due = self._declared and (self._once or self._base[0] is None)
         if self._added or self._retired or definitions or is_due:
-            moves = [*self._swaps(), *self._states({table.home: self._base[1]} | definitions)]
-            publish(self._root, f"{table.home}/{_PENDING}", self._receipt, moves)
+            old, new = self._states({table.home: self._base[1]} | definitions)
+            phases = [self._retirements() | old, self._arrivals() | new]
+            publish(self._root, f"{table.home}/{_PENDING}", self._receipt, phases)
             if table.on_publish:
                 table.on_publish()
         self._draft.discard()
@@ -321,27 +329,35 @@ class Change:
         """The rows that this published change added."""
         return self.table.read_files(self._added, self.table.schema())
 
-    def _swaps(self) -> list[tuple[str, str]]:
-        """Hide what is retired, and move in each new file by its highest folder that is free."""
+    def _retirements(self) -> dict[str, str]:
+        """Hide what is taken out beside its old place, so that it stays in its tenant's folder."""
+        parts = {place: place.rpartition("/") for place in self._retired}
+        return {place: f"{a}/{_RETIRED}{self._id}.{b}" for place, (a, _, b) in parts.items()}
+
+    def _arrivals(self) -> dict[str, str]:
+        """Move each new file in with the highest of its folders whose place is free."""
         is_taken = cache(lambda place: place not in self._retired and self._root.exists(place))
         moves = {}
-        for place in sorted(self._retired):
-            parent, _, name = place.rpartition("/")
-            moves[place] = f"{parent}/{_RETIRED}{self._id}.{name}"
         for name, folder in self._added.items():
             free = next(step for step in _steps(name) if not is_taken(self.table.place(step)))
             moves[f"{folder}/{free}"] = self.table.place(free)
-        return list(moves.items())
-
-    def _states(self, definitions: dict[str, StructType]) -> Iterator[tuple[str, str]]:
-        """Draft each folder's new columns, and yield the moves that put them in place."""
-        for number, (home, schema) in enumerate(definitions.items()):
-            new, current = f"{self._draft.name}/{number}.json", f"{home}/{STATE}"
-            state = {"change": self._id, "schema": schema.jsonValue()}
-            self._root.write_text(new, json.dumps(state))
+        return moves
+
+    def _states(self, definitions: dict[str, StructType]) -> tuple[dict[str, str], dict[str, str]]:
+        """Draft each folder's new columns. Returns the moves of the old files and of the new."""
+        old, new = {}, {}
+
+        def draft(entry: tuple[int, str]) -> None:
+            number, home = entry
+            name, current = f"{self._draft.name}/{number}.json", f"{home}/{STATE}"
+            state = {"change": self._id, "schema": definitions[home].jsonValue()}
+            self._root.write_text(name, json.dumps(state))
+            new[name] = current
             if self._root.exists(current):
-                yield current, f"{self._receipt}.before-{number}"
-            yield new, current
+                old[current] = f"{self._receipt}.before-{number}"
+
+        for_each(draft, enumerate(definitions))
+        return old, new
 
 
 def _steps(path: str) -> Iterable[str]:

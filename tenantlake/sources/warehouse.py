@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tenantlake.errors import MissingDataError, SchemaError
 from tenantlake.schemas import TABLE_FOLDER, WAREHOUSE_FOLDER, WAREHOUSE_PREFIX, merged_columns
-from tenantlake.sources.storage import partition_folder, partition_value
+from tenantlake.sources.storage import for_each, partition_folder, partition_value
 from tenantlake.sources.table import EVERYTHING, STATE, Partitions, Table
 
 WAREHOUSES = "warehouses"
@@ -42,7 +42,7 @@ class WarehouseTable(Table):
 
     def tenants(self) -> list[str]:
         """The tenants whose warehouse has the table."""
-        found = self.root.find(f"*/{self._folder}/{STATE}", WAREHOUSES)
+        found = self.root.find(f"*/{self._folder}/{STATE}", WAREHOUSES) if self.exists() else []
         return [_first_value(name).removeprefix(WAREHOUSE_PREFIX) for name in found]
 
     def starting_schema(self) -> StructType:
@@ -52,13 +52,11 @@ class WarehouseTable(Table):
     def schemas(self, tenants: Iterable[str] | None = None) -> dict[str, StructType]:
         """The columns of the table in each warehouse, by default in all that have it."""
         starting, held = self.starting_schema(), set(self.tenants())
-
-        def own(tenant_id: str) -> StructType:
-            text = self.root.read_text(f"{self.home_of(tenant_id)}/{STATE}")
-            return StructType.fromJson(json.loads(text)["schema"])
-
-        wanted = sorted(held) if tenants is None else tenants
-        return {each: own(each) if each in held else starting for each in wanted}
+        wanted = sorted(held) if tenants is None else list(tenants)
+        files = {each: f"{self.home_of(each)}/{STATE}" for each in wanted if each in held}
+        texts = dict(zip(files, for_each(self.root.read_text, files.values())))
+        parsed = {t: StructType.fromJson(json.loads(t)["schema"]) for t in set(texts.values())}
+        return {each: parsed.get(texts.get(each), starting) for each in wanted}
 
     def schema(self, partitions: Partitions = EVERYTHING) -> StructType:
         """All columns that any of the warehouses of ``partitions`` has."""

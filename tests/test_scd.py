@@ -179,6 +179,13 @@ def test_roles_come_from_the_active_mapping_rows_and_a_whole_key_is_required(spa
         MergeSpec.read(mapping, "half_keyed")
 
 
+def test_a_key_without_a_source_is_refused_before_any_write(spark, run, lake):
+    spec = replace(SPEC, business_key=["item_key"])
+    with pytest.raises(MappingError, match="item_key"):
+        gold_load.merge_latest(run, frame(spark, STAGED, []), spec)
+    assert data_files(lake) == set()
+
+
 def upsert_on(lake, day, rows):
     ddl = "tenant_id string, id int, buyer string, qty int, version int"
     gold_load.upsert_facts(

@@ -80,7 +80,7 @@ def test_readers_see_a_change_only_once_it_is_published(spark, items):
 
 def test_a_publish_that_is_cut_off_anywhere_is_whole_or_absent(spark, items, monkeypatch):
     monkeypatch.setattr(publish, "PATIENCE_SECONDS", -60)
-    move, shown = Folder.move, STORED
+    move, shown = Folder.rename, STORED
     for survived in count():
         moves = count()
 
@@ -93,7 +93,7 @@ def test_a_publish_that_is_cut_off_anywhere_is_whole_or_absent(spark, items, mon
         change = Change(items, Once("attempt", survived))
         change.write(frame(spark, COLUMNS, rows), ["a", "b"])
         with monkeypatch.context() as patch:
-            patch.setattr(Folder, "move", dying)
+            patch.setattr(Folder, "rename", dying)
             try:
                 change.publish()
                 break
