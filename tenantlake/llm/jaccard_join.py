@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -54,14 +54,14 @@ def similarity_classes(
     Rows without a doc_id are left out, and rows that share one are one document with the greatest
     of their texts. Other columns are ignored, and an empty table gives no rows.
     """
-    if words < 1 or not 0 < percent <= 100:
-        raise ParameterError("words must be positive, and percent from 1 to 100")
-    texts, scheme = document_texts(docs), Scheme(percent)
-    profiles = _profiles(texts, words, scheme)
-    postings = _candidate_postings(texts, profiles.where("doc_id = component_id"), words, scheme)
-    candidates = texts.join(postings.select("doc_id").distinct(), "doc_id")
-    sets = candidates.mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
-    links = partial(_links, stage(sets, "shingle-sets"), postings, percent, block_shingles)
+    profiles, postings, sets = _candidates(docs, words, percent)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _Tile(tile, percent).spanning_links()
+
+    def links(probes: DataFrame) -> DataFrame:
+        tiles = _tiles(sets, probes, postings, block_shingles)
+        return tiles.applyInArrow(compare, "a long, b long")
 
     roots = connected_components(links(postings.where("doc_id = pivot")))
     strays = stage(_strays(postings, roots), "strays")
@@ -70,6 +70,31 @@ def similarity_classes(
     return relabelled(profiles.drop("spare"), "component_id", roots)
 
 
+def link_counts(
+    docs: DataFrame, words: int = 5, percent: int = 80, block_shingles: int = 150_000
+) -> DataFrame:
+    """Per document, ``n_links``: how many others it links with directly, copies included.
+
+    Links and odd rows are as in ``similarity_classes``. No pair is emitted, but no candidate pair
+    of different sets can be skipped either, so the work grows with the square of a group of them.
+    """
+    profiles, postings, sets = _candidates(docs, words, percent)
+    representative = F.col("component_id").alias("doc_id")
+    copies = profiles.groupBy(representative).agg(F.count("*").alias("copies"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _Tile(tile, percent).similar_copies()
+
+    tiles = _tiles(sets.join(copies, "doc_id"), postings, postings, block_shingles)
+    totals = (
+        tiles.applyInArrow(compare, "doc_id long, copies long")
+        .unionByName(copies)
+        .groupBy(F.col("doc_id").alias("component_id"))
+        .agg((F.sum("copies") - 1).alias("n_links"))
+    )
+    return lookup(profiles, totals, ["component_id"]).select("doc_id", "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Of each of the ``similarity_classes``, one row of the smallest doc_id, with all columns."""
     kept = similarity_classes(docs, words, percent).where("doc_id = component_id")
@@ -78,6 +103,20 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     return rows.join(ids, rows["doc_id"] == ids["kept_id"], "left_semi")
 
 
+def _candidates(
+    docs: DataFrame, words: int, percent: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profiles of all documents, and the postings and shingle sets of the candidates."""
+    if words < 1 or not 0 < percent <= 100:
+        raise ParameterError("words must be positive, and percent from 1 to 100")
+    texts, scheme = document_texts(docs), Scheme(percent)
+    profiles = _profiles(texts, words, scheme)
+    postings = _candidate_postings(texts, profiles.where("doc_id = component_id"), words, scheme)
+    chosen = texts.join(postings.select("doc_id").distinct(), "doc_id")
+    sets = chosen.mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
+    return profiles, postings, stage(sets, "shingle-sets")
+
+
 def _profiles(texts: DataFrame, words: int, scheme: Scheme) -> DataFrame:
     """Each document's set size, its spare groups, and the smallest document with the same set."""
 
@@ -145,10 +184,10 @@ def _strays(postings: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(labelled, leaders, ["key"]).where("root != largest").select(*postings.columns)
 
 
-def _links(
-    sets: DataFrame, postings: DataFrame, percent: int, block_shingles: int, probes: DataFrame
-) -> DataFrame:
-    """Edges that connect each document of ``probes`` with the similar ones of its signatures."""
+def _tiles(
+    sets: DataFrame, probes: DataFrame, postings: DataFrame, block_shingles: int
+) -> GroupedData:
+    """Groups of sets in which each document of ``probes`` meets each of its candidates once."""
     sides = {"probe": probes, "member": postings}
     sides = {side: _blocked(rows, block_shingles) for side, rows in sides.items()}
 
@@ -158,12 +197,8 @@ def _links(
         met = sides[side].withColumnRenamed("block", side).join(blocks, "key")
         return met.select("probe", "member", is_probe, "doc_id")
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, percent)
-
     rows = visits("probe", "member").unionByName(visits("member", "probe")).distinct()
-    tiles = rows.join(sets, "doc_id").groupBy("probe", "member")
-    return tiles.applyInArrow(compare, "a long, b long")
+    return rows.join(sets, "doc_id").groupBy("probe", "member")
 
 
 def _blocked(postings: DataFrame, block_shingles: int) -> DataFrame:
@@ -186,27 +221,41 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
         yield pa.record_batch({"doc_id": doc_ids, "shingles": shingles})
 
 
-def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
-    """Compare a tile's probes with its members, and tie each to the smallest that it reaches."""
-    doc_ids, node = np.unique(tile["doc_id"].to_numpy(), return_inverse=True)
-    is_probe, lists = tile["is_probe"].to_numpy(), tile["shingles"].combine_chunks()
-    sizes = lists.value_lengths().to_numpy().astype(np.int64)
-    bounds = offsets(sizes)
-    shingles = lists.flatten().dictionary_encode().indices.to_numpy().astype(np.intp)
-    members, member_sizes = node[~is_probe], sizes[~is_probe]
-    member_shingles = shingles[np.repeat(~is_probe, sizes)]
-    member_starts = offsets(member_sizes)[:-1]
-
-    label, in_probe = np.arange(len(doc_ids)), np.zeros(len(shingles), np.int32)
-    for row in np.flatnonzero(is_probe):
-        if (label[members] == label[node[row]]).all():
-            continue
-        own = shingles[bounds[row] : bounds[row + 1]]
-        in_probe[own] = 1
-        common = np.add.reduceat(in_probe[member_shingles], member_starts, dtype=np.int64)
-        in_probe[own] = 0
-        similar = members[100 * common >= percent * (sizes[row] + member_sizes - common)]
-        joined = label[np.append(similar, node[row])]
-        label[np.isin(label, joined)] = joined.min()
-    moved = np.flatnonzero(label != np.arange(len(label)))
-    return pa.table({"a": doc_ids[moved], "b": doc_ids[label[moved]]})
+class _Tile:
+    """The shingle sets of a block of probes and a block of members."""
+
+    def __init__(self, rows: pa.Table, percent: int) -> None:
+        self._rows, self._percent = rows, percent
+        self._doc_ids, self._nodes = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
+        is_probe, lists = rows["is_probe"].to_numpy(), rows["shingles"].combine_chunks()
+        self._probes, self._members = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+        self._sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        self._bounds = offsets(self._sizes)
+        self._shingles = lists.flatten().dictionary_encode().indices.to_numpy().astype(np.intp)
+        self._member_shingles = self._shingles[np.repeat(~is_probe, self._sizes)]
+        self._marks = np.zeros(len(self._shingles), np.int32)
+
+    def spanning_links(self) -> pa.Table:
+        """Edges that tie each document to the smallest one that it reaches within the tile."""
+        nodes, label = self._nodes, np.arange(len(self._doc_ids))
+        for probe in self._probes:
+            if (label[nodes[self._members]] != label[nodes[probe]]).any():
+                joined = label[nodes[np.append(self._similar(probe), probe)]]
+                label[np.isin(label, joined)] = joined.min()
+        moved = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": self._doc_ids[moved], "b": self._doc_ids[label[moved]]})
+
+    def similar_copies(self) -> pa.Table:
+        """Per probe, the sum of the ``copies`` of the other members that are similar to it."""
+        copies = self._rows["copies"].to_numpy()
+        sums = [copies[self._similar(probe)].sum() for probe in self._probes]
+        return pa.table({"doc_id": self._doc_ids[self._nodes[self._probes]], "copies": sums})
+
+    def _similar(self, probe: int) -> np.ndarray:
+        own = self._shingles[self._bounds[probe] : self._bounds[probe + 1]]
+        sizes = self._sizes[self._members]
+        self._marks[own] = 1
+        common = np.add.reduceat(self._marks[self._member_shingles], offsets(sizes)[:-1], dtype=int)
+        self._marks[own] = 0
+        links = 100 * common >= self._percent * (self._sizes[probe] + sizes - common)
+        return self._members[links & (self._nodes[self._members] != self._nodes[probe])]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -10,26 +11,35 @@ import pytest
 
 from tenantlake.llm import jaccard_join
 from tenantlake.llm.components import connected_components
-from tenantlake.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from tenantlake.llm.jaccard_join import drop_near_duplicates, link_counts, similarity_classes
 from tenantlake.llm.partenum import Scheme
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, edited, prose, resolved, with_clashing_columns
 
 
-def brute_force(texts, n, percent):
-    """Each document with its number of shingles and its component."""
+def all_links(texts, n, percent):
+    """Each document's shingles, and the pairs that link."""
     words = {doc_id: text.encode().lower().split() for doc_id, text in sorted(texts.items())}
     sets = {
         doc_id: {tuple(own[i : i + n]) for i in range(max(len(own) - n + 1, bool(own)))}
         for doc_id, own in words.items()
     }
+
+    def link(a, b):
+        common = len(a & b)
+        return common and 100 * common >= percent * (len(a) + len(b) - common)
+
+    return sets, [(a, b) for a, b in combinations(sets, 2) if link(sets[a], sets[b])]
+
+
+def brute_force(texts, n, percent):
+    """Each document with its number of shingles and its component."""
+    sets, links = all_links(texts, n, percent)
     label = {doc_id: doc_id for doc_id in sets}
-    for a, b in combinations(sets, 2):
-        common = len(sets[a] & sets[b])
-        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
-            low, high = sorted((label[a], label[b]))
-            label = {doc_id: low if own == high else own for doc_id, own in label.items()}
+    for a, b in links:
+        low, high = sorted((label[a], label[b]))
+        label = {doc_id: low if own == high else own for doc_id, own in label.items()}
     return [(doc_id, len(sets[doc_id]), label[doc_id]) for doc_id in sets]
 
 
@@ -64,6 +74,16 @@ def test_odd_rows_match_brute_force(spark, words, percent, block):
     assert rows_of(found) == brute_force(resolved(rows), words, percent)
 
 
+def test_every_link_is_counted_once_over_many_tiles(spark):
+    rng = random.Random(3)
+    base = prose(rng, 100)
+    rows = [*enumerate(edited(rng, base, n % 4) for n in range(120)), (-1, None), (-2, "")]
+    sets, links = all_links(resolved(rows), 5, 80)
+    counts = Counter(doc_id for pair in links for doc_id in pair)
+    found = link_counts(documents(spark, rows), block_shingles=2000)
+    assert rows_of(found) == [(doc_id, counts[doc_id]) for doc_id in sets]
+
+
 def test_exactly_the_threshold_links_and_one_row_of_a_class_stays(spark):
     words = [f"w{number}" for number in range(40)]
     texts = [words[:20], words[:17], words[20:], words[20:36]]
