@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,6 +30,14 @@ def document_slices(
     for batch in batches:
         for rows in slices(batch["text"], limit):
             yield batch["doc_id"][rows].to_numpy(), batch["text"][rows]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Spark reuses a Python worker, which would hold its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

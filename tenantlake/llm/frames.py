@@ -11,12 +11,17 @@ from tenantlake.errors import ParameterError
 from tenantlake.functions.columns import column
 from tenantlake.session import materialize, session_defaults
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For steps that write their result: free their shuffle files as soon as they end, and hand texts to
+# Python in batches that a worker and its JVM can both hold several of.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "11m",
+}
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` in the shared work folder, and free the shuffle files that made them."""
-    with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_defaults(rows.sparkSession, STEP_SETTINGS):
         return materialize(rows, label)
 
 

@@ -32,9 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.errors import ParameterError
-from tenantlake.llm.arrays import document_slices, offsets
-from tenantlake.llm.frames import bounded_sample
+from tenantlake.llm.arrays import document_slices, offsets, release_memory
+from tenantlake.llm.frames import STEP_SETTINGS, bounded_sample
 from tenantlake.llm.tokenizer import Encoder
+from tenantlake.session import session_defaults
 from tenantlake.sources.storage import Folder, literal_path
 
 SAMPLE_CHARACTERS = 2048
@@ -72,12 +73,8 @@ def write_tokens(
     texts = docs.select(F.col("doc_id").cast("long"), text).where("doc_id IS NOT NULL")
 
     definition = Path(tokenizer_file).read_text("utf-8")
-    encoder = Encoder(definition)
-    id_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
-    opening = F.make_valid_utf8(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text")
-    sample = bounded_sample(texts.select("doc_id", opening), sample_documents, "doc_id")
-    encoded = encoder.encode(pa.array([row.text for row in sample], pa.string()))
-    dictionary = _train([_serialized(ids, end_id, id_type) for ids in encoded], dictionary_bytes)
+    id_type, dictionary = _fit(texts, definition, end_id, dictionary_bytes, sample_documents)
+    release_memory()
 
     store = folder.path
     files, root = _file_system(store)
@@ -89,10 +86,13 @@ def write_tokens(
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / shard_text_bytes))
     ordered = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    index = ordered.mapInArrow(
-        lambda batches: _write_shard(batches, store, *shared.value, end_id, id_type), _INDEX
-    )
-    index.write.parquet(folder / "index")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _write_shard(batches, store, *shared.value, end_id, id_type)
+        release_memory()
+
+    with session_defaults(spark, STEP_SETTINGS):
+        ordered.mapInArrow(write, _INDEX).write.parquet(folder / "index")
 
     totals = sorted(_index(spark, store).groupBy("shard").agg(F.sum("n_tokens")).collect())
     starts = list(accumulate((n_tokens for _, n_tokens in totals), initial=0))
@@ -145,11 +145,21 @@ def _serialized(ids: np.ndarray, end_id: int, id_type: str) -> bytes:
     return packed.tobytes()
 
 
-def _train(samples: list[bytes], size: int) -> bytes:
+def _fit(
+    texts: DataFrame, definition: str, end_id: int, size: int, sample_documents: int
+) -> tuple[str, bytes]:
+    """The narrowest type that holds all ids, and a dictionary trained on arrays of that type."""
+    encoder = Encoder(definition)
+    id_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
+    opening = F.make_valid_utf8(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text")
+    sample = bounded_sample(texts.select("doc_id", opening), sample_documents, "doc_id")
+    encoded = encoder.encode(pa.array([row.text for row in sample], pa.string()))
+    arrays = [_serialized(ids, end_id, id_type) for ids in encoded]
     try:
-        return zstandard.train_dictionary(size, samples, k=64, d=6, split_point=1.0).as_bytes()
+        trained = zstandard.train_dictionary(size, arrays, k=64, d=6, split_point=1.0)
     except zstandard.ZstdError:
-        return b""
+        return id_type, b""
+    return id_type, trained.as_bytes()
 
 
 def _write_shard(
