@@ -9,6 +9,7 @@ Everything is a built-in function.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -78,14 +79,14 @@ def fit_mixture(
 
     available = totals(F.lit(1.0))
     targets = _targets(available, weights, tokens, max_rate)
-    start = min(1.0, max_rate)
+    start, steps = min(1.0, float(max_rate)), []
     rate, expected = F.lit(start), {domain: start * n for domain, n in available.items()}
     for _ in range(max_steps if targets else 0):
         # Scaled by each document's tokens, the gradient has Lipschitz constant 1, so the full step
         # is safe. Rounding keeps the order of summation out of the result.
         excess = {d: round((expected[d] - targets[d]) / available[d], 9) for d in targets}
-        gradient = sum(shares[domain] * excess[domain] for domain in targets)
-        rate = F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+        steps.append([excess.get(domain, 0.0) for domain in model.domains])
+        rate = _rate_after(steps, start, max_rate)
         before, expected = expected, totals(rate)
         if all(abs(expected[d] - before[d]) <= tolerance * available[d] for d in targets):
             break
@@ -103,6 +104,17 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return drawn.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
+def _rate_after(steps: list[list[float]], start: float, max_rate: float) -> Column:
+    """A document's rate after steps with these excesses per domain, as a plan of fixed size."""
+
+    def descend(rate: Column, excess: Column) -> Column:
+        gradient = sum(F.col("posteriors")[i] * excess[i] for i in range(len(steps[0])))
+        return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+
+    listed = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
+    return F.aggregate(listed, F.lit(start), descend)
+
+
 def _targets(
     available: dict[str, float], weights: Mapping[str, float], tokens: float | None, max_rate: float
 ) -> dict[str, float]:
