@@ -180,14 +180,14 @@ def _write_shard(
     )
     files, root = _file_system(store)
     shard = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}.bin"
-    with files.open_output_stream(f"{root}/shards/{shard}") as out:
+    with files.open_output_stream(f"{root}/shards/{shard}", buffer_size=1 << 20) as out:
         position, n_written = out.write(hashlib.sha256(dictionary).digest()), 0
         for doc_ids, texts in chain([first], parts):
-            encoded = encoder.encode(texts)
-            frames = [compressor.compress(_serialized(ids, end_id, id_type)) for ids in encoded]
-            out.write(b"".join(frames))
-            places = position + offsets([len(frame) for frame in frames])
-            starts = n_written + offsets([len(ids) + 1 for ids in encoded])
+            lengths, counts = [], []
+            for ids in encoder.encode(texts):
+                lengths.append(out.write(compressor.compress(_serialized(ids, end_id, id_type))))
+                counts.append(len(ids) + 1)
+            places, starts = position + offsets(lengths), n_written + offsets(counts)
             position, n_written = places[-1], starts[-1]
             yield pa.record_batch(
                 {

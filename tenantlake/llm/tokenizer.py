@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -9,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from tenantlake.llm.arrays import ranges, slices, split_words
+from tenantlake.llm.arrays import offsets, ranges, release_memory, run_starts, slices, split_words
 
 REMEMBERED_WORDS = 1_500_000
 REMEMBERED_BYTES = 48 << 20
@@ -22,7 +24,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
     A tokenizer that drops white space encodes a word alike wherever it stands, so each distinct
-    word is encoded once. Other tokenizers are given whole texts.
+    word is encoded once, apart from its punctuation where the tokenizer parts the two anyway. Other
+    tokenizers are given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -33,20 +36,40 @@ class Encoder:
         self._by_word = self._drops_white_space()
         if self._by_word:
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._words = pa.array([], pa.binary())
-        self._ids = np.empty(0, np.uint32)
-        self._bounds = np.zeros(1, np.int64)
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        self._marks = [ord(mark) for mark in string.punctuation if self._splits_before(mark)]
+        self._id_type = np.min_scalar_type(self.largest_id)
+        self._words = pa.chunked_array([], pa.binary())
+        self._ids = np.empty(0, self._id_type)
+        self._bounds = np.zeros(1, np.int32)
+        release_memory()
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each non-null text. Bytes that aren't UTF-8 count as U+FFFD."""
         if not self._by_word:
-            return [np.array(self._plain(text), np.uint32) for text in _decoded(texts)]
+            return (np.array(self._plain(text), self._id_type) for text in _decoded(texts))
         distinct, words, bounds = split_words(texts)
-        places = self._remember(distinct)
+        release_memory()
+        halves = self._halves(distinct)
+        places = self._remember(halves.dictionary)[halves.indices.to_numpy()]
         starts = self._bounds[places]
         lengths = self._bounds[places + 1] - starts
+        ids, edges = self._ids[ranges(starts, lengths)], offsets(lengths)[::2].copy()
+        counts = np.diff(edges)
         parts = np.split(words, bounds[1:-1]) if len(texts) else []
-        return [self._ids[ranges(starts[own], lengths[own])] for own in parts]
+        return (ids[ranges(edges[own], counts[own])] for own in parts)
+
+    def _halves(self, words: pa.Array) -> pa.DictionaryArray:
+        """Each word as two entries: cut at its first mark after a letter, or else at its end."""
+        _, starts, content = words.buffers()
+        bounds = np.frombuffer(starts, np.int32, len(words) + 1)
+        data, cuts = np.frombuffer(content, np.uint8, bounds[-1]), np.repeat(bounds, 2)[1:]
+        marks = np.flatnonzero(np.isin(np.arange(256), self._marks)[data[1:]]) + 1
+        marks = marks[np.isin(data[marks - 1], list(string.ascii_letters.encode()))]
+        owners = np.searchsorted(bounds, marks, "right") - 1
+        first = run_starts(owners)
+        cuts[2 * owners[first] + 1] = marks[first]
+        buffers = [None, pa.py_buffer(cuts), content]
+        return pa.Array.from_buffers(pa.binary(), 2 * len(words), buffers).dictionary_encode()
 
     def _plain(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -57,6 +80,16 @@ class Encoder:
             return False
         return self._plain(_PROBE) == [i for word in _PROBE.split() for i in self._plain(word)]
 
+    def _splits_before(self, mark: str) -> bool:
+        """Whether no token can span a letter and this mark after it."""
+        added, split = self._tokenizer.get_added_tokens_decoder(), self._tokenizer.pre_tokenizer
+        return (
+            split is not None
+            and not any(mark in token.content or token.single_word for token in added.values())
+            and all(split.pre_tokenize_str(f"ab{mark}{x}")[0][1] == (0, 2) for x in ("", "s", "1"))
+            and self._plain(f"ab{mark}s") == self._plain("ab") + self._plain(f"{mark}s")
+        )
+
     def _remember(self, distinct: pa.Array) -> np.ndarray:
         """Encode the words that are new, and return the place of every word in the memory."""
         while len(self._words) > REMEMBERED_WORDS or self._words.nbytes > REMEMBERED_BYTES:
@@ -75,9 +108,9 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(map(self._plain, lines)), np.uint32)
         ends = ids == self._tokenizer.token_to_id(_SEPARATOR)
         bounds = len(self._ids) + np.flatnonzero(ends) - np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._bounds = np.concatenate([self._bounds, bounds])
-        self._ids = np.concatenate([self._ids, ids[~ends]])
+        self._words = pa.chunked_array([*self._words.chunks, new])
+        self._bounds = np.concatenate([self._bounds, bounds.astype(np.int32)])
+        self._ids = np.concatenate([self._ids, ids[~ends].astype(self._id_type)])
         return places
 
 

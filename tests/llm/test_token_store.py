@@ -29,7 +29,7 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 WORD_BPE, BYTE_BPE = (
     Path(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")
 )
-AWKWARD = [*" \t\n\r\x0b\x1c\x85\xa0 ́\x00aE'sΣİ7日🔩.", "<|endoftext|>", "'ll"]
+AWKWARD = [*" \t\n\r\x0b\x1c\x85\xa0 ́\x00aE'sΣİ7日🔩.,=\u0338", "<|endoftext|>", "'ll"]
 
 
 def plain_ids(file, texts):
