@@ -122,8 +122,10 @@ SOURCE_COLUMNS = {
     "bronze_stores": STORES,
 }
 
+FACT_ORDERS = "gold_fact_orders"
+
 # What makes one version of a key newer than another, where the delivery date alone doesn't.
-VERSION_ORDER = {"silver_orders": ("updated_at", "ingestion_date")}
+VERSION_ORDER = dict.fromkeys(["silver_orders", FACT_ORDERS], ("updated_at", "ingestion_date"))
 
 DIM_PRODUCTS = "gold_dim_products"
 PRODUCT_DIMENSION = TableDefinition(
@@ -153,7 +155,6 @@ CUSTOMER_DIMENSION = columns(
     VALIDITY,
 )
 
-FACT_ORDERS = "gold_fact_orders"
 ORDER_FACTS = columns(
     columns(tenant_id=STRING, order_id=BIGINT, customer_id=BIGINT, product_id=BIGINT),
     columns(order_date=DATE, qty=INT, unit_price=DOUBLE, status=STRING, updated_at=TIMESTAMP),

@@ -252,3 +252,24 @@ def test_a_new_feed_needs_only_mapping_rows(spark, lake):
     rules = rules_table(spark, ("silver_fees", "NOT_NULL", "amount", None, "ERROR"))
     lake.control("data_quality_rules").replace(rules)
     assert rows_of(dq_slice_checks(spark, lake.folder.path), "status") == [("PASSED",)] * 2
+
+
+def test_a_new_fact_table_takes_its_key_columns_and_version_from_the_mappings(spark, lake):
+    facts = "gold_fact_visits"
+    route = through("visits", "silver_visits", "staged_visits", facts)
+    route |= {"load_strategy": "incremental", "watermark_column": "seen_on"}
+    mapping = [
+        mapped(facts, "visit_key", "is_primary_key", source_column="id"),
+        mapped(facts, "seconds", "is_scd_type1", transformation_logic="minutes * 60"),
+    ]
+    control = replace(
+        shop_control(spark, "a"),
+        table_mapping=table(spark, "table_mapping", [route]),
+        column_mapping=table(spark, "column_mapping", mapping),
+    )
+    days = {6: "1,1,2026-05-05\n2,1,2026-05-05", 7: "1,2,2026-05-06\n2,2,2026-05-04"}
+    for day, lines in days.items():
+        drop_file(lake, "a", f"2026050{day}", "visits", f"id,minutes,seen_on\n{lines}")
+        run_day(Run(lake), control, f"2026050{day}").raise_for_failures()
+    stored = rows_of(lake.gold(facts).read(), "visit_key", "seconds", "seen_on")
+    assert stored == [(1, 120, may(6)), (2, 60, may(5))]

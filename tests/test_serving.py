@@ -7,6 +7,7 @@ import shutil
 
 import pytest
 
+from tenantlake.errors import ParameterError
 from tenantlake.plans.provisioning import create_warehouses
 from tenantlake.plans.serving import warehouse_census
 from tenantlake.schemas import DIM_PRODUCTS
@@ -54,3 +55,11 @@ def test_a_warehouse_can_be_read_away_from_its_lake(spark, lake, directory, tmp_
     (products,) = (tmp_path / "alone").glob(f"*={DIM_PRODUCTS}")
     assert rows_of(spark.read.parquet(str(products)), "tenant_id") == [("o'vell",)] * 3
     assert "list_price" in (products / "_table.json").read_text()
+
+
+def test_a_name_that_a_view_has_is_not_taken_over(spark, lake):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS sales")
+    spark.sql("CREATE OR REPLACE VIEW sales.taken AS SELECT 1")
+    lake.silver("taken").replace(frame(spark, ITEMS, []))
+    with pytest.raises(ParameterError, match="sales.taken"):
+        lake.serve()
