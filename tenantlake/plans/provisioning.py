@@ -17,6 +17,7 @@ from tenantlake.plans.mapping_copies import sync_mappings
 from tenantlake.plans.run import Run, Subject
 from tenantlake.plans.tenants import tenant_ids
 from tenantlake.schemas import (
+    COUNTERS_PREFIX,
     FACT_DATES,
     FACT_DEFINITIONS,
     GOLD_DEFINITIONS,
@@ -26,7 +27,7 @@ from tenantlake.schemas import (
     columns,
 )
 from tenantlake.session import local_frame, materialize
-from tenantlake.sources.lake import ControlTables
+from tenantlake.sources.lake import ControlTables, Lake
 from tenantlake.sources.sql_names import warehouse_schema
 from tenantlake.sources.table import EVERYTHING, Change, Table
 from tenantlake.sources.warehouse import warehouse_location
@@ -85,8 +86,8 @@ def purge_flagged(run: Run, tenant_info: DataFrame, tables: Mapping[str, Table])
 
     From then on neither the library, nor SQL, nor a plain Parquet reader returns one of their
     rows. No other tenant's file is rewritten. The folders that held the rows go on
-    ``erasure_list`` for the storage's owner to erase, and the rows before and after into
-    ``purge_audit``, which is returned.
+    ``erasure_list`` for the storage's owner to erase, as do the checkpoints of the quality counters
+    that hold their keys. The rows before and after go into ``purge_audit``, which is returned.
     """
     flagged = tenant_ids(tenant_info.where("deletion_flag"))
 
@@ -95,7 +96,7 @@ def purge_flagged(run: Run, tenant_info: DataFrame, tables: Mapping[str, Table])
         return counts.withColumnRenamed("row_count", name)
 
     held = materialize(counted("rows_before"), "held")
-    folders = run.lake.landing.withdraw(flagged)
+    folders = run.lake.landing.withdraw(flagged) + _counter_checkpoints(run.lake, flagged)
     for table in tables.values():
         table.drop(flagged)
         folders += table.unused_folders(flagged)
@@ -104,3 +105,13 @@ def purge_flagged(run: Run, tenant_info: DataFrame, tables: Mapping[str, Table])
     left = counted("rows_after")
     audit = held.join(left, ["table_name", "tenant_id"], "left").fillna(0, "rows_after")
     return run.record("purge_audit", audit.withColumn("purged", F.col("tenant_id").isin(flagged)))
+
+
+def _counter_checkpoints(lake: Lake, tenants: Sequence[str]) -> list[str]:
+    """The checkpoints of the streaming quality counters that have seen rows of ``tenants``."""
+    return [
+        lake.checkpoint(name).path
+        for name in lake.table_names("control")
+        if name.startswith(COUNTERS_PREFIX)
+        and not lake.control(name).read().where(F.col("tenant_id").isin(tenants)).isEmpty()
+    ]

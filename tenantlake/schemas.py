@@ -30,6 +30,7 @@ WAREHOUSE_PREFIX = "dw_"
 
 # A gold table with this prefix is upserted by key. Any other keeps dated versions.
 FACT_PREFIX = "gold_fact_"
+COUNTERS_PREFIX = "counters_"
 
 # The widest silver table, which is also the widest table of common SQL warehouses.
 MAX_COLUMNS = 1024

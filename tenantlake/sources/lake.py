@@ -9,6 +9,7 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tenantlake.functions.columns import quoted
 from tenantlake.schemas import FACT_PREFIX, SILVER_NAMESPACE, SLICE, TABLES
@@ -113,6 +114,10 @@ class Lake:
         """Where a run or stream records how far it got."""
         return Folder(self.spark, self.folder / _home("progress", name))
 
+    def checkpoint(self, name: str) -> Folder:
+        """The offsets and state of the stream with that name."""
+        return self.progress(f"stream-{name}")
+
     def table_names(self, area: str) -> list[str]:
         """The published tables of an area, which is named like the method that opens them."""
         found = self.folder.find("*/_*.json", area)

@@ -18,9 +18,9 @@ from tenantlake.operators.rules import (
     distinct_rules,
     rule_frame,
 )
-from tenantlake.schemas import BIGINT, INT, STRING, columns
+from tenantlake.schemas import BIGINT, COUNTERS_PREFIX, INT, STRING, columns
 from tenantlake.sources.lake import Lake
-from tenantlake.sources.table import Once
+from tenantlake.sources.table import EVERYTHING, Once
 from tenantlake.streaming.job import StreamJob
 
 _TEXT = ("rule_type", "column_name", "rule_value")
@@ -40,7 +40,8 @@ class QualityCounters:
     """Per tenant and rule on ``entity``, the failures among all rows of the stream ``rows``.
 
     One streaming count tallies each tenant's rows, broken row rules and keys. The counters are
-    named by a digest of the rules, so changed rules start counting afresh.
+    named by a digest of the rules, so changed rules start counting afresh. So does a stream whose
+    checkpoint has been erased, as a purge asks for.
     """
 
     def __init__(self, lake: Lake, rows: DataFrame, entity: str, rules: DataFrame) -> None:
@@ -50,7 +51,8 @@ class QualityCounters:
         self.row_rules = numbered(self.rules, entity, NOT_NULL, ALLOWED_VALUES)
         self.key_rules = numbered(self.rules, entity, UNIQUE)
         texts = [[getattr(rule, name) for name in _TEXT] for rule in self.rules]
-        self.name = f"counters_{entity}_{hashlib.sha256(repr(texts).encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(repr(texts).encode()).hexdigest()[:12]
+        self.name = f"{COUNTERS_PREFIX}{entity}_{digest}"
         self.counts = lake.control(self.name)
 
     def job(self) -> StreamJob:
@@ -111,8 +113,10 @@ class QualityCounters:
             F.when(is_total, all_rules).otherwise(F.array("rule_no")).alias("rules"),
         )
         failed = F.coalesce(F.max("failed_count"), F.lit(0)) + F.count_if("is_new_key")
+        # A checkpoint's first batch reads the stream from its start, so older counts are void.
+        earlier = self.counts.read(EVERYTHING if once.number else ())
         counts = (
-            union_all([changes.withColumn("rule_no", F.explode("rules")), self.counts.read()])
+            union_all([changes.withColumn("rule_no", F.explode("rules")), earlier])
             .groupBy("tenant_id", "rule_no")
             .agg(F.max("row_count").alias("row_count"), failed.alias("failed_count"))
         )

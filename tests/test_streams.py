@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tenantlake.operators.merge_spec import MergeSpec
+from tenantlake.plans.provisioning import purge_flagged
 from tenantlake.schemas import LOG_EVENTS, LOG_TABLE, OPEN_END
 from tenantlake.session import in_parallel
+from tenantlake.sources.storage import Folder
 from tenantlake.sources.table import Once
 from tenantlake.sources.timed import spans_of, timed
 from tenantlake.streaming import loads
@@ -155,6 +157,28 @@ def test_a_key_that_repeats_across_batches_fails_once(spark, lake, inbox):
     ]
 
 
+def test_a_purge_lists_the_counters_state_and_a_fresh_start_counts_once(spark, run, lake, inbox):
+    rules = rules_table(spark, ("items", "UNIQUE", "id", None, None))
+    rows = frame(spark, "tenant_id string, id int", [("a", 1), ("a", 1), ("b", 1)])
+    counters = QualityCounters(lake, inbox.stream(rows.schema), "items", rules)
+    lake.quarantine("items").append(rows)
+    inbox.deliver(rows)
+    counters.job().catch_up()
+
+    def listed_after_purging(tenant_id):
+        flags = frame(spark, "tenant_id string, deletion_flag boolean", [(tenant_id, True)])
+        purge_flagged(run, flags, lake.tenant_tables())
+        folders = rows_of(lake.control("erasure_list").read(), "folder")
+        return [folder for (folder,) in folders if folder.endswith(counters.name)]
+
+    assert listed_after_purging("never seen") == []
+    listed = listed_after_purging("b")
+    kept = inbox.stream(rows.schema).where("tenant_id = 'a'")
+    replace(QualityCounters(lake, kept, "items", rules).job(), name="new checkpoint").catch_up()
+    assert rows_of(counters.read(), "tenant_id", "row_count", "failed_count") == [("a", 2, 1)]
+    assert [Folder(spark, folder).exists("state") for folder in listed] == [True]
+
+
 def test_a_repeated_batch_of_several_days_opens_no_false_versions(spark, lake, inbox):
     ddl = "id int, price int, tenant_id string, ingestion_date date"
     rows = frame(spark, ddl, [(1, day % 2, t, may(day)) for day in (1, 2, 3) for t in "ab"])
