@@ -222,7 +222,11 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
 
 
 class _Tile:
-    """The shingle sets of a block of probes and a block of members."""
+    """The shingle sets of a block of probes and a block of members.
+
+    Members are held as their differences from the *core*, the shingles that most of them have. So
+    a comparison with a near copy costs as much as its edits, and not as much as its text.
+    """
 
     def __init__(self, rows: pa.Table, percent: int) -> None:
         self._rows, self._percent = rows, percent
@@ -232,8 +236,16 @@ class _Tile:
         self._sizes = lists.value_lengths().to_numpy().astype(np.int64)
         self._bounds = offsets(self._sizes)
         self._shingles = lists.flatten().dictionary_encode().indices.to_numpy().astype(np.intp)
-        self._member_shingles = self._shingles[np.repeat(~is_probe, self._sizes)]
-        self._marks = np.zeros(len(self._shingles), np.int32)
+        self._marks = np.zeros(len(self._shingles), bool)
+
+        held = self._shingles[np.repeat(~is_probe, self._sizes)]
+        holders = np.repeat(np.arange(len(self._members)), self._sizes[self._members])
+        self._in_core = 2 * np.bincount(held, minlength=len(self._marks)) > len(self._members)
+        core, is_extra = np.flatnonzero(self._in_core), ~self._in_core[held]
+        lacks = np.ones((len(self._members), len(core)), bool)
+        lacks[holders[~is_extra], np.cumsum(self._in_core)[held[~is_extra]] - 1] = False
+        lacking, places = np.nonzero(lacks)
+        self._extra, self._missing = (holders[is_extra], held[is_extra]), (lacking, core[places])
 
     def spanning_links(self) -> pa.Table:
         """Edges that tie each document to the smallest one that it reaches within the tile."""
@@ -254,8 +266,12 @@ class _Tile:
     def _similar(self, probe: int) -> np.ndarray:
         own = self._shingles[self._bounds[probe] : self._bounds[probe + 1]]
         sizes = self._sizes[self._members]
-        self._marks[own] = 1
-        common = np.add.reduceat(self._marks[self._member_shingles], offsets(sizes)[:-1], dtype=int)
-        self._marks[own] = 0
+        self._marks[own] = True
+        gained, lost = (
+            np.bincount(members[self._marks[shingles]], minlength=len(sizes))
+            for members, shingles in (self._extra, self._missing)
+        )
+        self._marks[own] = False
+        common = np.count_nonzero(self._in_core[own]) + gained - lost
         links = 100 * common >= self._percent * (self._sizes[probe] + sizes - common)
         return self._members[links & (self._nodes[self._members] != self._nodes[probe])]
