@@ -7,10 +7,12 @@
    most of a group of near copies at linear cost.
 4. Only documents outside a signature's largest class are then compared with the rest of it. A pair
    that is skipped is in one class already, so no link that matters is lost.
+5. Where those strays are many, each first counts its shingles that any other class has. That is the
+   most that it can share with a partner, which rules out a near miss without any comparison.
 
 Comparisons run in tiles of two bounded blocks of documents, which emit a spanning forest of the
 links that they find. No task holds a whole signature, and no step lists all pairs of a group. The
-work of step 4 does grow with the product of a group's size and its number of near misses.
+work of step 4 does grow with the product of a group's size and the strays that step 5 leaves.
 """
 
 from __future__ import annotations
@@ -21,14 +23,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tenantlake.errors import ParameterError
 from tenantlake.llm.arrays import document_slices, offsets
 from tenantlake.llm.components import connected_components, relabelled
-from tenantlake.llm.frames import document_texts, one_row_per_id, stage
+from tenantlake.llm.frames import document_texts, one_row_per_id, stage, uniform
 from tenantlake.llm.partenum import Scheme, shingle_sets
 from tenantlake.llm.repeats import repeated_fingerprints
 from tenantlake.operators.keyed import lookup, union_all
@@ -59,14 +61,14 @@ def similarity_classes(
     def compare(tile: pa.Table) -> pa.Table:
         return _Tile(tile, percent).spanning_links()
 
-    def links(probes: DataFrame) -> DataFrame:
-        tiles = _tiles(sets, probes, postings, block_shingles)
+    def links(probes: DataFrame, members: DataFrame) -> DataFrame:
+        tiles = _tiles(sets, probes, members, percent, block_shingles)
         return tiles.applyInArrow(compare, "a long, b long")
 
-    roots = connected_components(links(postings.where("doc_id = pivot")))
-    strays = stage(_strays(postings, roots), "strays")
-    if not strays.isEmpty():
-        roots = connected_components(links(strays), roots)
+    roots = connected_components(links(_sharing_all(postings.where("doc_id = pivot")), postings))
+    undecided = _undecided(postings, roots, block_shingles)
+    if not undecided.isEmpty():
+        roots = connected_components(links(_strays(undecided, sets), undecided), roots)
     return relabelled(profiles.drop("spare"), "component_id", roots)
 
 
@@ -85,7 +87,8 @@ def link_counts(
     def compare(tile: pa.Table) -> pa.Table:
         return _Tile(tile, percent).similar_copies()
 
-    tiles = _tiles(sets.join(copies, "doc_id"), postings, postings, block_shingles)
+    weighted = sets.join(copies, "doc_id")
+    tiles = _tiles(weighted, _sharing_all(postings), postings, percent, block_shingles)
     totals = (
         tiles.applyInArrow(compare, "doc_id long, copies long")
         .unionByName(copies)
@@ -176,41 +179,95 @@ def _candidate_postings(
     return stage(lookup(kept, pivots.where("n > 1").drop("n"), ["key"], "inner"), "candidates")
 
 
-def _strays(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The postings whose document isn't in the class that has most documents of the signature."""
+def _undecided(postings: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
+    """The postings, each with its ``root``, of the signatures that still have several classes.
+
+    A posting ``is_stray`` outside its signature's largest class, and ``is_crowded`` if the strays
+    of its signature fill more than a block.
+    """
     labelled = relabelled(postings.withColumn("root", F.col("doc_id")), "root", roots)
-    largest = F.max_by("root", F.struct("count", "root")).alias("largest")
-    leaders = labelled.groupBy("key", "root").count().groupBy("key").agg(largest)
-    return lookup(labelled, leaders, ["key"]).where("root != largest").select(*postings.columns)
+    weight = F.sum(F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
+    classes = labelled.groupBy("key", "root").agg(weight)
+    signatures = classes.groupBy("key").agg(
+        F.max_by("root", F.struct("weight", "root")).alias("largest"),
+        (F.sum("weight") - F.max("weight")).alias("astray"),
+    )
+    undecided = lookup(labelled, signatures.where("astray > 0"), ["key"], "inner").select(
+        *labelled.columns,
+        (F.col("root") != F.col("largest")).alias("is_stray"),
+        (F.col("astray") > block_shingles).alias("is_crowded"),
+    )
+    return stage(undecided, "undecided")
+
+
+def _strays(undecided: DataFrame, sets: DataFrame) -> DataFrame:
+    """The stray postings with ``shareable``: the most shingles that another class there can share.
+
+    Only the documents of crowded signatures are worth counting, since tiles serve the others at
+    linear cost. A count holds in each signature that has no document outside that crowd.
+    """
+    strays = undecided.where("is_stray")
+    if undecided.where("is_crowded").isEmpty():
+        return _sharing_all(strays)
+    flags = (F.bool_or(name).alias(name) for name in ("is_stray", "is_crowded"))
+    crowd = stage(undecided.groupBy("doc_id", "root").agg(*flags).where("is_crowded"), "crowd")
+    held = crowd.join(sets, "doc_id").select(*crowd.columns, F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("in_several"))
+    shared = lookup(held.where("is_stray"), spread.where("in_several"), ["shingle"], "inner")
+    counted = strays.join(shared.groupBy("doc_id").count(), "doc_id", "left").fillna(0, "count")
+
+    outsiders = undecided.join(crowd, "doc_id", "left_anti")
+    open_keys = outsiders.select("key", F.lit(True).alias("is_open")).distinct()
+    shareable = F.when(F.col("is_open"), F.col("n_shingles")).otherwise(F.col("count"))
+    return lookup(counted, open_keys, ["key"]).withColumn("shareable", shareable)
+
+
+def _sharing_all(postings: DataFrame) -> DataFrame:
+    """``postings`` as probes that may have any of their shingles in common with a member."""
+    return postings.withColumn("shareable", F.col("n_shingles"))
 
 
 def _tiles(
-    sets: DataFrame, probes: DataFrame, postings: DataFrame, block_shingles: int
+    sets: DataFrame, probes: DataFrame, members: DataFrame, percent: int, block_shingles: int
 ) -> GroupedData:
-    """Groups of sets in which each document of ``probes`` meets each of its candidates once."""
-    sides = {"probe": probes, "member": postings}
-    sides = {side: _blocked(rows, block_shingles) for side, rows in sides.items()}
+    """Groups of sets in which each probe meets each candidate once that is small enough to link.
 
-    def visits(side: str, other: str) -> DataFrame:
-        blocks = sides[other].select("key", F.col("block").alias(other)).distinct()
+    A probe's ``size`` is that of the largest partner that its ``shareable`` shingles allow.
+    """
+    n_shingles, shareable = F.col("n_shingles"), F.col("shareable")
+    largest_partner = F.floor((100 + percent) * shareable / percent) - n_shingles
+    viable = probes.where(100 * shareable >= percent * n_shingles)
+    sides = {
+        "probe": _blocked(viable.withColumn("size", largest_partner), block_shingles),
+        "member": _blocked(members.withColumn("size", n_shingles), block_shingles),
+    }
+
+    def visits(side: str, other: str, bound: Column, fits: str) -> DataFrame:
+        blocks = sides[other].groupBy("key", F.col("block").alias(other)).agg(bound.alias("bound"))
         is_probe = F.lit(side == "probe").alias("is_probe")
-        met = sides[side].withColumnRenamed("block", side).join(blocks, "key")
+        met = sides[side].withColumnRenamed("block", side).join(blocks, "key").where(fits)
         return met.select("probe", "member", is_probe, "doc_id")
 
-    rows = visits("probe", "member").unionByName(visits("member", "probe")).distinct()
-    return rows.join(sets, "doc_id").groupBy("probe", "member")
+    probing = visits("probe", "member", F.min("size"), "size >= bound")
+    probed = visits("member", "probe", F.max("size"), "size <= bound")
+    return probing.unionByName(probed).distinct().join(sets, "doc_id").groupBy("probe", "member")
 
 
 def _blocked(postings: DataFrame, block_shingles: int) -> DataFrame:
-    """``key``, ``doc_id`` and a ``block`` that the document shares with others of its pivot."""
-    weight = (F.max("n_shingles") + _ROW_WEIGHT).alias("weight")
+    """``key``, ``size``, ``doc_id`` and a ``block`` of documents with one pivot and like sizes."""
     homes = postings.groupBy("doc_id").agg(
-        F.min("pivot").alias("home"), weight, F.collect_list("key").alias("keys")
+        F.min("pivot").alias("home"),
+        F.min("size").alias("size"),
+        (F.max("n_shingles") + _ROW_WEIGHT).alias("weight"),
+        F.collect_list(F.struct("key", "size")).alias("postings"),
     )
-    splits = homes.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).alias("block")
-    placed = lookup(homes, splits, ["home"])
-    return stage(placed.select(F.explode("keys").alias("key"), "doc_id", block), "blocks")
+    # The window sees a row per distinct size, however many documents a pivot has.
+    sizes = homes.groupBy("home", "size").agg(F.sum("weight").alias("extent"))
+    ends = sizes.withColumn("end", F.sum("extent").over(Window.partitionBy("home").orderBy("size")))
+    position = F.col("end") - F.col("extent") * uniform(F.col("doc_id"))
+    block = F.xxhash64("home", F.ceil(position / block_shingles)).alias("block")
+    placed = lookup(homes, ends, ["home", "size"])
+    return stage(placed.select(F.inline("postings"), "doc_id", block), "blocks")
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:

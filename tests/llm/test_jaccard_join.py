@@ -84,6 +84,28 @@ def test_every_link_is_counted_once_over_many_tiles(spark):
     assert rows_of(found) == [(doc_id, counts[doc_id]) for doc_id in sets]
 
 
+def test_near_misses_of_a_large_group_meet_few_of_its_blocks(spark, monkeypatch):
+    rng, visits = random.Random(4), []
+    base = prose(rng, 200).split()
+
+    def variant(places):
+        return " ".join(str(rng.random()) if i in places else word for i, word in enumerate(base))
+
+    def counted(*arguments, tiles=jaccard_join._tiles):
+        found = tiles(*arguments)
+        visits.append(sum(row["count"] for row in found.count().collect()))
+        return found
+
+    texts = [variant(rng.sample(range(5, 195, 5), edits)) for edits in [0] + [1] * 150 + [5] * 250]
+    # The last text links with nothing but the short one before it.
+    texts += [" ".join(base[:180]), variant(range(180, 200))]
+    rows = list(enumerate(texts))
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    found = similarity_classes(documents(spark, rows), 4, 85, block_shingles=2000)
+    assert rows_of(found) == brute_force(dict(rows), 4, 85)
+    assert visits[-1] < 3 * len(texts)
+
+
 def test_exactly_the_threshold_links_and_one_row_of_a_class_stays(spark):
     words = [f"w{number}" for number in range(40)]
     texts = [words[:20], words[:17], words[20:], words[20:36]]
