@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tenantlake import session
 from tenantlake.errors import ParameterError, SettingError
-from tenantlake.operators import quality
+from tenantlake.operators import keyed, quality
 from tenantlake.operators.extract import extract_rows
 from tenantlake.operators.keyed import latest_per_key, lookup
+from tenantlake.operators.merge_spec import FactSpec
 from tenantlake.operators.ordered import burst_slots
 from tenantlake.operators.profiling import profile_columns
 from tenantlake.operators.records import Lines, check_records, infer_types, typed_records
 from tenantlake.operators.rules import active_rules
+from tenantlake.plans.gold_load import upsert_facts
 from tenantlake.schemas import ORDERS, SOURCE_COLUMNS
 from tenantlake.sources.inputs import Inputs
 from tests.building import data_files, frame, minute, rules_table, settings
@@ -70,6 +72,44 @@ def test_a_key_is_reduced_before_its_first_shuffle(skewed):
         assert "partial_max" in plan_of(rows).rpartition("Exchange")[2]
 
 
+def test_versions_are_not_sorted_by_their_tenant_first(skewed):
+    plan = plan_of(latest_per_key(skewed, ["tenant_id", "note"]))
+    assert set(re.findall(r"Sort \[(\w+)#", plan)) == {"note"}
+
+
+def test_an_upsert_does_not_shuffle_the_facts_that_stay_as_they_are(spark, run, monkeypatch):
+    spec = FactSpec("facts", ["tenant_id", "id"], ["version"], ["version"], ["version"])
+    shuffled = []
+
+    def batch(version, *ids):
+        return spark.range(*ids).withColumns({"tenant_id": F.lit("a"), "version": F.lit(version)})
+
+    def watched_writer(rows):
+        rows.toArrow()
+        counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(rows, "formatted"))
+        shuffled.extend(map(float, counts))
+        return session.writer(rows)
+
+    upsert_facts(run, batch(1, 20_000), spec)
+    monkeypatch.setattr("tenantlake.sources.table.writer", watched_writer)
+    with settings(spark, TINY_TASKS):
+        upsert_facts(run, batch(2, 19_990, 20_010), spec)
+    stored = rows_of(run.lake.facts("facts").read(), "id", "version")
+    assert sorted(stored) == [(n, 1 if n < 19_990 else 2) for n in range(20_010)]
+    assert 0 < max(shuffled) < 100
+
+
+@pytest.mark.parametrize("words", [1, 64, 2**19])
+@pytest.mark.parametrize("id_type", ["bigint", "int"])
+def test_a_sieve_loses_no_row_however_full_it_is(skewed, monkeypatch, words, id_type):
+    monkeypatch.setattr(keyed, "SIEVE_WORDS", words)
+    sought = skewed.where("id < 500").withColumn("id", F.col("id").cast(id_type))
+    shares = keyed.sieve(skewed, sought, ["tenant_id", "id"])
+    possible, others = (share.toArrow()["id"].to_pylist() for share in shares)
+    assert set(range(500)) <= set(possible)
+    assert sorted(possible + others) == list(range(30_000))
+
+
 def test_any_number_of_rules_takes_two_scans_of_the_checked_columns(spark, inputs):
     tables, names = inputs.tables("silver_orders"), set(ORDERS.names) - {"note"}
     kinds = ("NOT_NULL", "UNIQUE")
